@@ -1,0 +1,52 @@
+"""A keyed table that takes a micro-batch at the cost of the batch, not of the table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowsteward.operators.joins import lookup
+from rowsteward.operators.ordering import last_per_key
+from rowsteward.schema import Table
+from rowsteward.sources.database import Draft
+from rowsteward.sources.tables import Version
+
+_REVISION = "_revision"
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """New values are appended, and readers keep the latest per key.
+
+    Once the table has ``max_folders`` folders, the next upsert rewrites it as one. That bounds
+    the superseded rows that a reader has to pass over.
+    """
+
+    name: str
+    key: Sequence[str]
+    max_folders: int = 16
+
+    def upsert(self, draft: Draft, rows: DataFrame) -> None:
+        """Set the rows of these keys, one row per key. A step may do so once."""
+        revised = rows.withColumn(_REVISION, F.lit(draft.manifest.number).cast("bigint"))
+        if len(draft.folders(self.name)) < self.max_folders:
+            draft.append(Table.of(self.name, revised))
+        else:
+            everything = draft.read(self.name).unionByName(revised)
+            draft.write(Table.of(self.name, last_per_key(everything, self.key, _REVISION)))
+
+    def read(self, version: Version) -> DataFrame:
+        """The current row of every key."""
+        return self._current(version.read(self.name))
+
+    def read_some(self, draft: Draft, wanted: DataFrame) -> DataFrame | None:
+        """The current rows of the keys that occur in ``wanted``; none before the first upsert."""
+        if not draft.folders(self.name):
+            return None
+        keys = wanted.select(*self.key).distinct()
+        rows = lookup(draft.read(self.name), keys, self.key, "left_semi", nulls_match=True)
+        return self._current(rows)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.key, _REVISION).drop(_REVISION)

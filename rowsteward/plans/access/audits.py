@@ -24,7 +24,7 @@ ATTRIBUTES = {
     "is_superuser": "SUPERUSER",
 }
 # The names that the database server keeps for its built-in roles.
-SYSTEM_ROLES = "pg_%"
+SYSTEM_ROLES = r"pg\_%"
 
 _EVERY_BIT = 2 ** len(PRIVILEGES) - 1
 

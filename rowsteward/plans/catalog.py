@@ -1,7 +1,9 @@
 """All jobs by name, and the SQL that states their results."""
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +18,13 @@ JOBS: dict[str, Job] = {name: getattr(area, name) for area in AREAS for name in
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL for the job's result, over views named after the input tables.
 
-    Estimates have none.
+    Estimates, and jobs whose result SQL cannot state, have none.
     """
-    area = job.__module__.rpartition(".")[0]
-    script = files(area) / "sql" / f"{job.__name__}.sql"
-    return script.read_text(encoding="utf-8") if script.is_file() else None
+    folder = files(job.__module__.rpartition(".")[0]) / "sql"
+    return _script(folder, job.__name__) if (folder / f"{job.__name__}.sql").is_file() else None
+
+
+def _script(folder: Traversable, name: str) -> str:
+    """A script, in which ``${other}`` stands for the script of that name in the same folder."""
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda other: _script(folder, other[1]), text)

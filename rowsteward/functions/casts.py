@@ -35,6 +35,14 @@ def fits(value: Column, declared: str) -> Column:
 
 
 def assign(value: Column, declared: str) -> Column:
-    """Like :func:`try_assign`, but a value that does not fit fails the job."""
-    refusal = F.raise_error(F.concat(value.cast("string"), F.lit(f" does not fit {declared}")))
-    return F.coalesce(try_assign(value, declared), F.when(value.isNotNull(), refusal))
+    """Like :func:`try_assign`, but a value that does not fit fails the job.
+
+    For types other than text it is Spark's ANSI mode, on by default, that raises the error.
+    """
+    kind = kind_of(declared)
+    if kind in BOUNDED_TEXT_KINDS:
+        refusal = F.raise_error(f"a value is too long for {declared}")
+        return F.coalesce(try_assign(value, declared), F.when(value.isNotNull(), refusal))
+    if kind in INTEGER_KINDS:
+        value = value.cast("decimal(38,0)")
+    return value.cast(storage_type(declared))

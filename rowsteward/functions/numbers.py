@@ -30,8 +30,13 @@ def rounded_ratio(amount: Column, count: Column, places: int = 2) -> Column:
 
 
 def rounded_mean(column: str, places: int = 2) -> Column:
-    """Mean of the non-null values of a decimal or integer column; null if there are none."""
-    return rounded_ratio(F.sum(column), F.count(column), places)
+    """Mean of the non-null values of a decimal or integer column; null if there are none.
+
+    Spark's ``avg`` stops four places after the column's own, and is a double for integers. This
+    quotient keeps sixteen or more for a column of up to twelve whole digits.
+    """
+    count = F.nullif(F.count(column), F.lit(0)).cast("decimal(20,0)")
+    return F.round(F.sum(column) / count, places)
 
 
 def or_zero(value: Column | str) -> Column:

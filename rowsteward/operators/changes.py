@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from rowsteward.functions.casts import assign
 from rowsteward.functions.logic import holds
-from rowsteward.operators.joins import On, lookup, union_all, where_exists, where_not_exists
+from rowsteward.operators.joins import (
+    On,
+    lookup,
+    union_all,
+    where_exists,
+    where_not_exists,
+    where_referenced,
+    where_unreferenced,
+)
 from rowsteward.operators.ordering import Order, number_rows
 from rowsteward.schema import Table, TableSpec
 
@@ -29,6 +37,11 @@ class Change:
     table: Table
     affected: DataFrame
 
+    @property
+    def delta(self) -> Table:
+        """Just the affected rows, under the new declaration. After an insert, append these."""
+        return self.table.with_rows(self.affected)
+
 
 def is_given(given: str, column: str) -> Column:
     """Whether the array column ``given`` lists ``column``. A null array lists nothing."""
@@ -136,9 +149,9 @@ def delete_matching(table: Table, other: DataFrame, on: On) -> Change:
 
 
 def delete_unreferenced(table: Table, children: DataFrame, on: On) -> Change:
-    """Remove the rows that no row of ``children`` mentions."""
-    kept = where_exists(table.rows, children, on)
-    return Change(table.with_rows(kept), where_not_exists(table.rows, children, on))
+    """Remove the rows whose unique key no row of ``children`` mentions."""
+    kept = where_referenced(table.rows, children, on)
+    return Change(table.with_rows(kept), where_unreferenced(table.rows, children, on))
 
 
 def empty_like(table: Table, name: str) -> Table:
@@ -147,7 +160,7 @@ def empty_like(table: Table, name: str) -> Table:
     return Table.empty(table.rows.sparkSession, TableSpec(name, fields))
 
 
-def move(source: Table, target: Table, where: Column) -> tuple[Table, Table]:
-    """Both tables after the rows that meet the condition have gone from one to the other."""
+def move(source: Table, target: Table, where: Column) -> tuple[Change, Change]:
+    """The delete and the insert that take the rows meeting the condition to another table."""
     removal = delete(source, where)
-    return removal.table, insert(target, removal.affected).table
+    return removal, insert(target, removal.affected)

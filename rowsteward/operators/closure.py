@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.operators.pairs import pair_within
 from rowsteward.sources.scratch import materialize
 
 
@@ -15,14 +14,16 @@ def reachable(edges: DataFrame, source: str, target: str) -> DataFrame:
     """
     distinct_ends = F.col(source) != F.col(target)
     direct = edges.select(source, target).where(distinct_ends).distinct()
-    known, reach = materialize(direct.withColumn("depth", F.lit(1))), 1
-    while not (longest := known.where(F.col("depth") == reach)).isEmpty():
-        extended = pair_within(
-            longest.select(source, F.col(target).alias("_via")),
-            known.withColumnRenamed(source, "_via"),
-            ["_via"],
-        ).select(source, target, F.col("depth") + reach)
-        paths = known.union(extended.where(distinct_ends))
-        known = materialize(paths.groupBy(source, target).agg(F.min("depth").alias("depth")))
-        reach *= 2
+    known = newest = materialize(direct.withColumn("depth", F.lit(1)))
+    reach = 1
+    while not (longest := newest.where(F.col("depth") == reach)).isEmpty():
+        extended = (
+            longest.select(source, F.col(target).alias("_via"))
+            .join(known.withColumnRenamed(source, "_via"), "_via")
+            .select(source, target, F.col("depth") + reach)
+            .where(distinct_ends)
+        )
+        shortest = known.union(extended).groupBy(source, target).agg(F.min("depth").alias("depth"))
+        newest = materialize(shortest.where(F.col("depth") > reach))
+        known, reach = known.union(newest), reach * 2
     return known

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import first_label, holds
 from rowsteward.operators.changes import complete, is_given
-from rowsteward.operators.joins import lookup, union_all, where_exists, with_exists
+from rowsteward.operators.joins import lookup, union_all, with_parent_flag
 from rowsteward.operators.ordering import first_per_key, last_per_key, with_preceding
 from rowsteward.schema import Table, TableSpec
 
@@ -95,13 +95,13 @@ def resolve(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) ->
     spec, key = table.spec, feed.key
     born, last_delete = F.col(feed.sequence), F.col("last_delete")
 
-    never_deleted = table.rows.join(digests, key, "left").where(last_delete.isNull())
-
     deletes = digests.select(key, "last_delete").where(last_delete.isNotNull())
-    undeleted = lookup(inserts, deletes, key).where(~holds(born < last_delete)).drop("last_delete")
-    births = feed.inserted_rows(first_per_key(undeleted, [key], feed.sequence), spec)
-    inserted = with_exists(births.join(digests, key), table.rows, key, "_stored").where(
-        last_delete.isNotNull() | ~F.col("_stored")
+    undeleted = lookup(inserts, deletes, key).where(~holds(born < last_delete))
+    candidates = feed.inserted_rows(undeleted, spec).select(*spec.columns, born, last_delete)
+    births = (
+        with_parent_flag(first_per_key(candidates, [key], feed.sequence), table.rows, key, "_taken")
+        .where(last_delete.isNotNull() | ~F.col("_taken"))
+        .select(*spec.columns, born)
     )
 
     def final(column: str) -> Column:
@@ -109,8 +109,11 @@ def resolve(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) ->
         applies = update.isNotNull() & ~holds(update["sequence"] < born)
         return F.when(applies, update["value"]).otherwise(F.col(column))
 
-    rows = union_all([never_deleted, inserted]).withColumns(
-        {column: final(column) for column in _value_columns(spec, feed)}
+    rows = (
+        union_all([table.rows, births])
+        .join(digests, key, "left")
+        .where(born.isNotNull() | last_delete.isNull())
+        .withColumns({column: final(column) for column in _value_columns(spec, feed)})
     )
     return table.with_rows(complete(rows.select(spec.columns), spec))
 
@@ -142,7 +145,7 @@ def _refused_inserts(table: Table, changes: DataFrame, feed: Feed) -> DataFrame:
     ).where(feed.is_a(INSERT))
     previous = F.col("_previous")
     after_insert = inserts.where(previous[feed.op] == INSERT)
-    on_stored = where_exists(inserts.where(previous.isNull()), table.rows, feed.key)
+    on_stored = lookup(inserts.where(previous.isNull()), table.rows, feed.key, "left_semi")
     return after_insert.union(on_stored).select(feed.sequence)
 
 

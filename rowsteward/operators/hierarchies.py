@@ -7,12 +7,12 @@ nodes finish. Leaves, which are most of a hierarchy, take no part in the passes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import first_label, holds
 from rowsteward.functions.numbers import or_zero
-from rowsteward.operators.joins import lookup, union_all, where_exists, with_exists
+from rowsteward.operators.joins import lookup, union_all, where_referenced, with_parent_flag
 from rowsteward.sources.scratch import materialize
 
 
@@ -23,10 +23,10 @@ def trace_to_top(rows: DataFrame, key: str, parent: str) -> DataFrame:
     It is ``cyclic`` if it runs into a loop, and then has neither top nor depth.
     """
     nodes = rows.select(F.col(key).alias("node"), F.col(parent).alias("parent"))
-    inner = where_exists(nodes, nodes, {"node": "parent"})
+    inner = where_referenced(nodes, nodes, {"node": "parent"})
     known = F.col("known")
     walks = materialize(
-        with_exists(inner, nodes, {"parent": "node"}, "known").select(
+        with_parent_flag(inner, nodes, {"parent": "node"}, "known").select(
             "node",
             F.when(known, F.col("parent")).otherwise(F.col("node")).alias("top"),
             known.cast("bigint").alias("depth"),
@@ -99,8 +99,7 @@ def _sum_upwards(inner: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         "node",
         F.col("parent").alias("jump"),
         F.col("node").alias("lowest"),
-        # Sums on a loop double in every pass and could outgrow a bigint.
-        F.col("children").cast("decimal(38,0)").alias("descendants"),
+        F.col("children").alias("descendants"),
         "total",
     )
     has_jump = F.col("jump").isNotNull()
@@ -115,11 +114,8 @@ def _sum_upwards(inner: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         # Once jumps stop merging, they only permute the nodes of loops.
         if targets == 0 or (targets == previous_targets and not relabelled):
             break
-    sums = union_all([*arrived, climbing]).groupBy("node")
-    return (
-        sums.agg(F.sum("descendants").alias("descendants"), F.sum("total").alias("total")),
-        climbing.where(has_jump) if targets else None,
-    )
+    sums = union_all([*arrived, climbing]).groupBy("node").agg(*_sums(climbing))
+    return sums, climbing.where(has_jump) if targets else None
 
 
 def _hand_up(climbing: DataFrame) -> DataFrame:
@@ -138,14 +134,20 @@ def _hand_up(climbing: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(
             *(F.max(column).alias(column) for column in ("jump", "lowest", "relabelled")),
-            *(F.sum(column).alias(column) for column in ("descendants", "total")),
+            *_sums(climbing),
         )
     )
 
 
+def _sums(climbing: DataFrame) -> list[Column]:
+    """Sums on a loop double in every pass. They are discarded, so they are allowed to overflow."""
+    types = dict(climbing.dtypes)
+    return [F.try_sum(name).try_cast(types[name]).alias(name) for name in ("descendants", "total")]
+
+
 def _with_loop_totals(totals: DataFrame, inner: DataFrame, loops: DataFrame) -> DataFrame:
     """Give each node of a loop the sums of everything that leads into that loop, less itself."""
-    members = where_exists(loops, loops, {"node": "jump"}).select("node", "lowest")
+    members = where_referenced(loops, loops, {"node": "jump"}).select("node", "lowest")
     labelled = lookup(loops.select("node", "jump"), members, {"jump": "node"}, "inner")
     per_loop = (
         labelled.join(inner, "node")

@@ -34,7 +34,7 @@ def missing_parents(rows: DataFrame, rule: ForeignKey, parents: Parents) -> Data
     """Each non-null reference that has no parent, with the ``row_count`` of its holders."""
     references = rows.where(all_present(rule.columns)).groupBy(*rule.columns)
     counted = references.agg(F.count("*").alias("row_count"))
-    return where_not_exists(counted, parents[rule.parent], rule.on)
+    return lookup(counted, parents[rule.parent], rule.on, "left_anti")
 
 
 def offenders(
@@ -63,15 +63,13 @@ def violations(
     stored: DataFrame | None = None,
 ) -> DataFrame:
     """Each row once for every rule that it breaks, named in ``rule_name``."""
-    checks: dict[str, Column] = {}
-    parts = []
+    checks = _broken_checks(rules)
+    parts = [rows.withColumn("rule_name", each_label(checks))] if checks or not rules else []
     for rule in rules:
-        if isinstance(rule, Check):
-            checks[rule.name] = checks.get(rule.name, F.lit(False)) | _breaks(rule)
-        else:
+        if not isinstance(rule, Check):
             found = offenders(rows, rule, parents, stored)
             parts.append(found.select(*rows.columns, F.lit(rule.name).alias("rule_name")))
-    return union_all([rows.withColumn("rule_name", each_label(checks)), *parts])
+    return union_all(parts)
 
 
 def enforce(table: Table, parents: Parents | None = None, stored: DataFrame | None = None) -> None:
@@ -87,7 +85,7 @@ def audit(rows: DataFrame, rules: Sequence[Rule], parents: Parents | None = None
 
     All row checks share one scan, and no count needs a join back to the rows.
     """
-    checks = {rule.name: _breaks(rule) for rule in rules if isinstance(rule, Check)}
+    checks = _broken_checks(rules)
     parts = [_tally(rows, F.lit(1), checks)] if checks else []
     for rule in rules:
         if isinstance(rule, Check):
@@ -147,7 +145,16 @@ def screen(
 def _with_first_holder(screened: DataFrame, rule: Unique, sequence: str) -> DataFrame:
     passed = screened.where(F.col("verdict").isNull())
     firsts = repeated_keys(passed, rule.columns, F.min(sequence).alias("_first"))
-    return lookup(screened, firsts.drop("row_count"), rule.columns)
+    return lookup(screened, materialize(firsts.drop("row_count")), rule.columns)
+
+
+def _broken_checks(rules: Sequence[Rule]) -> dict[str, Column]:
+    """Where each row check fails, by name. Checks that share a name count as one."""
+    broken: dict[str, Column] = {}
+    for rule in rules:
+        if isinstance(rule, Check):
+            broken[rule.name] = broken.get(rule.name, F.lit(False)) | _breaks(rule)
+    return broken
 
 
 def _breaks(rule: Check) -> Column:

@@ -40,6 +40,8 @@ def lookup(
     """
     keys = key_pairs(on)
     hidden = {right: f"_key_{right}" for right in keys.values()}
+    if how in ("left_semi", "left_anti"):
+        other = other.select(*hidden)
     keys = {left: hidden[right] for left, right in keys.items()}
     joined = _join(rows, other.withColumnsRenamed(hidden), keys, how, nulls_match)
     return joined.drop(*hidden.values())
@@ -68,10 +70,30 @@ def where_not_exists(rows: DataFrame, other: DataFrame, on: On) -> DataFrame:
 
 def with_exists(rows: DataFrame, other: DataFrame, on: On, flag: str) -> DataFrame:
     """Every row, with a Boolean column ``flag`` that says whether ``other`` has a partner."""
-    marked = lookup(rows, _distinct_keys(other, on).withColumn(flag, F.lit(True)), on)
+    return with_parent_flag(rows, _distinct_keys(other, on), on, flag)
+
+
+def with_parent_flag(rows: DataFrame, parents: DataFrame, on: On, flag: str) -> DataFrame:
+    """:func:`with_exists` for ``parents`` whose key is unique, which saves grouping them."""
+    marked = lookup(rows, parents.select(*key_pairs(on).values(), F.lit(True).alias(flag)), on)
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def where_referenced(parents: DataFrame, children: DataFrame, on: On) -> DataFrame:
+    """:func:`where_exists` for ``parents`` whose key is unique, which saves a shuffle."""
+    return _filter_parents(parents, children, on, "left_semi")
+
+
+def where_unreferenced(parents: DataFrame, children: DataFrame, on: On) -> DataFrame:
+    """:func:`where_not_exists` for ``parents`` whose key is unique, which saves a shuffle."""
+    return _filter_parents(parents, children, on, "left_anti")
+
+
+def _filter_parents(parents: DataFrame, children: DataFrame, on: On, how: str) -> DataFrame:
+    key = list(key_pairs(on))
+    return parents.join(_distinct_keys(children, on).toDF(*key), key, how).select(parents.columns)
+
+
 def _distinct_keys(other: DataFrame, on: On) -> DataFrame:
     return other.select(*key_pairs(on).values()).distinct()
 
@@ -99,4 +121,4 @@ def unmatched(
 
 
 def _unreferenced(rows: DataFrame, other: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    return where_not_exists(other, rows, {right: left for left, right in on.items()})
+    return where_unreferenced(other, rows, {right: left for left, right in on.items()})

@@ -112,7 +112,8 @@ def last_per_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFram
 
 
 def _pick_per_key(
-    rows: DataFrame, key: Sequence[str], sequence: str, pick: Callable[[str, str], Column]
+    rows: DataFrame, key: Sequence[str], sequence: str, pick: Callable[[Column, str], Column]
 ) -> DataFrame:
-    picked = (pick(column, sequence).alias(column) for column in rows.columns if column not in key)
-    return rows.groupBy(*key).agg(*picked).select(rows.columns)
+    rest = F.struct(*(column for column in rows.columns if column not in key))
+    picked = rows.groupBy(*key).agg(pick(rest, sequence).alias("_picked"))
+    return picked.select(*key, "_picked.*").select(rows.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import all_present
 from rowsteward.functions.text import full_name
-from rowsteward.operators.changes import Change, insert, insert_if_absent
+from rowsteward.operators.changes import insert, insert_if_absent
 from rowsteward.operators.feeds import INSERT
 from rowsteward.operators.integrity import violations
 from rowsteward.operators.joins import lookup, union_all
@@ -59,7 +59,7 @@ def take_in_hires(draft: Draft, changes: DataFrame) -> DataFrame:
     """Store one new employee for each insert statement that asks for an id, and return them."""
     employees = draft.table(EMPLOYEES)
     hiring = insert(employees, _hires(changes, employees.spec), ["change_no"], reserved=changes)
-    _store(draft, hiring)
+    draft.append(hiring.delta)
     return hiring.affected
 
 
@@ -84,7 +84,7 @@ def _take_in_unknown(draft: Draft) -> None:
     candidates = _hires(changes, employees.spec).withColumn("nameless", stands_alone)
     earliest = first_per_key(candidates, [*NAME, "nameless"], "change_no").drop("nameless")
     hiring = insert_if_absent(employees, earliest, NAME, ["change_no"], reserved=changes)
-    _store(draft, hiring)
+    draft.append(hiring.delta)
     draft.write(new_hires=hiring.affected)
 
 
@@ -112,9 +112,9 @@ def _validate_and_insert(draft: Draft) -> None:
     draft.write(insert_violations=union_all(findings).select("change_no", "rule_name"))
     if draft.read("insert_violations").isEmpty():
         has_id = F.col("emp_id").isNotNull()
-        _store(draft, insert(employees, batch.where(has_id)))
+        draft.append(insert(employees, batch.where(has_id)).delta)
         unnumbered = batch.where(~has_id).drop("emp_id")
-        _store(draft, insert(draft.table(EMPLOYEES), unnumbered, ["change_no"], reserved=changes))
+        draft.append(insert(employees, unnumbered, ["change_no"], reserved=changes).delta)
 
 
 def _new_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
@@ -124,11 +124,3 @@ def _new_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
 
 def _hires(changes: DataFrame, spec: TableSpec) -> DataFrame:
     return _new_rows(changes.where(F.col("emp_id").isNull()), spec).drop("emp_id")
-
-
-def _store(draft: Draft, insertion: Change) -> None:
-    """The first insert brings the whole table into the database; later ones only add files."""
-    if draft.folders(insertion.table.spec.name):
-        draft.append(insertion.table.with_rows(insertion.affected))
-    else:
-        draft.write(insertion.table)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import first_label
 from rowsteward.operators.changes import update
-from rowsteward.operators.joins import with_exists
 from rowsteward.plans.payroll import policy, reviews
 from rowsteward.plans.staffing.tables import DEPARTMENTS, EMPLOYEES, PROJECTS
 from rowsteward.schema import Table
 from rowsteward.sources.database import Database, Draft
+from rowsteward.sources.scratch import materialize
+
+MANAGEMENT, SENIOR, JUNIOR, UNASSIGNED = "Management", "Senior", "Junior", "Unassigned"
 
 
 def payroll_maintenance_run(
@@ -23,8 +25,7 @@ def payroll_maintenance_run(
     """
     database = Database(spark, input_dir, output_dir)
     database.apply("snapshot IT staff", reviews.snapshot_it_staff)
-    database.apply("regrade and clean up", _regrade_and_clean_up)
-    database.apply("raise and archive", _raise_and_archive)
+    database.apply("maintain payroll", _maintain)
     database.apply("extend deadlines", reviews.extend_deadlines)
 
     columns = "emp_id", "department", "salary", "status"
@@ -32,37 +33,40 @@ def payroll_maintenance_run(
     return current.union(database.read(policy.ARCHIVE).select(*columns, F.lit(True)))
 
 
-def _regrade_and_clean_up(draft: Draft) -> None:
+def _maintain(draft: Draft) -> None:
+    """All changes to the employees compose into one plan, so that table is written only once."""
     employees = _regraded(draft.table(EMPLOYEES))
     budgeted = policy.reset_budgets(draft.table(DEPARTMENTS), employees.rows).table
+    budgeted = budgeted.with_rows(materialize(budgeted.rows))
     departments, projects = policy.prune(budgeted, draft.table(PROJECTS))
 
     leavers = policy.purge(employees, policy.leaver_reasons())
-    placed = update(leavers.table, {"department": F.lit("Unassigned")}, F.isnull("department"))
+    placed = update(leavers.table, {"department": F.lit(UNASSIGNED)}, F.isnull("department"))
     stale = policy.purge(placed.table, policy.stale_reasons())
     draft.write(
-        stale.table,
         departments.table,
         projects.table,
         deleted_employees=leavers.affected.union(stale.affected),
         deleted_departments=departments.affected,
         deleted_projects=projects.affected,
     )
+    raised = policy.raise_by_budget(stale.table, F.col("department").isin(_wealthy_bands(draft)))
+    policy.archive_inactive(draft, raised.table)
 
 
 def _regraded(employees: Table) -> Table:
     """After the general raise, everyone's department is their pay band; the inactive have none."""
     employees = policy.mark_seniors(policy.raise_everyone(employees).table).table
     salary = F.col("salary")
-    band = first_label({"Management": salary > 80000, "Senior": salary >= 50000}, "Junior")
+    band = first_label({MANAGEMENT: salary > 80000, SENIOR: salary >= 50000}, JUNIOR)
     employees = update(employees, {"department": band}).table
     unset = employees.spec["department"].default_value()
     return update(employees, {"department": unset}, F.col("status") == "Inactive").table
 
 
-def _raise_and_archive(draft: Draft) -> None:
-    employees = draft.table(EMPLOYEES)
+def _wealthy_bands(draft: Draft) -> list[str]:
+    """Of the few department names left on employees, those that have a high budget."""
+    name = F.col("dept_name")
     wealthy = draft.read(DEPARTMENTS).where(F.col("budget") > policy.HIGH_BUDGET_ABOVE)
-    rows = with_exists(employees.rows, wealthy, {"department": "dept_name"}, "high_budget")
-    raised = policy.raise_by_budget(employees.with_rows(rows), F.col("high_budget"))
-    policy.archive_inactive(draft, raised.table)
+    bands = wealthy.where(name.isin(MANAGEMENT, SENIOR, JUNIOR, UNASSIGNED)).select(name).distinct()
+    return [band.dept_name for band in bands.collect()]

@@ -14,7 +14,7 @@ from rowsteward.operators.changes import (
     delete,
     delete_unreferenced,
     empty_like,
-    insert,
+    move,
     update,
 )
 from rowsteward.operators.joins import lookup
@@ -122,9 +122,8 @@ def prune(departments: Table, projects: Table) -> tuple[Change, Change]:
 
 def archive_inactive(draft: Draft, employees: Table) -> None:
     """Store the employees without the inactive ones, and add those to the archive."""
-    leaving = delete(employees, F.col("status") == "Inactive")
-    if not draft.folders(ARCHIVE):
+    if not draft.has_table(ARCHIVE):
         draft.write(empty_like(employees, ARCHIVE))
-    archive = draft.table(ARCHIVE)
-    draft.append(archive.with_rows(insert(archive, leaving.affected).affected))
-    draft.write(leaving.table)
+    removal, addition = move(employees, draft.table(ARCHIVE), F.col("status") == "Inactive")
+    draft.append(addition.delta)
+    draft.write(removal.table)

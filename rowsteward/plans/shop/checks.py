@@ -52,9 +52,10 @@ def order_total_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame
 
     Of rows that were sent more than once, the first counts.
     """
-    orders = _first_arrivals(read_table(spark, input_dir, ORDERS), "order_id")
+    orders = read_table(spark, input_dir, ORDERS).select("row_no", "order_id", "total_amount")
+    lines = read_table(spark, input_dir, ORDER_DETAILS).drop("product_id")
     line_totals = (
-        _first_arrivals(read_table(spark, input_dir, ORDER_DETAILS), "order_detail_id")
+        _first_arrivals(lines, "order_detail_id")
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
@@ -69,7 +70,8 @@ def order_total_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame
         "mismatch": F.col("total_amount") != F.col("line_total"),
     }
     return (
-        orders.join(line_totals, "order_id", "full")
+        _first_arrivals(orders, "order_id")
+        .join(line_totals, "order_id", "full")
         .select(
             "order_id",
             first_label(problems).alias("problem"),

@@ -58,7 +58,8 @@ def management_chain(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def manager_span_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Direct reports, and the headcount and payroll through all levels, of every manager."""
-    employees = read_table(spark, input_dir, EMPLOYEES)
+    wide_salary = F.col("salary").cast("decimal(14,2)")
+    employees = read_table(spark, input_dir, EMPLOYEES).withColumn("salary", wide_salary)
     return totals_beneath(employees, "emp_id", "manager_id", "salary").select(
         "emp_id",
         F.col("children").alias("direct_reports"),

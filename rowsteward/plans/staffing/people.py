@@ -10,7 +10,7 @@ from rowsteward.functions.dates import completed_years
 from rowsteward.functions.logic import descending, each_label
 from rowsteward.functions.numbers import rounded_mean
 from rowsteward.functions.text import full_name
-from rowsteward.operators.joins import lookup, where_exists, where_not_exists
+from rowsteward.operators.joins import lookup, where_referenced, where_unreferenced
 from rowsteward.operators.ordering import rank_within, top_per_group, top_rows
 from rowsteward.operators.subqueries import where_any
 from rowsteward.plans import DEFAULT_AS_OF
@@ -91,14 +91,14 @@ def employees_never_assigned(spark: SparkSession, input_dir: str) -> DataFrame:
     """Employees who have never booked on any project."""
     employees = _employees(spark, input_dir).select("emp_id", "full_name")
     assignments = read_table(spark, input_dir, ASSIGNMENTS)
-    return where_not_exists(employees, assignments, {"emp_id": "employee_id"})
+    return where_unreferenced(employees, assignments, {"emp_id": "employee_id"})
 
 
 def employees_with_assignments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Employees with at least one booking, each listed once."""
     employees = _employees(spark, input_dir).select("emp_id", "full_name")
     assignments = read_table(spark, input_dir, ASSIGNMENTS)
-    return where_exists(employees, assignments, {"emp_id": "employee_id"})
+    return where_referenced(employees, assignments, {"emp_id": "employee_id"})
 
 
 def employees_on_active_projects(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def employees_on_active_projects(spark: SparkSession, input_dir: str) -> DataFra
     employees = _employees(spark, input_dir).select("emp_id", "full_name")
     active = read_table(spark, input_dir, PROJECTS).where(F.col("status") == "Active")
     bookings = lookup(read_table(spark, input_dir, ASSIGNMENTS), active, "project_id", "left_semi")
-    return where_exists(employees, bookings, {"emp_id": "employee_id"})
+    return where_referenced(employees, bookings, {"emp_id": "employee_id"})
 
 
 def paid_above_any_in_sales(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rowsteward.operators.joins import union_all
 from rowsteward.plans.staffing import people, totals
 from rowsteward.plans.staffing.tables import ASSIGNMENTS, EMPLOYEES, PROJECTS, STAFFING_TABLES
+from rowsteward.schema import Table
 from rowsteward.sources.backups import back_up
 from rowsteward.sources.database import Database, Draft
 from rowsteward.sources.pinning import pin_inputs, require_pinned_inputs
@@ -50,7 +51,7 @@ def staffing_report_run(
 
 
 def _write_report(draft: Draft, report: Callable[[SparkSession, str], DataFrame]) -> None:
-    draft.write(**{report.__name__: report(draft.spark, draft.manifest.input_dir)})
+    draft.write(Table.of(report.__name__, report(draft.spark, draft.root)))
     require_pinned_inputs(draft, REPORT_INPUTS)
 
 

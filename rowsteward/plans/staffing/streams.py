@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.operators.feeds import INSERT, digest, resolve
-from rowsteward.operators.joins import lookup, with_exists
+from rowsteward.operators.joins import lookup, with_parent_flag
 from rowsteward.plans.staffing.tables import (
     ASSIGNMENTS,
     EMPLOYEE_CHANGES,
@@ -47,7 +47,7 @@ def _gate_bookings(draft: Draft, bookings: DataFrame) -> None:
         "unknown_project": ("project_id", PROJECTS),
     }
     for flag, (column, parent) in references.items():
-        bookings = with_exists(bookings, draft.read(parent), {column: parent.serial}, flag)
+        bookings = with_parent_flag(bookings, draft.read(parent), {column: parent.serial}, flag)
         bookings = bookings.withColumn(flag, F.col(column).isNotNull() & ~F.col(flag))
     judged = materialize(bookings)
     is_bad = F.col("unknown_employee") | F.col("unknown_project")

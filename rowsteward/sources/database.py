@@ -7,7 +7,7 @@ started again skips the steps that it has already published.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from threading import Lock
 from typing import Any
@@ -33,16 +33,22 @@ class Draft(Version):
 
     def write(self, /, *tables: Table, **results: DataFrame) -> None:
         """Create or replace declared tables, and tables named after the keyword of a result."""
-        for table, folder in self._store(tables, results):
+        for table, folder in self._store_all(_all_tables(tables, results)):
             self._record(table.spec, [folder])
 
+    def write_split(self, table: Table, rows_per_file: int) -> None:
+        """Create or replace a table whose files hold at most so many rows each."""
+        self._record(table.spec, [self._store(table, rows_per_file)])
+
     def append(self, /, *tables: Table, **results: DataFrame) -> None:
-        """Add rows to tables of this database without rewriting them; create those it lacks."""
-        for table, folder in self._store(tables, results):
-            earlier = self.folders(table.spec.name)
-            if earlier:
-                self.locate(table.spec).spec.require_layout(table.rows.select(table.spec.columns))
-            self._record(table.spec, [*earlier, folder])
+        """Add rows to tables without rewriting them, and create the tables that do not exist.
+
+        A table that is still only in the input is copied once, with the new rows, so that no
+        table of this database mixes its own files with those of the input.
+        """
+        additions = [self._as_addition(table) for table in _all_tables(tables, results)]
+        for table, folder in self._store_all(additions):
+            self._record(table.spec, [*self.folders(table.spec.name), folder])
 
     def drop(self, *tables: TableSpec | str) -> None:
         for table in tables:
@@ -68,18 +74,28 @@ class Draft(Version):
         self.changed_tables[spec.name] = StoredTable(spec, folders)
         self.manifest = self.merged_into(self.manifest)
 
-    def _store(
-        self, tables: tuple[Table, ...], results: Mapping[str, DataFrame]
-    ) -> list[tuple[Table, str]]:
-        def store(table: Table) -> tuple[Table, str]:
-            rows = table.rows.select(table.spec.columns)
-            table.spec.require_layout(rows)
-            folder = f"{table.spec.name}/{uuid4().hex}"
-            rows.write.parquet(f"{self.root}/{folder}")
-            return table, folder
+    def _as_addition(self, added: Table) -> Table:
+        spec = added.spec
+        if not self.has_table(spec):
+            return added
+        rows = added.rows.select(spec.columns)
+        self.locate(spec).spec.require_layout(rows)
+        return added if self.folders(spec.name) else Table(spec, self.read(spec).unionByName(rows))
+
+    def _store_all(self, tables: Sequence[Table]) -> Iterator[tuple[Table, str]]:
+        return zip(tables, map_concurrently(self.spark, self._store, tables))
+
+    def _store(self, table: Table, rows_per_file: int | None = None) -> str:
+        rows = table.rows.select(table.spec.columns)
+        table.spec.require_layout(rows)
+        folder = f"{table.spec.name}/{uuid4().hex}"
+        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        rows.write.options(**options).parquet(f"{self.root}/{folder}")
+        return folder
+
 
-        named = (Table.of(name, rows) for name, rows in results.items())
-        return map_concurrently(self.spark, store, [*tables, *named])
+def _all_tables(tables: Sequence[Table], results: Mapping[str, DataFrame]) -> list[Table]:
+    return [*tables, *(Table.of(name, rows) for name, rows in results.items())]
 
 
 class Database(Version):
@@ -94,7 +110,9 @@ class Database(Version):
         root = files.qualified(spark, str(output_dir or scratch.new_folder(spark, "database")))
         if root == source:
             raise ConflictError(f"{root} cannot be both input and output")
-        manifest = Manifest.newest(spark, root) or Manifest(source)
+        manifest = Manifest.newest(spark, root)
+        if manifest is None:
+            manifest = Manifest(source, Version.newest(spark, source).manifest.number)
         if manifest.input_dir != source:
             raise ConflictError(f"{root} holds changes to {manifest.input_dir}, not to {source}")
         super().__init__(spark, root, manifest)
@@ -129,5 +147,4 @@ class Database(Version):
 
     def after(self, step: str) -> Version:
         """The tables as that step left them, whatever has been published since."""
-        number = self.manifest.steps[step]
-        return Version(self.spark, self.root, Manifest.load(self.spark, self.root, number))
+        return Version.numbered(self.spark, self.root, self.manifest.steps[step])

@@ -30,30 +30,35 @@ def parse_lines(dump: DataFrame, layout: TableSpec) -> DataFrame:
     ``verdict`` is ``bad_shape`` for a wrong number of fields, ``bad_value`` if a field does not
     fit or the key is missing, and otherwise null. ``bad_column`` is the leftmost such field.
     """
-    texts = F.col("_texts")
-    well_shaped = F.size(texts).eqNullSafe(len(layout.fields))
+    cells = F.col("_cells")
+    # A column for each field keeps the generated code short enough for the JVM to compile it.
+    texts = {
+        f"_text_{field.name}": F.try_element_at(cells, F.lit(position))
+        for position, field in enumerate(layout.fields, start=1)
+    }
     values, misfits = [], {}
-    for position, field in enumerate(layout.fields):
-        text = texts[position]
-        spelled = ~text.isin(NULL_FIELD, OMITTED_FIELD)
+    for field, text in zip(layout.fields, map(F.col, texts)):
+        is_key = field is layout.fields[0]
+        spelled = (text != NULL_FIELD) & (text != OMITTED_FIELD)
         value = F.when(spelled, typed_field(text, field.type))
-        if field.default is not None and position > 0:
+        if field.default is not None and not is_key:
             value = value.when(text == OMITTED_FIELD, field.default_value())
         values.append(value.alias(field.name))
         missing = F.col("row")[field.name].isNull()
-        misfits[field.name] = missing & spelled if position > 0 else missing
+        misfits[field.name] = missing if is_key else missing & spelled
 
     # Spark pushes a later filter through plain projections by copying their expressions into it,
     # and would then split and convert each line many times. It cannot push past a generator.
-    row = F.explode(F.array(F.when(well_shaped, F.struct(*values))))
-    verdict = first_label({"bad_shape": F.isnull("row"), "bad_value": F.isnotnull("bad_column")})
+    row = F.explode(F.array(F.when(F.size(cells) == len(layout.fields), F.struct(*values))))
+    well_shaped = F.isnotnull("row")
+    verdict = first_label({"bad_shape": ~well_shaped, "bad_value": F.isnotnull("bad_column")})
     return (
         dump.where(F.col("table_name") == layout.name)
-        .withColumn("_texts", F.split("line", SEPARATOR))
+        .withColumn("_cells", F.split("line", SEPARATOR))
+        .withColumns(texts)
         .withColumn("row", row)
         .withColumn("bad_column", F.when(well_shaped, first_label(misfits)))
-        .withColumn("verdict", verdict)
-        .drop("_texts")
+        .select(*dump.columns, "row", "bad_column", verdict.alias("verdict"))
     )
 
 

@@ -24,7 +24,7 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version. Tables that it does not list are still those of ``input_dir``.
+    """One version. Tables that it does not list are those of ``input_dir`` at ``input_version``.
 
     ``steps`` maps each finished step to the version it published, and ``batches`` each recurring
     step to the last batch it took in. ``notes`` holds whatever else must change together with the
@@ -32,6 +32,7 @@ class Manifest:
     """
 
     input_dir: str
+    input_version: int = 0
     number: int = 0
     steps: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)

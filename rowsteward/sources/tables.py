@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowsteward.errors import UnknownTableError
 from rowsteward.schema import Table, TableSpec
+from rowsteward.sources import files
 from rowsteward.sources.manifest import Manifest, StoredTable
 
 
@@ -28,6 +29,12 @@ class Version:
         folder = str(folder)
         return Version(spark, folder, Manifest.newest(spark, folder) or Manifest(folder))
 
+    @staticmethod
+    def numbered(spark: SparkSession, folder: str, number: int) -> Version:
+        """A published version, or with number 0 the files of a plain input folder."""
+        manifest = Manifest.load(spark, folder, number) if number else Manifest(folder)
+        return Version(spark, folder, manifest)
+
     def locate(self, table: TableSpec | str) -> StoredTable:
         """The declaration in force for a table, and the full paths of its data."""
         name = table if isinstance(table, str) else table.name
@@ -37,11 +44,18 @@ class Version:
                 raise UnknownTableError(f"table {name} has been dropped from {self.root}")
             return StoredTable(stored.spec, [f"{self.root}/{folder}" for folder in stored.folders])
         if self.manifest.input_dir != self.root:
-            return Version.newest(self.spark, self.manifest.input_dir).locate(table)
+            origin = self.manifest.input_dir, self.manifest.input_version
+            return Version.numbered(self.spark, *origin).locate(table)
         if isinstance(table, str):
             raise UnknownTableError(f"no job has written a table named {name}")
         return StoredTable(table, [f"{self.root}/{name}.parquet"])
 
+    def has_table(self, table: TableSpec | str) -> bool:
+        try:
+            return files.exists(self.spark, self.locate(table).folders[0])
+        except UnknownTableError:
+            return False
+
     def table(self, table: TableSpec | str) -> Table:
         stored = self.locate(table)
         return Table(stored.spec, self.spark.read.schema(stored.spec.ddl).parquet(*stored.folders))

@@ -11,6 +11,7 @@ from rowsteward.sources.database import Database, Draft
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
+MAX_LANDED_FILE_ROWS = 250_000
 
 
 def stream_table(database: Database, spec: TableSpec, batches: int = BATCHES) -> DataFrame:
@@ -32,8 +33,10 @@ def stream_table(database: Database, spec: TableSpec, batches: int = BATCHES) ->
     return reader.parquet(folder)
 
 
-def _land(draft: Draft, spec: TableSpec, landing: str, file_count: int) -> None:
-    draft.write(Table.of(landing, draft.read(spec).repartition(file_count)))
+def _land(draft: Draft, spec: TableSpec, landing: str, batches: int) -> None:
+    rows = draft.read(spec)
+    rows_per_file = min(ceil(rows.count() / batches), MAX_LANDED_FILE_ROWS)
+    draft.write_split(Table.of(landing, rows), rows_per_file)
 
 
 def drain(
@@ -64,3 +67,7 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+    if not database.has_applied(name):
+        # No file has arrived yet, but readers should find empty tables instead of none.
+        nothing = Table.empty(database.spark, Table.of(name, stream).spec).rows
+        database.apply(f"prepare {name}", absorb, nothing)

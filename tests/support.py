@@ -20,10 +20,8 @@ from rowsteward.plans.shop.tables import SHOP_TABLES
 from rowsteward.plans.staffing.tables import EMPLOYEE_CHANGES, STAFFING_TABLES
 from rowsteward.schema import Table, TableSpec
 
-INPUT_TABLES = {
-    spec.name: spec
-    for spec in (*STAFFING_TABLES, EMPLOYEE_CHANGES, *SHOP_TABLES, CAMPUS_DUMP, DB_OBJECTS, ACCESS_LOG)
-}
+_INPUTS = [*STAFFING_TABLES, EMPLOYEE_CHANGES, *SHOP_TABLES, CAMPUS_DUMP, DB_OBJECTS, ACCESS_LOG]
+INPUT_TABLES = {spec.name: spec for spec in _INPUTS}
 
 Record = Mapping[str, Any]
 
@@ -83,7 +81,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import first_label, holds
 from rowsteward.operators.changes import complete, is_given
-from rowsteward.operators.joins import lookup, union_all, with_parent_flag
+from rowsteward.operators.joins import forget_partitioning, lookup, union_all, with_parent_flag
 from rowsteward.operators.ordering import first_per_key, last_per_key, with_preceding
 from rowsteward.schema import Table, TableSpec
 
@@ -96,7 +96,7 @@ def resolve(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) ->
     born, last_delete = F.col(feed.sequence), F.col("last_delete")
 
     deletes = digests.select(key, "last_delete").where(last_delete.isNotNull())
-    undeleted = lookup(inserts, deletes, key).where(~holds(born < last_delete))
+    undeleted = lookup(forget_partitioning(inserts), deletes, key).where(~holds(born < last_delete))
     candidates = feed.inserted_rows(undeleted, spec).select(*spec.columns, born, last_delete)
     births = (
         with_parent_flag(first_per_key(candidates, [key], feed.sequence), table.rows, key, "_taken")

@@ -58,12 +58,10 @@ def _walk_on(walks: DataFrame, finished: Sequence[DataFrame]) -> DataFrame:
     onward = union_all([walks, *finished]).select(
         "node", F.struct("top", "depth", "state").alias("onward")
     )
-    return lookup(walks, onward, {"top": "node"}, "inner").select(
-        "node",
-        "onward.top",
-        (F.col("depth") + F.col("onward.depth")).alias("depth"),
-        "onward.state",
-    )
+    depth = (F.col("depth") + F.col("onward.depth")).alias("depth")
+    extended = lookup(walks, onward, {"top": "node"}, "inner")
+    # Walks converge on the same few nodes, and would gather in ever fewer files if left in place.
+    return extended.select("node", "onward.top", depth, "onward.state").repartition("node")
 
 
 def totals_beneath(rows: DataFrame, key: str, parent: str, amount: str) -> DataFrame:

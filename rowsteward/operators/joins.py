@@ -30,6 +30,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows in the same places, but Spark no longer knows by which key they lie there.
+
+    Spark splits a hot key only in a join whose sides both come straight from a shuffle and whose
+    partitioning nothing later relies on. Use this on a side that was just grouped by the key, and
+    between two joins on the same key.
+    """
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
 def lookup(
     rows: DataFrame, other: DataFrame, on: On, how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
@@ -50,12 +60,9 @@ def lookup(
 def _join(
     rows: DataFrame, other: DataFrame, keys: Mapping[str, str], how: str, nulls_match: bool = False
 ) -> DataFrame:
-    # Spark splits a hot key only if both sides come straight from a shuffle, which a side that was
-    # just grouped by the key does not. This moves no row, but makes Spark forget that grouping.
-    other = other.coalesce(_ANY_NUMBER_OF_PARTITIONS)
     sides = [(F.col(left), F.col(right)) for left, right in keys.items()]
     condition = all_of(a.eqNullSafe(b) if nulls_match else a == b for a, b in sides)
-    return rows.join(other, condition, how)
+    return rows.join(forget_partitioning(other), condition, how)
 
 
 def where_exists(rows: DataFrame, other: DataFrame, on: On) -> DataFrame:

@@ -13,17 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import all_present
-from rowsteward.operators.joins import lookup
+from rowsteward.operators.joins import forget_partitioning, lookup
 from rowsteward.sources.scratch import materialize
 
-SLICE_ROWS = 1000
+SLICE_ROWS = 100
+# More slices would only copy the opposite side more often, without using more tasks.
+MAX_SLICES_PER_PARTITION = 8
+MAX_LISTED_CHOICES = 1000
 
 
 def pair_within(
     left: DataFrame, right: DataFrame, on: Sequence[str], slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Inner join on keys that may be frequent on both sides. Both inputs are read twice."""
-    left, right = left.where(all_present(on)), right.where(all_present(on))
+    left, right = (forget_partitioning(side.where(all_present(on))) for side in (left, right))
     sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
     crowded_keys = materialize(
         sides.groupBy(*on)
@@ -37,21 +40,23 @@ def pair_within(
         lookup(left, crowded_keys, on),
         lookup(right, crowded_keys, on),
         on,
-        F.greatest("_left_slices", F.lit(1)),
-        F.greatest("_right_slices", F.lit(1)),
+        F.col("_left_slices"),
+        F.col("_right_slices"),
     )
 
 
-def pair_with_each(rows: DataFrame, choices: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def pair_with_each(
+    rows: DataFrame, choices: DataFrame, max_listed: int = MAX_LISTED_CHOICES
+) -> DataFrame:
     """Every row once for each of the ``choices``, which are expected to be few and are counted.
 
-    If they fit one slice they travel as one array and the rows are not shuffled.
+    Up to ``max_listed`` of them travel as one array, and the rows are not shuffled.
     """
     choice_count = choices.count()
-    if choice_count <= slice_rows:
+    if choice_count <= max_listed:
         listed = choices.agg(F.collect_list(F.struct(*choices.columns))).scalar()
         return rows.withColumn("_choices", listed).select(*rows.columns, F.inline("_choices"))
-    slices = (F.lit(ceil(max(count, 1) / slice_rows)) for count in (rows.count(), choice_count))
+    slices = (F.lit(ceil(count / SLICE_ROWS)) for count in (rows.count(), choice_count))
     return _join_tiles(rows, choices, [], *slices)
 
 
@@ -64,10 +69,12 @@ def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
 def _join_tiles(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_slices: Column, right_slices: Column
 ) -> DataFrame:
-    slices = {"_left_slice": left_slices, "_right_slice": right_slices}
-    tile = [*on, *slices]
     # With a stated number of partitions, small inputs are not merged back into a few tasks.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = F.lit(MAX_SLICES_PER_PARTITION * partitions)
+    wanted = {"_left_slice": left_slices, "_right_slice": right_slices}
+    slices = {side: F.least(F.greatest(count, F.lit(1)), most) for side, count in wanted.items()}
+    tile = [*on, *slices]
 
     def spread(rows: DataFrame, own: str, opposite: str) -> DataFrame:
         return (

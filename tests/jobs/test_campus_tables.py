@@ -73,9 +73,10 @@ def test_one_professor_who_does_not_fit_keeps_the_old_table(spark, tmp_path):
 
 def test_the_upgrade_backs_up_all_loaded_rows(spark, sample_dir, tmp_path):
     report = campus.campus_database_upgrade(spark, sample_dir, tmp_path)
+    lines = equivalent_sql(campus.campus_typed_load)
     loaded = run_sql(
         sample_dir,
-        f"SELECT table_name, count(*), sum(record_key) FROM ({equivalent_sql(campus.campus_typed_load)})"
+        f"SELECT table_name, count(*), sum(record_key) FROM ({lines})"
         " WHERE verdict = 'loaded' GROUP BY ALL",
     )
     added = [(name, 0, 0) for name in ("departments", "grade_scale", "semester_calendar")]

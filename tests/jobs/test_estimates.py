@@ -58,12 +58,14 @@ def test_salary_bands(spark, folder):
         assert band.salary_count == len(paid)
         for name, quantile in SALARY_QUANTILES.items():
             assert band[name] in paid
-            assert sum(salary < band[name] for salary in paid) <= (quantile + 0.005) * len(paid) + 1
-            assert sum(salary <= band[name] for salary in paid) >= (quantile - 0.005) * len(paid) - 1
+            rank, slack = quantile * len(paid), 0.005 * len(paid) + 1
+            assert sum(salary < band[name] for salary in paid) <= rank + slack
+            assert sum(salary <= band[name] for salary in paid) >= rank - slack
 
 
 def test_everyone_gets_a_finite_positive_estimate(spark, folder):
-    estimates = mapping(staffing.missing_salary_estimates(spark, folder), "emp_id", "estimated_salary")
+    result = staffing.missing_salary_estimates(spark, folder)
+    estimates = mapping(result, "emp_id", "estimated_salary")
     assert len(estimates) == len(read_records(folder, "employees"))
     assert all(isfinite(estimate) and estimate > 0 for estimate in estimates.values())
 

@@ -107,7 +107,7 @@ def test_the_pay_review_stores_each_employees_last_change(run, before, after):
 
 
 def test_ambiguous_department_names_are_reported(run, after, tmp_path):
-    named = [{"dept_id": n, "dept_name": name} for n, name in enumerate(["A", "A", "B", None, None])]
+    named = [{"dept_id": n, "dept_name": name} for n, name in enumerate([*"AAB", None, None])]
     run(payroll.raise_by_department_budget, write_inputs(tmp_path / "in", departments=named))
     assert after("ambiguous_department_names").collect() == [("A", 2)]
 

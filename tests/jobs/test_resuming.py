@@ -1,4 +1,4 @@
-"""Every job that writes can be stopped before any publication and still end with the same result."""
+"""Every job that writes can be stopped in any step and still end with the same result."""
 
 import inspect
 from pathlib import Path

@@ -19,7 +19,8 @@ def test_loaded_tables_keep_every_rule_and_the_rest_is_quarantined(spark, tmp_pa
     stored = Version.newest(spark, tmp_path / "out")
     parents = {spec.name: stored.read(spec) for spec in SHOP_TABLES}
     for spec in SHOP_TABLES:
-        staged, quarantined = read_table(spark, folder, spec), stored.read(f"{spec.name}_quarantine")
+        staged = read_table(spark, folder, spec)
+        quarantined = stored.read(f"{spec.name}_quarantine")
         enforce(stored.table(spec), parents)
         rejected = staged.join(stored.read(spec), "row_no", "left_anti")
         assert bag(quarantined.drop("verdict")) == bag(rejected) != bag(staged)

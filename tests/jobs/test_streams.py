@@ -47,7 +47,8 @@ def test_upserts_stay_correct_across_compactions(spark, tmp_path):
     expected = {}
     for batch in range(8):
         rows = {batch % 5: batch, None: None if batch % 2 else batch}
-        database.apply("take", state.upsert, frame(spark, "k int, v int", rows.items()), batch=batch)
+        arriving = frame(spark, "k int, v int", rows.items())
+        database.apply("take", state.upsert, arriving, batch=batch)
         expected |= rows
         assert mapping(state.read(database), "k", "v") == expected
         assert len(database.locate("state").folders) <= 3

@@ -60,14 +60,14 @@ def test_hierarchy_walks(spark, parents):
         for top, nodes in beneath.items()
     ]
 
-    rows = frame(spark, "id int, up int, amount int", [(n, p, amount(n)) for n, p in parents.items()])
+    rows = frame(spark, "id int, up int, amount int", [(n, parents[n], amount(n)) for n in parents])
     assert bag(trace_to_top(rows, "id", "up")) == bag(chains)
     assert bag(totals_beneath(rows, "id", "up", "amount")) == bag(totals)
 
 
 def test_a_chain_of_thousands_is_walked_in_full(spark):
     length = 5000
-    chain = spark.range(length).select("id", F.expr("nullif(id - 1, -1) AS up"), F.lit(1).alias("one"))
+    chain = spark.range(length).selectExpr("id", "nullif(id - 1, -1) AS up", "1 AS one")
     assert trace_to_top(chain, "id", "up").where("top = 0 AND depth = id").count() == length
     totals = totals_beneath(chain, "id", "up", "one")
     assert totals.where(f"total = descendants AND id + total = {length - 1}").count() == length - 1

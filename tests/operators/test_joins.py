@@ -1,4 +1,4 @@
-"""The skew-safe joins and the subquery forms against Spark's own, on keys with nulls and repeats."""
+"""The joins and subquery forms against Spark's own, on keys with nulls and repeats."""
 
 import operator
 
@@ -60,9 +60,9 @@ def test_outer_join_equals_the_plain_one(children, parents, how):
 
 
 def test_unmatched_rows_are_labelled_by_side(children, parents):
-    found = joins.unmatched(children, parents, {"ref": "key"}, "side", ("orphan", "childless"))
+    found = joins.unmatched(children, parents, {"ref": "key"}, "side", ("orphan", "unused"))
     assert bag(found.select("side", "id", "name")) == bag(
-        [("orphan", 4, None), ("orphan", 5, None), ("childless", None, "c"), ("childless", None, "d")]
+        [("orphan", 4, None), ("orphan", 5, None), ("unused", None, "c"), ("unused", None, "d")]
     )
 
 
@@ -74,10 +74,10 @@ def test_tiled_join_equals_the_plain_one(spark, left_keys, right_keys):
     assert bag(pair_within(left, right, ["k"], slice_rows=2)) == bag(left.join(right, "k"))
 
 
-@pytest.mark.parametrize("choice_count", [0, 3, 9])
+@pytest.mark.parametrize("choice_count", [0, 3, 250])
 def test_each_row_meets_each_choice_on_both_sides_of_the_size_check(spark, children, choice_count):
     choices = spark.range(choice_count).toDF("choice")
-    paired = pair_with_each(children, choices, slice_rows=3)
+    paired = pair_with_each(children, choices, max_listed=3)
     assert bag(paired) == bag((*row, n) for row in children.collect() for n in range(choice_count))
 
 

@@ -59,7 +59,8 @@ def test_narrowing_fails_where_a_rehearsal_points(people):
     actions = [ChangeType("years", "smallint"), ChangeType("code", "varchar(2)")]
     with pytest.raises(PySparkException):
         migrate(people, actions).rows.collect()
-    tried = mapping(rehearse(people, actions), "id", "code", "years", "old.years", "blocking_column")
+    rehearsal = rehearse(people, actions)
+    tried = mapping(rehearsal, "id", "code", "years", "old.years", "blocking_column")
     assert tried == {1: ("ab", 3, 3, None), 2: (None, None, 40000, "years")}
 
 

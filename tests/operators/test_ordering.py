@@ -61,8 +61,9 @@ def test_no_rows_in_no_rows_out(rows):
 
 def test_top_rows_overall_and_per_group(spark):
     rows = frame(spark, "grp string, score int", [("a", 1), ("a", 3), ("a", 2), (None, 9)])
-    assert ordering.top_rows(rows, [F.desc("score")], 2, "n").collect() == [(None, 9, 1), ("a", 3, 2)]
-    assert bag(ordering.top_per_group(rows, ["grp"], [F.desc("score")], 2, "n")) == bag(
+    best_first = [F.desc("score")]
+    assert ordering.top_rows(rows, best_first, 2, "n").collect() == [(None, 9, 1), ("a", 3, 2)]
+    assert bag(ordering.top_per_group(rows, ["grp"], best_first, 2, "n")) == bag(
         [("a", 3, 1), ("a", 2, 2), (None, 9, 1)]
     )
 

@@ -152,7 +152,7 @@ def test_assignment_of_values_that_fit(spark, value, declared, stored):
 
 @pytest.mark.parametrize(
     ("value", "declared"),
-    [(40000, "smallint"), (Decimal("9.995"), "decimal(3,2)"), ("abcd", "varchar(3)"), ("x", "date")],
+    [(40000, "smallint"), (Decimal("9.995"), "decimal(3,2)"), ("abc", "varchar(2)"), ("x", "date")],
 )
 def test_assignment_of_values_that_do_not_fit(spark, value, declared):
     assert evaluate(spark, fits(F.lit(value), declared)) is False

@@ -1,19 +1,22 @@
-"""Many-to-many joins, cut into tiles of bounded size.
+"""Many-to-many joins, for the cases in which the matching pairs are themselves the result.
 
 Adaptive execution sizes tasks by their input. A key with ten thousand rows on each side looks
 tiny to it, yet makes one task write a hundred million. Here each side of such a key is hashed
-into slices, and every pair of slices becomes a join key of its own. Use these joins only where
-the pairs are themselves the result; totals over them come from ``operators.rollups``.
+into slices, and every pair of slices, a tile, becomes a join key of its own. For totals over such
+pairs use ``operators.rollups``, which never forms them.
 """
 
 from collections.abc import Sequence
 from math import ceil
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import all_present
-from rowsteward.operators.joins import forget_partitioning, lookup
+from rowsteward.functions.numbers import or_zero
+from rowsteward.operators.joins import forget_partitioning, lookup, union_all
+from rowsteward.operators.ordering import with_preceding
 from rowsteward.sources.scratch import materialize
 
 SLICE_ROWS = 100
@@ -26,23 +29,44 @@ def pair_within(
     left: DataFrame, right: DataFrame, on: Sequence[str], slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Inner join on keys that may be frequent on both sides. Both inputs are read twice."""
-    left, right = (forget_partitioning(side.where(all_present(on))) for side in (left, right))
-    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    crowded_keys = materialize(
-        sides.groupBy(*on)
-        .agg(
-            F.ceil(F.count_if("_is_left") / slice_rows).alias("_left_slices"),
-            F.ceil(F.count_if(~F.col("_is_left")) / slice_rows).alias("_right_slices"),
-        )
-        .where(F.greatest("_left_slices", "_right_slices") > 1)
-    )
-    return _join_tiles(
-        lookup(left, crowded_keys, on),
-        lookup(right, crowded_keys, on),
-        on,
-        F.col("_left_slices"),
-        F.col("_right_slices"),
+    return _join_by_size(left, right, on, _crowded_keys(left, right, on, slice_rows))
+
+
+def pair_in_order(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    comparison: tuple[str, Literal[">", "<="], str],
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """:func:`pair_within` for just the pairs in which a left column compares so to a right one.
+
+    The work stays in proportion to the rows and the result. If a key is crowded on both sides,
+    its right rows are sorted into bands of 1, 2, 4 and so on, and a left row meets only the bands
+    in which it has a partner. At least half of the pairs that are tried then match.
+    """
+    left_column, symbol, right_column = comparison
+    is_greater = F.col(left_column) > F.col(right_column)
+    matches = {">": is_greater, "<=": ~is_greater}[symbol]
+    left, right = left.dropna(subset=[left_column]), right.dropna(subset=[right_column])
+    crowded = _crowded_keys(left, right, on, slice_rows)
+    if crowded.where(F.least("_left_slices", "_right_slices") > 1).isEmpty():
+        return _join_by_size(left, right, on, crowded).where(matches)
+
+    # In this order, the partners of a left row are exactly the right rows that come before it.
+    value, is_right = F.coalesce(left_column, right_column), F.isnotnull(right_column)
+    order = [value.asc(), is_right.asc()] if symbol == ">" else [value.desc(), is_right.desc()]
+    both = union_all([left, right])
+    ranked = materialize(with_preceding(both, on, order, is_right.cast("bigint"), F.sum, "_ahead"))
+    ahead = or_zero("_ahead")
+    reached_bands = F.explode(F.sequence(F.lit(1), F.length(F.bin(ahead))))
+    banded = pair_within(
+        ranked.where(~is_right & (ahead > 0)).select(*left.columns, reached_bands.alias("_band")),
+        ranked.where(is_right).select(*right.columns, F.length(F.bin(ahead + 1)).alias("_band")),
+        [*on, "_band"],
+        slice_rows,
     )
+    return banded.where(matches).drop("_band")
 
 
 def pair_with_each(
@@ -66,6 +90,34 @@ def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, shared) if shared else pair_with_each(left, right)
 
 
+def _crowded_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], slice_rows: int
+) -> DataFrame:
+    """The keys that need more than one slice on a side, with the number for each side."""
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    return materialize(
+        forget_partitioning(sides.where(all_present(on)))
+        .groupBy(*on)
+        .agg(
+            F.ceil(F.count_if("_is_left") / slice_rows).alias("_left_slices"),
+            F.ceil(F.count_if(~F.col("_is_left")) / slice_rows).alias("_right_slices"),
+        )
+        .where(F.greatest("_left_slices", "_right_slices") > 1)
+    )
+
+
+def _join_by_size(
+    left: DataFrame, right: DataFrame, on: Sequence[str], crowded: DataFrame
+) -> DataFrame:
+    if crowded.isEmpty():
+        return left.join(right, list(on))
+    left, right = (
+        lookup(forget_partitioning(side.where(all_present(on))), crowded, on)
+        for side in (left, right)
+    )
+    return _join_tiles(left, right, on, F.col("_left_slices"), F.col("_right_slices"))
+
+
 def _join_tiles(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_slices: Column, right_slices: Column
 ) -> DataFrame:

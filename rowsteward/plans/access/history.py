@@ -1,5 +1,7 @@
 """What a history of grants and revokes leaves in force: the last statement decides."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from rowsteward.functions.logic import holds
 from rowsteward.operators.closure import reachable
 from rowsteward.operators.joins import lookup
 from rowsteward.operators.ordering import last_per_key
-from rowsteward.operators.pairs import pair_within
+from rowsteward.operators.pairs import pair_in_order
 from rowsteward.plans.access.tables import ALL_PRIVILEGES, PRIVILEGES
 from rowsteward.sources.scratch import materialize
 
@@ -55,8 +57,8 @@ class PrivilegeHistory:
         last = materialize(last_per_key(single, scope, "seq"))
         self._objects = objects.select("object_id", "schema_name", "object_name", "created_seq")
         self._wide = last.where(F.isnull("object_name")).drop("object_name")
-        self._covers = F.col("created_seq") < F.col("seq")
-        self._named = last.join(self._objects, ["schema_name", "object_name"]).where(self._covers)
+        covers = F.col("seq") > F.col("created_seq")
+        self._named = last.join(self._objects, ["schema_name", "object_name"]).where(covers)
 
     def net_grants(self) -> DataFrame:
         """The direct privileges in force, with the ``granted_seq`` of the deciding grant."""
@@ -64,16 +66,16 @@ class PrivilegeHistory:
         scope = ["grantee", "privilege", "schema_name"]
         named = lookup(self._named, self._wide.select(*scope, wide_seq), scope)
         deciding = named.where(~holds(F.col("wide_seq") > F.col("seq")))
-        covered = self._wildcard_objects().where(self._covers)
-        by_wildcard = covered.join(deciding, _HOLDING, "left_anti")
+        by_wildcard = self._wildcard_objects(">").join(deciding, _HOLDING, "left_anti")
         columns = *_HOLDING, "schema_name", "object_name", F.col("seq").alias("granted_seq")
         return deciding.where("is_grant").select(*columns).union(by_wildcard.select(*columns))
 
     def wildcard_gaps(self) -> DataFrame:
         """Objects newer than a standing schema-wide grant, on which no statement has spoken."""
-        newer = self._wildcard_objects().where(~self._covers)
-        unspoken = newer.join(self._named, _HOLDING, "left_anti")
+        unspoken = self._wildcard_objects("<=").join(self._named, _HOLDING, "left_anti")
         return unspoken.select(*_HOLDING, F.col("seq").alias("wildcard_seq"))
 
-    def _wildcard_objects(self) -> DataFrame:
-        return pair_within(self._wide.where("is_grant"), self._objects, ["schema_name"])
+    def _wildcard_objects(self, symbol: Literal[">", "<="]) -> DataFrame:
+        """Standing schema-wide grants, each with the objects that are older or else newer."""
+        grants, comparison = self._wide.where("is_grant"), ("seq", symbol, "created_seq")
+        return pair_in_order(grants, self._objects, ["schema_name"], comparison)

@@ -6,23 +6,20 @@ from pyspark.sql import functions as F
 from rowsteward.functions.logic import all_present
 from rowsteward.functions.text import full_name
 from rowsteward.operators.changes import insert, insert_if_absent
-from rowsteward.operators.feeds import INSERT
 from rowsteward.operators.integrity import violations
 from rowsteward.operators.joins import lookup, union_all
 from rowsteward.operators.ordering import first_per_key
+from rowsteward.plans.staffing.hiring import hires, new_employees, take_in_hires
 from rowsteward.plans.staffing.tables import (
     AGE_RANGE,
     DEPARTMENTS,
     EMPLOYEE_CHANGES,
-    EMPLOYEE_FEED,
     EMPLOYEES,
     SALARY_POSITIVE,
 )
-from rowsteward.schema import ForeignKey, TableSpec, Unique, max_length, not_null
-from rowsteward.sources import files
+from rowsteward.schema import ForeignKey, Unique, max_length, not_null
 from rowsteward.sources.database import Database, Draft
 from rowsteward.sources.scratch import materialize
-from rowsteward.sources.tables import read_table
 
 NAME = ["first_name", "last_name"]
 
@@ -45,28 +42,13 @@ def hire_intake(
     Ids start above any that the table or the feed mentions. For the next batch, pass the same
     ``output_dir`` and the folder of the new feed as ``feed_dir``; numbering then continues.
     """
-    database = Database(spark, input_dir, output_dir)
-    feed_dir = files.qualified(spark, str(feed_dir or input_dir))
-    step = f"take in hires from {feed_dir}"
-    database.apply(step, _take_in_and_list, read_table(spark, feed_dir, EMPLOYEE_CHANGES))
-    hires = database.after(step).read("new_hires").withColumn("full_name", full_name())
-    return hires.select(
+    stored = take_in_hires(Database(spark, input_dir, output_dir), feed_dir or input_dir)
+    added = stored.read("new_hires").withColumn("full_name", full_name())
+    return added.select(
         "change_no", "emp_id", "full_name", "department", "dept_id", "salary", "hire_date", "status"
     )
 
 
-def take_in_hires(draft: Draft, changes: DataFrame) -> DataFrame:
-    """Store one new employee for each insert statement that asks for an id, and return them."""
-    employees = draft.table(EMPLOYEES)
-    hiring = insert(employees, _hires(changes, employees.spec), ["change_no"], reserved=changes)
-    draft.append(hiring.delta)
-    return hiring.affected
-
-
-def _take_in_and_list(draft: Draft, changes: DataFrame) -> None:
-    draft.write(new_hires=take_in_hires(draft, changes))
-
-
 def hire_if_absent(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add and return only those hires whose name is neither on file nor earlier in the feed.
 
@@ -74,18 +56,18 @@ def hire_if_absent(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     database = Database(spark, input_dir, output_dir)
     database.apply("take in unknown hires", _take_in_unknown)
-    added = database.after("take in unknown hires").read("new_hires")
+    added = database.read("unknown_hires")
     return added.select("change_no", *NAME, "department", "salary", "hire_date")
 
 
 def _take_in_unknown(draft: Draft) -> None:
     employees, changes = draft.table(EMPLOYEES), draft.read(EMPLOYEE_CHANGES)
     stands_alone = F.when(~all_present(NAME), F.col("change_no"))
-    candidates = _hires(changes, employees.spec).withColumn("nameless", stands_alone)
+    candidates = hires(changes, employees.spec).withColumn("nameless", stands_alone)
     earliest = first_per_key(candidates, [*NAME, "nameless"], "change_no").drop("nameless")
     hiring = insert_if_absent(employees, earliest, NAME, ["change_no"], reserved=changes)
     draft.append(hiring.delta)
-    draft.write(new_hires=hiring.affected)
+    draft.write(unknown_hires=hiring.affected)
 
 
 def employee_insert_validation(
@@ -102,7 +84,7 @@ def employee_insert_validation(
 
 def _validate_and_insert(draft: Draft) -> None:
     employees, changes = draft.table(EMPLOYEES), draft.read(EMPLOYEE_CHANGES)
-    batch = materialize(_new_rows(changes, employees.spec))
+    batch = materialize(new_employees(changes, employees.spec))
     on_stored_id = lookup(batch, employees.rows.select("emp_id"), "emp_id", "left_semi")
     findings = [
         violations(batch, BATCH_RULES, {"departments": draft.read(DEPARTMENTS)}),
@@ -115,12 +97,3 @@ def _validate_and_insert(draft: Draft) -> None:
         draft.append(insert(employees, batch.where(has_id)).delta)
         unnumbered = batch.where(~has_id).drop("emp_id")
         draft.append(insert(employees, unnumbered, ["change_no"], reserved=changes).delta)
-
-
-def _new_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    inserts = EMPLOYEE_FEED.statements(changes, INSERT)
-    return EMPLOYEE_FEED.inserted_rows(inserts, spec).select("change_no", *spec.columns)
-
-
-def _hires(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    return _new_rows(changes.where(F.col("emp_id").isNull()), spec).drop("emp_id")

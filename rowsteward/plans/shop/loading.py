@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.operators.admission import rejected_in_turn
-from rowsteward.operators.changes import complete
 from rowsteward.operators.integrity import screen
 from rowsteward.operators.joins import union_all
 from rowsteward.plans import DEFAULT_AS_OF
@@ -43,7 +42,7 @@ def shop_constrained_load(
 def _load(draft: Draft, spec: TableSpec, as_of: date) -> None:
     keys = (rule for rule in spec.rules if isinstance(rule, ForeignKey))
     parents = {rule.parent: draft.read(rule.parent) for rule in keys}
-    screened = screen(draft.read(spec), spec.rules, "row_no", parents)
+    screened = screen(draft.table(spec).rows, spec.rules, "row_no", parents)
     # Staged rows cannot omit a column, so there a null asks for the default.
     defaults = {
         field.name: F.coalesce(field.name, field.default_value(as_of))
@@ -51,10 +50,8 @@ def _load(draft: Draft, spec: TableSpec, as_of: date) -> None:
         if field.default
     }
     good = screened.where(F.isnull("verdict")).withColumns(defaults)
-    draft.write(
-        Table(spec, complete(good, spec)),
-        Table.of(_quarantine(spec), screened.where(F.isnotnull("verdict"))),
-    )
+    rejected = screened.where(F.isnotnull("verdict"))
+    draft.write(Table(spec, good), Table.of(_quarantine(spec), rejected))
 
 
 def _quarantine(spec: TableSpec) -> str:

@@ -25,9 +25,9 @@ CUSTOMERS = TableSpec(
     [
         Field("row_no", "bigint"),
         Field("customer_id", "bigint"),
-        Field("name", "varchar(50)"),
-        Field("email", "varchar(50)"),
-        Field("phone", "varchar(50)"),
+        Field("name", "string"),
+        Field("email", "string"),
+        Field("phone", "string"),
         Field("registration_date", "date", default=NOW),
     ],
     rules=[
@@ -43,8 +43,8 @@ PRODUCTS = TableSpec(
     [
         Field("row_no", "bigint"),
         Field("product_id", "bigint"),
-        Field("name", "varchar(50)"),
-        Field("description", "varchar(100)"),
+        Field("name", "string"),
+        Field("description", "string"),
         Field("price", "decimal(10,2)"),
         Field("discount_price", "decimal(10,2)"),
         Field("stock_quantity", "int"),
@@ -65,7 +65,7 @@ ORDERS = TableSpec(
         Field("customer_id", "bigint"),
         Field("order_date", "date", default=NOW),
         Field("total_amount", "decimal(10,2)"),
-        Field("status", "varchar(20)"),
+        Field("status", "string"),
     ],
     rules=[
         not_null("not_null", "order_id", "status"),

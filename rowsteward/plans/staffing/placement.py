@@ -10,7 +10,7 @@ from rowsteward.operators.ordering import number_rows
 from rowsteward.operators.pairs import natural_join, pair_with_each, pair_within
 from rowsteward.plans.staffing.tables import DEPARTMENTS, EMPLOYEES, PROJECTS
 from rowsteward.sources.database import Database, Draft
-from rowsteward.sources.tables import read_table
+from rowsteward.sources.tables import Version, read_table
 
 EMPLOYED_BY = {"emp_dept": "dept_id"}
 OWNED_BY = {"project_dept": "dept_id"}
@@ -39,9 +39,10 @@ def _with_both_ids(joined: DataFrame) -> DataFrame:
 
 def employee_department_natural(spark: SparkSession, input_dir: str) -> DataFrame:
     """Employees matched to departments on whatever columns the two tables share by name."""
-    return natural_join(
-        read_table(spark, input_dir, EMPLOYEES), read_table(spark, input_dir, DEPARTMENTS)
-    ).select("emp_id", "dept_id", full_name().alias("emp_name"), "dept_name", "location")
+    tables = Version.newest(spark, input_dir)
+    return natural_join(tables.read_as_found(EMPLOYEES), tables.read_as_found(DEPARTMENTS)).select(
+        "emp_id", "dept_id", full_name().alias("emp_name"), "dept_name", "location"
+    )
 
 
 def employees_with_department(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Restartable runs over the whole staffing database."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.operators.joins import union_all
+from rowsteward.plans import DEFAULT_AS_OF
 from rowsteward.plans.staffing import people, totals
 from rowsteward.plans.staffing.tables import ASSIGNMENTS, EMPLOYEES, PROJECTS, STAFFING_TABLES
 from rowsteward.schema import Table
@@ -29,7 +31,7 @@ REPORTS = [
 
 
 def staffing_report_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish the main staffing reports, each as a table of its own, and count their rows.
 
@@ -40,7 +42,7 @@ def staffing_report_run(
     database = Database(spark, input_dir, output_dir)
     database.apply("pin inputs", pin_inputs, REPORT_INPUTS)
     database.apply_concurrently(
-        {f"write {report.__name__}": partial(_write_report, report=report) for report in REPORTS}
+        {f"write {report.__name__}": partial(_write_report, report, as_of) for report in REPORTS}
     )
     return union_all(
         database.read(report.__name__).agg(
@@ -50,8 +52,9 @@ def staffing_report_run(
     )
 
 
-def _write_report(draft: Draft, report: Callable[[SparkSession, str], DataFrame]) -> None:
-    draft.write(Table.of(report.__name__, report(draft.spark, draft.root)))
+def _write_report(report: Callable[..., DataFrame], as_of: date, draft: Draft) -> None:
+    options = {"as_of": as_of} if report is people.salary_and_tenure else {}
+    draft.write(Table.of(report.__name__, report(draft.spark, draft.root, **options)))
     require_pinned_inputs(draft, REPORT_INPUTS)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rowsteward.functions.logic import holds
 from rowsteward.operators import materialized
 from rowsteward.operators.materialized import MaterializedView
-from rowsteward.plans.payroll.hires import take_in_hires
-from rowsteward.plans.staffing.tables import DEPARTMENTS, EMPLOYEE_CHANGES, EMPLOYEES, PROJECTS
+from rowsteward.plans.staffing.hiring import take_in_hires
+from rowsteward.plans.staffing.tables import DEPARTMENTS, EMPLOYEES, PROJECTS
 from rowsteward.sources.database import Database, Draft
 
 # The summary is defined over every combination of a department's employees and projects. Scaling
@@ -75,10 +75,10 @@ def dept_summary_refresh(
     database = Database(spark, input_dir, output_dir)
     database.apply("define dept_summary", materialized.define, DEPT_SUMMARY)
     database.apply("fill dept_summary", _refresh, DEPT_SUMMARY.name)
-    database.apply("take in hires", take_in_hires, database.read(EMPLOYEE_CHANGES))
+    after_hires = take_in_hires(database, input_dir)
     database.apply("refresh dept_summary", _refresh, DEPT_SUMMARY.name)
 
-    stale = materialized.read(database.after("take in hires"), DEPT_SUMMARY.name).select(
+    stale = materialized.read(after_hires, DEPT_SUMMARY.name).select(
         "dept_id", "dept_name", F.col("total_employees").alias("stale_employees")
     )
     return stale.join(materialized.read(database, DEPT_SUMMARY.name).drop("dept_name"), "dept_id")

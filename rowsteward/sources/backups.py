@@ -53,7 +53,6 @@ def measure(rows: DataFrame) -> dict[str, int]:
 
 
 def _copy(draft: Draft, spec: TableSpec) -> None:
-    draft.require_layout(spec)
     source = draft.table(spec)
     draft.write(source)
     draft.require_layout(spec)

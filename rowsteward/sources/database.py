@@ -31,9 +31,16 @@ class Draft(Version):
         self.changed_tables: dict[str, StoredTable] = {}
         self.changed_notes: dict[str, Any] = {}
 
+    def table(self, table: TableSpec | str) -> Table:
+        """A table to change. An input with undeclared columns is refused, as they would be lost."""
+        found = super().table(table)
+        if not self.folders(found.spec.name):
+            self.require_layout(table)
+        return found
+
     def write(self, /, *tables: Table, **results: DataFrame) -> None:
         """Create or replace declared tables, and tables named after the keyword of a result."""
-        for table, folder in self._store_all(_all_tables(tables, results)):
+        for table, folder in self._store_all(tables, results):
             self._record(table.spec, [folder])
 
     def write_split(self, table: Table, rows_per_file: int) -> None:
@@ -43,12 +50,15 @@ class Draft(Version):
     def append(self, /, *tables: Table, **results: DataFrame) -> None:
         """Add rows to tables without rewriting them, and create the tables that do not exist.
 
-        A table that is still only in the input is copied once, with the new rows, so that no
-        table of this database mixes its own files with those of the input.
+        A declared table that is still only in the input is copied once, with the new rows, so that
+        it does not mix its own files with those of the input. Results start afresh in each output.
         """
-        additions = [self._as_addition(table) for table in _all_tables(tables, results)]
-        for table, folder in self._store_all(additions):
-            self._record(table.spec, [*self.folders(table.spec.name), folder])
+        additions = [self._with_input_rows(table) for table in tables]
+        for table, folder in self._store_all(additions, results):
+            spec, earlier = table.spec, self.folders(table.spec.name)
+            if earlier:
+                self.locate(spec).spec.require_layout(table.rows.select(spec.columns))
+            self._record(spec, [*earlier, folder])
 
     def drop(self, *tables: TableSpec | str) -> None:
         for table in tables:
@@ -74,15 +84,16 @@ class Draft(Version):
         self.changed_tables[spec.name] = StoredTable(spec, folders)
         self.manifest = self.merged_into(self.manifest)
 
-    def _as_addition(self, added: Table) -> Table:
+    def _with_input_rows(self, added: Table) -> Table:
         spec = added.spec
-        if not self.has_table(spec):
+        if self.folders(spec.name) or not self.has_table(spec):
             return added
-        rows = added.rows.select(spec.columns)
-        self.locate(spec).spec.require_layout(rows)
-        return added if self.folders(spec.name) else Table(spec, self.read(spec).unionByName(rows))
+        return added.with_rows(self.read(spec).unionByName(added.rows.select(spec.columns)))
 
-    def _store_all(self, tables: Sequence[Table]) -> Iterator[tuple[Table, str]]:
+    def _store_all(
+        self, tables: Sequence[Table], results: Mapping[str, DataFrame]
+    ) -> Iterator[tuple[Table, str]]:
+        tables = [*tables, *(Table.of(name, rows) for name, rows in results.items())]
         return zip(tables, map_concurrently(self.spark, self._store, tables))
 
     def _store(self, table: Table, rows_per_file: int | None = None) -> str:
@@ -94,10 +105,6 @@ class Draft(Version):
         return folder
 
 
-def _all_tables(tables: Sequence[Table], results: Mapping[str, DataFrame]) -> list[Table]:
-    return [*tables, *(Table.of(name, rows) for name, rows in results.items())]
-
-
 class Database(Version):
     """The tables of ``input_dir``, with the changes published so far under ``output_dir``.
 
@@ -106,8 +113,8 @@ class Database(Version):
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
-        source = files.qualified(spark, str(input_dir))
-        root = files.qualified(spark, str(output_dir or scratch.new_folder(spark, "database")))
+        source = files.qualified(spark, input_dir)
+        root = files.qualified(spark, output_dir or scratch.new_folder(spark, "database"))
         if root == source:
             raise ConflictError(f"{root} cannot be both input and output")
         manifest = Manifest.newest(spark, root)

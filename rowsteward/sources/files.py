@@ -1,17 +1,13 @@
-"""Small metadata files, on any file system that the Spark session can reach."""
+"""Paths and small metadata files, on any file system that the Spark session can reach."""
 
 from uuid import uuid4
 
-from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
-
-
-def _java_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, name)
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,11 +27,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
-def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The bytes in a file or under a folder, and when the path itself last changed."""
-    file_system, location = _locate(spark, path)
-    changed = file_system.getFileStatus(location).getModificationTime()
-    return file_system.getContentSummary(location).getLength(), changed
+def listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of the data files. None is opened."""
+    return spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).drop("content")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,10 +1,12 @@
 """Making sure that all steps of a run, resumed or not, read the same state of their inputs."""
 
 from collections.abc import Sequence
-from hashlib import sha256
+
+from pyspark.sql import functions as F
 
 from rowsteward.errors import ConflictError
 from rowsteward.schema import TableSpec
+from rowsteward.session import map_concurrently
 from rowsteward.sources import files
 from rowsteward.sources.database import Draft
 from rowsteward.sources.tables import Version
@@ -12,23 +14,20 @@ from rowsteward.sources.tables import Version
 
 def pin_inputs(draft: Draft, tables: Sequence[TableSpec]) -> None:
     """Check the tables against their declarations and note their state. No row is copied."""
-    for spec in tables:
-        draft.require_layout(spec)
-        draft.set_note(_note(spec), _fingerprint(draft, spec))
+    map_concurrently(draft.spark, draft.require_layout, tables)
+    draft.set_note(_note(tables), _fingerprint(draft, tables))
 
 
 def require_pinned_inputs(version: Version, tables: Sequence[TableSpec]) -> None:
-    """Raise :class:`ConflictError` if a table's files have changed since they were pinned."""
-    changed = [s.name for s in tables if version.note(_note(s)) != _fingerprint(version, s)]
-    if changed:
-        raise ConflictError(f"{changed} changed during the run; start again in a new output folder")
+    """Raise :class:`ConflictError` if any file of the tables has changed since they were pinned."""
+    if version.note(_note(tables)) != _fingerprint(version, tables):
+        raise ConflictError(f"the {_note(tables)} has changed; start again in a new output folder")
 
 
-def _fingerprint(version: Version, spec: TableSpec) -> str:
-    names = sorted(version.read(spec).inputFiles())
-    stamps = [files.size_and_time(version.spark, path) for path in version.locate(spec).folders]
-    return sha256(repr((names, stamps)).encode()).hexdigest()
+def _fingerprint(version: Version, tables: Sequence[TableSpec]) -> int | None:
+    paths = [path for spec in tables for path in version.locate(spec).folders]
+    return files.listing(version.spark, paths).agg(F.bit_xor(F.xxhash64("*"))).first()[0]
 
 
-def _note(spec: TableSpec) -> str:
-    return f"state of {spec.name}"
+def _note(tables: Sequence[TableSpec]) -> str:
+    return f"state of {', '.join(spec.name for spec in tables)}"

@@ -57,19 +57,23 @@ class Version:
             return False
 
     def table(self, table: TableSpec | str) -> Table:
-        stored = self.locate(table)
-        return Table(stored.spec, self.spark.read.schema(stored.spec.ddl).parquet(*stored.folders))
+        return Table(self.locate(table).spec, self.read(table))
 
     def read(self, table: TableSpec | str) -> DataFrame:
-        return self.table(table).rows
+        """The declared columns. Nothing is inferred, so no file is opened until an action runs."""
+        stored = self.locate(table)
+        return self.spark.read.schema(stored.spec.ddl).parquet(*stored.folders)
+
+    def read_as_found(self, table: TableSpec | str) -> DataFrame:
+        """Whatever columns the files hold, declared or not."""
+        return self.spark.read.parquet(*self.locate(table).folders, mergeSchema=True)
 
     def note(self, key: str) -> Any:
         return self.manifest.notes.get(key)
 
     def require_layout(self, table: TableSpec | str) -> None:
         """Refuse a table whose files hold other columns or types than it declares."""
-        stored = self.locate(table)
-        stored.spec.require_layout(self.spark.read.parquet(*stored.folders, mergeSchema=True))
+        self.locate(table).spec.require_layout(self.read_as_found(table))
 
 
 def read_table(spark: SparkSession, folder: str, table: TableSpec | str) -> DataFrame:

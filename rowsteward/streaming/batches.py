@@ -27,7 +27,7 @@ def stream_table(database: Database, spec: TableSpec, batches: int = BATCHES) ->
         database.apply(f"land {spec.name}", _land, spec, landing, batches)
         source = database.locate(landing)
     (folder,) = source.folders
-    file_count = len(spark.read.schema(source.spec.ddl).parquet(folder).inputFiles())
+    file_count = files.listing(spark, [folder]).count()
     per_batch = min(max(ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(source.spec.ddl).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(folder)

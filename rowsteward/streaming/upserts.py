@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rowsteward.operators.joins import lookup
 from rowsteward.operators.ordering import last_per_key
-from rowsteward.schema import Table
 from rowsteward.sources.database import Draft
 from rowsteward.sources.tables import Version
 
@@ -31,10 +30,10 @@ class UpsertTable:
         """Set the rows of these keys, one row per key. A step may do so once."""
         revised = rows.withColumn(_REVISION, F.lit(draft.manifest.number).cast("bigint"))
         if len(draft.folders(self.name)) < self.max_folders:
-            draft.append(Table.of(self.name, revised))
+            draft.append(**{self.name: revised})
         else:
             everything = draft.read(self.name).unionByName(revised)
-            draft.write(Table.of(self.name, last_per_key(everything, self.key, _REVISION)))
+            draft.write(**{self.name: last_per_key(everything, self.key, _REVISION)})
 
     def read(self, version: Version) -> DataFrame:
         """The current row of every key."""

@@ -4,7 +4,6 @@ from collections import defaultdict
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowsteward.operators.closure import reachable
 from rowsteward.operators.hierarchies import totals_beneath, trace_to_top

@@ -1,6 +1,7 @@
 """The joins and subquery forms against Spark's own, on keys with nulls and repeats."""
 
 import operator
+from random import Random
 
 import pytest
 from hypothesis import example, given
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowsteward.operators import joins
-from rowsteward.operators.pairs import natural_join, pair_with_each, pair_within
+from rowsteward.operators.pairs import natural_join, pair_in_order, pair_with_each, pair_within
 from rowsteward.operators.rollups import Child, roll_up
 from rowsteward.operators.subqueries import scalar_lookup, where_any, where_not_in
 from tests.support import bag, frame, mapping, values
@@ -74,6 +75,26 @@ def test_tiled_join_equals_the_plain_one(spark, left_keys, right_keys):
     assert bag(pair_within(left, right, ["k"], slice_rows=2)) == bag(left.join(right, "k"))
 
 
+@pytest.mark.parametrize("slice_rows", [3, 50, 1000])
+@pytest.mark.parametrize("symbol", [">", "<="])
+def test_ordered_pairs_equal_a_filtered_join(spark, symbol, slice_rows):
+    random = Random(0)
+
+    def side(ddl, size):
+        drawn = (random.choices(pool, k=size) for pool in ([1, 1, 1, 2, None], [*range(15), None]))
+        return frame(spark, ddl, zip(*drawn))
+
+    left, right = side("k int, a int", 40), side("k int, b int", 120)
+    found = pair_in_order(left, right, ["k"], ("a", symbol, "b"), slice_rows)
+    assert bag(found) == bag(left.join(right, "k").where(f"a {symbol} b"))
+
+
+def test_ordered_pairs_do_not_try_the_ninety_billion_that_cannot_match(spark):
+    left = spark.range(300_000).selectExpr("id % 1 AS k", "id AS a")
+    right = spark.range(299_997, 600_000).selectExpr("id % 1 AS k", "id AS b")
+    assert pair_in_order(left, right, ["k"], ("a", ">", "b")).count() == 3
+
+
 @pytest.mark.parametrize("choice_count", [0, 3, 250])
 def test_each_row_meets_each_choice_on_both_sides_of_the_size_check(spark, children, choice_count):
     choices = spark.range(choice_count).toDF("choice")

@@ -114,6 +114,14 @@ def test_rows_must_have_the_declared_layout(spark, reopen):
         reopen().apply("append", Draft.append, Table.of("numbers", texts))
 
 
+def test_a_change_that_would_lose_an_undeclared_column_is_refused(reopen, tmp_path):
+    wider = TableSpec("numbers", [*NUMBERS.fields, Field("extra", "int")])
+    write_parquet(tmp_path / "in put" / "numbers.parquet", wider, [{"id": 1, "extra": 1}])
+    assert values(reopen().read(NUMBERS), "id") == [1]
+    with pytest.raises(SchemaMismatchError, match="extra"):
+        reopen().apply("first", multiply)
+
+
 def test_every_type_and_the_declaration_survive_storage(spark, reopen):
     samples = {
         "bigint": 2**62,

@@ -44,11 +44,10 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0).cast("tinyint"))
 
 
-def estimated_distinct(value: Column, log2_entries: int = 12) -> Column:
-    """Number of distinct non-null values, from a sketch of the smallest hashes.
+def estimated_distinct(value: Column) -> Column:
+    """Number of distinct non-null values, from a sketch of the 4096 smallest hashes.
 
-    It is exact up to ``2 ** log2_entries`` values and has a relative error of about
-    ``2 ** (-log2_entries / 2)`` beyond. Small groups get small sketches, and neither repeats nor
-    the order of rows change the estimate.
+    It is exact up to that many values and has a standard error of 1.6% beyond. Small groups get
+    small sketches, and neither repeats nor the order of rows change the estimate.
     """
-    return F.theta_sketch_estimate(F.theta_sketch_agg(value, log2_entries))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, 12))

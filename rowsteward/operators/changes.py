@@ -22,7 +22,7 @@ from rowsteward.operators.joins import (
     where_referenced,
     where_unreferenced,
 )
-from rowsteward.operators.ordering import Order, number_rows
+from rowsteward.operators.ordering import Order, number_and_continue
 from rowsteward.schema import Table, TableSpec
 
 
@@ -85,9 +85,9 @@ def insert(
     """
     spec = table.spec
     if spec.serial and spec.serial not in rows.columns:
-        last_id = _last_id(table, reserved)
-        rows = number_rows(rows, order or rows.columns, spec.serial, start=last_id + 1)
-        spec = replace(spec, last_id=last_id + rows.count())
+        first_id = _last_id(table, reserved) + 1
+        rows, next_id = number_and_continue(rows, order or rows.columns, spec.serial, first_id)
+        spec = replace(spec, last_id=next_id - 1)
     added = complete(rows, spec, as_of=as_of)
     grown = table.rows.select(spec.columns).union(added.select(spec.columns))
     return Change(Table(spec, grown), added)

@@ -19,6 +19,9 @@ from rowsteward.sources.scratch import materialize
 
 Parents = Mapping[str, DataFrame]
 
+_SKETCH_LOG2_ENTRIES = 14
+_SKETCH_MERGERS = 1000
+
 
 def repeated_keys(rows: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
     """Each non-null key that several rows hold, with their ``row_count`` and other measures."""
@@ -30,6 +33,26 @@ def repeated_keys(rows: DataFrame, columns: Sequence[str], *measures: Column) ->
     )
 
 
+def profile_key(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row: ``total_rows``, the ``keyed_rows`` without a null, and their ``approx_distinct``.
+
+    No row is shuffled. The tasks' sketches are merged in two levels, since one task would take
+    long over all of them. The estimate has a standard error of 0.8%.
+    """
+    keyed = all_present(columns)
+    sketch = F.theta_sketch_agg(F.when(keyed, F.xxhash64(*columns)), _SKETCH_LOG2_ENTRIES)
+    merged = F.theta_union_agg("sketch", _SKETCH_LOG2_ENTRIES)
+    return (
+        rows.groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(F.count("*").alias("all"), F.count_if(keyed).alias("keyed"), sketch.alias("sketch"))
+        .agg(
+            or_zero(F.sum("all")).alias("total_rows"),
+            or_zero(F.sum("keyed")).alias("keyed_rows"),
+            F.theta_sketch_estimate(merged).alias("approx_distinct"),
+        )
+    )
+
+
 def missing_parents(rows: DataFrame, rule: ForeignKey, parents: Parents) -> DataFrame:
     """Each non-null reference that has no parent, with the ``row_count`` of its holders."""
     references = rows.where(all_present(rule.columns)).groupBy(*rule.columns)

@@ -22,6 +22,13 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
 
     The numbers are the same however often the result is evaluated, and it is written in order.
     """
+    return number_and_continue(rows, order, name, start)[0]
+
+
+def number_and_continue(
+    rows: DataFrame, order: Order, name: str, start: int
+) -> tuple[DataFrame, int]:
+    """The result of :func:`number_rows`, and the first number that it did not use."""
     ranges = _sorted_ranges(rows, order)
     # One row for each partition, whatever the size of the table.
     extents = sorted(ranges.groupBy("_range").agg(F.min("_position"), F.count("*")).collect())
@@ -30,7 +37,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
         shifts[index] = start - first_position
         start += size
     shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_range]")
-    return ranges.withColumn(name, F.col("_position") + shift).drop("_range", "_position")
+    return ranges.withColumn(name, F.col("_position") + shift).drop("_range", "_position"), start
 
 
 def with_preceding(

@@ -9,23 +9,13 @@ from rowsteward.functions.logic import first_label, holds
 from rowsteward.operators.joins import lookup, union_all
 from rowsteward.operators.pairs import pair_with_each, pair_within
 from rowsteward.operators.rollups import Child, roll_up
-from rowsteward.plans.access.history import PrivilegeHistory, in_force, inherited_roles, statements
-from rowsteward.plans.access.tables import ACCESS_LOG, DB_OBJECTS, PRIVILEGES
+from rowsteward.plans.access.history import PrivilegeHistory, in_force, inherited_roles, known_roles
+from rowsteward.plans.access.tables import ACCESS_LOG, ATTRIBUTES, DB_OBJECTS, PRIVILEGES
 from rowsteward.session import map_concurrently
 from rowsteward.sources.database import Database, Draft
 from rowsteward.sources.scratch import materialize
 from rowsteward.sources.tables import read_table
 
-# The role attributes, by the column that shows each.
-ATTRIBUTES = {
-    "can_login": "LOGIN",
-    "can_create_db": "CREATEDB",
-    "can_create_role": "CREATEROLE",
-    "is_superuser": "SUPERUSER",
-}
-# The names that the database server keeps for its built-in roles.
-SYSTEM_ROLES = r"pg\_%"
-
 _EVERY_BIT = 2 ** len(PRIVILEGES) - 1
 
 
@@ -52,14 +42,13 @@ def access_role_closure(spark: SparkSession, input_dir: str) -> DataFrame:
 def access_role_directory(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every role and user but the built-in ones, with attributes, members and owned objects."""
     log = read_table(spark, input_dir, ACCESS_LOG)
-    owners = read_table(spark, input_dir, DB_OBJECTS).select(F.col("owner_role").alias("role_name"))
-    joined_roles = statements(log, "membership").select("granted")
-    roles = owners.union(log.select("grantee")).union(joined_roles).distinct()
+    objects = read_table(spark, input_dir, DB_OBJECTS)
+    owners = objects.withColumnRenamed("owner_role", "role_name")
     members = in_force(log, "membership").withColumnRenamed("granted", "role_name")
     flags = (F.bool_or(F.col("granted") == held).alias(flag) for flag, held in ATTRIBUTES.items())
     attributes = in_force(log, "attribute").groupBy(F.col("grantee").alias("role_name")).agg(*flags)
     flagged = (
-        roles.where(~F.col("role_name").like(SYSTEM_ROLES))
+        known_roles(log, objects)
         .join(attributes, "role_name", "left")
         .withColumns({flag: holds(F.col(flag)) for flag in ATTRIBUTES})
     )

@@ -10,7 +10,7 @@ from rowsteward.operators.closure import reachable
 from rowsteward.operators.joins import lookup
 from rowsteward.operators.ordering import last_per_key
 from rowsteward.operators.pairs import pair_in_order
-from rowsteward.plans.access.tables import ALL_PRIVILEGES, PRIVILEGES
+from rowsteward.plans.access.tables import ALL_PRIVILEGES, PRIVILEGES, SYSTEM_ROLES
 from rowsteward.sources.scratch import materialize
 
 _HOLDING = ["grantee", "object_id", "privilege"]
@@ -30,6 +30,14 @@ def in_force(log: DataFrame, kind: str) -> DataFrame:
     return last.where("is_grant").select("grantee", "granted")
 
 
+def known_roles(log: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each ``role_name`` that owns an object or appears in the log, except the built-in ones."""
+    owners = objects.select(F.col("owner_role").alias("role_name"))
+    joined = statements(log, "membership").select("granted")
+    named = owners.union(log.select("grantee")).union(joined)
+    return named.where(~F.col("role_name").like(SYSTEM_ROLES)).distinct()
+
+
 def inherited_roles(log: DataFrame) -> DataFrame:
     """Each ``member_name`` with every ``role_name`` it reaches, and the ``depth`` of that role."""
     memberships = in_force(log, "membership").toDF("member_name", "role_name")

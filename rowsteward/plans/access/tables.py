@@ -1,11 +1,21 @@
 """The exported catalog and grant history that the access audits read."""
 
-from rowsteward.schema import Field, PrimaryKey, TableSpec
+from rowsteward.schema import NOW, Field, PrimaryKey, TableSpec
 
 # The privileges that can be held on a table or view, and the word that stands for all of them.
 PRIVILEGES = ["SELECT", "INSERT", "UPDATE", "DELETE", "TRUNCATE", "REFERENCES", "TRIGGER"]
 ALL_PRIVILEGES = "ALL"
 
+# The role attributes, by the column that shows each.
+ATTRIBUTES = {
+    "can_login": "LOGIN",
+    "can_create_db": "CREATEDB",
+    "can_create_role": "CREATEROLE",
+    "is_superuser": "SUPERUSER",
+}
+# The names that the database server keeps for its built-in roles.
+SYSTEM_ROLES = r"pg\_%"
+
 DB_OBJECTS = TableSpec(
     "db_objects",
     [
@@ -25,7 +35,7 @@ ACCESS_LOG = TableSpec(
     "access_log",
     [
         Field("seq", "bigint"),
-        Field("logged_at", "timestamp_ntz"),
+        Field("logged_at", "timestamp_ntz", default=NOW),
         Field("action", "string"),
         Field("kind", "string"),
         Field("grantee", "string"),
@@ -33,4 +43,5 @@ ACCESS_LOG = TableSpec(
         Field("schema_name", "string"),
         Field("object_name", "string"),
     ],
+    serial="seq",
 )

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsteward.functions.logic import all_present, first_label, holds
+from rowsteward.functions.logic import first_label, holds
 from rowsteward.functions.numbers import estimated_distinct, or_zero
+from rowsteward.operators.integrity import profile_key
 from rowsteward.operators.joins import lookup, union_all
 from rowsteward.operators.regression import fit_robustly
 from rowsteward.plans import DEFAULT_AS_OF
@@ -44,19 +45,12 @@ def approx_project_team_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_key_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Screen candidate keys without a shuffle of rows: a key has as many values as keyed rows."""
-    profiles = []
-    for name, (spec, columns) in CANDIDATE_KEYS.items():
-        keyed = all_present(columns)
-        distinct = estimated_distinct(F.when(keyed, F.xxhash64(*columns)), log2_entries=14)
-        profiles.append(
-            read_table(spark, input_dir, spec).agg(
-                F.lit(name).alias("key_name"),
-                F.count("*").alias("total_rows"),
-                F.count_if(keyed).alias("keyed_rows"),
-                distinct.alias("approx_distinct"),
-            )
+    return union_all(
+        profile_key(read_table(spark, input_dir, spec), columns).select(
+            F.lit(name).alias("key_name"), "*"
         )
-    return union_all(profiles)
+        for name, (spec, columns) in CANDIDATE_KEYS.items()
+    )
 
 
 def approx_salary_bands(spark: SparkSession, input_dir: str) -> DataFrame:

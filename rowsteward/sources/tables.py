@@ -76,6 +76,13 @@ class Version:
         self.locate(table).spec.require_layout(self.read_as_found(table))
 
 
+def register_tables(spark: SparkSession, folder: str, *tables: TableSpec | str) -> None:
+    """Make tables of one version readable by name in Spark SQL, for the rest of the session."""
+    version = Version.newest(spark, folder)
+    for table in map(version.table, tables):
+        table.rows.createOrReplaceTempView(table.spec.name)
+
+
 def read_table(spark: SparkSession, folder: str, table: TableSpec | str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, or the newest version if the folder is a job's output."""
     return Version.newest(spark, folder).read(table)

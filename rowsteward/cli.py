@@ -2,27 +2,38 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from rowsteward.errors import RowstewardError
 from rowsteward.plans.catalog import JOBS, Job
 from rowsteward.session import build_session
 
+_HELP = {
+    "--output-dir": "where to publish, or resume; by default a new folder in spark.checkpoint.dir",
+    "--feed-dir": "the folder of the change feed, if it is not the input folder",
+    "--as-of": "the date of the run; default: %(default)s",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     name, master, save, rows = (options.pop(key) for key in ("job", "master", "save", "rows"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rowsteward").setLevel(logging.INFO)
     try:
         result = JOBS[name](build_session(master), **options)
-    except RowstewardError as refusal:
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(rows, truncate=False)
+    except (RowstewardError, AnalysisException) as refusal:
         parser.exit(1, f"{name}: {refusal}\n")
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -34,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("input_dir", help="a folder of input tables, or a job's output")
         for flag, settings in _job_options(job).items():
-            command.add_argument(flag, help="default: %(default)s", **settings)
+            command.add_argument(flag, help=_HELP.get(flag, "default: %(default)s"), **settings)
         command.add_argument("--save", help="write the result to this new folder as Parquet")
         command.add_argument("--rows", type=int, default=20, help="rows to print without --save")
         command.add_argument("--master", help="Spark master; leave out under spark-submit")

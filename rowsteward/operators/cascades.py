@@ -6,9 +6,10 @@ from graphlib import TopologicalSorter
 from pyspark.sql import Column
 
 from rowsteward.errors import IntegrityError
-from rowsteward.operators.changes import Change, delete, delete_matching
+from rowsteward.operators.changes import Change, delete, delete_by_keys
 from rowsteward.operators.joins import union_all, where_exists
 from rowsteward.schema import ForeignKey, Table
+from rowsteward.sources.scratch import materialize
 
 
 def delete_related(tables: Sequence[Table], root: str, where: Column) -> dict[str, Change]:
@@ -28,7 +29,9 @@ def delete_related(tables: Sequence[Table], root: str, where: Column) -> dict[st
         table, removed = by_name[name], []
         for rule in _references(table, "cascade"):
             if rule.parent in changes:
-                step = delete_matching(table, changes[rule.parent].affected, rule.on)
+                # Storing the keys keeps each level from repeating the joins of those above it.
+                keys = changes[rule.parent].affected.select(*rule.parent_columns).distinct()
+                step = delete_by_keys(table, materialize(keys), rule.on)
                 table = step.table
                 removed.append(step.affected)
         if removed:

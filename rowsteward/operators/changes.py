@@ -1,7 +1,8 @@
 """Bulk inserts, updates and deletes, as transformations from one table to the next.
 
-Nothing here writes. Each operator returns the new table together with the rows that it touched,
-and a step of a :class:`~rowsteward.sources.database.Database` publishes them.
+Each operator returns the new table together with the rows that it touched, and a step of a
+:class:`~rowsteward.sources.database.Database` publishes them. Both are lazy, so an input that is
+costly to compute should be materialized if both are going to be written.
 """
 
 from collections.abc import Mapping
@@ -17,7 +18,6 @@ from rowsteward.operators.joins import (
     On,
     lookup,
     union_all,
-    where_exists,
     where_not_exists,
     where_referenced,
     where_unreferenced,
@@ -142,10 +142,10 @@ def delete(table: Table, where: Column) -> Change:
     return Change(table.with_rows(kept), table.rows.where(where))
 
 
-def delete_matching(table: Table, other: DataFrame, on: On) -> Change:
-    """Remove the rows that have a partner in ``other``."""
-    kept = where_not_exists(table.rows, other, on)
-    return Change(table.with_rows(kept), where_exists(table.rows, other, on))
+def delete_by_keys(table: Table, keys: DataFrame, on: On) -> Change:
+    """Remove the rows that hold one of the distinct ``keys``."""
+    kept = lookup(table.rows, keys, on, "left_anti")
+    return Change(table.with_rows(kept), lookup(table.rows, keys, on, "left_semi"))
 
 
 def delete_unreferenced(table: Table, children: DataFrame, on: On) -> Change:

@@ -92,32 +92,41 @@ def digest(
 
 def resolve(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) -> Table:
     """The table after the statements that ``digests`` sums up; ``inserts`` are those among them."""
-    spec, key = table.spec, feed.key
-    born, last_delete = F.col(feed.sequence), F.col("last_delete")
-
-    deletes = digests.select(key, "last_delete").where(last_delete.isNotNull())
-    undeleted = lookup(forget_partitioning(inserts), deletes, key).where(~holds(born < last_delete))
-    candidates = feed.inserted_rows(undeleted, spec).select(*spec.columns, born, last_delete)
-    births = (
-        with_parent_flag(first_per_key(candidates, [key], feed.sequence), table.rows, key, "_taken")
-        .where(last_delete.isNotNull() | ~F.col("_taken"))
-        .select(*spec.columns, born)
-    )
+    spec = table.spec
+    # A stored row has no sequence number, and is older than every statement.
+    born = F.col(feed.sequence)
 
     def final(column: str) -> Column:
         update = F.col(_last_set(column))
-        applies = update.isNotNull() & ~holds(update["sequence"] < born)
+        applies = update.isNotNull() & (born.isNull() | (born < update["sequence"]))
         return F.when(applies, update["value"]).otherwise(F.col(column))
 
     rows = (
-        union_all([table.rows, births])
-        .join(digests, key, "left")
-        .where(born.isNotNull() | last_delete.isNull())
+        union_all([table.rows, _lasting_inserts(table, digests, inserts, feed)])
+        .join(digests, feed.key, "left")
+        .where(born.isNotNull() | F.isnull("last_delete"))
         .withColumns({column: final(column) for column in _value_columns(spec, feed)})
     )
     return table.with_rows(complete(rows.select(spec.columns), spec))
 
 
+def _lasting_inserts(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) -> DataFrame:
+    """Each key's first insert after its last delete, unless a stored row still holds the key."""
+    last_delete, columns = F.col("last_delete"), [*table.spec.columns, feed.sequence]
+    deletes = digests.select(feed.key, last_delete).where(last_delete.isNotNull())
+    undeleted = (
+        lookup(forget_partitioning(feed.inserted_rows(inserts, table.spec)), deletes, feed.key)
+        .where(last_delete.isNull() | (last_delete < F.col(feed.sequence)))
+        .select(*columns, last_delete)
+    )
+    firsts = first_per_key(forget_partitioning(undeleted), [feed.key], feed.sequence)
+    return (
+        with_parent_flag(firsts, table.rows, feed.key, "_stored")
+        .where(last_delete.isNotNull() | ~F.col("_stored"))
+        .select(columns)
+    )
+
+
 def rejected_statements(table: Table, changes: DataFrame, feed: Feed) -> DataFrame:
     """What :func:`merge` skips or refuses, each statement once and with its ``reason``."""
     reason = first_label(
@@ -127,9 +136,11 @@ def rejected_statements(table: Table, changes: DataFrame, feed: Feed) -> DataFra
         },
         otherwise="key_present",
     )
-    skipped = changes.where(~holds(feed.is_keyed_statement()))
-    refused = lookup(changes, _refused_inserts(table, changes, feed), feed.sequence, "left_semi")
-    return skipped.union(refused).dropDuplicates([feed.sequence]).withColumn("reason", reason)
+    skipped = changes.where(~holds(feed.is_keyed_statement())).dropDuplicates([feed.sequence])
+    refused = feed.statements(changes.where(feed.is_keyed_statement()), INSERT).join(
+        _refused_inserts(table, changes, feed), feed.sequence, "left_semi"
+    )
+    return skipped.unionByName(refused).withColumn("reason", reason)
 
 
 def _refused_inserts(table: Table, changes: DataFrame, feed: Feed) -> DataFrame:

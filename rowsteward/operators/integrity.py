@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.errors import IntegrityError
-from rowsteward.functions.logic import all_present, each_label, holds
+from rowsteward.functions.logic import all_present, each_label
 from rowsteward.functions.numbers import or_zero
 from rowsteward.operators.joins import lookup, union_all, where_not_exists, with_exists
 from rowsteward.schema import Check, ForeignKey, PrimaryKey, Rule, Table, Unique
@@ -119,7 +119,7 @@ def audit(rows: DataFrame, rules: Sequence[Rule], parents: Parents | None = None
             keys = with_exists(keys, parents[rule.parent], rule.on, "_has_parent")
             broken = keyed & ~F.col("_has_parent")
         else:
-            broken = ~keyed | repeated if isinstance(rule, PrimaryKey) else keyed & repeated
+            broken = (repeated | ~keyed) if isinstance(rule, PrimaryKey) else (repeated & keyed)
         parts.append(_tally(keys, F.col("_rows"), {rule.name: broken}))
     return union_all(parts)
 
@@ -145,30 +145,31 @@ def screen(
     the one with the lowest ``sequence`` passes. The good rows therefore keep every rule.
     """
     screened = rows.withColumn("verdict", F.lit(None).cast("string"))
-    joined = False
-    for rule in rules:
-        if isinstance(rule, Check):
-            broken = _breaks(rule)
-        elif isinstance(rule, ForeignKey):
-            screened = with_exists(screened, parents[rule.parent], rule.on, "_has_parent")
-            broken = all_present(rule.columns) & ~F.col("_has_parent")
-        else:
-            # The rows are read twice from here on, which must not repeat earlier joins.
-            screened = materialize(screened) if joined else screened
-            screened = _with_first_holder(screened, rule, sequence)
-            broken = holds(F.col(sequence) > F.col("_first"))
-            if isinstance(rule, PrimaryKey):
-                broken |= ~all_present(rule.columns)
-        joined |= not isinstance(rule, Check)
+    for position, rule in enumerate(rules):
+        if isinstance(rule, Unique) and not all(isinstance(r, Check) for r in rules[:position]):
+            # A unique rule reads the rows twice, which must not repeat the joins of earlier rules.
+            screened = materialize(screened)
+        tested, broken = _test_in_turn(screened, rule, sequence, parents)
         verdict = F.coalesce("verdict", F.when(broken, rule.name))
-        screened = screened.select(*rows.columns, verdict.alias("verdict"))
+        screened = tested.select(*rows.columns, verdict.alias("verdict"))
     return screened
 
 
-def _with_first_holder(screened: DataFrame, rule: Unique, sequence: str) -> DataFrame:
-    passed = screened.where(F.col("verdict").isNull())
-    firsts = repeated_keys(passed, rule.columns, F.min(sequence).alias("_first"))
-    return lookup(screened, materialize(firsts.drop("row_count")), rule.columns)
+def _test_in_turn(
+    screened: DataFrame, rule: Rule, sequence: str, parents: Parents | None
+) -> tuple[DataFrame, Column]:
+    """The rows with whatever the rule needs joined on, and the condition that breaks it."""
+    if isinstance(rule, Check):
+        return screened, _breaks(rule)
+    keyed = all_present(rule.columns)
+    if isinstance(rule, ForeignKey):
+        marked = with_exists(screened, parents[rule.parent], rule.on, "_has_parent")
+        return marked, keyed & ~F.col("_has_parent")
+    passed = screened.where(F.isnull("verdict"))
+    firsts = repeated_keys(passed, rule.columns, F.min(sequence).alias("_first")).drop("row_count")
+    is_repeat = F.col(sequence) > F.col("_first")
+    broken = (is_repeat | ~keyed) if isinstance(rule, PrimaryKey) else is_repeat
+    return lookup(screened, materialize(firsts), rule.columns), broken
 
 
 def _broken_checks(rules: Sequence[Rule]) -> dict[str, Column]:

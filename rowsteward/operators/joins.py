@@ -35,7 +35,7 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
 
     Spark splits a hot key only in a join whose sides both come straight from a shuffle and whose
     partitioning nothing later relies on. Use this on a side that was just grouped by the key, and
-    between two joins on the same key.
+    on the result of a join that is next joined or grouped by the same key.
     """
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.operators.changes import insert, update
-from rowsteward.operators.joins import lookup, union_all, where_unreferenced, with_parent_flag
+from rowsteward.operators.joins import (
+    forget_partitioning,
+    lookup,
+    union_all,
+    where_unreferenced,
+    with_parent_flag,
+)
 from rowsteward.operators.rollups import Child, roll_up
 from rowsteward.plans import DEFAULT_AS_OF
 from rowsteward.plans.access.history import in_force, inherited_roles, known_roles, statements
@@ -50,10 +56,11 @@ def _retire(draft: Draft, custodian: str, as_of: date) -> None:
     creations = objects.rows.select(F.col("created_seq").alias("seq"))
     revoking = insert(log, _revokes(log.rows, dormant), reserved=creations, as_of=as_of)
 
+    former_owners = forget_partitioning(handover.affected).selectExpr("old.owner_role AS role_name")
     summary = roll_up(
         dormant,
         "role_name",
-        Child(handover.affected.selectExpr("old.owner_role AS role_name"), "reassigned_objects"),
+        Child(former_owners, "reassigned_objects"),
         Child(revoking.affected.selectExpr("grantee AS role_name"), "revokes"),
     )
     draft.write(handover.table, retired_roles=summary)
@@ -70,15 +77,13 @@ def _dormant(log: DataFrame, objects: DataFrame) -> DataFrame:
 
 def _revokes(log: DataFrame, roles: DataFrame) -> DataFrame:
     """A revoke per membership and attribute in force, and per schema with any grant."""
-    theirs = lookup(log, roles, {"grantee": "role_name"}, "left_semi")
-    held = [
-        in_force(theirs, kind).withColumn("kind", F.lit(kind))
-        for kind in ("membership", "attribute")
-    ]
+    kinds = "membership", "attribute"
+    held = [in_force(log, kind).withColumn("kind", F.lit(kind)) for kind in kinds]
     schemas = (
-        statements(theirs, "privilege")
+        statements(log, "privilege")
         .where(F.col("is_grant") & F.isnotnull("schema_name"))
         .select("grantee", F.lit(ALL_PRIVILEGES).alias("granted"), "kind", "schema_name")
         .distinct()
     )
-    return union_all([*held, schemas]).withColumn("action", F.lit("revoke"))
+    theirs = lookup(union_all([*held, schemas]), roles, {"grantee": "role_name"}, "left_semi")
+    return theirs.withColumn("action", F.lit("revoke"))

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from rowsteward.plans.access.history import statements
 from rowsteward.plans.access.tables import ACCESS_LOG
-from rowsteward.sources.database import Database
+from rowsteward.sources.database import Database, Draft
 from rowsteward.streaming.batches import drain, stream_table
+from rowsteward.streaming.repeats import first_deliveries
 from rowsteward.streaming.upserts import UpsertTable
 
-MEMBERSHIPS = UpsertTable("role_memberships", ["member_name", "role_name"])
+MEMBERSHIPS = UpsertTable(
+    "role_memberships", ["member_name", "role_name"], latest_by="last_seq", totals=["statements"]
+)
 
 
 def stream_role_memberships(
@@ -18,13 +21,17 @@ def stream_role_memberships(
     """Keep the state of every membership current as the log arrives.
 
     The statement with the highest ``seq`` decides, so a grant that arrives late cannot undo a
-    later revoke. Repeats count once however far apart they come, which rules out a watermark.
+    later revoke. Repeats count once, however far apart they come.
     """
     database = Database(spark, input_dir, output_dir)
-    states = (
-        statements(stream_table(database, ACCESS_LOG), "membership")
-        .select("seq", "grantee", "granted", "is_grant")
-        .dropDuplicates(["seq"])
+    log = statements(stream_table(database, ACCESS_LOG), "membership")
+    drain(database, "role_memberships", log.select("seq", "grantee", "granted", "is_grant"), _track)
+    return MEMBERSHIPS.read(database)
+
+
+def _track(draft: Draft, batch: DataFrame) -> None:
+    news = (
+        first_deliveries(draft, batch, "seq", journal="membership_statements")
         .groupBy(F.col("grantee").alias("member_name"), F.col("granted").alias("role_name"))
         .agg(
             F.max_by("is_grant", "seq").alias("in_force"),
@@ -32,5 +39,4 @@ def stream_role_memberships(
             F.count("*").alias("statements"),
         )
     )
-    drain(database, "role_memberships", states, MEMBERSHIPS.upsert)
-    return MEMBERSHIPS.read(database)
+    MEMBERSHIPS.upsert(draft, news)

@@ -4,6 +4,7 @@ Each job stores its table from the dump and then publishes the migrated table as
 with the new lengths and defaults. The old one stays readable as ``Database.after("load <table>")``.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ from rowsteward.sources.database import Database, Draft
 from rowsteward.sources.dumps import typed_table
 from rowsteward.sources.tables import Version
 
+logger = logging.getLogger(__name__)
+
 COURSES_MIGRATED_ON = date(2024, 1, 1)
 
 
@@ -36,6 +39,7 @@ def migrate_if_possible(draft: Draft, name: str) -> None:
     blocking = rehearse(table, actions).where(F.isnotnull("blocking_column"))
     draft.set_note(f"rows blocking {name}", blocking.count())
     if blocking_rows(draft, name):
+        logger.warning("%s keeps its old layout; see the table %s_blocking", name, name)
         draft.write(Table.of(f"{name}_blocking", blocking.select("old.*", "blocking_column")))
     else:
         draft.write(migrate(table, actions))

@@ -9,6 +9,7 @@ from rowsteward.operators.ordering import first_per_key
 from rowsteward.operators.views import WritableView
 from rowsteward.plans.staffing.tables import EMPLOYEE_CHANGES, EMPLOYEE_FEED, EMPLOYEES
 from rowsteward.sources.database import Database, Draft
+from rowsteward.sources.scratch import materialize
 from rowsteward.sources.tables import Version
 
 PAY_COLUMNS = ["emp_id", "first_name", "last_name", "dept_id", "salary"]
@@ -60,7 +61,7 @@ def reassign_managers(
 
 
 def _reassign_managers(draft: Draft) -> None:
-    patches = EMPLOYEE_FEED.last_updates(draft.read(EMPLOYEE_CHANGES), "manager_id")
+    patches = materialize(EMPLOYEE_FEED.last_updates(draft.read(EMPLOYEE_CHANGES), "manager_id"))
     change = patch(draft.table(EMPLOYEES), patches, "emp_id")
     previous = change.affected.select("emp_id", F.struct("old.manager_id").alias("old"))
     draft.write(change.table, previous_managers=previous)
@@ -87,13 +88,14 @@ def salary_view_write_through(
 
 def _write_through_salary_view(draft: Draft) -> None:
     employees, changes, feed = draft.table(EMPLOYEES), draft.read(EMPLOYEE_CHANGES), EMPLOYEE_FEED
-    updating = SALARY_VIEW.patch(employees, feed.last_updates(changes, "salary"), "emp_id")
+    new_salaries = materialize(feed.last_updates(changes, "salary"))
+    updating = SALARY_VIEW.patch(employees, new_salaries, "emp_id")
 
     keyed_inserts = changes.where(feed.is_a(INSERT) & feed.is_keyed_statement())
-    first_inserts = first_per_key(keyed_inserts, ["emp_id"], feed.sequence)
-    newcomers = first_inserts.join(employees.rows, "emp_id", "left_anti")
-    new_rows = feed.inserted_rows(newcomers, employees.spec).select(PAY_COLUMNS)
-    inserting = SALARY_VIEW.insert(updating.table, new_rows)
+    offered = feed.inserted_rows(keyed_inserts, employees.spec).select(feed.sequence, *PAY_COLUMNS)
+    earliest = first_per_key(offered, ["emp_id"], feed.sequence).drop(feed.sequence)
+    newcomers = materialize(earliest.join(employees.rows, "emp_id", "left_anti"))
+    inserting = SALARY_VIEW.insert(updating.table, newcomers)
 
     updated = updating.affected.select("emp_id", F.lit("updated").alias("effect"))
     inserted = inserting.affected.select("emp_id", F.lit("inserted").alias("effect"))

@@ -1,5 +1,7 @@
 """Adding new employees from the change feed."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from rowsteward.schema import ForeignKey, Unique, max_length, not_null
 from rowsteward.sources.database import Database, Draft
 from rowsteward.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 NAME = ["first_name", "last_name"]
 
 # What a batch of new employees must satisfy on its own, before it is compared with stored rows.
@@ -92,8 +96,10 @@ def _validate_and_insert(draft: Draft) -> None:
         on_stored_id.withColumn("rule_name", F.lit("key_stored")),
     ]
     draft.write(insert_violations=union_all(findings).select("change_no", "rule_name"))
-    if draft.read("insert_violations").isEmpty():
-        has_id = F.col("emp_id").isNotNull()
-        draft.append(insert(employees, batch.where(has_id)).delta)
-        unnumbered = batch.where(~has_id).drop("emp_id")
-        draft.append(insert(employees, unnumbered, ["change_no"], reserved=changes).delta)
+    if not draft.read("insert_violations").isEmpty():
+        logger.warning("no employee was added; see the table insert_violations")
+        return
+    has_id = F.col("emp_id").isNotNull()
+    draft.append(insert(employees, batch.where(has_id)).delta)
+    unnumbered = batch.where(~has_id).drop("emp_id")
+    draft.append(insert(employees, unnumbered, ["change_no"], reserved=changes).delta)

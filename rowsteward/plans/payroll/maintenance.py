@@ -9,7 +9,6 @@ from rowsteward.plans.payroll import policy, reviews
 from rowsteward.plans.staffing.tables import DEPARTMENTS, EMPLOYEES, PROJECTS
 from rowsteward.schema import Table
 from rowsteward.sources.database import Database, Draft
-from rowsteward.sources.scratch import materialize
 
 MANAGEMENT, SENIOR, JUNIOR, UNASSIGNED = "Management", "Senior", "Junior", "Unassigned"
 
@@ -37,7 +36,6 @@ def _maintain(draft: Draft) -> None:
     """All changes to the employees compose into one plan, so that table is written only once."""
     employees = _regraded(draft.table(EMPLOYEES))
     budgeted = policy.reset_budgets(draft.table(DEPARTMENTS), employees.rows).table
-    budgeted = budgeted.with_rows(materialize(budgeted.rows))
     departments, projects = policy.prune(budgeted, draft.table(PROJECTS))
 
     leavers = policy.purge(employees, policy.leaver_reasons())

@@ -21,6 +21,7 @@ from rowsteward.operators.joins import lookup
 from rowsteward.operators.migrations import ChangeType, migrate
 from rowsteward.schema import Table
 from rowsteward.sources.database import Draft
+from rowsteward.sources.scratch import materialize
 
 GENERAL_RAISE = Decimal("1.10")
 SALES_RAISE = Decimal("1.15")
@@ -91,7 +92,7 @@ def mark_seniors(employees: Table) -> Change:
 def reset_budgets(departments: Table, employees: DataFrame) -> Change:
     """Derive each budget from the mean pay under the department's name, or clear it."""
     budget = rounded_ratio(F.sum("salary") * BUDGET_PER_MEAN_SALARY, F.count("salary"), places=0)
-    budgets = employees.groupBy("department").agg(budget.alias("derived_budget"))
+    budgets = materialize(employees.groupBy("department").agg(budget.alias("derived_budget")))
     rows = lookup(departments.rows, budgets, {"dept_name": "department"})
     return update(departments.with_rows(rows), {"budget": F.col("derived_budget")})
 
@@ -104,7 +105,7 @@ def extend_deadlines(projects: Table, departments: DataFrame, employees: DataFra
         .where(F.col("staff_count") > EXTENSION_STAFF_ABOVE)
     )
     staffed = lookup(departments, headcounts, {"dept_name": "department"}, "inner")
-    rows = lookup(projects.rows, staffed.select("dept_id", "staff_count"), "dept_id")
+    rows = lookup(projects.rows, materialize(staffed.select("dept_id", "staff_count")), "dept_id")
     return update(
         projects.with_rows(rows),
         {"end_date": F.date_add("end_date", EXTENSION_DAYS)},

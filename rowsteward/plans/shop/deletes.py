@@ -1,5 +1,6 @@
 """Deletes from the shop tables that respect their foreign keys."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from rowsteward.operators.joins import lookup, union_all
 from rowsteward.plans.shop.tables import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
 from rowsteward.sources.database import Database, Draft
 
+logger = logging.getLogger(__name__)
+
 
 def customer_cascade_delete(
     spark: SparkSession,
@@ -83,3 +86,5 @@ def _delete_sold_out(draft: Draft) -> None:
     )
     if draft.read("sold_out_products").where("blocked").isEmpty():
         draft.write(delete_related([products, lines], PRODUCTS.name, sold_out)[PRODUCTS.name].table)
+    else:
+        logger.warning("no product was deleted; see the table sold_out_products")

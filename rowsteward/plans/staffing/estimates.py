@@ -14,6 +14,7 @@ from rowsteward.plans import DEFAULT_AS_OF
 from rowsteward.plans.shop.tables import CUSTOMERS, ORDER_DETAILS
 from rowsteward.plans.staffing.tables import ASSIGNMENTS, DEPARTMENTS, EMPLOYEES
 from rowsteward.sources.database import Database, Draft
+from rowsteward.sources.scratch import materialize
 from rowsteward.sources.tables import read_table
 
 CANDIDATE_KEYS = {
@@ -88,7 +89,11 @@ def _estimate_salaries(draft: Draft, as_of: date) -> None:
     split = first_label({"missing": ~holds(salary > 0), "test": held_out}, "train")
     features = _pay_features(as_of)
     sites = draft.read(DEPARTMENTS).select("dept_id", "location")
-    rows = lookup(draft.read(EMPLOYEES), sites, "dept_id").withColumns(features | {"split": split})
+    rows = materialize(
+        lookup(draft.read(EMPLOYEES), sites, "dept_id")
+        .withColumns(features)
+        .select("emp_id", split.alias("split"), "salary", "location", *features)
+    )
 
     training = rows.where(F.col("split") == "train").withColumn("log_pay", F.log(salary))
     model = fit_robustly(training, "log_pay", list(features), group="location")

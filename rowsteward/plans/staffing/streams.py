@@ -21,10 +21,12 @@ from rowsteward.schema import Table, TableSpec
 from rowsteward.sources.database import Database, Draft
 from rowsteward.sources.scratch import materialize
 from rowsteward.streaming.batches import drain, stream_table
+from rowsteward.streaming.repeats import first_deliveries
 from rowsteward.streaming.upserts import UpsertTable
 
-PROJECT_HOURS = UpsertTable("project_month_hours", ["project_id", "work_month"])
-EMPLOYEE_STATE = UpsertTable("employee_state", ["emp_id"])
+# A key's count grows with every batch that touches it, so the highest count marks its newest row.
+PROJECT_HOURS = UpsertTable("monthly_hours", ["project_id", "work_month"], latest_by="entries")
+EMPLOYEE_STATE = UpsertTable("employee_state", ["emp_id"], latest_by="statements")
 PAY_AND_PLACEMENT = TableSpec(
     "pay_and_placement", [EMPLOYEES[name] for name in ("emp_id", "dept_id", "salary", "status")]
 )
@@ -89,8 +91,8 @@ def stream_employee_upserts(
     """Keep department, salary and status current for every employee that the feed touches.
 
     The result is that of applying the statements in order, however late or often they arrive.
-    Repeats are dropped in the stream. The table keeps each employee's digest beside the values,
-    so a batch recomputes just its own employees, and without their history.
+    The table keeps a digest of each employee's statements beside the values, so a batch recomputes
+    just its own employees, and without their earlier updates.
     """
     database = Database(spark, input_dir, output_dir)
     feed = EMPLOYEE_FEED
@@ -98,24 +100,21 @@ def stream_employee_upserts(
         stream_table(database, EMPLOYEE_CHANGES)
         .where(feed.is_keyed_statement())
         .select(feed.sequence, feed.op, feed.given, *PAY_AND_PLACEMENT.columns)
-        .dropDuplicates([feed.sequence])
     )
     drain(database, "employee_upserts", statements, _apply_statements)
     state = EMPLOYEE_STATE.read(database).withColumnRenamed("statements", "changes_seen")
     return state.select("emp_id", "is_present", "dept_id", "salary", "status", "changes_seen")
 
 
-def _apply_statements(draft: Draft, statements: DataFrame) -> None:
-    feed, spec = EMPLOYEE_FEED, PAY_AND_PLACEMENT
-    # A stateful stream's own session has adaptive execution off, so the joins run outside it.
-    statements = materialize(statements, draft.spark)
+def _apply_statements(draft: Draft, batch: DataFrame) -> None:
+    feed, spec, journal = EMPLOYEE_FEED, PAY_AND_PLACEMENT, "employee_statements"
+    statements = first_deliveries(draft, batch, feed.sequence, journal)
     earlier = EMPLOYEE_STATE.read_some(draft, statements)
     digests = materialize(digest(statements, spec, feed, earlier))
 
-    # A late delete can turn any refused insert into the one that counts, so all are kept.
-    draft.append(employee_inserts=statements.where(feed.is_a(INSERT)))
+    # A late delete can turn any insert, however old, into the one that counts.
     touched = digests.select(feed.key)
-    inserts = lookup(draft.read("employee_inserts"), touched, feed.key, "left_semi")
+    inserts = lookup(draft.read(journal).where(feed.is_a(INSERT)), touched, feed.key, "left_semi")
     stored = draft.read(EMPLOYEES).select(spec.columns).join(touched, feed.key, "left_semi")
     present = resolve(Table(spec, stored), digests, inserts, feed).rows
 

@@ -64,14 +64,14 @@ def dept_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
             F.min("salary").alias("lowest"),
         )
     )
-    mean_pay = F.try_divide(F.sum("payroll").cast("double"), F.sum("salaries"))
+    mean_pay = F.try_divide(F.sum("payroll").cast("decimal(22,2)"), F.sum("salaries"))
     statistics = (
         read_table(spark, input_dir, DEPARTMENTS)
         .join(per_department, "dept_id", "left")
         .groupBy("dept_name")
         .agg(
             or_zero(F.sum("employees")).alias("employee_count"),
-            or_zero(mean_pay).alias("avg_salary"),
+            or_zero(mean_pay.cast("double")).alias("avg_salary"),
             or_zero(F.max("highest")).alias("max_salary"),
             or_zero(F.min("lowest")).alias("min_salary"),
         )

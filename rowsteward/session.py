@@ -37,7 +37,15 @@ def build_session(
 ) -> SparkSession:
     """Start a session with the recommended settings. Omit ``master`` under ``spark-submit``."""
     builder = SparkSession.builder.appName("rowsteward").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def map_concurrently(

@@ -7,6 +7,7 @@ started again skips the steps that it has already published.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from threading import Lock
@@ -22,6 +23,8 @@ from rowsteward.sources import files, scratch
 from rowsteward.sources.manifest import Manifest, StoredTable
 from rowsteward.sources.tables import Version
 
+logger = logging.getLogger(__name__)
+
 
 class Draft(Version):
     """The version that a step is building. It reads its own writes; nobody else sees them yet."""
@@ -134,6 +137,7 @@ class Database(Version):
         A step that recurs, as in a stream, passes rising ``batch`` numbers and runs once for each.
         """
         if self.has_applied(step, batch):
+            logger.info("skipping %r, which %s already has", step, self.root)
             return
         draft = Draft(self.spark, self.root, self.manifest)
         change(draft, *args)
@@ -147,6 +151,7 @@ class Database(Version):
             )
             following.publish(self.spark, self.root)
             self.manifest = following
+        logger.info("published %r as version %d of %s", step, number, self.root)
 
     def apply_concurrently(self, steps: Mapping[str, Callable[[Draft], None]]) -> None:
         """Run steps that write different tables side by side; each publishes when it is done."""

@@ -7,17 +7,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsteward.errors import RowstewardError
+from rowsteward.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RowstewardError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return _local_root()
 
@@ -32,13 +32,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, as Parquet, and read them from there, in ``spark`` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, as Parquet, and read them from there.
 
     Later joins are planned from the true size of the files. That matters in loops, where the
     size estimate that a checkpoint inherits would be squared by every self-join.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -45,8 +45,8 @@ def drain(
     """Call ``absorb(draft, rows)`` for every micro-batch that is available now, then stop.
 
     The batch number is published in the same manifest as the batch's rows. When Spark delivers a
-    batch again after a stop, it is recognised and changes nothing. ``absorb`` should evaluate
-    ``rows`` exactly once, and materialize them if it needs them more often.
+    batch again after a stop, it is recognised and changes nothing. If the stream has state,
+    ``absorb`` must evaluate ``rows`` exactly once.
     """
 
     def publish(rows: DataFrame, batch: int) -> None:

@@ -7,37 +7,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.operators.joins import lookup
-from rowsteward.operators.ordering import last_per_key
 from rowsteward.sources.database import Draft
 from rowsteward.sources.tables import Version
 
-_REVISION = "_revision"
-
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """New values are appended, and readers keep the latest per key.
+    """Rows are appended, and readers merge those of one key.
 
-    Once the table has ``max_folders`` folders, the next upsert rewrites it as one. That bounds
-    the superseded rows that a reader has to pass over.
+    The row that is highest in the column ``latest_by`` gives the values, except for the ``totals``
+    columns, which are added up. Once the table has ``max_folders`` folders, the next upsert
+    rewrites it as one, which bounds the rows that a reader has to merge.
     """
 
     name: str
     key: Sequence[str]
+    latest_by: str
+    totals: Sequence[str] = ()
     max_folders: int = 16
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
-        """Set the rows of these keys, one row per key. A step may do so once."""
-        revised = rows.withColumn(_REVISION, F.lit(draft.manifest.number).cast("bigint"))
         if len(draft.folders(self.name)) < self.max_folders:
-            draft.append(**{self.name: revised})
+            draft.append(**{self.name: rows})
         else:
-            everything = draft.read(self.name).unionByName(revised)
-            draft.write(**{self.name: last_per_key(everything, self.key, _REVISION)})
+            draft.write(**{self.name: self._merged(draft.read(self.name).unionByName(rows))})
 
     def read(self, version: Version) -> DataFrame:
         """The current row of every key."""
-        return self._current(version.read(self.name))
+        return self._merged(version.read(self.name))
 
     def read_some(self, draft: Draft, wanted: DataFrame) -> DataFrame | None:
         """The current rows of the keys that occur in ``wanted``; none before the first upsert."""
@@ -45,7 +42,10 @@ class UpsertTable:
             return None
         keys = wanted.select(*self.key).distinct()
         rows = lookup(draft.read(self.name), keys, self.key, "left_semi", nulls_match=True)
-        return self._current(rows)
+        return self._merged(rows)
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.key, _REVISION).drop(_REVISION)
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in rows.columns if name not in (*self.key, *self.totals)))
+        latest = F.max_by(values, self.latest_by).alias("_latest")
+        merged = rows.groupBy(*self.key).agg(latest, *(F.sum(n).alias(n) for n in self.totals))
+        return merged.select("*", "_latest.*").select(rows.columns)

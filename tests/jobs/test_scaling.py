@@ -29,6 +29,8 @@ HOT_VALUES = {
     "db_objects": {"owner_role": "platform_owner"},
     "access_log": {"kind": "membership", "granted": "all_staff"},
 }
+# The tables in which one row is also delivered again until its copies are a third of all rows.
+REDELIVERED = {"employee_changes": {"op": "insert"}, "access_log": {"kind": "membership"}}
 # Stages that shuffle fewer rows than this say nothing about balance.
 MIN_STAGE_ROWS = 1000
 MAX_TASK_SHARE = 0.25
@@ -69,6 +71,9 @@ def executions(spark, sample_dir, tmp_path_factory, pytestconfig):
             rows = records[part::FILES_PER_TABLE]
             for row in rows[::3]:
                 row.update(HOT_VALUES.get(name, {}))
+            if name in REDELIVERED:
+                records[0].update(REDELIVERED[name])
+                rows += [records[0]] * (len(rows) // 2)
             write_parquet(folder / f"{name}.parquet" / f"{part}.parquet", spec, rows)
     command = [sys.executable, "-m", "tests.jobs.hot_key_run", folder, work]
     subprocess.run(command, cwd=pytestconfig.rootpath, check=True, timeout=1800)

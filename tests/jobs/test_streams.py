@@ -1,13 +1,24 @@
 """The streaming jobs agree with their SQL after every delivery, in whatever order rows come."""
 
+from collections import defaultdict
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rowsteward.plans import access, staffing
 from rowsteward.sources.database import Database
+from rowsteward.sources.manifest import Manifest
 from rowsteward.sources.tables import Version
 from rowsteward.streaming.upserts import UpsertTable
 from tests.awkward_tables import awkward_tables
-from tests.support import INPUT_TABLES, assert_matches_sql, frame, mapping, write_parquet
+from tests.support import (
+    INPUT_TABLES,
+    assert_matches_sql,
+    frame,
+    mapping,
+    write_inputs,
+    write_parquet,
+)
 
 each_stream = pytest.mark.parametrize(
     ("job", "streamed"),
@@ -42,13 +53,38 @@ def test_a_single_file_is_taken_in_several_batches(spark, small_dir, tmp_path, j
     assert last_batch >= 2
 
 
+@each_stream
+def test_a_batch_that_spark_delivers_again_counts_once(
+    spark, small_dir, tmp_path, monkeypatch, job, streamed
+):
+    publish = Manifest.publish
+
+    def publish_then_stop(manifest, *location):
+        publish(manifest, *location)
+        if manifest.batches:
+            raise RuntimeError("stopped before Spark could note the batch as done")
+
+    with monkeypatch.context() as first_attempt, pytest.raises(StreamingQueryException):
+        first_attempt.setattr(Manifest, "publish", publish_then_stop)
+        job(spark, small_dir, tmp_path)
+    assert_matches_sql(job, job(spark, small_dir, tmp_path), small_dir)
+
+
+def test_hours_without_any_known_project(spark, tmp_path):
+    folder = write_inputs(tmp_path, assignments=awkward_tables(seed=3)["assignments"])
+    assert staffing.stream_project_hours(spark, folder).collect() == []
+
+
 def test_upserts_stay_correct_across_compactions(spark, tmp_path):
-    database, state = Database(spark, tmp_path / "in"), UpsertTable("state", ["k"], max_folders=3)
-    expected = {}
-    for batch in range(8):
-        rows = {batch % 5: batch, None: None if batch % 2 else batch}
-        arriving = frame(spark, "k int, v int", rows.items())
+    database = Database(spark, tmp_path / "in")
+    state = UpsertTable("state", ["k"], latest_by="seq", totals=["n"], max_folders=3)
+    delivered = defaultdict(list)
+    for batch, seq in enumerate([3, 1, 7, 2, 8, 4, 6, 5]):
+        rows = [(batch % 3, seq, batch, 1), (None, seq, None if batch % 2 else batch, 1)]
+        arriving = frame(spark, "k int, seq int, v int, n bigint", rows)
         database.apply("take", state.upsert, arriving, batch=batch)
-        expected |= rows
-        assert mapping(state.read(database), "k", "v") == expected
+        for key, _, value, _ in rows:
+            delivered[key].append((seq, value))
+        expected = {key: (*max(history), len(history)) for key, history in delivered.items()}
+        assert mapping(state.read(database), "k", "seq", "v", "n") == expected
         assert len(database.locate("state").folders) <= 3

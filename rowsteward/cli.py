@@ -42,7 +42,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("input_dir", help="a folder of input tables, or a job's output")
         for flag, settings in _job_options(job).items():
             command.add_argument(flag, help=_HELP.get(flag, "default: %(default)s"), **settings)

@@ -1,10 +1,11 @@
 """Which rows a table with several unique keys accepts when they are inserted one at a time.
 
 With one key the first holder wins. With several, a rejected row blocks nobody, so a verdict can
-hang on a chain of others. Rows that share no key are accepted by joins alone. The others are cut
-into blocks of bounded size in order of arrival, and all blocks are scanned in parallel; a row
-that depends on an earlier block waits for the next pass. The first block never waits, so every
-pass settles at least one block, and a chain inside a block costs one pass whatever its length.
+hang on a chain of others. Joins settle the usual cases: a row that is first on all its keys is in,
+and whoever shares a key with it is out. What remains is cut into blocks of bounded size in order
+of arrival, and all blocks are scanned in parallel; a row that depends on an earlier block waits
+for the next pass. The first block never waits, so every pass settles at least one block, and a
+chain inside a block costs one pass whatever its length.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.functions.logic import first_label
+from rowsteward.functions.logic import all_of, first_label
 from rowsteward.operators.integrity import repeated_keys
 from rowsteward.operators.joins import lookup, union_all
 from rowsteward.schema import Unique
@@ -33,7 +34,7 @@ def rejected_in_turn(
     """
     claims = [f"_claim_{index}" for index in range(len(keys))]
     contested = materialize(_contested(rows, dict(zip(claims, keys)), sequence))
-    holders = contested.join(_accepted(contested, claims, block_rows), "_row", "left_semi")
+    holders = _accepted(contested, claims, block_rows).join(contested, "_row")
     judged, blockers = contested, {}
     for key, claim in zip(keys, claims):
         holder = f"{claim}_holder"
@@ -57,19 +58,24 @@ def _contested(rows: DataFrame, keys: dict[str, Unique], sequence: str) -> DataF
     )
 
 
-def _accepted(waiting: DataFrame, claims: Sequence[str], block_rows: int) -> DataFrame:
-    accepted = []
-    while True:
-        blocks = max(ceil(waiting.count() / block_rows), 1)
-        scanned = materialize(_scan(waiting.repartitionByRange(blocks, "_row")))
-        winners = scanned.where("_accepted")
-        accepted.append(winners.select("_row"))
+def _accepted(contested: DataFrame, claims: Sequence[str], block_rows: int) -> DataFrame:
+    is_first = all_of(F.col(claim) == F.col("_row") for claim in claims)
+    outcomes = [contested.withColumn("_accepted", is_first)]
+    while count := (waiting := materialize(_still_waiting(outcomes[-1], claims))).count():
+        blocks = ceil(count / block_rows)
+        ordered = _renumbered(waiting, claims).repartitionByRange(blocks, "_row")
+        outcomes.append(materialize(_scan(ordered)))
         if blocks == 1:
-            return union_all(accepted)
-        waiting = scanned.where(~F.col("_accepted")).drop("_accepted")
-        for claim in claims:
-            waiting = lookup(waiting, winners.select(claim), claim, "left_anti")
-        waiting = materialize(_renumbered(materialize(waiting), claims))
+            break
+    return union_all(outcomes).where("_accepted").select("_row")
+
+
+def _still_waiting(outcomes: DataFrame, claims: Sequence[str]) -> DataFrame:
+    """The undecided rows that share no key with a row that has just been accepted."""
+    winners, waiting = outcomes.where("_accepted"), outcomes.where(~F.col("_accepted"))
+    for claim in claims:
+        waiting = lookup(waiting, winners, claim, "left_anti")
+    return waiting.drop("_accepted")
 
 
 def _renumbered(waiting: DataFrame, claims: Sequence[str]) -> DataFrame:

@@ -25,12 +25,20 @@ def _history(spark: SparkSession, input_dir: str) -> PrivilegeHistory:
 
 
 def access_net_grants(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The direct privileges now in force, one row per grantee, object and privilege."""
+    """The direct privileges now in force, one row per grantee, object and privilege.
+
+    The last statement that covers the object decides, so a narrow revoke cancels part of a wide
+    grant and a wide revoke cancels narrow grants. Memberships and ownership play no part.
+    """
     return _history(spark, input_dir).net_grants()
 
 
 def access_wildcard_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Objects that a schema-wide grant misses because they were created after it."""
+    """Objects that a schema-wide grant misses because they were created after it.
+
+    These are the likely causes of "permission denied" on new tables. An object on which the
+    grantee has had a grant or revoke by name is not a gap.
+    """
     return _history(spark, input_dir).wildcard_gaps()
 
 

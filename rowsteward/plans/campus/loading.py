@@ -65,12 +65,12 @@ def campus_database_upgrade(
     ``blocked`` if stored values do not fit the new layout and the table keeps its old one.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("load dump", _load)
+    database.apply("upgrade: load dump", _load)
     database.apply_concurrently(
-        {f"migrate {name}": partial(migrate_if_possible, name=name) for name in MIGRATIONS}
+        {f"upgrade: migrate {name}": partial(migrate_if_possible, name=name) for name in MIGRATIONS}
     )
-    database.apply("add tables", _add_tables)
-    database.apply("retire and rebuild tables", _retire_and_rebuild)
+    database.apply("upgrade: add tables", _add_tables)
+    database.apply("upgrade: retire and rebuild tables", _retire_and_rebuild)
     backup = Database(spark, database.root, f"{database.root}/backup")
     contents = back_up(backup, [*DUMPED_TABLES, *LASTING_ADDITIONS])
 

@@ -12,7 +12,10 @@ from rowsteward.sources.database import Database, Draft
 def purge_employee_records(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Delete terminated, unplaced, incomplete and old records, and return each with its reason."""
+    """Delete terminated, unplaced, incomplete and old records, and return each with its reason.
+
+    A comparison with null deletes nothing. The removed rows are kept in ``deleted_employees``.
+    """
     database = Database(spark, input_dir, output_dir)
     database.apply("purge employees", _purge_employees)
     return database.read("deleted_employees").select(
@@ -28,7 +31,10 @@ def _purge_employees(draft: Draft) -> None:
 def prune_departments_and_projects(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Delete departments without projects, then projects that ended before 2023, and list both."""
+    """Delete departments without projects, then projects that ended before 2023, and list both.
+
+    The order matters: a department stays even if all its projects go in the second delete.
+    """
     database = Database(spark, input_dir, output_dir)
     database.apply("prune departments and projects", _prune)
     departments, projects = database.read("deleted_departments"), database.read("deleted_projects")

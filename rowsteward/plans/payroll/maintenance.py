@@ -18,14 +18,24 @@ def payroll_maintenance_run(
 ) -> DataFrame:
     """Run the whole maintenance, and return every remaining employee, archived or not.
 
-    Each step builds on what the one before has published, so a resumed run never applies a raise
-    twice. The output holds the new tables, the archive, the deleted rows and a snapshot of the IT
-    staff as they were.
+    In this order, each on the outcome of the one before:
+
+    1. The IT staff are stored as they are, in ``it_snapshot``.
+    2. Everyone gets the general raise, and well-paid veterans become Senior.
+    3. Each department name gives way to a pay band; the inactive get none.
+    4. Department budgets are reset from the mean pay under their name.
+    5. Leavers, departments without projects and long-ended projects are deleted.
+    6. Those without a band become Unassigned; unpaid and veteran records are deleted.
+    7. Everyone gets the raise that their band's budget allows.
+    8. The inactive move to ``employee_archive``.
+    9. Large projects of well-staffed departments get more time.
+
+    Deleted rows are kept in ``deleted_<table>``, and a resumed run never applies a raise twice.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("snapshot IT staff", reviews.snapshot_it_staff)
-    database.apply("maintain payroll", _maintain)
-    database.apply("extend deadlines", reviews.extend_deadlines)
+    database.apply("maintenance: snapshot IT staff", reviews.snapshot_it_staff)
+    database.apply("maintenance: change pay and clean up", _maintain)
+    database.apply("maintenance: extend deadlines", reviews.extend_deadlines)
 
     columns = "emp_id", "department", "salary", "status"
     current = database.read(EMPLOYEES).select(*columns, F.lit(False).alias("archived"))

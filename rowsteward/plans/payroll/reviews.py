@@ -36,7 +36,11 @@ def _raise_everyone(draft: Draft) -> None:
 def pay_review_changes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Mark seniors, promote Sales and raise IT, in turn, and return each row before and after."""
+    """Mark seniors, promote Sales and raise IT, in turn, and return each row before and after.
+
+    Well-paid veterans become Senior, Sales gets 15% and the status Promoted, and IT gets 5000. An
+    employee is listed once for each update that selects them, even if no value changes.
+    """
     database = Database(spark, input_dir, output_dir)
     database.apply("pay review", _review_pay)
     return database.read("pay_review_changes")
@@ -100,7 +104,11 @@ def _raise_by_budget(draft: Draft) -> None:
 def department_budget_reset(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Set every budget to 1.2 times the mean pay of the staff, and return the old and the new."""
+    """Set every budget to 1.2 times the mean pay of the staff, and return the old and the new.
+
+    The staff are those who carry the department's name, whatever their ``dept_id``. If none of them
+    has a salary, the budget becomes null.
+    """
     database = Database(spark, input_dir, output_dir)
     database.apply("reset budgets", _reset_budgets)
     return database.read("budget_changes")
@@ -116,7 +124,10 @@ def _reset_budgets(draft: Draft) -> None:
 def extend_project_deadlines(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give 30 more days to the larger projects of departments with more than three employees."""
+    """Give 30 more days to the larger projects of departments with more than three employees.
+
+    Employees count by the department's name. The extended projects are returned with both dates.
+    """
     database = Database(spark, input_dir, output_dir)
     database.apply("extend deadlines", extend_deadlines)
     return database.read("deadline_changes")

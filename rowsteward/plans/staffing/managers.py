@@ -49,7 +49,11 @@ def leadership_roles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def management_chain(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Where each employee's line of managers ends: at a top, at an unknown id, or in a loop."""
+    """Where each employee's line of managers ends: at a top, at an unknown id, or in a loop.
+
+    ``chain_state`` is ``rooted``, ``broken`` or ``cyclic`` in turn; the last two call for repair.
+    Except in a loop, ``top_emp_id`` is the last employee reached and ``depth`` the steps to them.
+    """
     chains = trace_to_top(read_table(spark, input_dir, EMPLOYEES), "emp_id", "manager_id")
     return chains.select(
         "emp_id", "chain_state", F.col("top").alias("top_emp_id"), F.col("depth").cast("int")
@@ -57,7 +61,10 @@ def management_chain(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def manager_span_totals(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Direct reports, and the headcount and payroll through all levels, of every manager."""
+    """Direct reports, and the headcount and payroll through all levels, of every manager.
+
+    A manager's own salary is not included, even where a loop leads back to them.
+    """
     wide_salary = F.col("salary").cast("decimal(14,2)")
     employees = read_table(spark, input_dir, EMPLOYEES).withColumn("salary", wide_salary)
     return totals_beneath(employees, "emp_id", "manager_id", "salary").select(

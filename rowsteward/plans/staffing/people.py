@@ -58,7 +58,11 @@ def salary_and_tenure(
 
 
 def employee_selections(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The five standard staff lists from one scan: a row for each list that an employee is on."""
+    """The five standard staff lists from one scan: a row for each list that an employee is on.
+
+    The lists are recent hires, middle salaries, surnames that start with S or are just J, IT staff
+    with a manager, and those who have departed.
+    """
     last_name = F.col("last_name")
     selections = {
         "recent_hire": F.col("hire_date") > RECENT_HIRE_AFTER,

@@ -61,5 +61,9 @@ def _write_report(report: Callable[..., DataFrame], as_of: date, draft: Draft) -
 def database_backup_clone(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Copy the four staffing tables to a backup, verify each copy, and return its figures."""
+    """Copy the four staffing tables to a backup, verify each copy, and return its figures.
+
+    The backup is complete once it has the table ``backup_contents``. To restore from it, use its
+    folder as the input of any job.
+    """
     return back_up(Database(spark, input_dir, output_dir), STAFFING_TABLES)

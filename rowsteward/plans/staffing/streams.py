@@ -35,7 +35,11 @@ PAY_AND_PLACEMENT = TableSpec(
 def stream_assignment_gate(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pass bookings with known employees and projects on, and return the quarantined rest."""
+    """Pass bookings with known employees and projects on, and return the quarantined rest.
+
+    A null reference passes. Each booking ends up once in either ``accepted_assignments`` or
+    ``quarantined_assignments``.
+    """
     database = Database(spark, input_dir, output_dir)
     drain(database, "assignment_gate", stream_table(database, ASSIGNMENTS), _gate_bookings)
     return database.read("quarantined_assignments").select(
@@ -48,21 +52,23 @@ def _gate_bookings(draft: Draft, bookings: DataFrame) -> None:
         "unknown_employee": ("employee_id", EMPLOYEES),
         "unknown_project": ("project_id", PROJECTS),
     }
+    judged = bookings
     for flag, (column, parent) in references.items():
-        bookings = with_parent_flag(bookings, draft.read(parent), {column: parent.serial}, flag)
-        bookings = bookings.withColumn(flag, F.col(column).isNotNull() & ~F.col(flag))
-    judged = materialize(bookings)
-    is_bad = F.col("unknown_employee") | F.col("unknown_project")
-    draft.append(
-        accepted_assignments=judged.where(~is_bad).drop(*references),
-        quarantined_assignments=judged.where(is_bad),
-    )
+        judged = with_parent_flag(judged, draft.read(parent), {column: parent.serial}, "known")
+        judged = judged.withColumn(flag, F.isnotnull(column) & ~F.col("known")).drop("known")
+    bad = materialize(judged.where(F.col("unknown_employee") | F.col("unknown_project")))
+    good = bookings.join(bad, "assignment_id", "left_anti")
+    draft.append(accepted_assignments=good, quarantined_assignments=bad)
 
 
 def stream_project_hours(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the hours of each project and month current. A batch writes only what it changed."""
+    """Keep the bookings, hours and latest entry time of each project and month current.
+
+    The totals live in the stream's state, and a batch stores only those that it changed. Bookings
+    without a date form one month of their own; those of unknown projects are left out.
+    """
     database = Database(spark, input_dir, output_dir)
     running_totals = (
         stream_table(database, ASSIGNMENTS)

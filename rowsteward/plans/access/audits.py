@@ -74,8 +74,8 @@ def access_effective_privileges(
     applies. Members inherit the grants and ownerships of their roles, but not superuser status.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("audit privileges", _audit_privileges)
-    return database.read("effective_privileges")
+    stored = database.apply("audit privileges", _audit_privileges)
+    return stored.read("effective_privileges")
 
 
 def _audit_privileges(draft: Draft) -> None:

@@ -41,8 +41,8 @@ def access_retire_dormant_roles(
     appended are published together, and each retired role is returned with the counts of both.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("retire dormant roles", _retire, custodian, as_of)
-    return database.read("retired_roles")
+    stored = database.apply("retire dormant roles", _retire, custodian, as_of)
+    return stored.read("retired_roles")
 
 
 def _retire(draft: Draft, custodian: str, as_of: date) -> None:

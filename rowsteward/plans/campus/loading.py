@@ -38,9 +38,9 @@ def campus_typed_load(
     ``bad_column``, or a ``duplicate_key``. References between the tables are not checked.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("load dump", _load)
+    stored = database.apply("load dump", _load)
     loaded = (
-        database.read(spec).select(
+        stored.read(spec).select(
             "line_no",
             F.lit(spec.name).alias("table_name"),
             F.lit("loaded").alias("verdict"),
@@ -48,7 +48,7 @@ def campus_typed_load(
         )
         for spec in DUMPED_TABLES
     )
-    return union_all([database.read(QUARANTINE).drop("line"), *loaded])
+    return union_all([stored.read(QUARANTINE).drop("line"), *loaded])
 
 
 def _load(draft: Draft) -> None:

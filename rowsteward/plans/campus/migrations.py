@@ -52,8 +52,7 @@ def blocking_rows(version: Version, name: str) -> int:
 
 def _load_and_migrate(database: Database, spec: TableSpec) -> DataFrame:
     database.apply(f"load {spec.name}", _load, spec)
-    database.apply(f"migrate {spec.name}", migrate_if_possible, spec.name)
-    return database.read(spec)
+    return database.apply(f"migrate {spec.name}", migrate_if_possible, spec.name).read(spec)
 
 
 def _load(draft: Draft, spec: TableSpec) -> None:
@@ -115,8 +114,8 @@ def courses_migration(
     database = Database(spark, input_dir, output_dir)
     database.apply("load courses", _load_earlier_courses)
     database.apply("migrate courses", migrate_if_possible, COURSES.name)
-    database.apply("load later courses", _load_later_courses)
-    return database.read(COURSES).withColumn("loaded_after", _is_later_course())
+    stored = database.apply("load later courses", _load_later_courses)
+    return stored.read(COURSES).withColumn("loaded_after", _is_later_course())
 
 
 def _is_later_course() -> Column:

@@ -17,8 +17,8 @@ def purge_employee_records(
     A comparison with null deletes nothing. The removed rows are kept in ``deleted_employees``.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("purge employees", _purge_employees)
-    return database.read("deleted_employees").select(
+    stored = database.apply("purge employees", _purge_employees)
+    return stored.read("deleted_employees").select(
         "emp_id", "reason", "first_name", "last_name", "department", "salary", "hire_date", "status"
     )
 
@@ -36,8 +36,8 @@ def prune_departments_and_projects(
     The order matters: a department stays even if all its projects go in the second delete.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("prune departments and projects", _prune)
-    departments, projects = database.read("deleted_departments"), database.read("deleted_projects")
+    stored = database.apply("prune departments and projects", _prune)
+    departments, projects = stored.read("deleted_departments"), stored.read("deleted_projects")
     return (
         departments.select(F.lit("departments"), "dept_id", "dept_name")
         .union(projects.select(F.lit("projects"), "project_id", "project_name"))
@@ -60,9 +60,9 @@ def archive_inactive_employees(
 ) -> DataFrame:
     """Move inactive employees to the archive, and say for everyone which table now holds them."""
     database = Database(spark, input_dir, output_dir)
-    database.apply("archive inactive employees", _archive_inactive)
+    stored = database.apply("archive inactive employees", _archive_inactive)
     return union_all(
-        database.read(name)
+        stored.read(name)
         .withColumn("stored_in", F.lit(name))
         .select("emp_id", "stored_in", "first_name", "last_name", "salary", "hire_date", "status")
         for name in (EMPLOYEES.name, policy.ARCHIVE)

@@ -25,8 +25,8 @@ def employee_changes_merge(
     Statements that were skipped or refused go to the table ``rejected_changes``.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("merge changes", _merge_changes)
-    return database.read(EMPLOYEES)
+    stored = database.apply("merge changes", _merge_changes)
+    return stored.read(EMPLOYEES)
 
 
 def _merge_changes(draft: Draft) -> None:
@@ -45,12 +45,11 @@ def reassign_managers(
     Every employee is returned, with the manager before and after.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("reassign managers", _reassign_managers)
-    result = database.after("reassign managers")
+    stored = database.apply("reassign managers", _reassign_managers)
     patched, manager = F.col("old").isNotNull(), F.col("manager_id")
     return (
-        result.read(EMPLOYEES)
-        .join(result.read("previous_managers"), "emp_id", "left")
+        stored.read(EMPLOYEES)
+        .join(stored.read("previous_managers"), "emp_id", "left")
         .select(
             "emp_id",
             F.when(patched, F.col("old.manager_id")).otherwise(manager).alias("old_manager_id"),
@@ -76,11 +75,11 @@ def salary_view_write_through(
     defaults in the columns that the view hides, whatever the statement gave.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("write through salary view", _write_through_salary_view)
-    employees = database.read(EMPLOYEES)
+    stored = database.apply("write through salary view", _write_through_salary_view)
+    employees = stored.read(EMPLOYEES)
     SALARY_VIEW.publish(employees)
     return (
-        employees.join(database.read("salary_view_effects"), "emp_id", "left")
+        employees.join(stored.read("salary_view_effects"), "emp_id", "left")
         .select(*PAY_COLUMNS, "status", "hire_date", "effect")
         .fillna({"effect": "unchanged"})
     )

@@ -59,8 +59,8 @@ def hire_if_absent(spark: SparkSession, input_dir: str, output_dir: str | None =
     A hire without a first or last name equals nobody and is always added.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("take in unknown hires", _take_in_unknown)
-    added = database.read("unknown_hires")
+    stored = database.apply("take in unknown hires", _take_in_unknown)
+    added = stored.read("unknown_hires")
     return added.select("change_no", *NAME, "department", "salary", "hire_date")
 
 
@@ -82,8 +82,8 @@ def employee_insert_validation(
     The batch is added to the employees only if nothing is reported.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("validate and insert", _validate_and_insert)
-    return database.read("insert_violations")
+    stored = database.apply("validate and insert", _validate_and_insert)
+    return stored.read("insert_violations")
 
 
 def _validate_and_insert(draft: Draft) -> None:

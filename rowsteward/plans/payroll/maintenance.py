@@ -35,11 +35,11 @@ def payroll_maintenance_run(
     database = Database(spark, input_dir, output_dir)
     database.apply("maintenance: snapshot IT staff", reviews.snapshot_it_staff)
     database.apply("maintenance: change pay and clean up", _maintain)
-    database.apply("maintenance: extend deadlines", reviews.extend_deadlines)
+    stored = database.apply("maintenance: extend deadlines", reviews.extend_deadlines)
 
     columns = "emp_id", "department", "salary", "status"
-    current = database.read(EMPLOYEES).select(*columns, F.lit(False).alias("archived"))
-    return current.union(database.read(policy.ARCHIVE).select(*columns, F.lit(True)))
+    current = stored.read(EMPLOYEES).select(*columns, F.lit(False).alias("archived"))
+    return current.union(stored.read(policy.ARCHIVE).select(*columns, F.lit(True)))
 
 
 def _maintain(draft: Draft) -> None:

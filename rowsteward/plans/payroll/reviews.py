@@ -19,9 +19,9 @@ def snapshot_before_raise(
     """Freeze the IT staff, raise all salaries by a tenth, and show frozen beside current pay."""
     database = Database(spark, input_dir, output_dir)
     database.apply("snapshot IT staff", snapshot_it_staff)
-    database.apply("general raise", _raise_everyone)
-    frozen = database.read("it_snapshot").select("emp_id", F.col("salary").alias("snapshot_salary"))
-    current = database.read(EMPLOYEES).select("emp_id", F.col("salary").alias("current_salary"))
+    stored = database.apply("general raise", _raise_everyone)
+    frozen = stored.read("it_snapshot").select("emp_id", F.col("salary").alias("snapshot_salary"))
+    current = stored.read(EMPLOYEES).select("emp_id", F.col("salary").alias("current_salary"))
     return frozen.join(current, "emp_id")
 
 
@@ -42,8 +42,8 @@ def pay_review_changes(
     employee is listed once for each update that selects them, even if no value changes.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("pay review", _review_pay)
-    return database.read("pay_review_changes")
+    stored = database.apply("pay review", _review_pay)
+    return stored.read("pay_review_changes")
 
 
 def _review_pay(draft: Draft) -> None:
@@ -75,8 +75,8 @@ def raise_by_department_budget(
     table ``ambiguous_department_names`` lists such names.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("raise by budget", _raise_by_budget)
-    return database.read("budget_raises")
+    stored = database.apply("raise by budget", _raise_by_budget)
+    return stored.read("budget_raises")
 
 
 def _raise_by_budget(draft: Draft) -> None:
@@ -110,8 +110,8 @@ def department_budget_reset(
     has a salary, the budget becomes null.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("reset budgets", _reset_budgets)
-    return database.read("budget_changes")
+    stored = database.apply("reset budgets", _reset_budgets)
+    return stored.read("budget_changes")
 
 
 def _reset_budgets(draft: Draft) -> None:
@@ -129,8 +129,8 @@ def extend_project_deadlines(
     Employees count by the department's name. The extended projects are returned with both dates.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("extend deadlines", extend_deadlines)
-    return database.read("deadline_changes")
+    stored = database.apply("extend deadlines", extend_deadlines)
+    return stored.read("deadline_changes")
 
 
 def extend_deadlines(draft: Draft) -> None:

@@ -26,8 +26,8 @@ def customer_cascade_delete(
     The three new tables are published together or not at all.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("delete early customers", _delete_customers, registered_until)
-    return database.read("removed_rows")
+    stored = database.apply("delete early customers", _delete_customers, registered_until)
+    return stored.read("removed_rows")
 
 
 def _delete_customers(draft: Draft, registered_until: date) -> None:
@@ -49,8 +49,8 @@ def cancelled_order_cascade(
 ) -> DataFrame:
     """Delete the cancelled orders together with their lines, and return the lines that remain."""
     database = Database(spark, input_dir, output_dir)
-    database.apply("delete cancelled orders", _delete_cancelled)
-    return database.read(ORDER_DETAILS)
+    stored = database.apply("delete cancelled orders", _delete_cancelled)
+    return stored.read(ORDER_DETAILS)
 
 
 def _delete_cancelled(draft: Draft) -> None:
@@ -67,8 +67,8 @@ def product_restricted_delete(
     If any is blocked, none is deleted.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("delete sold-out products", _delete_sold_out)
-    return database.read("sold_out_products")
+    stored = database.apply("delete sold-out products", _delete_sold_out)
+    return stored.read("sold_out_products")
 
 
 def _delete_sold_out(draft: Draft) -> None:

@@ -33,8 +33,9 @@ def shop_constrained_load(
         database.apply_concurrently(steps)
     verdicts = []
     for spec in SHOP_TABLES:
-        loaded = database.read(spec).withColumn("verdict", F.lit("loaded"))
-        for rows in (loaded, database.read(_quarantine(spec))):
+        stored = database.after(f"load {spec.name}")
+        loaded = stored.read(spec).withColumn("verdict", F.lit("loaded"))
+        for rows in (loaded, stored.read(_quarantine(spec))):
             verdicts.append(rows.select(F.lit(spec.name).alias("table_name"), "row_no", "verdict"))
     return union_all(verdicts)
 

@@ -79,8 +79,8 @@ def missing_salary_estimates(
     the ``test`` rows beside that of always guessing the median.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("estimate salaries", _estimate_salaries, as_of)
-    return database.read("salary_estimates")
+    stored = database.apply("estimate salaries", _estimate_salaries, as_of)
+    return stored.read("salary_estimates")
 
 
 def _estimate_salaries(draft: Draft, as_of: date) -> None:

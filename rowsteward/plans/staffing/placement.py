@@ -129,8 +129,8 @@ def department_roster_export(
     table ``department_roster`` hold the rows in the order of ``sort_no``.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("export roster", _export_roster)
-    return database.read("department_roster")
+    stored = database.apply("export roster", _export_roster)
+    return stored.read("department_roster")
 
 
 def _export_roster(draft: Draft) -> None:

@@ -76,12 +76,12 @@ def dept_summary_refresh(
     database.apply("define dept_summary", materialized.define, DEPT_SUMMARY)
     database.apply("fill dept_summary", _refresh, DEPT_SUMMARY.name)
     after_hires = take_in_hires(database, input_dir)
-    database.apply("refresh dept_summary", _refresh, DEPT_SUMMARY.name)
+    refreshed = database.apply("refresh dept_summary", _refresh, DEPT_SUMMARY.name)
 
     stale = materialized.read(after_hires, DEPT_SUMMARY.name).select(
         "dept_id", "dept_name", F.col("total_employees").alias("stale_employees")
     )
-    return stale.join(materialized.read(database, DEPT_SUMMARY.name).drop("dept_name"), "dept_id")
+    return stale.join(materialized.read(refreshed, DEPT_SUMMARY.name).drop("dept_name"), "dept_id")
 
 
 def dept_summary_refresh_diff(
@@ -99,8 +99,8 @@ def dept_summary_refresh_diff(
     """
     database = Database(spark, input_dir, output_dir)
     database.apply("store baseline summary", _store_baseline, baseline)
-    database.apply("refresh baseline summary", _refresh_baseline, ended_before)
-    return database.read("working_dept_summary_changes").drop("dept_name")
+    stored = database.apply("refresh baseline summary", _refresh_baseline, ended_before)
+    return stored.read("working_dept_summary_changes").drop("dept_name")
 
 
 def _store_baseline(draft: Draft, baseline: date) -> None:
@@ -127,5 +127,5 @@ def project_stats_deferred(
     """
     database = Database(spark, input_dir, output_dir)
     database.apply("define project_stats", materialized.define, PROJECT_STATS)
-    database.apply("fill project_stats", _refresh, PROJECT_STATS.name)
-    return materialized.read(database, PROJECT_STATS.name)
+    stored = database.apply("fill project_stats", _refresh, PROJECT_STATS.name)
+    return materialized.read(stored, PROJECT_STATS.name)

@@ -140,14 +140,14 @@ def budget_approval_report(
     The report is published as the view ``high_budget_projects``.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("add created_date", _add_created_date, as_of)
+    stored = database.apply("add created_date", _add_created_date, as_of)
     budget = F.col("budget")
     tiers = {
         "Critical Review Required": budget > 150000,
         "Management Approval Needed": budget > 100000,
     }
-    names = database.read(DEPARTMENTS).select("dept_id", "dept_name")
-    expensive = lookup(database.read(PROJECTS).where(budget > 75000), names, "dept_id", "inner")
+    names = stored.read(DEPARTMENTS).select("dept_id", "dept_name")
+    expensive = lookup(stored.read(PROJECTS).where(budget > 75000), names, "dept_id", "inner")
     report = expensive.select(
         "project_id",
         "project_name",

@@ -131,14 +131,15 @@ class Database(Version):
     def has_applied(self, step: str, batch: int = 0) -> bool:
         return step in self.manifest.steps and self.manifest.batches.get(step, 0) >= batch
 
-    def apply(self, step: str, change: Callable[..., Any], *args: Any, batch: int = 0) -> None:
+    def apply(self, step: str, change: Callable[..., None], *args: Any, batch: int = 0) -> Version:
         """Call ``change(draft, *args)`` and publish the draft, unless the step is already done.
 
-        A step that recurs, as in a stream, passes rising ``batch`` numbers and runs once for each.
+        Either way, the tables are returned as that step left them. A step that recurs, as in a
+        stream, passes rising ``batch`` numbers and runs once for each.
         """
         if self.has_applied(step, batch):
             logger.info("skipping %r, which %s already has", step, self.root)
-            return
+            return self.after(step)
         draft = Draft(self.spark, self.root, self.manifest)
         change(draft, *args)
         with self._publishing:
@@ -152,6 +153,7 @@ class Database(Version):
             following.publish(self.spark, self.root)
             self.manifest = following
         logger.info("published %r as version %d of %s", step, number, self.root)
+        return Version(self.spark, self.root, following)
 
     def apply_concurrently(self, steps: Mapping[str, Callable[[Draft], None]]) -> None:
         """Run steps that write different tables side by side; each publishes when it is done."""

@@ -27,6 +27,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the alphabetically last file that matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def listing(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The ``path``, ``modificationTime`` and ``length`` of the data files. None is opened."""
     return spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).drop("content")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -60,16 +59,9 @@ class Manifest:
 
     @classmethod
     def newest(cls, spark: SparkSession, root: str) -> Manifest | None:
-        """The last version under ``root``. Numbers have no gaps, so no listing is needed."""
-
-        def is_missing(number: int) -> bool:
-            return not files.exists(spark, _path(root, number))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        published = bisect_left(range(1, beyond), True, key=is_missing)
-        return cls.load(spark, root, published) if published else None
+        """The last version under ``root``, if any has been published."""
+        last = files.last_name(spark, f"{root}/_versions/*.json")
+        return cls.load(spark, root, int(last.removesuffix(".json"))) if last else None
 
 
 def _path(root: str, number: int) -> str:

@@ -167,6 +167,12 @@ def test_the_maintenance_run_stores_every_table(run, after, tmp_path):
     assert reasons == {6: "unplaced_recent", 7: "terminated", 8: "incomplete"}
 
 
+def test_a_rerun_returns_its_own_result_whatever_ran_since(run):
+    purged = bag(run(payroll.purge_employee_records))
+    run(payroll.payroll_maintenance_run)
+    assert bag(run(payroll.purge_employee_records)) == purged
+
+
 def test_jobs_build_on_each_other_and_reports_read_the_outcome(spark, run, after, tmp_path):
     run(payroll.snapshot_before_raise)
     run(payroll.hire_intake)

@@ -14,6 +14,7 @@ from tests.awkward_tables import awkward_tables
 from tests.support import (
     INPUT_TABLES,
     assert_matches_sql,
+    bag,
     frame,
     mapping,
     write_inputs,
@@ -70,6 +71,13 @@ def test_a_batch_that_spark_delivers_again_counts_once(
     assert_matches_sql(job, job(spark, small_dir, tmp_path), small_dir)
 
 
+def test_accepted_and_quarantined_bookings_make_up_the_input(spark, small_dir, tmp_path):
+    staffing.stream_assignment_gate(spark, small_dir, tmp_path)
+    stored, spec = Version.newest(spark, tmp_path), INPUT_TABLES["assignments"]
+    quarantined = stored.read("quarantined_assignments").select(spec.columns)
+    assert bag(stored.read("accepted_assignments")) + bag(quarantined) == bag(stored.read(spec))
+
+
 def test_hours_without_any_known_project(spark, tmp_path):
     folder = write_inputs(tmp_path, assignments=awkward_tables(seed=3)["assignments"])
     assert staffing.stream_project_hours(spark, folder).collect() == []

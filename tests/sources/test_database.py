@@ -86,6 +86,13 @@ def test_an_output_can_be_the_next_input_and_is_pinned_there(spark, reopen, tmp_
     assert values(following().read(NUMBERS), "id") == [10, 20]
 
 
+def test_the_newest_version_is_found_after_old_ones_have_expired(reopen, tmp_path):
+    for step in ("first", "second"):
+        reopen().apply(step, multiply)
+    (tmp_path / "out put" / "_versions" / "00000001.json").unlink()
+    assert values(reopen().apply("third", multiply).read(NUMBERS), "id") == [1000, 2000]
+
+
 def test_a_dropped_table_does_not_fall_back_to_the_input(spark, reopen):
     reopen().apply("drop", Draft.drop, NUMBERS)
     with pytest.raises(UnknownTableError):

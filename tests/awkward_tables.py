@@ -9,6 +9,7 @@ from decimal import Decimal
 from random import Random
 from typing import Any
 
+from rowsteward.operators.pairs import MAX_LISTED_CHOICES, SLICE_ROWS
 from rowsteward.plans.access.tables import PRIVILEGES
 from rowsteward.plans.campus.tables import DUMPED_TABLES
 from rowsteward.plans.shop.tables import ORDER_STATUSES
@@ -88,6 +89,32 @@ def awkward_tables(seed: int) -> dict[str, Records]:
     return _staffing(random) | _shop(random) | _campus(random) | _access(random)
 
 
+def crowded_tables(seed: int) -> dict[str, Records]:
+    """One department and one schema that need tiles on both sides, and too many sites to list."""
+    random, tables = Random(seed), awkward_tables(seed)
+    many = range(10_000, 10_000 + SLICE_ROWS + 20)
+    for employee in tables["employees"][: SLICE_ROWS + 1]:
+        employee["dept_id"] = 101
+    tables["projects"] += _draw(random, "project_id", many, dept_id=[101])
+    sites = range(10_000, 10_001 + MAX_LISTED_CHOICES)
+    tables["departments"] += [{"dept_id": n, "location": f"site {n}"} for n in sites]
+    tables["db_objects"] += _draw(
+        random,
+        "object_id",
+        many,
+        schema_name=["a"],
+        object_name=["t1", "t9"],
+        object_type=["table"],
+        owner_role=["role1"],
+        created_seq=many,
+    )
+    wide_grant = {"action": "grant", "kind": "privilege", "granted": "SELECT", "schema_name": "a"}
+    tables["access_log"] += [
+        wide_grant | {"seq": n, "logged_at": MOMENTS[0], "grantee": f"user{n}"} for n in many
+    ]
+    return tables
+
+
 def _draw(random: Random, key: str, ids: Any, /, **pools: Any) -> Records:
     records = [{key: n} | {name: random.choice(pool) for name, pool in pools.items()} for n in ids]
     random.shuffle(records)

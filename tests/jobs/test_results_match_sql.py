@@ -3,7 +3,7 @@
 import pytest
 
 from rowsteward.plans.catalog import JOBS, equivalent_sql
-from tests.awkward_tables import awkward_tables
+from tests.awkward_tables import awkward_tables, crowded_tables
 from tests.support import assert_matches_sql, session_settings, write_inputs
 
 WITH_SQL = [job for job in JOBS.values() if equivalent_sql(job)]
@@ -29,6 +29,11 @@ def empty_dir(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(spark, tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("crowded"), **crowded_tables(seed=1))
+
+
 @each_job
 def test_on_sample_tables(spark, sample_dir, job):
     result = job(spark, sample_dir)
@@ -47,6 +52,21 @@ def test_on_empty_tables(spark, empty_dir, job):
     assert_matches_sql(job, job(spark, empty_dir), empty_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "access_effective_privileges",
+        "access_net_grants",
+        "access_wildcard_gaps",
+        "department_roster_export",
+        "employee_location_matrix",
+        "employee_project_options",
+    ],
+)
+def test_beyond_the_sizes_that_a_plain_join_is_trusted_with(spark, crowded_dir, name):
+    assert_matches_sql(JOBS[name], JOBS[name](spark, crowded_dir), crowded_dir)
+
+
 def test_the_jobs_without_sql_are_those_with_tests_of_their_own():
     assert JOBS.keys() - {job.__name__ for job in WITH_SQL} == {
         "approx_key_profile",

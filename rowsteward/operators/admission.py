@@ -59,15 +59,17 @@ def _contested(rows: DataFrame, keys: dict[str, Unique], sequence: str) -> DataF
 
 
 def _accepted(contested: DataFrame, claims: Sequence[str], block_rows: int) -> DataFrame:
+    """The numbers of the rows that get in, gathered from the outcome of every pass."""
     is_first = all_of(F.col(claim) == F.col("_row") for claim in claims)
     outcomes = [contested.withColumn("_accepted", is_first)]
-    while count := (waiting := materialize(_still_waiting(outcomes[-1], claims))).count():
-        blocks = ceil(count / block_rows)
-        ordered = _renumbered(waiting, claims).repartitionByRange(blocks, "_row")
-        outcomes.append(materialize(_scan(ordered)))
-        if blocks == 1:
-            break
-    return union_all(outcomes).where("_accepted").select("_row")
+    while True:
+        waiting = materialize(_still_waiting(outcomes[-1], claims))
+        blocks = ceil(waiting.count() / block_rows)
+        if blocks:
+            ordered = _renumbered(waiting, claims).repartitionByRange(blocks, "_row")
+            outcomes.append(materialize(_scan(ordered)))
+        if blocks <= 1:
+            return union_all(outcomes).where("_accepted").select("_row")
 
 
 def _still_waiting(outcomes: DataFrame, claims: Sequence[str]) -> DataFrame:

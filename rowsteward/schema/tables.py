@@ -79,7 +79,7 @@ class TableSpec:
 
     def require_layout(self, rows: DataFrame) -> None:
         """Refuse rows that lack a declared column, add one or hold one under another type."""
-        declared, found = set(self.dtypes), set(rows.dtypes)
+        declared, found = set(self.dtypes), {(name, storage_type(t)) for name, t in rows.dtypes}
         if declared != found:
             raise SchemaMismatchError(
                 f"table {self.name} lacks {sorted(declared - found)}"

@@ -9,6 +9,8 @@ BOUNDED_TEXT_KINDS = frozenset({"varchar", "char"})
 
 _STORED_AS = {
     "numeric": "decimal(28,8)",
+    # What a bare "timestamp" means would otherwise depend on spark.sql.timestampType.
+    "timestamp": "timestamp_ltz",
     "time": "interval day to second",
     "interval": "interval day to second",
 }

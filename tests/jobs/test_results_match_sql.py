@@ -8,9 +8,10 @@ from tests.support import assert_matches_sql, session_settings, write_inputs
 
 WITH_SQL = [job for job in JOBS.values() if equivalent_sql(job)]
 
-# No result may depend on the time zone, or on a side of a join being small enough to broadcast.
+# No result may depend on time settings, or on a side of a join being small enough to broadcast.
 UNFRIENDLY_SESSION = {
     "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowsteward.errors import ConflictError, SchemaMismatchError, UnknownTableError
 from rowsteward.schema import Check, Field, ForeignKey, PrimaryKey, Table, TableSpec
 from rowsteward.sources.database import Database, Draft
-from rowsteward.sources.tables import read_table
+from rowsteward.sources.tables import read_table, register_tables
 from tests.support import bag, frame, table, values, write_parquet
 
 NUMBERS = TableSpec("numbers", [Field("id", "bigint")])
@@ -93,6 +93,13 @@ def test_the_newest_version_is_found_after_old_ones_have_expired(reopen, tmp_pat
     assert values(reopen().apply("third", multiply).read(NUMBERS), "id") == [1000, 2000]
 
 
+def test_registered_tables_stay_at_the_version_they_were_registered_at(spark, reopen, tmp_path):
+    reopen().apply("first", multiply)
+    register_tables(spark, tmp_path / "out put", NUMBERS)
+    reopen().apply("second", multiply)
+    assert spark.sql("SELECT sum(id) FROM numbers").collect() == [(30,)]
+
+
 def test_a_dropped_table_does_not_fall_back_to_the_input(spark, reopen):
     reopen().apply("drop", Draft.drop, NUMBERS)
     with pytest.raises(UnknownTableError):

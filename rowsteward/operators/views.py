@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from rowsteward.errors import IntegrityError, SchemaMismatchError
 from rowsteward.functions.logic import first_label, holds
-from rowsteward.operators.changes import Change, insert, is_given, patch, update
+from rowsteward.operators.changes import Change, insert, patch, update
 from rowsteward.operators.feeds import INSERT, UPDATE, Feed
-from rowsteward.operators.joins import lookup, where_exists
+from rowsteward.operators.joins import lookup, union_all, where_exists
 from rowsteward.schema import Table
 
 
@@ -61,23 +61,29 @@ class WritableView:
         control = [feed.sequence, feed.op, feed.key]
         settable = [column for column in self.columns if column != feed.key]
         changes = changes.select(*control, feed.given, *settable)
-        refused = {"rejected": ~holds(self._shows())} if self.check_option else {}
-
         inserts = feed.inserted_rows(feed.statements(changes, INSERT), base.spec)
+        updates = self._updated_rows(base, feed.statements(changes, UPDATE), feed)
 
-        stored = F.col("_stored")
-        visible = base.rows.where(self._shows()).select(feed.key, F.struct("*").alias("_stored"))
-        results = {column: stored[column] for column in base.spec.columns if column != feed.key}
-        for column in settable:
-            given = F.when(is_given(feed.given, column), F.col(column))
-            results[column] = given.otherwise(stored[column])
-        updates = lookup(feed.statements(changes, UPDATE), visible, feed.key).withColumns(results)
-
-        def judged(rows: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
-            return rows.select(*control, first_label(failures, "accepted").alias("verdict"))
-
-        hidden = {"not_visible": stored.isNull()}
-        return judged(inserts, refused).union(judged(updates, hidden | refused))
+        failures = {"not_visible": feed.is_a(UPDATE) & F.isnull("_visible")}
+        if self.check_option:
+            failures["rejected"] = ~holds(self._shows())
+        verdict = first_label(failures, "accepted").alias("verdict")
+        return union_all([inserts, updates]).select(*control, verdict)
+
+    def _updated_rows(self, base: Table, updates: DataFrame, feed: Feed) -> DataFrame:
+        """The row that each update would leave. ``_visible`` is null if it finds none to change."""
+        columns = [column for column in base.spec.columns if column != feed.key]
+        stored = (F.col(column).alias(f"_stored_{column}") for column in columns)
+        shown = base.rows.where(self._shows())
+        visible = shown.select(feed.key, F.lit(True).alias("_visible"), *stored)
+
+        def result(column: str) -> Column:
+            old = F.col(f"_stored_{column}")
+            if column not in self.columns:
+                return old
+            return F.when(feed.updates(column), F.col(column)).otherwise(old)
+
+        return lookup(updates, visible, feed.key).withColumns({c: result(c) for c in columns})
 
     def _shows(self) -> Column:
         return F.expr(self.where or "true")

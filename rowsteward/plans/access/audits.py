@@ -1,5 +1,6 @@
 """Audits of who can do what, from exported grants. They describe access and do not enforce it."""
 
+import operator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,13 @@ from rowsteward.functions.logic import first_label, holds
 from rowsteward.operators.joins import lookup, union_all
 from rowsteward.operators.pairs import pair_with_each, pair_within
 from rowsteward.operators.rollups import Child, roll_up
-from rowsteward.plans.access.history import PrivilegeHistory, in_force, inherited_roles, known_roles
+from rowsteward.plans.access.history import (
+    PrivilegeHistory,
+    attribute_holders,
+    in_force,
+    inherited_roles,
+    known_roles,
+)
 from rowsteward.plans.access.tables import ACCESS_LOG, ATTRIBUTES, DB_OBJECTS, PRIVILEGES
 from rowsteward.session import map_concurrently
 from rowsteward.sources.database import Database, Draft
@@ -80,8 +87,12 @@ def access_effective_privileges(
 
 def _audit_privileges(draft: Draft) -> None:
     log, objects = draft.read(ACCESS_LOG), draft.read(DB_OBJECTS)
-    parts = partial(_own_holdings, objects=objects), inherited_roles, _superusers
-    own, roles, superusers = map_concurrently(draft.spark, lambda derive: derive(log), parts)
+    parts = [
+        partial(_own_holdings, log, objects),
+        partial(inherited_roles, log),
+        partial(attribute_holders, log, ATTRIBUTES["is_superuser"]),
+    ]
+    own, roles, superusers = map_concurrently(draft.spark, operator.call, parts)
 
     passed_on = F.when(F.col("is_owner"), _EVERY_BIT).otherwise(F.col("direct")).alias("inherited")
     inherited = pair_within(
@@ -104,11 +115,6 @@ def _audit_privileges(draft: Draft) -> None:
     draft.write(effective_privileges=_one_row_per_privilege(holdings))
 
 
-def _superusers(log: DataFrame) -> DataFrame:
-    holders = in_force(log.where(F.col("granted") == ATTRIBUTES["is_superuser"]), "attribute")
-    return materialize(holders.select(F.col("grantee").alias("principal")))
-
-
 def _own_holdings(log: DataFrame, objects: DataFrame) -> DataFrame:
     """What principals hold by themselves. Until the last step, privileges travel as a bit mask."""
     bits = F.create_map(*(F.lit(x) for i, name in enumerate(PRIVILEGES) for x in (name, 1 << i)))

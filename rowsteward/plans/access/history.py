@@ -30,6 +30,12 @@ def in_force(log: DataFrame, kind: str) -> DataFrame:
     return last.where("is_grant").select("grantee", "granted")
 
 
+def attribute_holders(log: DataFrame, attribute: str) -> DataFrame:
+    """Each ``principal`` that has the attribute now. Members do not inherit attributes."""
+    holders = in_force(log.where(F.col("granted") == attribute), "attribute")
+    return materialize(holders.select(F.col("grantee").alias("principal")))
+
+
 def known_roles(log: DataFrame, objects: DataFrame) -> DataFrame:
     """Each ``role_name`` that owns an object or appears in the log, except the built-in ones."""
     owners = objects.select(F.col("owner_role").alias("role_name"))

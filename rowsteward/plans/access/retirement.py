@@ -15,7 +15,13 @@ from rowsteward.operators.joins import (
 )
 from rowsteward.operators.rollups import Child, roll_up
 from rowsteward.plans import DEFAULT_AS_OF
-from rowsteward.plans.access.history import in_force, inherited_roles, known_roles, statements
+from rowsteward.plans.access.history import (
+    attribute_holders,
+    in_force,
+    inherited_roles,
+    known_roles,
+    statements,
+)
 from rowsteward.plans.access.tables import (
     ACCESS_LOG,
     ALL_PRIVILEGES,
@@ -54,7 +60,8 @@ def _retire(draft: Draft, custodian: str, as_of: date) -> None:
 
     # A revoke covers only older objects, so its number must lie above every creation too.
     creations = objects.rows.select(F.col("created_seq").alias("seq"))
-    revoking = insert(log, _revokes(log.rows, dormant), reserved=creations, as_of=as_of)
+    revokes = materialize(_revokes(log.rows, dormant))
+    revoking = insert(log, revokes, reserved=creations, as_of=as_of)
 
     former_owners = forget_partitioning(handover.affected).selectExpr("old.owner_role AS role_name")
     summary = roll_up(
@@ -68,10 +75,11 @@ def _retire(draft: Draft, custodian: str, as_of: date) -> None:
 
 
 def _dormant(log: DataFrame, objects: DataFrame) -> DataFrame:
-    logins = in_force(log.where(F.col("granted") == ATTRIBUTES["can_login"]), "attribute")
-    members = with_parent_flag(inherited_roles(log), logins, {"member_name": "grantee"}, "logs_in")
+    logins = attribute_holders(log, ATTRIBUTES["can_login"])
+    inherited = inherited_roles(log)
+    members = with_parent_flag(inherited, logins, {"member_name": "principal"}, "logs_in")
     reached = members.where(F.col("logs_in") | F.col("member_name").like(SYSTEM_ROLES))
-    in_use = reached.select("role_name").union(logins.select("grantee"))
+    in_use = reached.select("role_name").union(logins)
     return where_unreferenced(known_roles(log, objects), in_use, "role_name")
 
 

@@ -8,6 +8,7 @@ from rowsteward.operators.hierarchies import totals_beneath, trace_to_top
 from rowsteward.operators.joins import outer_join, union_all
 from rowsteward.operators.subqueries import scalar_lookup, where_not_in
 from rowsteward.plans.staffing.tables import DEPARTMENTS, EMPLOYEES
+from rowsteward.sources.scratch import materialize
 from rowsteward.sources.tables import read_table
 
 
@@ -35,9 +36,8 @@ def leadership_roles(spark: SparkSession, input_dir: str) -> DataFrame:
     listed without a name.
     """
     employees = read_table(spark, input_dir, EMPLOYEES)
-    managers = employees.select(F.col("manager_id").alias("emp_id")).dropna().distinct()
-    departments = read_table(spark, input_dir, DEPARTMENTS)
-    heads = departments.select(F.col("head_emp_id").alias("emp_id")).dropna().distinct()
+    managers = _named_in(employees, "manager_id")
+    heads = _named_in(read_table(spark, input_dir, DEPARTMENTS), "head_emp_id")
     roles = {
         "head_and_manager": heads.intersect(managers),
         "head_only": heads.subtract(managers),
@@ -48,6 +48,10 @@ def leadership_roles(spark: SparkSession, input_dir: str) -> DataFrame:
     return scalar_lookup(leaders, names, "emp_id", "full_name")
 
 
+def _named_in(rows: DataFrame, column: str) -> DataFrame:
+    return materialize(rows.select(F.col(column).alias("emp_id")).dropna().distinct())
+
+
 def management_chain(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each employee's line of managers ends: at a top, at an unknown id, or in a loop.
 

@@ -12,6 +12,7 @@ from rowsteward.errors import (
     UnknownTableError,
 )
 from rowsteward.operators import materialized
+from rowsteward.operators.feeds import Feed
 from rowsteward.operators.materialized import MaterializedView
 from rowsteward.operators.views import WritableView
 from rowsteward.schema import Field, TableSpec
@@ -65,6 +66,22 @@ def test_the_check_option_passes_rows_that_stay(spark, staff):
     assert CHECKED.insert(staff, frame(spark, "id int, team int", [(4, 1)])).table.rows.count() == 4
 
 
+def test_a_condition_on_a_hidden_column_is_judged_by_its_stored_or_default_value(spark, staff):
+    unflagged = WritableView("unflagged", ["id", "pay"], "flag = 0 AND pay < 25", check_option=True)
+    changes = frame(
+        spark,
+        "seq int, op string, id int, set_columns array<string>, pay int, flag int",
+        [
+            (1, "update", 1, ["pay", "flag"], 11, 9),
+            (2, "update", 1, ["pay"], 99, None),
+            (3, "update", 3, ["pay"], 11, None),
+            (4, "insert", 4, ["pay", "flag"], 11, 0),
+        ],
+    )
+    verdicts = mapping(unflagged.judge(staff, changes, Feed("id", "seq")), "seq", "verdict")
+    assert verdicts == {1: "accepted", 2: "rejected", 3: "not_visible", 4: "rejected"}
+
+
 def refresher(spark, *rows):
     source = frame(spark, "team int, pay int", rows)
     return lambda draft: materialized.refresh(draft, "totals", staff=source)

@@ -15,6 +15,8 @@ from rowsteward.functions.logic import all_of
 
 On = str | Sequence[str] | Mapping[str, str]
 
+MAX_BROADCAST_ROWS = 2_000_000
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -40,6 +42,15 @@ def forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count stored rows of a few numbers each, and mark them for broadcast if they are few.
+
+    Adaptive execution would find that out only after it has begun to shuffle the other side. More
+    rows are returned as they are, and joined by a shuffle.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def lookup(
     rows: DataFrame, other: DataFrame, on: On, how: str = "left", nulls_match: bool = False
 ) -> DataFrame:

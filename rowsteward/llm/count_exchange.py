@@ -1,0 +1,133 @@
+"""Corpus-wide counts of 64-bit keys, handed back to every block of documents that holds the key.
+
+This is a grouping and a join back in one round trip, at a few bytes a key. A block sums its own
+keys, sorts them and sends one compressed parcel to each shard, a range of keys. The shard adds up
+its parcels and answers each with the totals in the order asked, so no key travels twice. A key
+reaches its shard once from each block, however frequent it is.
+
+When there are more than ``max_fan`` blocks, teams of blocks first merge their parcels and ask on
+as one. No group then holds more than about one block's worth of keys, whatever the corpus.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from zstandard import compress, decompress
+
+from rowsteward.llm.batches import offsets_of
+
+MAX_FAN = 1024
+
+_PARCEL = "sender bigint, shard bigint, keys binary, counts binary"
+_ANSWER = "sender bigint, shard bigint, totals binary, odd_keys bigint"
+
+Tally = tuple[np.ndarray, np.ndarray]
+
+
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Compress natural numbers, byte plane by byte plane, so that high zero bytes cost nothing."""
+    return compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unsqueeze(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(decompress(data), np.uint8).reshape(8, -1)
+    return np.frombuffer(planes.T.tobytes(), "<u8")
+
+
+def squeeze_sorted(keys: np.ndarray) -> bytes:
+    return squeeze(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unsqueeze_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unsqueeze(data))
+
+
+def exchange_counts(
+    blocks: DataFrame, tally: Callable[[dict], Tally], max_fan: int = MAX_FAN
+) -> DataFrame:
+    """The answers for each ``sender``, which is the ``block`` of a row of the stored ``blocks``.
+
+    ``tally`` gives a row's sorted keys and their counts. :func:`read_answers` opens the result.
+    """
+    n_blocks, levels = max(blocks.count(), 1), 1
+    while max(max_fan, 2) ** levels < n_blocks:
+        levels += 1
+    fan = ceil(n_blocks ** (1 / levels))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                (block,) = batch.slice(row, 1).to_pylist()
+                yield from _parcels(block["block"], tally(block), range(fan), fan).to_batches()
+
+    return _exchange(blocks.mapInArrow(send, _PARCEL), fan, fan, fan ** (levels - 1))
+
+
+def read_answers(answers: pa.Table) -> tuple[np.ndarray, int]:
+    """One sender's totals in the order of its keys, and how many odd keys the corpus counted."""
+    answers = answers.sort_by("shard")
+    totals = np.concatenate([unsqueeze(data) for data in answers["totals"].to_pylist()])
+    return totals, sum(answers["odd_keys"].to_pylist())
+
+
+def _exchange(parcels: DataFrame, fan: int, n_shards: int, n_teams: int) -> DataFrame:
+    if n_teams == 1:
+        return parcels.groupBy("shard").applyInArrow(_answer, _ANSWER)
+
+    def ask_on(own: pa.Table) -> pa.Table:
+        team, first = own["team"][0].as_py(), own["shard"][0].as_py() * fan
+        return _parcels(team, _Pool(own).tally, range(first, first + fan), n_shards * fan)
+
+    def hand_down(own: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Pool(own).answers(*read_answers(answers))
+
+    team = F.pmod(F.xxhash64("sender"), F.lit(n_teams))
+    teams = parcels.withColumn("team", team).groupBy("team", "shard")
+    above = _exchange(teams.applyInArrow(ask_on, _PARCEL), fan, n_shards * fan, n_teams // fan)
+    above = above.withColumn("asked_for", F.expr(f"shard div {fan}")).groupBy("sender", "asked_for")
+    return teams.cogroup(above).applyInArrow(hand_down, _ANSWER)
+
+
+def _parcels(sender: int, tally: Tally, shards: range, n_shards: int) -> pa.Table:
+    """A parcel for each of the shards, even an empty one, so that each of them answers."""
+    keys, counts = tally
+    shard_of_key = ((keys >> 32) * n_shards >> 32).astype(np.int64)
+    cuts = np.searchsorted(shard_of_key, [*shards, shards.stop])
+    return pa.table(
+        {
+            "sender": [sender] * len(shards),
+            "shard": list(shards),
+            "keys": [squeeze_sorted(keys[start:end]) for start, end in pairwise(cuts)],
+            "counts": [squeeze(counts[start:end]) for start, end in pairwise(cuts)],
+        }
+    )
+
+
+def _answer(parcels: pa.Table) -> pa.Table:
+    pool = _Pool(parcels)
+    keys, totals = pool.tally
+    return pool.answers(totals, np.count_nonzero(keys[totals > 0] & 1))
+
+
+class _Pool:
+    """The sum of some parcels of one shard."""
+
+    def __init__(self, parcels: pa.Table):
+        self.senders = parcels.select(["sender", "shard"])
+        asked = [unsqueeze_sorted(data) for data in parcels["keys"].to_pylist()]
+        counts = np.concatenate([unsqueeze(data) for data in parcels["counts"].to_pylist()])
+        self.cuts = offsets_of([len(keys) for keys in asked])
+        keys, self.places = np.unique(np.concatenate(asked), return_inverse=True)
+        sums = np.zeros(len(keys), np.uint64)
+        np.add.at(sums, self.places, counts)
+        self.tally = keys, sums
+
+    def answers(self, totals: np.ndarray, odd_keys: int) -> pa.Table:
+        own = [squeeze(totals[self.places[start:end]]) for start, end in pairwise(self.cuts)]
+        answers = self.senders.append_column("totals", pa.array(own))
+        return answers.append_column("odd_keys", pa.array([odd_keys] * len(own), pa.int64()))

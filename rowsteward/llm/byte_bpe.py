@@ -19,8 +19,16 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from rowsteward.errors import RowstewardError
-from rowsteward.llm.batches import binary_array, concatenate_runs, map_texts, offsets_of, unpack
+from rowsteward.llm.batches import (
+    ArrayFunction,
+    binary_array,
+    concatenate_runs,
+    map_texts,
+    offsets_of,
+    unpack,
+)
 from rowsteward.llm.chunk_memo import ID_BYTES, ID_TYPE, ChunkMemo
+from rowsteward.llm.expressions import with_fields
 
 # The split into pre-tokens that vocabularies of the GPT-2 family assume.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,6 +90,21 @@ def decode(rows: DataFrame, model: bytes) -> DataFrame:
     return rows.withColumn("decoded", map_texts(lambda: _Decoder(model), "ids", "binary"))
 
 
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one Python worker, to verify the ids cheaply."""
+
+    def prepare() -> ArrayFunction:
+        to_ids, to_bytes = _Encoder(model), _Decoder(model)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = to_ids(texts)
+            return pa.StructArray.from_arrays([ids, to_bytes(ids)], ["ids", "decoded"])
+
+        return both
+
+    return with_fields(docs, map_texts(prepare, "text", "ids binary, decoded binary"))
+
+
 class _Encoder:
     def __init__(self, model: bytes):
         self.processor = SentencePieceProcessor(model_proto=model)

@@ -101,8 +101,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of the ids and their decoding."""
     model = byte_bpe.serialise_model(byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS, tokenizer_dir)))
-    encoded = byte_bpe.encode(read_documents(spark, sf_dir), model).select("doc_id", "ids")
-    return byte_bpe.decode(encoded, model).select(
+    return byte_bpe.round_trip(read_documents(spark, sf_dir), model).select(
         "doc_id",
         F.expr(f"length(ids) div {ID_BYTES}").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -35,7 +35,7 @@ def define(draft: Draft, view: MaterializedView) -> None:
 def read(version: Version, name: str) -> DataFrame:
     """The rows of the last refresh. Before the first there are none to read, not zero."""
     _definition(version, name)
-    if name not in version.manifest.tables:
+    if name not in version.written_tables():
         raise NotPopulatedError(f"materialized view {name} has not been refreshed yet")
     return version.read(name)
 

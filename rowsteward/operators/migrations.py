@@ -13,6 +13,7 @@ from rowsteward.functions.casts import assign, fits, try_assign
 from rowsteward.functions.logic import first_label
 from rowsteward.operators.integrity import Parents, enforce
 from rowsteward.schema import Check, Field, Rule, Table, TableSpec
+from rowsteward.schema.types import BOUNDED_TEXT_KINDS, kind_of, length_of
 
 
 @dataclass(frozen=True)
@@ -80,9 +81,26 @@ def rehearse(table: Table, actions: Sequence[Action], as_of: date | None = None)
 
 
 def add_rules(table: Table, rules: Sequence[Rule], parents: Parents | None = None) -> Table:
-    """The table under further rules. Raises ``IntegrityError`` if a stored row breaks one."""
-    enforce(Table(replace(table.spec, rules=rules), table.rows), parents)
-    return Table(replace(table.spec, rules=[*table.spec.rules, *rules]), table.rows)
+    """The table under further rules, all of them enforced from now on.
+
+    Raises ``IntegrityError`` if a stored row breaks one that was not enforced before.
+    """
+    spec = replace(table.spec, rules=[*table.spec.rules, *rules], enforced=True)
+    untested = rules if table.spec.enforced else spec.rules
+    enforce(Table(replace(spec, rules=untested), table.rows), parents)
+    return Table(spec, table.rows)
+
+
+def can_be_blocked(spec: TableSpec, actions: Sequence[Action]) -> bool:
+    """Whether a stored value could fail the actions. None fails to fit a longer text."""
+    for action in actions:
+        if isinstance(action, ChangeType):
+            old, new = spec[action.name].type, action.type
+            are_texts = {kind_of(old), kind_of(new)} <= BOUNDED_TEXT_KINDS
+            if not are_texts or length_of(new) < length_of(old):
+                return True
+        spec = _altered(spec, action)
+    return False
 
 
 def _apply(table: Table, action: Action, as_of: date | None) -> Table:

@@ -41,7 +41,9 @@ class TableSpec:
     """A table's columns and rules.
 
     ``serial`` names the column whose values the table generates, if there is one, and ``last_id``
-    is the highest of them issued so far.
+    is the highest of them that it has issued or lost. The rules of an ``enforced`` table hold for
+    all its rows, and no step that breaks one is published. ``read_as`` is for a table that stores
+    deltas: the Spark SQL query over ``{rows}`` that gives every reader the current rows.
     """
 
     name: str
@@ -49,6 +51,8 @@ class TableSpec:
     rules: Sequence[Rule] = field(default_factory=list)
     serial: str | None = None
     last_id: int | None = None
+    enforced: bool = False
+    read_as: str | None = None
 
     @property
     def columns(self) -> list[str]:

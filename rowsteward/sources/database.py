@@ -1,4 +1,4 @@
-"""Changing Parquet tables in restartable steps, without overwriting or deleting anything.
+"""Changing Parquet tables in restartable steps, without overwriting or deleting any table.
 
 A step writes its tables to fresh folders and then publishes one manifest that lists them. Readers
 therefore see all of a step or none of it, earlier versions stay readable, and a job that is
@@ -10,6 +10,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
+from datetime import date
+from functools import partial
+from numbers import Number
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -17,7 +20,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsteward.errors import ConflictError
-from rowsteward.schema import Table, TableSpec
+from rowsteward.operators.integrity import enforce
+from rowsteward.schema import ForeignKey, Table, TableSpec
 from rowsteward.session import map_concurrently
 from rowsteward.sources import files, scratch
 from rowsteward.sources.manifest import Manifest, StoredTable
@@ -33,11 +37,12 @@ class Draft(Version):
         super().__init__(spark, root, manifest)
         self.changed_tables: dict[str, StoredTable] = {}
         self.changed_notes: dict[str, Any] = {}
+        self._vouched_for: set[str] = set()
 
     def table(self, table: TableSpec | str) -> Table:
         """A table to change. An input with undeclared columns is refused, as they would be lost."""
         found = super().table(table)
-        if not self.folders(found.spec.name):
+        if found.spec.name not in self.written_tables():
             self.require_layout(table)
         return found
 
@@ -63,6 +68,35 @@ class Draft(Version):
                 self.locate(spec).spec.require_layout(table.rows.select(spec.columns))
             self._record(spec, [*earlier, folder])
 
+    def replace_newest(self, table: Table, folders: int) -> None:
+        """Store rows in place of so many of the folders that were last added to a table here."""
+        earlier = self.folders(table.spec.name)
+        self._record(table.spec, [*earlier[: len(earlier) - folders], self._store(table)])
+
+    def declare(self, spec: TableSpec) -> None:
+        """Give a table that is stored in this database other rules or defaults."""
+        self._record(spec, self.manifest.tables[spec.name].folders)
+
+    def vouch_for(self, *names: str) -> None:
+        """Spare tables the check of their rules, because the step has just screened their rows."""
+        self._vouched_for.update(names)
+
+    def enforce_rules(self) -> None:
+        """Raise ``IntegrityError`` if the step breaks a rule of an enforced table.
+
+        That includes a table which the step leaves alone, if it changes that table's parent.
+        """
+        changed = self.changed_tables
+        for name, spec in self.written_tables().items():
+            at_risk = [
+                rule
+                for rule in spec.rules
+                if name in changed or (isinstance(rule, ForeignKey) and rule.parent in changed)
+            ]
+            if spec.enforced and at_risk and name not in self._vouched_for:
+                tested = replace(spec, rules=at_risk)
+                enforce(Table(tested, self.read(name)), self.parents(tested))
+
     def drop(self, *tables: TableSpec | str) -> None:
         for table in tables:
             self._record(self.locate(table).spec, [])
@@ -84,6 +118,7 @@ class Draft(Version):
         )
 
     def _record(self, spec: TableSpec, folders: list[str]) -> None:
+        self._vouched_for.discard(spec.name)
         self.changed_tables[spec.name] = StoredTable(spec, folders)
         self.manifest = self.merged_into(self.manifest)
 
@@ -134,14 +169,21 @@ class Database(Version):
     def apply(self, step: str, change: Callable[..., None], *args: Any, batch: int = 0) -> Version:
         """Call ``change(draft, *args)`` and publish the draft, unless the step is already done.
 
-        Either way, the tables are returned as that step left them. A step that recurs, as in a
-        stream, passes rising ``batch`` numbers and runs once for each.
+        Either way, the tables are returned as that step left them. Asking for a finished step with
+        other numbers, dates or texts as arguments is refused. A step that recurs, as in a stream,
+        passes rising ``batch`` numbers and runs once for each.
         """
+        options = _options(partial(change, *args))
         if self.has_applied(step, batch):
+            earlier = self.manifest.options.get(step, options)
+            if earlier != options and step not in self.manifest.batches:
+                raise ConflictError(f"{self.root} has had {step!r} with {earlier}, not {options}")
             logger.info("skipping %r, which %s already has", step, self.root)
             return self.after(step)
         draft = Draft(self.spark, self.root, self.manifest)
-        change(draft, *args)
+        with scratch.freed_afterwards(self.spark):
+            change(draft, *args)
+            draft.enforce_rules()
         with self._publishing:
             number = self.manifest.number + 1
             following = replace(
@@ -149,6 +191,7 @@ class Database(Version):
                 number=number,
                 steps=self.manifest.steps | {step: number},
                 batches=self.manifest.batches | ({step: batch} if batch else {}),
+                options=self.manifest.options | ({step: options} if options else {}),
             )
             following.publish(self.spark, self.root)
             self.manifest = following
@@ -162,3 +205,13 @@ class Database(Version):
     def after(self, step: str) -> Version:
         """The tables as that step left them, whatever has been published since."""
         return Version.numbered(self.spark, self.root, self.manifest.steps[step])
+
+    def before(self, step: str) -> Version:
+        """The tables as readers saw them just before that step was published."""
+        number = self.manifest.steps[step] - 1
+        return Version.numbered(self.spark, self.root, number) if number else self.origin
+
+
+def _options(call: partial) -> list[str]:
+    arguments = *call.args, *call.keywords.values()
+    return [str(value) for value in arguments if isinstance(value, str | Number | date)]

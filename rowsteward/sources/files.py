@@ -27,6 +27,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def state(spark: SparkSession, path: str) -> list[int]:
+    """The length and modification time, which change when a file is replaced."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return [status.getLen(), status.getModificationTime()]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name of the alphabetically last file that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)

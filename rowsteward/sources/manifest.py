@@ -26,8 +26,8 @@ class Manifest:
     """One version. Tables that it does not list are those of ``input_dir`` at ``input_version``.
 
     ``steps`` maps each finished step to the version it published, and ``batches`` each recurring
-    step to the last batch it took in. ``notes`` holds whatever else must change together with the
-    tables, such as view definitions.
+    step to the last batch it took in. ``options`` has the plain arguments that each step ran with.
+    ``notes`` holds whatever else must change together with the tables, such as view definitions.
     """
 
     input_dir: str
@@ -35,6 +35,7 @@ class Manifest:
     number: int = 0
     steps: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    options: dict[str, list[str]] = field(default_factory=dict)
     tables: dict[str, StoredTable] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 

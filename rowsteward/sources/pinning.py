@@ -15,16 +15,17 @@ from rowsteward.sources.tables import Version
 def pin_inputs(draft: Draft, tables: Sequence[TableSpec]) -> None:
     """Check the tables against their declarations and note their state. No row is copied."""
     map_concurrently(draft.spark, draft.require_layout, tables)
-    draft.set_note(_note(tables), _fingerprint(draft, tables))
+    draft.set_note(_note(tables), file_fingerprint(draft, tables))
 
 
 def require_pinned_inputs(version: Version, tables: Sequence[TableSpec]) -> None:
     """Raise :class:`ConflictError` if any file of the tables has changed since they were pinned."""
-    if version.note(_note(tables)) != _fingerprint(version, tables):
+    if version.note(_note(tables)) != file_fingerprint(version, tables):
         raise ConflictError(f"the {_note(tables)} has changed; start again in a new output folder")
 
 
-def _fingerprint(version: Version, tables: Sequence[TableSpec]) -> int | None:
+def file_fingerprint(version: Version, tables: Sequence[TableSpec]) -> int | None:
+    """A number that changes when any file of the tables is added, replaced or removed."""
     paths = [path for spec in tables for path in version.locate(spec).folders]
     return files.listing(version.spark, paths).agg(F.bit_xor(F.xxhash64("*"))).first()[0]
 

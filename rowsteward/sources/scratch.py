@@ -1,6 +1,9 @@
 """Intermediate results on shared storage, where they outlive the executors that made them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -8,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowsteward.errors import RowstewardError
 from rowsteward.session import is_local
+from rowsteward.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_to_remove: ContextVar[list[str]] = ContextVar("intermediate results")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -32,15 +38,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def freed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends. None of it may be read later."""
+    made: list[str] = []
+    outer = _to_remove.set(made)
+    try:
+        yield
+    finally:
+        _to_remove.reset(outer)
+    # After a failure the rows stay, since an error may point to them.
+    for folder in made:
+        files.remove_folder(spark, folder)
+
+
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute the rows once, as Parquet, and read them from there.
 
     Later joins are planned from the true size of the files. That matters in loops, where the
-    size estimate that a checkpoint inherits would be squared by every self-join.
+    size estimate that a checkpoint inherits would be squared by every self-join. A filter on the
+    column ``split_by``, which should have few values, reads only the files that it needs.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=split_by)
+    _to_remove.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property, lru_cache
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsteward.errors import UnknownTableError
-from rowsteward.schema import Table, TableSpec
+from rowsteward.errors import SchemaMismatchError, UnknownTableError
+from rowsteward.schema import Field, ForeignKey, Table, TableSpec
 from rowsteward.sources import files
 from rowsteward.sources.manifest import Manifest, StoredTable
 
@@ -35,6 +37,20 @@ class Version:
         manifest = Manifest.load(spark, folder, number) if number else Manifest(folder)
         return Version(spark, folder, manifest)
 
+    @cached_property
+    def origin(self) -> Version | None:
+        """The version that this folder's changes started from. A plain input folder has none."""
+        if self.manifest.input_dir == self.root:
+            return None
+        return Version.numbered(self.spark, self.manifest.input_dir, self.manifest.input_version)
+
+    def written_tables(self) -> dict[str, TableSpec]:
+        """The tables that jobs have written, here or in the folders that led here."""
+        own = self.manifest.tables
+        earlier = self.origin.written_tables() if self.origin else {}
+        unchanged = {name: spec for name, spec in earlier.items() if name not in own}
+        return unchanged | {name: stored.spec for name, stored in own.items() if stored.folders}
+
     def locate(self, table: TableSpec | str) -> StoredTable:
         """The declaration in force for a table, and the full paths of its data."""
         name = table if isinstance(table, str) else table.name
@@ -43,9 +59,8 @@ class Version:
             if not stored.folders:
                 raise UnknownTableError(f"table {name} has been dropped from {self.root}")
             return StoredTable(stored.spec, [f"{self.root}/{folder}" for folder in stored.folders])
-        if self.manifest.input_dir != self.root:
-            origin = self.manifest.input_dir, self.manifest.input_version
-            return Version.numbered(self.spark, *origin).locate(table)
+        if self.origin:
+            return self.origin.locate(table)
         if isinstance(table, str):
             raise UnknownTableError(f"no job has written a table named {name}")
         return StoredTable(table, [f"{self.root}/{name}.parquet"])
@@ -60,22 +75,56 @@ class Version:
         return Table(self.locate(table).spec, self.read(table))
 
     def read(self, table: TableSpec | str) -> DataFrame:
-        """The declared columns. Nothing is inferred, so no file is opened until an action runs."""
+        """The current rows. An input that lacks a declared column is refused."""
         stored = self.locate(table)
-        return self.spark.read.schema(stored.spec.ddl).parquet(*stored.folders)
+        spec = stored.spec
+        rows = self.spark.read.schema(spec.ddl).parquet(*stored.folders)
+        self.require_columns(spec)
+        return self.spark.sql(spec.read_as, rows=rows) if spec.read_as else rows
+
+    def parents(self, spec: TableSpec) -> dict[str, DataFrame]:
+        """The tables that the foreign keys of a table refer to, by name."""
+        keys: dict[str, dict[str, Field]] = {}
+        for rule in spec.rules:
+            if isinstance(rule, ForeignKey):
+                fields = {key: Field(key, spec[column].type) for column, key in rule.on.items()}
+                keys.setdefault(rule.parent, {}).update(fields)
+        return {name: self.read(TableSpec(name, [*own.values()])) for name, own in keys.items()}
 
     def read_as_found(self, table: TableSpec | str) -> DataFrame:
         """Whatever columns the files hold, declared or not."""
         return self.spark.read.parquet(*self.locate(table).folders, mergeSchema=True)
 
     def note(self, key: str) -> Any:
-        return self.manifest.notes.get(key)
+        """What a step has noted under this key, here or in the folders that led here."""
+        if key in self.manifest.notes or not self.origin:
+            return self.manifest.notes.get(key)
+        return self.origin.note(key)
+
+    def require_columns(self, spec: TableSpec) -> None:
+        """Refuse an input that lacks a declared column, which Spark would read as nulls."""
+        if spec.name not in self.written_tables():
+            (path,) = self.locate(spec).folders
+            found = _columns_of(self.spark, path, *files.state(self.spark, path))
+            if found and (missing := [name for name in spec.columns if name.lower() not in found]):
+                raise SchemaMismatchError(f"table {spec.name} in {path} lacks {missing}")
 
     def require_layout(self, table: TableSpec | str) -> None:
         """Refuse a table whose files hold other columns or types than it declares."""
         self.locate(table).spec.require_layout(self.read_as_found(table))
 
 
+@lru_cache
+def _columns_of(spark: SparkSession, path: str, *state: int) -> frozenset[str]:
+    """The lower-cased columns in the footer of one file, or none if a folder has no file yet."""
+    try:
+        return frozenset(map(str.lower, spark.read.parquet(path).columns))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return frozenset()
+
+
 def register_tables(spark: SparkSession, folder: str, *tables: TableSpec | str) -> None:
     """Make tables of one version readable by name in Spark SQL, for the rest of the session."""
     version = Version.newest(spark, folder)

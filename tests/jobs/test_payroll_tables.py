@@ -1,6 +1,6 @@
 """What the payroll jobs store, beyond the rows that they return."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowsteward.plans import payroll, staffing
 from rowsteward.plans.staffing.tables import DEPARTMENTS, EMPLOYEES, PROJECTS
 from rowsteward.sources.tables import read_table
-from tests.support import bag, mapping, values, write_inputs
+from tests.support import bag, mapping, statement, values, write_inputs
 
 
 @pytest.fixture
@@ -28,11 +28,6 @@ def run(spark, small_dir, tmp_path):
     return lambda job, folder=small_dir, **options: job(spark, folder, tmp_path / "out", **options)
 
 
-def statement(change_no, op="insert", emp_id=None, **given):
-    control = {"change_no": change_no, "changed_at": datetime(2026, 1, 1), "op": op}
-    return control | {"emp_id": emp_id, "set_columns": list(given)} | given
-
-
 def test_hires_are_stored_under_the_returned_ids(run, before, after):
     hires = run(payroll.hire_intake)
     added = after(EMPLOYEES).exceptAll(before(EMPLOYEES))

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from rowsteward.errors import ConflictError, SchemaMismatchError, UnknownTableError
 from rowsteward.schema import Check, Field, ForeignKey, PrimaryKey, Table, TableSpec
+from rowsteward.session import map_concurrently
+from rowsteward.sources import files
 from rowsteward.sources.database import Database, Draft
+from rowsteward.sources.scratch import materialize
 from rowsteward.sources.tables import read_table, register_tables
 from tests.support import bag, frame, table, values, write_parquet
 
@@ -169,3 +172,15 @@ def test_an_empty_table_is_ordinary_parquet_with_its_columns(spark, reopen):
     reopen().apply("create", Draft.write, Table.empty(spark, NUMBERS))
     (folder,) = reopen().locate(NUMBERS).folders
     assert pq.read_table(folder.removeprefix("file:")).column_names == ["id"]
+
+
+def test_a_step_frees_its_own_intermediate_results_and_no_others(spark, reopen):
+    earlier, own = materialize(spark.range(1)), []
+
+    def write(draft):
+        own.extend(map_concurrently(spark, materialize, [earlier, earlier]))
+        draft.write(result=own[0].union(own[1]))
+
+    assert values(reopen().apply("write", write).read("result"), "id") == [0, 0]
+    assert not any(files.exists(spark, path) for rows in own for path in rows.inputFiles())
+    assert earlier.count() == 1

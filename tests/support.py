@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
@@ -51,6 +52,16 @@ def write_inputs(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def records(columns: str, *rows: Sequence[Any]) -> list[Record]:
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def statement(change_no: int, op: str = "insert", emp_id: int | None = None, **given: Any) -> Record:
+    """A row of the employee feed that lists just the given columns."""
+    control = {"change_no": change_no, "changed_at": datetime(2026, 1, 1), "op": op}
+    return control | {"emp_id": emp_id, "set_columns": list(given)} | given
+
+
 def read_records(folder: str, name: str) -> list[dict[str, Any]]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

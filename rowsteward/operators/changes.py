@@ -85,7 +85,7 @@ def insert(
     """
     spec = table.spec
     if spec.serial and spec.serial not in rows.columns:
-        first_id = _last_id(table, reserved) + 1
+        first_id = (_last_id(table, reserved) or 0) + 1
         rows, next_id = number_and_continue(rows, order or rows.columns, spec.serial, first_id)
         spec = replace(spec, last_id=next_id - 1)
     added = complete(rows, spec, as_of=as_of)
@@ -93,11 +93,17 @@ def insert(
     return Change(Table(spec, grown), added)
 
 
-def _last_id(table: Table, reserved: DataFrame | None) -> int:
+def after_removal(table: Table, remaining: DataFrame) -> Table:
+    """The table with fewer rows. Its highest id is noted first, so that it is not issued again."""
+    spec = table.spec
+    return Table(replace(spec, last_id=_last_id(table)) if spec.serial else spec, remaining)
+
+
+def _last_id(table: Table, reserved: DataFrame | None = None) -> int | None:
     serial = table.spec.serial
     ids = union_all(rows.select(serial) for rows in (table.rows, reserved) if rows is not None)
     marks = ids.agg(F.max(serial)).first()[0], table.spec.last_id
-    return max((mark for mark in marks if mark is not None), default=0)
+    return max((mark for mark in marks if mark is not None), default=None)
 
 
 def insert_if_absent(
@@ -139,19 +145,19 @@ def patch(table: Table, patches: DataFrame, key: str) -> Change:
 def delete(table: Table, where: Column) -> Change:
     """Remove the rows where the condition is true. An unknown outcome keeps the row."""
     kept = table.rows.where(~holds(where)).select(table.spec.columns)
-    return Change(table.with_rows(kept), table.rows.where(where))
+    return Change(after_removal(table, kept), table.rows.where(where))
 
 
 def delete_by_keys(table: Table, keys: DataFrame, on: On) -> Change:
     """Remove the rows that hold one of the distinct ``keys``."""
     kept = lookup(table.rows, keys, on, "left_anti")
-    return Change(table.with_rows(kept), lookup(table.rows, keys, on, "left_semi"))
+    return Change(after_removal(table, kept), lookup(table.rows, keys, on, "left_semi"))
 
 
 def delete_unreferenced(table: Table, children: DataFrame, on: On) -> Change:
     """Remove the rows whose unique key no row of ``children`` mentions."""
     kept = where_referenced(table.rows, children, on)
-    return Change(table.with_rows(kept), where_unreferenced(table.rows, children, on))
+    return Change(after_removal(table, kept), where_unreferenced(table.rows, children, on))
 
 
 def empty_like(table: Table, name: str) -> Table:

@@ -5,13 +5,13 @@ first insert after that, and the last update of each column. All three are aggre
 with a large share of the feed is reduced before the shuffle, and arrival order does not matter.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import first_label, holds
-from rowsteward.operators.changes import complete, is_given
+from rowsteward.operators.changes import after_removal, complete, is_given
 from rowsteward.operators.joins import forget_partitioning, lookup, union_all, with_parent_flag
 from rowsteward.operators.ordering import first_per_key, last_per_key, with_preceding
 from rowsteward.schema import Table, TableSpec
@@ -65,39 +65,50 @@ def merge(table: Table, changes: DataFrame, feed: Feed) -> Table:
     is present. A deleted key may be inserted again and then starts afresh.
     """
     changes = changes.where(feed.is_keyed_statement())
-    return resolve(table, digest(changes, table.spec, feed), changes.where(feed.is_a(INSERT)), feed)
+    digests, inserts = digest(changes, table.spec, feed), changes.where(feed.is_a(INSERT))
+    return after_removal(table, _resolve(table, digests, inserts, feed))
 
 
-def digest(
-    changes: DataFrame, spec: TableSpec, feed: Feed, earlier: DataFrame | None = None
-) -> DataFrame:
+def apply_updates(table: Table, updates: DataFrame, feed: Feed) -> Table:
+    """:func:`merge` for updates alone, each of which is known to find its row."""
+    values = {
+        column: F.when(F.isnull(last_set(column)), F.col(column)).otherwise(
+            F.col(last_set(column))["value"]
+        )
+        for column in _value_columns(table.spec, feed)
+        if column in updates.columns
+    }
+    settable = replace(table.spec, fields=[table.spec[column] for column in values])
+    rows = table.rows.join(digest(updates, settable, feed), feed.key, "left").withColumns(values)
+    return table.with_rows(complete(rows.select(table.spec.columns), table.spec))
+
+
+def digest(changes: DataFrame, spec: TableSpec, feed: Feed) -> DataFrame:
     """One row per key: its number of statements, its last delete and each column's last update.
 
-    ``earlier`` is the digest of other statements, which may come before or after these in order.
+    The digests of different statements combine by adding the numbers and taking the other maxima.
     """
     sequence = F.col(feed.sequence)
     latest = {"last_delete": F.when(feed.is_a(DELETE), sequence)}
     for column in _value_columns(spec, feed):
         setting = F.struct(sequence.alias("sequence"), F.col(column).alias("value"))
-        latest[_last_set(column)] = F.when(feed.updates(column), setting)
+        latest[last_set(column)] = F.when(feed.updates(column), setting)
     parts = changes.select(
         feed.key, F.lit(1).alias("statements"), *(value.alias(n) for n, value in latest.items())
     )
-    if earlier is not None:
-        parts = parts.union(earlier.select(parts.columns))
     return parts.groupBy(feed.key).agg(
         F.sum("statements").alias("statements"), *(F.max(name).alias(name) for name in latest)
     )
 
 
-def resolve(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) -> Table:
-    """The table after the statements that ``digests`` sums up; ``inserts`` are those among them."""
+def _resolve(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) -> DataFrame:
+    """The rows after the statements that ``digests`` sums up; ``inserts`` are those among them."""
     spec = table.spec
     # A stored row has no sequence number, and is older than every statement.
     born = F.col(feed.sequence)
 
     def final(column: str) -> Column:
-        update = F.col(_last_set(column))
+        update = F.col(last_set(column))
         applies = update.isNotNull() & (born.isNull() | (born < update["sequence"]))
         return F.when(applies, update["value"]).otherwise(F.col(column))
 
@@ -107,7 +118,7 @@ def resolve(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) ->
         .where(born.isNotNull() | F.isnull("last_delete"))
         .withColumns({column: final(column) for column in _value_columns(spec, feed)})
     )
-    return table.with_rows(complete(rows.select(spec.columns), spec))
+    return complete(rows.select(spec.columns), spec)
 
 
 def _lasting_inserts(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) -> DataFrame:
@@ -164,5 +175,6 @@ def _value_columns(spec: TableSpec, feed: Feed) -> list[str]:
     return [column for column in spec.columns if column != feed.key]
 
 
-def _last_set(column: str) -> str:
+def last_set(column: str) -> str:
+    """The column of a digest that has the ``sequence`` and ``value`` of the last update."""
     return f"last_set_{column}"

@@ -11,7 +11,13 @@ from rowsteward.operators.changes import insert, insert_if_absent
 from rowsteward.operators.integrity import violations
 from rowsteward.operators.joins import lookup, union_all
 from rowsteward.operators.ordering import first_per_key
-from rowsteward.plans.staffing.hiring import hires, new_employees, take_in_hires
+from rowsteward.plans.staffing.hiring import (
+    hires,
+    new_employees,
+    store_hires,
+    take_in_hires,
+    without_stored_hires,
+)
 from rowsteward.plans.staffing.tables import (
     AGE_RANGE,
     DEPARTMENTS,
@@ -43,8 +49,9 @@ def hire_intake(
 ) -> DataFrame:
     """Add the feed's new hires under fresh consecutive ids, and return them as stored.
 
-    Ids start above any that the table or the feed mentions. For the next batch, pass the same
-    ``output_dir`` and the folder of the new feed as ``feed_dir``; numbering then continues.
+    Ids start above any that the table has ever held or the feed mentions. For the next batch, pass
+    the same ``output_dir``, and ``feed_dir`` if the new feed lies elsewhere. Numbering continues,
+    and a hire whose ``change_no`` an earlier batch has stored is not added again.
     """
     stored = take_in_hires(Database(spark, input_dir, output_dir), feed_dir or input_dir)
     added = stored.read("new_hires").withColumn("full_name", full_name())
@@ -67,10 +74,11 @@ def hire_if_absent(spark: SparkSession, input_dir: str, output_dir: str | None =
 def _take_in_unknown(draft: Draft) -> None:
     employees, changes = draft.table(EMPLOYEES), draft.read(EMPLOYEE_CHANGES)
     stands_alone = F.when(~all_present(NAME), F.col("change_no"))
-    candidates = hires(changes, employees.spec).withColumn("nameless", stands_alone)
+    fresh = without_stored_hires(draft, hires(changes, employees.spec))
+    candidates = fresh.withColumn("nameless", stands_alone)
     earliest = first_per_key(candidates, [*NAME, "nameless"], "change_no").drop("nameless")
     hiring = insert_if_absent(employees, earliest, NAME, ["change_no"], reserved=changes)
-    draft.append(hiring.delta)
+    store_hires(draft, hiring)
     draft.write(unknown_hires=hiring.affected)
 
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.operators.changes import insert
+from rowsteward.operators.changes import Change, insert
 from rowsteward.operators.feeds import INSERT
 from rowsteward.plans.staffing.tables import EMPLOYEE_CHANGES, EMPLOYEE_FEED, EMPLOYEES
-from rowsteward.schema import TableSpec
-from rowsteward.sources import files
+from rowsteward.schema import Field, Table, TableSpec
 from rowsteward.sources.database import Database, Draft
-from rowsteward.sources.tables import Version, read_table
+from rowsteward.sources.pinning import file_fingerprint
+from rowsteward.sources.tables import Version
+
+HIRED = TableSpec("hired_statements", [Field("change_no", "bigint"), Field("emp_id", "bigint")])
 
 
 def new_employees(changes: DataFrame, spec: TableSpec) -> DataFrame:
@@ -24,14 +26,30 @@ def hires(changes: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def take_in_hires(database: Database, feed_dir: str) -> Version:
-    """Store the hires of one feed once, and return the version that has them as ``new_hires``."""
-    step = f"take in hires from {files.qualified(database.spark, feed_dir)}"
-    database.apply(step, _take_in, read_table(database.spark, feed_dir, EMPLOYEE_CHANGES))
-    return database.after(step)
+    """Store the feed's hires that are not stored yet, and return the version with ``new_hires``.
+
+    Each state of the feed's files is one step, so a feed that has grown in place is read again.
+    """
+    feed = Version.newest(database.spark, feed_dir)
+    step = f"take in hires of feed {file_fingerprint(feed, [EMPLOYEE_CHANGES])}"
+    return database.apply(step, _take_in, feed.read(EMPLOYEE_CHANGES))
+
+
+def without_stored_hires(draft: Draft, statements: DataFrame) -> DataFrame:
+    """Drop the hires that an earlier batch has stored, here or in a folder that led here."""
+    if not draft.has_table(HIRED):
+        return statements
+    return statements.join(draft.read(HIRED), "change_no", "left_anti")
+
+
+def store_hires(draft: Draft, hiring: Change) -> None:
+    """Append the new employees, and note which statements have been served."""
+    draft.append(hiring.delta, Table(HIRED, hiring.affected))
 
 
 def _take_in(draft: Draft, changes: DataFrame) -> None:
     employees = draft.table(EMPLOYEES)
-    hiring = insert(employees, hires(changes, employees.spec), ["change_no"], reserved=changes)
-    draft.append(hiring.delta)
+    fresh = without_stored_hires(draft, hires(changes, employees.spec))
+    hiring = insert(employees, fresh, ["change_no"], reserved=changes)
+    store_hires(draft, hiring)
     draft.write(new_hires=hiring.affected)

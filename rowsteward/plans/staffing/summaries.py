@@ -61,7 +61,8 @@ def _sources(draft: Draft) -> dict[str, DataFrame]:
     return {spec.name: draft.read(spec) for spec in (DEPARTMENTS, EMPLOYEES, PROJECTS)}
 
 
-def _refresh(draft: Draft, name: str) -> None:
+def refresh_summary(draft: Draft, name: str) -> None:
+    """Compute a summary anew from its stored definition, over the current staffing tables."""
     materialized.refresh(draft, name, **_sources(draft))
 
 
@@ -74,11 +75,11 @@ def dept_summary_refresh(
     """
     database = Database(spark, input_dir, output_dir)
     database.apply("define dept_summary", materialized.define, DEPT_SUMMARY)
-    database.apply("fill dept_summary", _refresh, DEPT_SUMMARY.name)
-    after_hires = take_in_hires(database, input_dir)
-    refreshed = database.apply("refresh dept_summary", _refresh, DEPT_SUMMARY.name)
+    database.apply("fill dept_summary", refresh_summary, DEPT_SUMMARY.name)
+    take_in_hires(database, input_dir)
+    refreshed = database.apply("refresh dept_summary", refresh_summary, DEPT_SUMMARY.name)
 
-    stale = materialized.read(after_hires, DEPT_SUMMARY.name).select(
+    stale = materialized.read(database.before("refresh dept_summary"), DEPT_SUMMARY.name).select(
         "dept_id", "dept_name", F.col("total_employees").alias("stale_employees")
     )
     return stale.join(materialized.read(refreshed, DEPT_SUMMARY.name).drop("dept_name"), "dept_id")
@@ -127,5 +128,5 @@ def project_stats_deferred(
     """
     database = Database(spark, input_dir, output_dir)
     database.apply("define project_stats", materialized.define, PROJECT_STATS)
-    stored = database.apply("fill project_stats", _refresh, PROJECT_STATS.name)
+    stored = database.apply("fill project_stats", refresh_summary, PROJECT_STATS.name)
     return materialized.read(stored, PROJECT_STATS.name)

@@ -7,11 +7,17 @@ from rowsteward.plans.access.history import statements
 from rowsteward.plans.access.tables import ACCESS_LOG
 from rowsteward.sources.database import Database, Draft
 from rowsteward.streaming.batches import drain, stream_table
+from rowsteward.streaming.deltas import DeltaTable
 from rowsteward.streaming.repeats import first_deliveries
-from rowsteward.streaming.upserts import UpsertTable
 
-MEMBERSHIPS = UpsertTable(
-    "role_memberships", ["member_name", "role_name"], latest_by="last_seq", totals=["statements"]
+MEMBERSHIPS = DeltaTable(
+    "role_memberships",
+    key=["member_name", "role_name"],
+    merged={
+        "in_force": "max_by(in_force, last_seq)",
+        "last_seq": "max(last_seq)",
+        "statements": "sum(statements)",
+    },
 )
 
 
@@ -26,7 +32,7 @@ def stream_role_memberships(
     database = Database(spark, input_dir, output_dir)
     log = statements(stream_table(database, ACCESS_LOG), "membership")
     drain(database, "role_memberships", log.select("seq", "grantee", "granted", "is_grant"), _track)
-    return MEMBERSHIPS.read(database)
+    return database.read(MEMBERSHIPS.name)
 
 
 def _track(draft: Draft, batch: DataFrame) -> None:
@@ -39,4 +45,4 @@ def _track(draft: Draft, batch: DataFrame) -> None:
             F.count("*").alias("statements"),
         )
     )
-    MEMBERSHIPS.upsert(draft, news)
+    MEMBERSHIPS.add(draft, news)

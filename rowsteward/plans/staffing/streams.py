@@ -1,14 +1,18 @@
 """Staffing tables kept current from streams of bookings and of employee changes.
 
 Each job takes in whatever has arrived and then stops, and picks up from there when it is given the
-same ``output_dir`` again. None sets a watermark, so no row is ever too late.
+same ``output_dir`` again. None sets a watermark or keeps stream state, so no row is ever too late.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsteward.operators.feeds import INSERT, digest, resolve
-from rowsteward.operators.joins import lookup, with_parent_flag
+from rowsteward.operators.changes import complete
+from rowsteward.operators.feeds import INSERT, digest, last_set
+from rowsteward.operators.joins import union_all, with_parent_flag
 from rowsteward.plans.staffing.tables import (
     ASSIGNMENTS,
     EMPLOYEE_CHANGES,
@@ -20,17 +24,59 @@ from rowsteward.plans.staffing.tables import (
 from rowsteward.schema import Table, TableSpec
 from rowsteward.sources.database import Database, Draft
 from rowsteward.sources.scratch import materialize
-from rowsteward.streaming.batches import drain, stream_table
+from rowsteward.streaming.batches import drain, laid_out_by, stream_table
+from rowsteward.streaming.deltas import DeltaTable
 from rowsteward.streaming.repeats import first_deliveries
-from rowsteward.streaming.upserts import UpsertTable
 
-# A key's count grows with every batch that touches it, so the highest count marks its newest row.
-PROJECT_HOURS = UpsertTable("monthly_hours", ["project_id", "work_month"], latest_by="entries")
-EMPLOYEE_STATE = UpsertTable("employee_state", ["emp_id"], latest_by="statements")
-PAY_AND_PLACEMENT = TableSpec(
-    "pay_and_placement", [EMPLOYEES[name] for name in ("emp_id", "dept_id", "salary", "status")]
+ACCEPTED = DeltaTable("accepted_assignments")
+QUARANTINED = DeltaTable("quarantined_assignments")
+
+PROJECT_HOURS = DeltaTable(
+    "monthly_hours",
+    key=["project_id", "work_month"],
+    merged={
+        "project_name": "max(project_name)",
+        "entries": "sum(entries)",
+        "total_hours": "CAST(sum(total_hours) AS decimal(20,1))",
+        "last_recorded_at": "max(last_recorded_at)",
+    },
+)
+
+PAY_AND_PLACEMENT = ["dept_id", "salary", "status"]
+
+_DIGEST = {"statements": "sum(statements)"} | {
+    name: f"max({name})" for name in ("last_delete", *map(last_set, PAY_AND_PLACEMENT))
+}
+_FINAL_VALUES = (
+    f"IF({last_set(name)}.sequence > birth.sequence, {last_set(name)}.value, birth.{name}) AS {name}"
+    for name in PAY_AND_PLACEMENT
+)
+# An employee is their first birth after their last delete, under all later updates. A birth is the
+# starting row or an insert; all are kept, since a late delete can make any of them the one that
+# counts. Rebalancing lets Spark split an employee who has a large share of the inserts.
+EMPLOYEE_STATE = DeltaTable(
+    "employee_state",
+    key=["emp_id", "birth"],
+    merged=_DIGEST,
+    shown=f"""
+    WITH digests AS (
+        SELECT emp_id, {", ".join(f"{rule} AS {name}" for name, rule in _DIGEST.items())}
+        FROM {{rows}} WHERE birth IS NULL GROUP BY emp_id
+    ), lasting AS (
+        SELECT /*+ REBALANCE */ emp_id, birth
+        FROM (SELECT emp_id, birth FROM {{rows}} WHERE birth IS NOT NULL)
+        JOIN (SELECT /*+ REBALANCE */ emp_id, last_delete FROM digests) USING (emp_id)
+        WHERE last_delete IS NULL OR birth.sequence > last_delete
+    )
+    SELECT emp_id, birth IS NOT NULL AS is_present, {", ".join(_FINAL_VALUES)},
+           statements AS changes_seen
+    FROM digests
+    LEFT JOIN (SELECT emp_id, min(birth) AS birth FROM lasting GROUP BY emp_id) USING (emp_id)
+    """,
 )
 
+_BEFORE_ALL_STATEMENTS = -(2**63)
+
 
 def stream_assignment_gate(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -41,24 +87,28 @@ def stream_assignment_gate(
     ``quarantined_assignments``.
     """
     database = Database(spark, input_dir, output_dir)
-    drain(database, "assignment_gate", stream_table(database, ASSIGNMENTS), _gate_bookings)
-    return database.read("quarantined_assignments").select(
-        "assignment_id", "employee_id", "project_id", "unknown_employee", "unknown_project"
+    employees = database.read(EMPLOYEES).select(F.col("emp_id").alias("employee_id"))
+    with (
+        laid_out_by(employees, "employee_id") as employee_ids,
+        laid_out_by(database.read(PROJECTS).select("project_id"), "project_id") as project_ids,
+    ):
+        parents = {"unknown_employee": employee_ids, "unknown_project": project_ids}
+        gate = partial(_gate_bookings, parents=parents)
+        drain(database, "assignment_gate", stream_table(database, ASSIGNMENTS), gate)
+    return database.read(QUARANTINED.name).select(
+        "assignment_id", "employee_id", "project_id", *parents
     )
 
 
-def _gate_bookings(draft: Draft, bookings: DataFrame) -> None:
-    references = {
-        "unknown_employee": ("employee_id", EMPLOYEES),
-        "unknown_project": ("project_id", PROJECTS),
-    }
+def _gate_bookings(draft: Draft, bookings: DataFrame, parents: Mapping[str, DataFrame]) -> None:
     judged = bookings
-    for flag, (column, parent) in references.items():
-        judged = with_parent_flag(judged, draft.read(parent), {column: parent.serial}, "known")
-        judged = judged.withColumn(flag, F.isnotnull(column) & ~F.col("known")).drop("known")
-    bad = materialize(judged.where(F.col("unknown_employee") | F.col("unknown_project")))
-    good = bookings.join(bad, "assignment_id", "left_anti")
-    draft.append(accepted_assignments=good, quarantined_assignments=bad)
+    for flag, ids in parents.items():
+        key = ids.columns
+        unknown = bookings.select(key).dropna().distinct().join(ids, key, "left_anti")
+        judged = with_parent_flag(judged, unknown, key, flag)
+    judged, is_bad = materialize(judged), F.greatest(*parents)
+    ACCEPTED.add(draft, judged.where(~is_bad).drop(*parents))
+    QUARANTINED.add(draft, judged.where(is_bad))
 
 
 def stream_project_hours(
@@ -66,29 +116,25 @@ def stream_project_hours(
 ) -> DataFrame:
     """Keep the bookings, hours and latest entry time of each project and month current.
 
-    The totals live in the stream's state, and a batch stores only those that it changed. Bookings
-    without a date form one month of their own; those of unknown projects are left out.
+    Each batch adds its own totals to the table ``monthly_hours``. Bookings without a date form one
+    month of their own; those of unknown projects are left out.
     """
     database = Database(spark, input_dir, output_dir)
-    running_totals = (
-        stream_table(database, ASSIGNMENTS)
-        .groupBy("project_id", F.trunc("assignment_date", "month").alias("work_month"))
-        .agg(
-            F.count("*").alias("entries"),
-            total_hours().alias("total_hours"),
-            F.max("recorded_at").alias("last_recorded_at"),
-        )
-    )
-    drain(database, "project_hours", running_totals, _store_hours)
-    return PROJECT_HOURS.read(database)
-
-
-def _store_hours(draft: Draft, totals: DataFrame) -> None:
-    names = draft.read(PROJECTS).select("project_id", "project_name")
-    named = lookup(totals, names, "project_id", "inner").select(
-        *PROJECT_HOURS.key, "project_name", "entries", "total_hours", "last_recorded_at"
+    projects = database.read(PROJECTS).select("project_id", "project_name")
+    with laid_out_by(projects, "project_id") as names:
+        add_hours = partial(_add_hours, names=names)
+        drain(database, "project_hours", stream_table(database, ASSIGNMENTS), add_hours)
+    return database.read(PROJECT_HOURS.name)
+
+
+def _add_hours(draft: Draft, bookings: DataFrame, names: DataFrame) -> None:
+    month = F.trunc("assignment_date", "month").alias("work_month")
+    totals = bookings.groupBy("project_id", month).agg(
+        F.count("*").alias("entries"),
+        total_hours().alias("total_hours"),
+        F.max("recorded_at").alias("last_recorded_at"),
     )
-    PROJECT_HOURS.upsert(draft, named)
+    PROJECT_HOURS.add(draft, totals.join(names, "project_id"))
 
 
 def stream_employee_upserts(
@@ -96,33 +142,41 @@ def stream_employee_upserts(
 ) -> DataFrame:
     """Keep department, salary and status current for every employee that the feed touches.
 
-    The result is that of applying the statements in order, however late or often they arrive.
-    The table keeps a digest of each employee's statements beside the values, so a batch recomputes
-    just its own employees, and without their earlier updates.
+    The table ``employee_state`` shows the result of applying the statements in order, however late
+    or often they arrive. The starting rows are stored once. After that a batch adds only its
+    inserts and a digest of each employee's statements, and reads no earlier state.
     """
     database = Database(spark, input_dir, output_dir)
-    feed = EMPLOYEE_FEED
+    feed, employees = EMPLOYEE_FEED, database.locate(EMPLOYEES).spec
+    spec = TableSpec(employees.name, [employees[name] for name in (feed.key, *PAY_AND_PLACEMENT)])
     statements = (
         stream_table(database, EMPLOYEE_CHANGES)
         .where(feed.is_keyed_statement())
-        .select(feed.sequence, feed.op, feed.given, *PAY_AND_PLACEMENT.columns)
+        .select(feed.sequence, feed.op, feed.given, *spec.columns)
     )
-    drain(database, "employee_upserts", statements, _apply_statements)
-    state = EMPLOYEE_STATE.read(database).withColumnRenamed("statements", "changes_seen")
-    return state.select("emp_id", "is_present", "dept_id", "salary", "status", "changes_seen")
+    database.apply("store starting employees", _store_starting_rows, spec)
+    drain(database, "employee_upserts", statements, partial(_add_statements, spec=spec))
+    return database.read(EMPLOYEE_STATE.name)
+
+
+def _store_starting_rows(draft: Draft, spec: TableSpec) -> None:
+    no_statements = Table.empty(draft.spark, EMPLOYEE_CHANGES).rows
+    births = _births(draft.read(EMPLOYEES), F.lit(_BEFORE_ALL_STATEMENTS))
+    _add_to_state(draft, no_statements, births, spec)
+
+
+def _add_statements(draft: Draft, batch: DataFrame, spec: TableSpec) -> None:
+    feed = EMPLOYEE_FEED
+    statements = first_deliveries(draft, batch, feed.sequence, "employee_statements")
+    inserted = feed.inserted_rows(statements.where(feed.is_a(INSERT)), spec)
+    _add_to_state(draft, statements, _births(inserted, F.col(feed.sequence)), spec)
 
 
-def _apply_statements(draft: Draft, batch: DataFrame) -> None:
-    feed, spec, journal = EMPLOYEE_FEED, PAY_AND_PLACEMENT, "employee_statements"
-    statements = first_deliveries(draft, batch, feed.sequence, journal)
-    earlier = EMPLOYEE_STATE.read_some(draft, statements)
-    digests = materialize(digest(statements, spec, feed, earlier))
+def _births(rows: DataFrame, sequence: Column) -> DataFrame:
+    birth = F.struct(sequence.alias("sequence"), *PAY_AND_PLACEMENT)
+    return rows.select(EMPLOYEE_FEED.key, birth.alias("birth"))
 
-    # A late delete can turn any insert, however old, into the one that counts.
-    touched = digests.select(feed.key)
-    inserts = lookup(draft.read(journal).where(feed.is_a(INSERT)), touched, feed.key, "left_semi")
-    stored = draft.read(EMPLOYEES).select(spec.columns).join(touched, feed.key, "left_semi")
-    present = resolve(Table(spec, stored), digests, inserts, feed).rows
 
-    state = digests.join(present.withColumn("is_present", F.lit(True)), feed.key, "left")
-    EMPLOYEE_STATE.upsert(draft, state.fillna({"is_present": False}))
+def _add_to_state(draft: Draft, statements: DataFrame, births: DataFrame, spec: TableSpec) -> None:
+    digests = digest(complete(statements, spec), spec, EMPLOYEE_FEED)
+    EMPLOYEE_STATE.add(draft, union_all([digests, births]))

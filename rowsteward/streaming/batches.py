@@ -1,13 +1,17 @@
 """Reading a table as a stream, and publishing each micro-batch as one step of a database."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
 
+from rowsteward.errors import ConflictError
 from rowsteward.schema import Table, TableSpec
 from rowsteward.sources import files
 from rowsteward.sources.database import Database, Draft
+from rowsteward.sources.tables import Version
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
@@ -17,20 +21,36 @@ MAX_LANDED_FILE_ROWS = 250_000
 def stream_table(database: Database, spec: TableSpec, batches: int = BATCHES) -> DataFrame:
     """A table under its declared schema, as a stream of about ``batches`` micro-batches.
 
-    A table that is one folder is read in place, and a later run picks up the files that have been
-    added since. Spark can stream nothing else, so a single file or a table in several folders is
-    first landed, row for row, in a folder of the database.
+    Folders are read in place, and a later run picks up the files and folders that have been added
+    since. A single file is first landed, row for row, as several. If what an earlier run streamed
+    has been replaced, nobody can tell which rows are new, and the run is refused.
     """
-    spark, source = database.spark, database.locate(spec)
-    if len(source.folders) > 1 or files.is_file(spark, source.folders[0]):
+    spark = database.spark
+    is_own = spec.name in database.manifest.tables
+    version = database if is_own else Version.newest(spark, database.origin.root)
+    version.require_columns(spec)
+    source = version.locate(spec)
+    folders, is_file = source.folders, files.is_file(spark, source.folders[0])
+    _follow(database, spec, {path: files.state(spark, path) if is_file else [] for path in folders})
+    if is_file:
         landing = f"{spec.name}_landing"
-        database.apply(f"land {spec.name}", _land, spec, landing, batches)
-        source = database.locate(landing)
-    (folder,) = source.folders
-    file_count = files.listing(spark, [folder]).count()
+        landed = database.apply(f"land {spec.name}", _land, spec, landing, batches)
+        folders = landed.locate(landing).folders
+    file_count = files.listing(spark, folders).count()
     per_batch = min(max(ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(source.spec.ddl).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(folder)
+    # A stream takes one path, and the folders of a table are siblings.
+    siblings = f"{dirname(folders[0])}/{{{','.join(map(basename, folders))}}}"
+    return reader.parquet(siblings if len(folders) > 1 else folders[0])
+
+
+def _follow(database: Database, spec: TableSpec, parts: dict[str, list[int]]) -> None:
+    """Note the parts of a streamed table with their state. Later runs may only add to them."""
+    note = f"streamed parts of {spec.name}"
+    earlier = database.manifest.notes.get(note, {})
+    if any(parts.get(path) != state for path, state in earlier.items()):
+        raise ConflictError(f"{spec.name} has been replaced; start again in a new output folder")
+    database.apply(f"follow {len(parts)} parts of {spec.name}", Draft.set_note, note, parts)
 
 
 def _land(draft: Draft, spec: TableSpec, landing: str, batches: int) -> None:
@@ -39,26 +59,35 @@ def _land(draft: Draft, spec: TableSpec, landing: str, batches: int) -> None:
     draft.write_split(Table.of(landing, rows), rows_per_file)
 
 
+@contextmanager
+def laid_out_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A static table, partitioned and sorted by its unique key once for all the batches of a run.
+
+    A join on that key then shuffles only the batch. A lost partition is computed again.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = rows.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def drain(
     database: Database, name: str, stream: DataFrame, absorb: Callable[[Draft, DataFrame], None]
 ) -> None:
     """Call ``absorb(draft, rows)`` for every micro-batch that is available now, then stop.
 
     The batch number is published in the same manifest as the batch's rows. When Spark delivers a
-    batch again after a stop, it is recognised and changes nothing. If the stream has state,
-    ``absorb`` must evaluate ``rows`` exactly once.
+    batch again after a stop, it is recognised and changes nothing.
     """
 
     def publish(rows: DataFrame, batch: int) -> None:
-        if database.has_applied(name, batch):
-            # Stateful operators still have to see the batch, or their state would miss it.
-            rows.write.format("noop").mode("append").save()
-        else:
-            database.apply(name, absorb, rows, batch=batch)
+        database.apply(name, absorb, rows, batch=batch)
 
     query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{database.root}/_streams/{name}")
+        stream.writeStream.option("checkpointLocation", f"{database.root}/_streams/{name}")
         .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()

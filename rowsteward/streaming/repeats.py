@@ -1,23 +1,36 @@
 """Dropping rows that a stream delivers again, however long after the first time."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.sources.database import Draft
+from rowsteward.streaming.deltas import DeltaTable
+
+MAX_RANGES = 64
 
 
 def first_deliveries(draft: Draft, batch: DataFrame, sequence: str, journal: str) -> DataFrame:
     """Append the rows with a new ``sequence`` number to the table ``journal``, and return them.
 
     A stream's own ``dropDuplicates`` would hold every number in executor state for ever, and send
-    all copies of a row to one task. Here copies collapse before the shuffle, and Parquet
-    statistics skip the parts of the journal that lie outside the batch's range of numbers.
+    all copies of a row to one task. Here copies collapse before the shuffle. The journal is kept
+    sorted, so Parquet statistics skip all of it but the pages around the batch's own numbers.
     """
     new = batch.dropDuplicates([sequence])
     if draft.folders(journal):
-        lowest, highest = batch.agg(F.min(sequence), F.max(sequence)).first()
-        seen = draft.read(journal).where(F.col(sequence).between(lowest, highest))
+        seen = draft.read(journal).where(_within_ranges_of(batch, sequence))
         new = new.join(seen, sequence, "left_anti").select(batch.columns)
-    draft.append(**{journal: new})
-    stored = draft.locate(journal)
-    return draft.spark.read.schema(stored.spec.ddl).parquet(stored.folders[-1])
+    return DeltaTable(journal, sorted_by=sequence).add(draft, new)
+
+
+def _within_ranges_of(batch: DataFrame, sequence: str) -> Column:
+    """A few tight ranges that cover the batch, so that one late row does not span all history."""
+    lowest, highest = batch.agg(F.min(sequence), F.max(sequence)).first()
+    if lowest is None:
+        return F.lit(False)
+    bucket = F.shiftright(sequence, ((highest - lowest) // MAX_RANGES).bit_length())
+    ranges = batch.groupBy(bucket).agg(F.min(sequence), F.max(sequence)).collect()
+    return reduce(operator.or_, (F.col(sequence).between(low, high) for _, low, high in ranges))

@@ -5,11 +5,12 @@ from collections import defaultdict
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rowsteward.errors import ConflictError
 from rowsteward.plans import access, staffing
-from rowsteward.sources.database import Database
+from rowsteward.sources.database import Database, Draft
 from rowsteward.sources.manifest import Manifest
-from rowsteward.sources.tables import Version
-from rowsteward.streaming.upserts import UpsertTable
+from rowsteward.sources.tables import Version, read_table
+from rowsteward.streaming.deltas import DeltaTable
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     INPUT_TABLES,
@@ -17,10 +18,18 @@ from tests.support import (
     bag,
     frame,
     mapping,
+    table,
     write_inputs,
     write_parquet,
 )
 
+STORED_AS = {
+    staffing.stream_assignment_gate: "quarantined_assignments",
+    staffing.stream_project_hours: "monthly_hours",
+    staffing.stream_employee_upserts: "employee_state",
+    access.stream_role_memberships: "role_memberships",
+}
+
 each_stream = pytest.mark.parametrize(
     ("job", "streamed"),
     [
@@ -44,7 +53,29 @@ def test_a_later_run_takes_in_the_files_that_arrived_since(spark, tmp_path, job,
 
     for delivery in range(4):
         write_parquet(landing / f"{delivery}.parquet", INPUT_TABLES[streamed], records[delivery::4])
-        assert_matches_sql(job, job(spark, folder, tmp_path / "out"), folder)
+        result = job(spark, folder, tmp_path / "out")
+        assert_matches_sql(job, result, folder)
+        stored = read_table(spark, tmp_path / "out", STORED_AS[job])
+        assert_matches_sql(job, stored.select(result.columns), folder)
+
+
+@each_stream
+def test_a_later_run_takes_in_the_folders_that_a_job_has_added(spark, tmp_path, job, streamed):
+    tables, spec = awkward_tables(seed=3), INPUT_TABLES[streamed]
+    folder = write_inputs(tmp_path / "in", **tables)
+    rows = [[record.get(column) for column in spec.columns] for record in tables[streamed]]
+    source = Database(spark, folder, tmp_path / "source")
+    for half, store in enumerate([Draft.write, Draft.append]):
+        source.apply(f"deliver half {half}", store, table(spark, spec, rows[half::2]))
+        result = job(spark, source.root, tmp_path / "out")
+    assert_matches_sql(job, result, folder)
+
+
+@each_stream
+def test_a_replaced_file_is_refused(spark, tmp_path, job, streamed):
+    job(spark, write_inputs(tmp_path / "in"), tmp_path / "out")
+    with pytest.raises(ConflictError, match="replaced"):
+        job(spark, write_inputs(tmp_path / "in", **awkward_tables(seed=3)), tmp_path / "out")
 
 
 @each_stream
@@ -83,16 +114,17 @@ def test_hours_without_any_known_project(spark, tmp_path):
     assert staffing.stream_project_hours(spark, folder).collect() == []
 
 
-def test_upserts_stay_correct_across_compactions(spark, tmp_path):
-    database = Database(spark, tmp_path / "in")
-    state = UpsertTable("state", ["k"], latest_by="seq", totals=["n"], max_folders=3)
+def test_every_reader_gets_current_rows_across_compactions(spark, tmp_path):
+    database = Database(spark, tmp_path / "in", tmp_path / "out")
+    merged = {"seq": "max(seq)", "v": "max_by(v, seq)", "n": "sum(n)"}
+    state = DeltaTable("state", ["k"], merged, fan_in=2)
     delivered = defaultdict(list)
     for batch, seq in enumerate([3, 1, 7, 2, 8, 4, 6, 5]):
         rows = [(batch % 3, seq, batch, 1), (None, seq, None if batch % 2 else batch, 1)]
         arriving = frame(spark, "k int, seq int, v int, n bigint", rows)
-        database.apply("take", state.upsert, arriving, batch=batch)
+        database.apply("take", state.add, arriving, batch=batch)
         for key, _, value, _ in rows:
             delivered[key].append((seq, value))
         expected = {key: (*max(history), len(history)) for key, history in delivered.items()}
-        assert mapping(state.read(database), "k", "seq", "v", "n") == expected
-        assert len(database.locate("state").folders) <= 3
+        assert mapping(read_table(spark, tmp_path / "out", "state"), "k", *merged) == expected
+        assert len(database.locate("state").folders) == (batch + 1).bit_count()

@@ -19,6 +19,7 @@ from rowsteward.operators.changes import (
 )
 from rowsteward.operators.joins import lookup
 from rowsteward.operators.migrations import ChangeType, migrate
+from rowsteward.plans.staffing.tables import pay_type
 from rowsteward.schema import Table
 from rowsteward.sources.database import Draft
 from rowsteward.sources.scratch import materialize
@@ -115,16 +116,21 @@ def extend_deadlines(projects: Table, departments: DataFrame, employees: DataFra
 
 def prune(departments: Table, projects: Table) -> tuple[Change, Change]:
     """Remove the departments that no project mentions, and after that the long-ended projects."""
-    return (
-        delete_unreferenced(departments, projects.rows, "dept_id"),
-        delete(projects, F.col("end_date") < PROJECTS_KEPT_FROM),
-    )
+    return delete_unreferenced(departments, projects.rows, "dept_id"), drop_ended(projects)
+
+
+def drop_ended(projects: Table) -> Change:
+    """Remove the projects that ended long ago. One without an end date stays."""
+    return delete(projects, F.col("end_date") < PROJECTS_KEPT_FROM)
 
 
 def archive_inactive(draft: Draft, employees: Table) -> None:
     """Store the employees without the inactive ones, and add those to the archive."""
     if not draft.has_table(ARCHIVE):
         draft.write(empty_like(employees, ARCHIVE))
+    archive = draft.table(ARCHIVE)
+    if pay_type(employees.rows) != pay_type(archive.rows):
+        draft.write(migrate(archive, [ChangeType("salary", employees.spec["salary"].type)]))
     removal, addition = move(employees, draft.table(ARCHIVE), F.col("status") == "Inactive")
     draft.append(addition.delta)
     draft.write(removal.table)

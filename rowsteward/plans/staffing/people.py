@@ -14,7 +14,7 @@ from rowsteward.operators.joins import lookup, where_referenced, where_unreferen
 from rowsteward.operators.ordering import rank_within, top_per_group, top_rows
 from rowsteward.operators.subqueries import where_any
 from rowsteward.plans import DEFAULT_AS_OF
-from rowsteward.plans.staffing.tables import ASSIGNMENTS, EMPLOYEES, PROJECTS
+from rowsteward.plans.staffing.tables import ASSIGNMENTS, EMPLOYEES, PROJECTS, pay_type
 from rowsteward.sources.tables import read_table
 
 WELL_PAID_ABOVE = 65000
@@ -47,12 +47,12 @@ def salary_and_tenure(
     The table does not say whether a salary is monthly or yearly, so both conversions are given.
     A hire date in the future counts its years as negative.
     """
-    salary = F.col("salary")
-    return read_table(spark, input_dir, EMPLOYEES).select(
+    salary, employees = F.col("salary"), read_table(spark, input_dir, EMPLOYEES)
+    return employees.select(
         "emp_id",
-        (salary * 12).cast("decimal(14,2)").alias("annual_salary"),
-        (salary / 12).cast("decimal(10,2)").alias("monthly_salary"),
-        (salary * Decimal("0.10")).cast("decimal(12,4)").alias("raise_amount"),
+        (salary * 12).cast(pay_type(employees, 14, 2)).alias("annual_salary"),
+        (salary / 12).cast(pay_type(employees)).alias("monthly_salary"),
+        (salary * Decimal("0.10")).cast(pay_type(employees, 12, 4)).alias("raise_amount"),
         completed_years(F.col("hire_date"), F.lit(as_of)).alias("years_with_company"),
     )
 

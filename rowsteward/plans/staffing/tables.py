@@ -1,11 +1,13 @@
 """The staffing tables, and the expressions that several jobs share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from rowsteward.functions.numbers import exact_sum
 from rowsteward.operators.feeds import Feed
 from rowsteward.schema import Check, Field, ForeignKey, PrimaryKey, TableSpec
 
+SALARY_DIGITS = 10
+
 DEPARTMENTS = TableSpec(
     "departments",
     [
@@ -29,7 +31,7 @@ EMPLOYEES = TableSpec(
         Field("email", "string"),
         Field("department", "string"),
         Field("dept_id", "bigint"),
-        Field("salary", "decimal(10,2)", default="40000"),
+        Field("salary", f"decimal({SALARY_DIGITS},2)", default="40000"),
         Field("hire_date", "date"),
         Field("status", "string", default="'Active'"),
         Field("manager_id", "bigint"),
@@ -105,6 +107,12 @@ REFERENCES = {
 }
 
 
+def pay_type(employees: DataFrame, precision: int = SALARY_DIGITS, scale: int = 2) -> str:
+    """The type of a figure derived from salaries, with as many more digits as they have gained."""
+    gained = employees.schema["salary"].dataType.precision - SALARY_DIGITS
+    return f"decimal({min(precision + max(gained, 0), 38)},{scale})"
+
+
 def total_hours(column: str = "hours_worked") -> Column:
     """Sum of booked hours. Eighteen digits are the most that Spark adds up as a plain long."""
     return exact_sum(column, 18, 1).cast("decimal(20,1)")

@@ -14,6 +14,7 @@ from rowsteward.plans.staffing.tables import (
     DEPARTMENTS,
     EMPLOYEES,
     PROJECTS,
+    pay_type,
     total_hours,
 )
 from rowsteward.sources.tables import read_table
@@ -55,17 +56,14 @@ def department_pay_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     salary = F.col("salary")
     by_falling_pay = F.struct(salary.isNotNull(), -salary, "emp_id", full_name().alias("name"))
     leader = F.when(F.col("department").isNotNull(), F.min(by_falling_pay))
-    return (
-        read_table(spark, input_dir, EMPLOYEES)
-        .groupBy("department")
-        .agg(
-            F.count("*").alias("total_employees"),
-            rounded_mean("salary").cast("decimal(10,2)").alias("avg_salary"),
-            leader["emp_id"].alias("highest_paid_id"),
-            leader["name"].alias("highest_paid_employee"),
-            F.max(salary).alias("greatest_salary"),
-            F.min(salary).alias("least_salary"),
-        )
+    employees = read_table(spark, input_dir, EMPLOYEES)
+    return employees.groupBy("department").agg(
+        F.count("*").alias("total_employees"),
+        rounded_mean("salary").cast(pay_type(employees)).alias("avg_salary"),
+        leader["emp_id"].alias("highest_paid_id"),
+        leader["name"].alias("highest_paid_employee"),
+        F.max(salary).alias("greatest_salary"),
+        F.min(salary).alias("least_salary"),
     )
 
 

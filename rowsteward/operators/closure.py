@@ -1,8 +1,10 @@
-"""Transitive closure of a directed graph that may have cycles."""
+"""Paths in a directed graph that may have cycles."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsteward.operators.joins import lookup, union_all
+from rowsteward.operators.pairs import pair_within
 from rowsteward.sources.scratch import materialize
 
 
@@ -17,13 +19,26 @@ def reachable(edges: DataFrame, source: str, target: str) -> DataFrame:
     known = newest = materialize(direct.withColumn("depth", F.lit(1)))
     reach = 1
     while not (longest := newest.where(F.col("depth") == reach)).isEmpty():
-        extended = (
-            longest.select(source, F.col(target).alias("_via"))
-            .join(known.withColumnRenamed(source, "_via"), "_via")
-            .select(source, target, F.col("depth") + reach)
-            .where(distinct_ends)
+        extended = pair_within(
+            longest.select(source, F.col(target).alias("_via")),
+            known.withColumnRenamed(source, "_via"),
+            ["_via"],
         )
-        shortest = known.union(extended).groupBy(source, target).agg(F.min("depth").alias("depth"))
-        newest = materialize(shortest.where(F.col("depth") > reach))
+        shortest = extended.where(distinct_ends).groupBy(source, target)
+        shortest = shortest.agg((F.min("depth") + reach).alias("depth"))
+        newest = materialize(shortest.join(known, [source, target], "left_anti"))
         known, reach = known.union(newest), reach * 2
     return known
+
+
+def reached_from(starts: DataFrame, edges: DataFrame, source: str, target: str) -> DataFrame:
+    """The nodes in the one column of ``starts``, and all that a path from them leads to.
+
+    They are returned as ``target``. Each pass goes one edge further and forms no pairs of nodes.
+    """
+    edges = materialize(edges.select(source, target))
+    reached = [materialize(starts.toDF(target).distinct())]
+    while not reached[-1].isEmpty():
+        ahead = lookup(edges, reached[-1], {source: target}, "left_semi").select(target).distinct()
+        reached.append(materialize(ahead.join(union_all(reached), target, "left_anti")))
+    return union_all(reached)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.operators.changes import insert, update
+from rowsteward.operators.closure import reached_from
 from rowsteward.operators.joins import (
     forget_partitioning,
     lookup,
@@ -16,11 +17,10 @@ from rowsteward.operators.joins import (
 from rowsteward.operators.rollups import Child, roll_up
 from rowsteward.plans import DEFAULT_AS_OF
 from rowsteward.plans.access.history import (
+    PrivilegeHistory,
     attribute_holders,
     in_force,
-    inherited_roles,
     known_roles,
-    statements,
 )
 from rowsteward.plans.access.tables import (
     ACCESS_LOG,
@@ -44,7 +44,8 @@ def access_retire_dormant_roles(
 
     A role is in use if it can log in, is built in, or has such a member at any depth; the others
     are dormant. No role in use loses anything. The new catalog and the log with the revokes
-    appended are published together, and each retired role is returned with the counts of both.
+    appended are published together. Each role that loses something is returned with the counts of
+    both, so a run on the job's own output changes and returns nothing.
     """
     database = Database(spark, input_dir, output_dir)
     stored = database.apply("retire dormant roles", _retire, custodian, as_of)
@@ -60,7 +61,7 @@ def _retire(draft: Draft, custodian: str, as_of: date) -> None:
 
     # A revoke covers only older objects, so its number must lie above every creation too.
     creations = objects.rows.select(F.col("created_seq").alias("seq"))
-    revokes = materialize(_revokes(log.rows, dormant))
+    revokes = materialize(_revokes(log.rows, objects.rows, dormant))
     revoking = insert(log, revokes, reserved=creations, as_of=as_of)
 
     former_owners = forget_partitioning(handover.affected).selectExpr("old.owner_role AS role_name")
@@ -70,28 +71,24 @@ def _retire(draft: Draft, custodian: str, as_of: date) -> None:
         Child(former_owners, "reassigned_objects"),
         Child(revoking.affected.selectExpr("grantee AS role_name"), "revokes"),
     )
-    draft.write(handover.table, retired_roles=summary)
+    draft.write(handover.table, retired_roles=summary.where("reassigned_objects + revokes > 0"))
     draft.append(revoking.delta)
 
 
 def _dormant(log: DataFrame, objects: DataFrame) -> DataFrame:
-    logins = attribute_holders(log, ATTRIBUTES["can_login"])
-    inherited = inherited_roles(log)
-    members = with_parent_flag(inherited, logins, {"member_name": "principal"}, "logs_in")
-    reached = members.where(F.col("logs_in") | F.col("member_name").like(SYSTEM_ROLES))
-    in_use = reached.select("role_name").union(logins)
+    memberships = in_force(log, "membership").toDF("member_name", "role_name")
+    built_in = log.select("grantee").where(F.col("grantee").like(SYSTEM_ROLES))
+    users = attribute_holders(log, ATTRIBUTES["can_login"]).union(built_in)
+    in_use = reached_from(users, memberships, "member_name", "role_name")
     return where_unreferenced(known_roles(log, objects), in_use, "role_name")
 
 
-def _revokes(log: DataFrame, roles: DataFrame) -> DataFrame:
-    """A revoke per membership and attribute in force, and per schema with any grant."""
+def _revokes(log: DataFrame, objects: DataFrame, roles: DataFrame) -> DataFrame:
+    """A revoke per membership and attribute in force, and per schema with a privilege in force."""
+    theirs = materialize(lookup(log, roles, {"grantee": "role_name"}, "left_semi"))
     kinds = "membership", "attribute"
-    held = [in_force(log, kind).withColumn("kind", F.lit(kind)) for kind in kinds]
-    schemas = (
-        statements(log, "privilege")
-        .where(F.col("is_grant") & F.isnotnull("schema_name"))
-        .select("grantee", F.lit(ALL_PRIVILEGES).alias("granted"), "kind", "schema_name")
-        .distinct()
-    )
-    theirs = lookup(union_all([*held, schemas]), roles, {"grantee": "role_name"}, "left_semi")
-    return theirs.withColumn("action", F.lit("revoke"))
+    held = [in_force(theirs, kind).withColumn("kind", F.lit(kind)) for kind in kinds]
+    schemas = PrivilegeHistory(theirs, objects).net_grants().select("grantee", "schema_name")
+    everything = {"kind": F.lit("privilege"), "granted": F.lit(ALL_PRIVILEGES)}
+    held.append(schemas.distinct().withColumns(everything))
+    return union_all(held).withColumn("action", F.lit("revoke"))

@@ -5,7 +5,8 @@ from random import Random
 
 import pytest
 
-from rowsteward.operators.closure import reachable
+from rowsteward.operators.closure import reachable, reached_from
+from rowsteward.operators.components import connected_components
 from rowsteward.operators.hierarchies import totals_beneath, trace_to_top
 from tests.support import bag, frame
 
@@ -90,3 +91,16 @@ def test_closure_has_the_shortest_depths(spark, edges):
             seen, depth = seen | frontier, depth + 1
             expected += [(start, node, depth) for node in frontier]
     assert bag(reachable(frame(spark, "a int, b int", edges), "a", "b")) == bag(expected)
+
+
+def test_components_are_named_after_their_smallest_node(spark):
+    path = Random(0).sample(range(10, 40), 30)
+    edges = [*zip(path, path[1:]), (3, 1), (3, 2), (2, 3), (5, 5), (6, None)]
+    found = connected_components(frame(spark, "a int, b int", edges), "a", "b")
+    assert bag(found) == bag([(2, 1), (3, 1), *((node, 10) for node in range(11, 40))])
+
+
+def test_reaching_follows_the_direction_of_edges_around_cycles(spark):
+    edges = frame(spark, "a int, b int", [(0, 1), (1, 2), (2, 3), (3, 1), (4, 5)])
+    starts = frame(spark, "start int", [(2,), (2,), (9,)])
+    assert bag(reached_from(starts, edges, "a", "b")) == bag([(1,), (2,), (3,), (9,)])

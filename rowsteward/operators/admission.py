@@ -2,27 +2,30 @@
 
 With one key the first holder wins. With several, a rejected row blocks nobody, so a verdict can
 hang on a chain of others. Joins settle the usual cases: a row that is first on all its keys is in,
-and whoever shares a key with it is out. What remains is cut into blocks of bounded size in order
-of arrival, and all blocks are scanned in parallel; a row that depends on an earlier block waits
-for the next pass. The first block never waits, so every pass settles at least one block, and a
-chain inside a block costs one pass whatever its length.
+and whoever shares a key with it is out. What remains falls into groups that share no key, and
+these are scanned in parallel. Only a group that exceeds a block is cut into blocks, in order of
+arrival; a row that depends on an earlier block then waits for the next pass.
 """
 
 from collections.abc import Iterator, Sequence
-from math import ceil
+from math import ceil, inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import all_of, first_label
+from rowsteward.operators.components import connected_components
 from rowsteward.operators.integrity import repeated_keys
-from rowsteward.operators.joins import lookup, union_all
+from rowsteward.operators.joins import lookup, union_all, with_parent_flag
 from rowsteward.schema import Unique
 from rowsteward.sources.scratch import materialize
 
 BLOCK_ROWS = 500_000
 
+# One task scans a tenth of a block sooner than its groups could be found.
+_SHARE_NOT_WORTH_SPREADING = 10
+
 
 def rejected_in_turn(
     rows: DataFrame, keys: Sequence[Unique], sequence: str, block_rows: int = BLOCK_ROWS
@@ -61,15 +64,37 @@ def _contested(rows: DataFrame, keys: dict[str, Unique], sequence: str) -> DataF
 def _accepted(contested: DataFrame, claims: Sequence[str], block_rows: int) -> DataFrame:
     """The numbers of the rows that get in, gathered from the outcome of every pass."""
     is_first = all_of(F.col(claim) == F.col("_row") for claim in claims)
-    outcomes = [contested.withColumn("_accepted", is_first)]
+    few = block_rows // _SHARE_NOT_WORTH_SPREADING
+    outcomes, waiting, count = [], contested, inf
     while True:
+        outcomes.append(waiting.withColumn("_accepted", is_first))
+        rest = materialize(_still_waiting(outcomes[-1], claims))
+        waiting, count, before = _renumbered(rest, claims), rest.count(), count
+        if count <= few or 2 * count > before:
+            break
+    if count > few:
+        outcomes += _scan_groups(materialize(waiting), claims, block_rows)
+    elif count:
+        outcomes.append(_scan(waiting.withColumn("_group", F.lit(0)).repartition(1), claims))
+    return union_all(part.where("_accepted").select("_row") for part in outcomes)
+
+
+def _scan_groups(waiting: DataFrame, claims: Sequence[str], block_rows: int) -> list[DataFrame]:
+    links = waiting.select("_row", F.explode(F.array(*claims)).alias("_claimant"))
+    components = connected_components(links, "_row", "_claimant")
+    grouped = lookup(waiting, components, {"_row": "node"}).select(
+        *waiting.columns, F.coalesce("component", "_row").alias("_group")
+    )
+    oversized = components.groupBy("component").count().where(F.col("count") >= block_rows)
+    grouped = materialize(with_parent_flag(grouped, oversized, {"_group": "component"}, "_large"))
+    partitions = int(waiting.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outcomes = [_scan(grouped.where("NOT _large").repartition(partitions, "_group"), claims)]
+    waiting = grouped.where("_large")
+    while blocks := ceil(waiting.count() / block_rows):
+        ordered = _renumbered(waiting, claims).repartitionByRange(blocks, "_group", "_row")
+        outcomes.append(_scan(ordered, claims))
         waiting = materialize(_still_waiting(outcomes[-1], claims))
-        blocks = ceil(waiting.count() / block_rows)
-        if blocks:
-            ordered = _renumbered(waiting, claims).repartitionByRange(blocks, "_row")
-            outcomes.append(materialize(_scan(ordered)))
-        if blocks <= 1:
-            return union_all(outcomes).where("_accepted").select("_row")
+    return outcomes
 
 
 def _still_waiting(outcomes: DataFrame, claims: Sequence[str]) -> DataFrame:
@@ -90,15 +115,16 @@ def _renumbered(waiting: DataFrame, claims: Sequence[str]) -> DataFrame:
     return renumbered
 
 
-def _scan(blocks: DataFrame) -> DataFrame:
+def _scan(blocks: DataFrame, claims: Sequence[str]) -> DataFrame:
     """Add ``_accepted``: true if the row is in, null if it is out, false if it has to wait."""
 
     def scan_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, in_doubt, first_row = set(), set(), None
+        current_group = None
         for batch in batches:
             outcomes = []
-            for row, *first_claimants in zip(*batch.to_pydict().values()):
-                first_row = row if first_row is None else first_row
+            for group, row, *first_claimants in zip(*batch.to_pydict().values()):
+                if group != current_group:
+                    current_group, first_row, taken, in_doubt = group, row, set(), set()
                 wanted = set(enumerate(first_claimants))
                 if wanted & taken:
                     outcomes.append(None)
@@ -110,5 +136,6 @@ def _scan(blocks: DataFrame) -> DataFrame:
                     outcomes.append(True)
             yield batch.append_column("_accepted", pa.array(outcomes, pa.bool_()))
 
-    schema = blocks.withColumn("_accepted", F.lit(None).cast("boolean")).schema
-    return blocks.sortWithinPartitions("_row").mapInArrow(scan_block, schema)
+    ordered = blocks.select("_group", "_row", *claims).sortWithinPartitions("_group", "_row")
+    schema = ordered.withColumn("_accepted", F.lit(None).cast("boolean")).schema
+    return materialize(ordered.mapInArrow(scan_block, schema))

@@ -4,9 +4,9 @@ A Spark window sends each group, or the whole table, to one task. The operators
 ranges instead, work inside each range, and carry one small summary from range to range.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import ascending
@@ -16,6 +16,8 @@ from rowsteward.sources.scratch import pin_partitions
 
 Order = Sequence[Column | str]
 
+MAX_ROWS_IN_ONE_TASK = 100_000
+
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Sort the rows and number them from ``start`` without gaps, in a bigint column ``name``.
@@ -53,19 +55,34 @@ def with_preceding(
     ``combine`` must give the same result when applied to partial results, as ``F.sum``, ``F.min``
     and ``F.max`` do. What earlier ranges contribute enters each range as one leading row.
     """
-    ranges = _sorted_ranges(rows.withColumn(name, value), [*by, *order])
+    return with_each_preceding(rows, by, order, {name: value}, combine)
+
+
+def with_each_preceding(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    values: Mapping[str, Column],
+    combine: Callable[[str], Column],
+) -> DataFrame:
+    """:func:`with_preceding` for several values, by the names of their results, in one sort."""
+    ranges = _sorted_ranges(rows.withColumns(dict(values)), [*by, *order])
     earlier_ranges = Window.partitionBy(*by).orderBy("_range")
     earlier_rows = Window.partitionBy(*by, "_range").orderBy(F.asc_nulls_first("_position"))
-    before = Window.unboundedPreceding, -1
+
+    def combined_over(window: WindowSpec) -> dict[str, Column]:
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: combine(name).over(before) for name in values}
+
     carried = (
         ranges.groupBy(*by, "_range")
-        .agg(combine(name).alias(name))
-        .withColumn(name, combine(name).over(earlier_ranges.rowsBetween(*before)))
-        .where(F.col(name).isNotNull())
+        .agg(*(combine(name).alias(name) for name in values))
+        .withColumns(combined_over(earlier_ranges))
+        .dropna(how="all", subset=list(values))
     )
     return (
         union_all([ranges, carried])
-        .withColumn(name, combine(name).over(earlier_rows.rowsBetween(*before)))
+        .withColumns(combined_over(earlier_rows))
         .where(F.col("_position").isNotNull())
         .drop("_range", "_position")
     )
@@ -91,7 +108,9 @@ def rank_within(
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1. Only they reach the task that numbers them."""
+    """The first ``count`` rows, numbered from 1. If they are few, one task numbers just them."""
+    if count > MAX_ROWS_IN_ONE_TASK:
+        return _leaders_by_ranges(rows, [], order, count, name)
     leaders = rows.orderBy(*order).limit(count)
     return leaders.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
@@ -102,12 +121,22 @@ def top_per_group(
     """The first ``count`` rows of each group, numbered from 1.
 
     For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``, every task keeps only its
-    own leaders before the shuffle, so a large group does not gather in one task.
+    own leaders before the shuffle. Beyond it the rows are sorted into ranges. Either way a large
+    group does not gather in one task.
     """
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return _leaders_by_ranges(rows, by, order, count, name)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
+def _leaders_by_ranges(
+    rows: DataFrame, by: Sequence[str], order: Order, count: int, name: str
+) -> DataFrame:
+    leaders = with_preceding(rows, by, order, F.expr("1L"), F.sum, name).where(or_zero(name) < count)
+    return leaders.withColumn(name, (or_zero(name) + 1).cast("int"))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
     """Each key's row with the lowest ``sequence``. Rows that tie in it must be copies."""
     return _pick_per_key(rows, key, sequence, F.min_by)

@@ -1,20 +1,29 @@
 """Who and what belongs to which department, including what belongs nowhere."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import ascending, each_label
+from rowsteward.functions.numbers import or_zero
 from rowsteward.functions.text import full_name
 from rowsteward.operators.joins import lookup, outer_join, unmatched
-from rowsteward.operators.ordering import number_rows
+from rowsteward.operators.ordering import with_preceding
 from rowsteward.operators.pairs import natural_join, pair_with_each, pair_within
 from rowsteward.plans.staffing.tables import DEPARTMENTS, EMPLOYEES, PROJECTS
+from rowsteward.session import map_concurrently
 from rowsteward.sources.database import Database, Draft
+from rowsteward.sources.scratch import materialize
 from rowsteward.sources.tables import Version, read_table
 
 EMPLOYED_BY = {"emp_dept": "dept_id"}
 OWNED_BY = {"project_dept": "dept_id"}
-ROSTER_ORDER = ["dept_name", "emp_name", "dept_id", "emp_id", "project_id"]
+STAFF_ORDER = ["dept_name", "emp_name", "dept_id", "emp_id"]
+ROSTER_COLUMNS = [
+    *("sort_no", "dept_id", "emp_id", "project_id"),
+    *("dept_name", "emp_name", "salary", "project_name", "budget"),
+]
 
 
 def _staff(employees: DataFrame) -> DataFrame:
@@ -134,12 +143,29 @@ def department_roster_export(
 
 
 def _export_roster(draft: Draft) -> None:
+    """Rows are numbered before they are combined, so the combinations are computed only once."""
     departments = draft.read(DEPARTMENTS).select("dept_id", "dept_name")
     staff, projects = _staff(draft.read(EMPLOYEES)), _projects(draft.read(PROJECTS))
-    staff = outer_join(staff, departments.select("dept_id"), EMPLOYED_BY, "right")
-    projects = outer_join(projects, departments, OWNED_BY, "right")
-    columns = ["dept_id", "emp_id", "project_id", "dept_name"]
-    columns += ["emp_name", "salary", "project_name", "budget"]
-    combinations = pair_within(staff, projects, ["dept_id"]).select(columns)
-    roster = number_rows(combinations, [ascending(name) for name in ROSTER_ORDER], "sort_no")
-    draft.write(department_roster=roster.select("sort_no", *columns))
+    counts = projects.groupBy(F.col("project_dept").alias("dept_id")).count()
+    departments = materialize(departments.join(counts, "dept_id", "left").fillna({"count": 1}))
+    staff = outer_join(staff, departments, EMPLOYED_BY, "right")
+    projects = outer_join(projects, departments.select("dept_id"), OWNED_BY, "right")
+    sides = [
+        (staff, [], [*map(ascending, STAFF_ORDER)], F.col("count"), F.sum, "rows_before"),
+        (projects, ["dept_id"], ["project_id"], F.expr("1L"), F.sum, "projects_before"),
+    ]
+    staff, projects = map_concurrently(
+        draft.spark, lambda side: materialize(with_preceding(*side)), sides
+    )
+
+    total = staff.agg(F.sum("count")).first()[0] or 1
+    partitions = int(draft.spark.conf.get("spark.sql.shuffle.partitions"))
+    file_no = F.expr(f"int((sort_no - 1) div {ceil(total / partitions)})")
+    roster = (
+        pair_within(staff, projects, ["dept_id"])
+        .withColumn("sort_no", or_zero("rows_before") + or_zero("projects_before") + 1)
+        .select(ROSTER_COLUMNS)
+        .repartitionById(partitions, file_no)
+        .sortWithinPartitions("sort_no")
+    )
+    draft.write(department_roster=roster)

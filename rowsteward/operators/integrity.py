@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from rowsteward.errors import IntegrityError
 from rowsteward.functions.logic import all_present, each_label
 from rowsteward.functions.numbers import or_zero
-from rowsteward.operators.joins import lookup, union_all, where_not_exists, with_exists
+from rowsteward.operators.joins import (
+    lookup,
+    union_all,
+    where_not_exists,
+    with_exists,
+    with_parent_flag,
+)
 from rowsteward.schema import Check, ForeignKey, PrimaryKey, Rule, Table, Unique
 from rowsteward.sources.scratch import materialize
 
@@ -137,39 +143,74 @@ def _tally(rows: DataFrame, weight: Column, broken: Mapping[str, Column]) -> Dat
 
 
 def screen(
-    rows: DataFrame, rules: Sequence[Rule], sequence: str, parents: Parents | None = None
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    sequence: str,
+    parents: Parents | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``verdict``: the name of the first rule that the row breaks, or null if it is good.
 
     Each rule sees only the rows that passed the rules before it. Among those that share a key,
-    the one with the lowest ``sequence`` passes. The good rows therefore keep every rule.
+    the one with the lowest ``sequence``, a unique number, passes. If the table already holds the
+    rows ``stored``, its keys are tested before any of the batch's own, and give the verdict
+    ``<rule>_stored``. The good rows therefore keep every rule.
+    """
+    if all(isinstance(rule, Check) for rule in rules):
+        failures = (F.when(_breaks(rule), rule.name) for rule in rules)
+        return rows.withColumn("verdict", F.coalesce(*failures, F.lit(None).cast("string")))
+    verdicts = rejections(rows, rules, sequence, parents, stored)
+    return rows.join(verdicts, sequence, "left").select(*rows.columns, "verdict")
+
+
+def rejections(
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    sequence: str,
+    parents: Parents | None = None,
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """The ``sequence`` and ``verdict`` of just the rows that :func:`screen` rejects.
+
+    Only key columns and the outcomes of checks go through the joins.
     """
-    screened = rows.withColumn("verdict", F.lit(None).cast("string"))
+    checks = {f"_check_{n}": _breaks(rule) for n, rule in enumerate(rules) if isinstance(rule, Check)}
+    columns = (column for rule in rules if not isinstance(rule, Check) for column in rule.columns)
+    keys = [rule for rule in rules if isinstance(rule, Unique)]
+    judged = rows.withColumns(checks).select(*dict.fromkeys([sequence, *columns]), *checks)
+    judged = judged.withColumn("verdict", F.lit(None).cast("string"))
+    is_joined = False
     for position, rule in enumerate(rules):
-        if isinstance(rule, Unique) and not all(isinstance(r, Check) for r in rules[:position]):
+        if isinstance(rule, Check):
+            judged = _reject(judged, F.col(f"_check_{position}"), rule.name)
+            continue
+        keyed = all_present(rule.columns)
+        if isinstance(rule, ForeignKey):
+            judged = with_exists(judged, parents[rule.parent], rule.on, "_found")
+            broken = keyed & ~F.col("_found")
+        else:
+            if stored is not None and rule is keys[0]:
+                judged, is_joined = _reject_stored_keys(judged, keys, stored), True
             # A unique rule reads the rows twice, which must not repeat the joins of earlier rules.
-            screened = materialize(screened)
-        tested, broken = _test_in_turn(screened, rule, sequence, parents)
-        verdict = F.coalesce("verdict", F.when(broken, rule.name))
-        screened = tested.select(*rows.columns, verdict.alias("verdict"))
-    return screened
+            judged = materialize(judged) if is_joined else judged
+            first = F.min(sequence).alias("_found")
+            firsts = repeated_keys(judged.where(F.isnull("verdict")), rule.columns, first)
+            judged = lookup(judged, firsts.drop("row_count"), rule.columns)
+            is_repeat = F.col(sequence) > F.col("_found")
+            broken = (is_repeat | ~keyed) if isinstance(rule, PrimaryKey) else is_repeat
+        judged, is_joined = _reject(judged, broken, rule.name), True
+    return materialize(judged.select(sequence, "verdict").where(F.isnotnull("verdict")))
 
 
-def _test_in_turn(
-    screened: DataFrame, rule: Rule, sequence: str, parents: Parents | None
-) -> tuple[DataFrame, Column]:
-    """The rows with whatever the rule needs joined on, and the condition that breaks it."""
-    if isinstance(rule, Check):
-        return screened, _breaks(rule)
-    keyed = all_present(rule.columns)
-    if isinstance(rule, ForeignKey):
-        marked = with_exists(screened, parents[rule.parent], rule.on, "_has_parent")
-        return marked, keyed & ~F.col("_has_parent")
-    passed = screened.where(F.isnull("verdict"))
-    firsts = repeated_keys(passed, rule.columns, F.min(sequence).alias("_first")).drop("row_count")
-    is_repeat = F.col(sequence) > F.col("_first")
-    broken = (is_repeat | ~keyed) if isinstance(rule, PrimaryKey) else is_repeat
-    return lookup(screened, materialize(firsts), rule.columns), broken
+def _reject(judged: DataFrame, broken: Column, verdict: str) -> DataFrame:
+    return judged.withColumn("verdict", F.coalesce("verdict", F.when(broken, verdict))).drop("_found")
+
+
+def _reject_stored_keys(judged: DataFrame, keys: Sequence[Unique], stored: DataFrame) -> DataFrame:
+    for key in keys:
+        marked = with_parent_flag(judged, stored, key.columns, "_found")
+        judged = _reject(marked, F.col("_found"), f"{key.name}_stored")
+    return judged
 
 
 def _broken_checks(rules: Sequence[Rule]) -> dict[str, Column]:

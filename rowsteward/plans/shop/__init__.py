@@ -12,7 +12,11 @@ from rowsteward.plans.shop.deletes import (
     customer_cascade_delete,
     product_restricted_delete,
 )
-from rowsteward.plans.shop.loading import customer_insert_replay, shop_constrained_load
+from rowsteward.plans.shop.loading import (
+    customer_insert_replay,
+    shop_constrained_load,
+    shop_incremental_load,
+)
 
 __all__ = [
     "cancelled_order_cascade",
@@ -25,4 +29,5 @@ __all__ = [
     "product_restricted_delete",
     "product_rule_violations",
     "shop_constrained_load",
+    "shop_incremental_load",
 ]

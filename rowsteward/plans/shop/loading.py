@@ -1,21 +1,35 @@
 """Loading the staged shop tables under their rules."""
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsteward.functions.logic import holds
 from rowsteward.operators.admission import rejected_in_turn
-from rowsteward.operators.integrity import screen
-from rowsteward.operators.joins import union_all
+from rowsteward.operators.integrity import rejections, screen
+from rowsteward.operators.joins import union_all, with_exists
 from rowsteward.plans import DEFAULT_AS_OF
 from rowsteward.plans.shop.tables import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, SHOP_TABLES
-from rowsteward.schema import Check, ForeignKey, Table, TableSpec, Unique
+from rowsteward.schema import Check, Field, Table, TableSpec, Unique
+from rowsteward.session import map_concurrently
 from rowsteward.sources.database import Database, Draft
+from rowsteward.sources.scratch import materialize
 from rowsteward.sources.tables import read_table
 
 PARENTS_FIRST = [[CUSTOMERS, PRODUCTS], [ORDERS], [ORDER_DETAILS]]
+LOAD_LOG = TableSpec(
+    "shop_load_log",
+    [
+        Field("table_name", "string"),
+        Field("row_no", "bigint"),
+        Field("batch_no", "int"),
+        Field("verdict", "string"),
+    ],
+)
 
 
 def shop_constrained_load(
@@ -41,18 +55,89 @@ def shop_constrained_load(
 
 
 def _load(draft: Draft, spec: TableSpec, as_of: date) -> None:
-    keys = (rule for rule in spec.rules if isinstance(rule, ForeignKey))
-    parents = {rule.parent: draft.read(rule.parent) for rule in keys}
-    screened = screen(draft.table(spec).rows, spec.rules, "row_no", parents)
+    good, rejected = _split(draft, draft.table(spec), as_of)
+    draft.write(good, Table.of(_quarantine(spec), rejected))
+    draft.vouch_for(spec.name)
+
+
+def _split(
+    draft: Draft, staged: Table, as_of: date, stored: DataFrame | None = None
+) -> tuple[Table, DataFrame]:
+    """The rows that keep the table's rules, under those rules, and the others with their verdict."""
+    spec, rows = replace(staged.spec, enforced=True), staged.rows
+    verdicts = rejections(rows, spec.rules, "row_no", draft.parents(spec), stored)
     # Staged rows cannot omit a column, so there a null asks for the default.
     defaults = {
         field.name: F.coalesce(field.name, field.default_value(as_of))
         for field in spec.fields
         if field.default
     }
-    good = screened.where(F.isnull("verdict")).withColumns(defaults)
-    rejected = screened.where(F.isnotnull("verdict"))
-    draft.write(Table(spec, good), Table.of(_quarantine(spec), rejected))
+    good = rows.join(verdicts, "row_no", "left_anti").withColumns(defaults)
+    return Table(spec, good), rows.join(verdicts, "row_no")
+
+
+def shop_incremental_load(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    second_from: date = date(2025, 1, 1),
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Load the shop's history, append the rest as a second batch, and give every row's verdict.
+
+    The history is the customers and orders dated before ``second_from``, the lines of those orders
+    and the products of those lines. See :func:`load_batch` for how each batch is judged. A row is
+    ``loaded``, ``invalid`` by itself, lacks a parent (``foreign_key``), repeats an earlier batch
+    (``key_stored``, ``email_stored``) or its own (``duplicate_key``, ``duplicate_email``).
+    """
+    database = Database(spark, input_dir, output_dir)
+    for batch_no in (1, 2):
+        step = f"load shop batch {batch_no}"
+        stored = database.apply(step, _load_dated_batch, batch_no, second_from, as_of)
+    checks = {r.name for spec in SHOP_TABLES for r in spec.rules if isinstance(r, Check)}
+    wording = {"duplicate_key_stored": "key_stored", "duplicate_email_stored": "email_stored"}
+    return stored.read(LOAD_LOG).replace(wording | dict.fromkeys(checks, "invalid"), subset="verdict")
+
+
+def load_batch(draft: Draft, batch: Mapping[str, DataFrame], batch_no: int, as_of: date) -> None:
+    """Append staged rows, by table name, to the four shop tables, parents first.
+
+    Rows are judged against the keys and parents that are stored by then, and stored rows are not
+    rewritten. The rejected ones go to ``<table>_batch_quarantine``, and every row's verdict to
+    ``shop_load_log``. The first batch takes the place of tables that were never loaded.
+    """
+
+    def load_table(spec: TableSpec) -> list[Table]:
+        current = draft.locate(spec).spec
+        stored = draft.read(spec) if current.enforced else None
+        good, rejected = _split(draft, Table(current, batch[spec.name]), as_of, stored)
+        numbered = rejected.withColumn("batch_no", F.lit(batch_no))
+        return [good, Table.of(f"{spec.name}_batch_quarantine", numbered)]
+
+    log = []
+    for level in PARENTS_FIRST:
+        goods, quarantines = zip(*map_concurrently(draft.spark, load_table, level))
+        draft.drop(*(spec for spec in level if not draft.locate(spec).spec.enforced))
+        draft.append(*goods, *quarantines)
+        for good, rejected in zip(goods, quarantines):
+            source = {"table_name": F.lit(good.spec.name), "batch_no": F.lit(batch_no)}
+            for rows in (good.rows.withColumn("verdict", F.lit("loaded")), rejected.rows):
+                log.append(rows.withColumns(source).select(LOAD_LOG.columns))
+    draft.append(Table(LOAD_LOG, union_all(log)))
+    draft.vouch_for(*(spec.name for spec in SHOP_TABLES))
+
+
+def _load_dated_batch(draft: Draft, batch_no: int, second_from: date, as_of: date) -> None:
+    customers, products, orders, details = map(draft.origin.read, SHOP_TABLES)
+    customers = customers.withColumn("early", holds(F.col("registration_date") < second_from))
+    orders = orders.withColumn("early", holds(F.col("order_date") < second_from))
+    details = materialize(with_exists(details, orders.where("early"), "order_id", "early"))
+    products = materialize(with_exists(products, details.where("early"), "product_id", "early"))
+    batch = {
+        spec.name: rows.where(F.col("early") == (batch_no == 1)).drop("early")
+        for spec, rows in zip(SHOP_TABLES, (customers, products, orders, details))
+    }
+    load_batch(draft, batch, batch_no, as_of)
 
 
 def _quarantine(spec: TableSpec) -> str:

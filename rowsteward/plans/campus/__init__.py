@@ -1,6 +1,10 @@
 """Typed loads and schema migrations of a university database, from its text dump."""
 
-from rowsteward.plans.campus.loading import campus_database_upgrade, campus_typed_load
+from rowsteward.plans.campus.loading import (
+    campus_database_upgrade,
+    campus_quarantine_replay,
+    campus_typed_load,
+)
 from rowsteward.plans.campus.migrations import (
     class_schedule_migration,
     courses_migration,
@@ -11,6 +15,7 @@ from rowsteward.plans.campus.migrations import (
 
 __all__ = [
     "campus_database_upgrade",
+    "campus_quarantine_replay",
     "campus_typed_load",
     "class_schedule_migration",
     "courses_migration",

@@ -19,10 +19,12 @@ from rowsteward.plans.campus.tables import (
     STUDENT_BOOK_LOANS,
 )
 from rowsteward.schema import Table
+from rowsteward.session import map_concurrently
 from rowsteward.sources.backups import back_up
 from rowsteward.sources.database import Database, Draft
-from rowsteward.sources.dumps import load_dump
+from rowsteward.sources.dumps import load_dump, retry_lines
 from rowsteward.sources.literals import literal_rows
+from rowsteward.sources.scratch import materialize
 
 QUARANTINE = "campus_quarantine"
 LASTING_ADDITIONS = [ACADEMIC_DEPARTMENTS, GRADE_SCALE, SEMESTER_CALENDAR]
@@ -65,10 +67,7 @@ def campus_database_upgrade(
     ``blocked`` if stored values do not fit the new layout and the table keeps its old one.
     """
     database = Database(spark, input_dir, output_dir)
-    database.apply("upgrade: load dump", _load)
-    database.apply_concurrently(
-        {f"upgrade: migrate {name}": partial(migrate_if_possible, name=name) for name in MIGRATIONS}
-    )
+    _load_and_migrate(database)
     database.apply("upgrade: add tables", _add_tables)
     database.apply("upgrade: retire and rebuild tables", _retire_and_rebuild)
     backup = Database(spark, database.root, f"{database.root}/backup")
@@ -82,6 +81,17 @@ def campus_database_upgrade(
     return literal_rows(spark, outcomes, columns).join(contents, "table_name")
 
 
+def _load_and_migrate(database: Database) -> None:
+    """Do whichever of the two the jobs that made the input have not done."""
+    if not database.origin.has_table(QUARANTINE):
+        database.apply("upgrade: load dump", _load)
+    waiting = [name for name in MIGRATIONS if blocking_rows(database.origin, name) is None]
+    names = MIGRATIONS if database.has_applied("upgrade: load dump") else waiting
+    database.apply_concurrently(
+        {f"upgrade: migrate {name}": partial(migrate_if_possible, name=name) for name in names}
+    )
+
+
 def _add_tables(draft: Draft) -> None:
     draft.write(*(Table.empty(draft.spark, spec) for spec in LASTING_ADDITIONS + RETIRED_ADDITIONS))
 
@@ -92,3 +102,29 @@ def _retire_and_rebuild(draft: Draft) -> None:
         migrate(Table.empty(draft.spark, GRADE_SCALE), [AddColumn("description", "string")]),
         Table.empty(draft.spark, SEMESTER_CALENDAR),
     )
+
+
+def campus_quarantine_replay(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """After the migration, retry the lines that had a bad value, and append those that now fit.
+
+    Wider columns, dropped columns, new defaults and generated keys all give a line a second
+    chance. Each retried line is returned with its verdict. The recovered ones leave the
+    quarantine, so a replay on the job's own output recovers nothing.
+    """
+    database = Database(spark, input_dir, output_dir)
+    _load_and_migrate(database)
+    return database.apply("replay quarantine", _replay).read("campus_replay")
+
+
+def _replay(draft: Draft) -> None:
+    quarantine, is_retried = draft.read(QUARANTINE), F.col("verdict") == "bad_value"
+    lines = quarantine.where(is_retried).select(CAMPUS_DUMP.columns)
+    retries = map_concurrently(
+        draft.spark, lambda spec: retry_lines(lines, spec, draft.table(spec)), DUMPED_TABLES
+    )
+    outcomes = materialize(union_all(outcomes for _, outcomes in retries))
+    remaining = quarantine.where(~is_retried).unionByName(outcomes.where("verdict != 'recovered'"))
+    draft.append(*(recovered for recovered, _ in retries))
+    draft.write(Table.of(QUARANTINE, remaining), campus_replay=outcomes.drop("line"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowsteward.functions.dates import seconds_since_midnight, utc_wall_clock
 from rowsteward.functions.logic import holds
 from rowsteward.operators.changes import insert
-from rowsteward.operators.migrations import migrate, rehearse
+from rowsteward.operators.migrations import can_be_blocked, migrate, rehearse
 from rowsteward.plans.campus.tables import (
     CAMPUS_DUMP,
     CLASS_SCHEDULE,
@@ -37,16 +37,17 @@ def migrate_if_possible(draft: Draft, name: str) -> None:
     """Migrate a table, or else leave it and store the rows in the way as ``<name>_blocking``."""
     table, actions = draft.table(name), MIGRATIONS[name]
     blocking = rehearse(table, actions).where(F.isnotnull("blocking_column"))
-    draft.set_note(f"rows blocking {name}", blocking.count())
-    if blocking_rows(draft, name):
+    count = blocking.count() if can_be_blocked(table.spec, actions) else 0
+    draft.set_note(f"rows blocking {name}", count)
+    if count:
         logger.warning("%s keeps its old layout; see the table %s_blocking", name, name)
         draft.write(Table.of(f"{name}_blocking", blocking.select("old.*", "blocking_column")))
     else:
         draft.write(migrate(table, actions))
 
 
-def blocking_rows(version: Version, name: str) -> int:
-    """How many rows kept the table from being migrated."""
+def blocking_rows(version: Version, name: str) -> int | None:
+    """How many rows kept the table from being migrated, if that has been tried."""
     return version.note(f"rows blocking {name}")
 
 

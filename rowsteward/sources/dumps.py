@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.functions.fields import typed_field
 from rowsteward.functions.logic import first_label
+from rowsteward.operators.changes import insert
 from rowsteward.operators.joins import union_all
 from rowsteward.operators.ordering import first_per_key
 from rowsteward.schema import Field, Table, TableSpec
@@ -24,7 +25,7 @@ NULL_FIELD = "\\N"
 OMITTED_FIELD = "\\D"
 
 
-def parse_lines(dump: DataFrame, layout: TableSpec) -> DataFrame:
+def parse_lines(dump: DataFrame, layout: TableSpec, key_may_be_omitted: bool = False) -> DataFrame:
     """The lines for one table, with their typed fields in the struct ``row``.
 
     ``verdict`` is ``bad_shape`` for a wrong number of fields, ``bad_value`` if a field does not
@@ -45,7 +46,8 @@ def parse_lines(dump: DataFrame, layout: TableSpec) -> DataFrame:
             value = value.when(text == OMITTED_FIELD, field.default_value())
         values.append(value.alias(field.name))
         missing = F.col("row")[field.name].isNull()
-        misfits[field.name] = missing if is_key else missing & spelled
+        excused = (text == OMITTED_FIELD) & F.lit(key_may_be_omitted) if is_key else ~spelled
+        misfits[field.name] = missing & ~excused
 
     # Spark pushes a later filter through plain projections by copying their expressions into it,
     # and would then split and convert each line many times. It cannot push past a generator.
@@ -73,12 +75,21 @@ def load_dump(draft: Draft, dump: DataFrame, layouts: Sequence[TableSpec], quara
 
     Each typed row keeps its ``line_no``, so every line of the dump can be traced to one place.
     """
-    traced = [replace(each, fields=[*each.fields, Field("line_no", "bigint")]) for each in layouts]
-    draft.write(*(Table(spec, typed_table(dump, each).rows) for spec, each in zip(traced, layouts)))
-
     names = [layout.name for layout in layouts]
+    target = F.array_position(F.lit(names), F.col("table_name"))
+    split = materialize(dump.withColumn("_target", target), split_by="_target")
+    tables = [
+        Table(
+            replace(layout, fields=[*layout.fields, Field("line_no", "bigint")]),
+            typed_table(split.where(F.col("_target") == number), layout).rows,
+        )
+        for number, layout in enumerate(layouts, start=1)
+    ]
+    draft.write(*tables)
+
     loaded = union_all(draft.read(name).select("line_no") for name in names)
-    left_out = materialize(dump.join(loaded, "line_no", "left_anti"))
+    refused = materialize(dump.select("line_no").join(loaded, "line_no", "left_anti"))
+    left_out = materialize(dump.join(refused, "line_no", "left_semi"))
     unknown = left_out.where(~F.col("table_name").isin(names))
     parts = [_explain_refusals(left_out, layout) for layout in layouts]
     parts.append(unknown.withColumn("verdict", F.lit("unknown_table")))
@@ -94,3 +105,36 @@ def _explain_refusals(left_out: DataFrame, layout: TableSpec) -> DataFrame:
         "bad_column",
         F.when(well_formed, F.col("row")[layout.columns[0]]).alias("record_key"),
     )
+
+
+def retry_lines(lines: DataFrame, layout: TableSpec, table: Table) -> tuple[Table, DataFrame]:
+    """Parse lines in a dump's ``layout`` under the types and defaults that the table has now.
+
+    A field whose column has been dropped may hold anything, and an omitted key is generated, in
+    the order of the lines. Returns the rows to append, and every line with its ``verdict``
+    (``recovered``, ``bad_value`` or ``duplicate_key``), ``bad_column`` and ``record_key``.
+    """
+    spec, key = table.spec, table.spec.serial
+    fields = [spec[name] if name in spec.columns else Field(name, "string") for name in layout.columns]
+    parsed = materialize(
+        parse_lines(lines, replace(layout, fields=fields), key_may_be_omitted=True).withColumn(
+            "record_key", F.when(F.isnull("verdict"), F.col("row")[key])
+        )
+    )
+    fitting = parsed.where(F.isnull("verdict")).select("row.*", "line_no")
+    earliest = first_per_key(fitting.dropna(subset=key), [key], "line_no")
+    keyed = insert(table, materialize(earliest.join(table.rows, key, "left_anti")))
+    added = keyed.delta
+    if not (keyless := fitting.where(F.isnull(key)).drop(key)).isEmpty():
+        numbered = insert(keyed.table, keyless, ["line_no"]).delta
+        added = numbered.with_rows(added.rows.unionByName(numbered.rows))
+
+    new_keys = added.rows.select("line_no", F.col(key).alias("_new_key"))
+    outcome = first_label({"recovered": F.isnotnull("_new_key")}, "duplicate_key")
+    outcomes = parsed.join(new_keys, "line_no", "left").select(
+        *lines.columns,
+        F.coalesce("verdict", outcome).alias("verdict"),
+        "bad_column",
+        F.coalesce("record_key", "_new_key").alias("record_key"),
+    )
+    return added, outcomes

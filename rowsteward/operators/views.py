@@ -1,17 +1,20 @@
 """Named views, and writes through a view to the one table beneath it."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsteward.errors import IntegrityError, SchemaMismatchError
+from rowsteward.errors import IntegrityError, RowstewardError, SchemaMismatchError
 from rowsteward.functions.logic import first_label, holds
 from rowsteward.operators.changes import Change, insert, patch, update
-from rowsteward.operators.feeds import INSERT, UPDATE, Feed
-from rowsteward.operators.joins import lookup, union_all, where_exists
+from rowsteward.operators.feeds import INSERT, UPDATE, Feed, apply_updates
+from rowsteward.operators.joins import forget_partitioning, lookup, union_all, where_exists
+from rowsteward.operators.ordering import first_per_key
 from rowsteward.schema import Table
+from rowsteward.sources.scratch import materialize
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
@@ -70,6 +73,46 @@ class WritableView:
         verdict = first_label(failures, "accepted").alias("verdict")
         return union_all([inserts, updates]).select(*control, verdict)
 
+    def run(self, base: Table, changes: DataFrame, feed: Feed) -> tuple[Table, DataFrame]:
+        """Run the inserts and updates of a feed through the view, as if one at a time.
+
+        Returns the new table, and each statement's key and ``verdict``: as in :meth:`judge`, or
+        ``key_present`` for an insert whose key any row has by then. An accepted insert without a
+        key gets a new one, above all in the feed. The view needs the check option and a condition
+        on one column: then no row ever leaves it, and no update changes the verdict on another.
+        """
+        key, sequence = feed.key, F.col(feed.sequence)
+        mentioned = set(re.findall(r"\w+", self.where or "")) & set(base.spec.columns)
+        if not self.check_option or len(mentioned) > 1:
+            raise RowstewardError(f"view {self.name} needs a check option on one column")
+        writes = changes.select(feed.sequence, feed.op, feed.given, *self.columns)
+        writes = materialize(feed.statements(writes, INSERT, UPDATE))
+
+        inserts = feed.inserted_rows(writes.where(feed.is_a(INSERT)), base.spec)
+        offered = inserts.where(self._shows()).select(feed.sequence, *base.spec.columns)
+        earliest = first_per_key(offered.dropna(subset=key), [key], feed.sequence)
+        keyed = insert(base, materialize(earliest.join(base.rows, key, "left_anti")))
+        keyless = offered.where(F.isnull(key)).drop(key)
+        numbered = insert(keyed.table, keyless, [feed.sequence], reserved=changes)
+        born = union_all([keyed.affected, numbered.affected]).select(key, feed.sequence)
+        refused = inserts.join(born, feed.sequence, "left_anti")
+
+        updates = self._updated_rows(keyed.table, writes.where(feed.is_a(UPDATE)), feed)
+        updates = lookup(forget_partitioning(updates), born.toDF(key, "_born"), key)
+        unseen = {"not_visible": F.isnull("_visible") | (sequence < F.col("_born"))}
+        escapes = {"rejected": ~holds(self._shows())}
+        outcomes = [
+            (born, F.lit("accepted")),
+            (refused, first_label(escapes, "key_present")),
+            (updates, first_label(unseen | escapes, "accepted")),
+        ]
+        verdicts = materialize(
+            union_all(rows.select(sequence, key, label.alias("verdict")) for rows, label in outcomes)
+        )
+        accepted = verdicts.where(F.col("verdict") == "accepted")
+        applied = writes.where(feed.is_a(UPDATE)).join(accepted, feed.sequence, "left_semi")
+        return apply_updates(numbered.table, applied, feed), verdicts
+
     def _updated_rows(self, base: Table, updates: DataFrame, feed: Feed) -> DataFrame:
         """The row that each update would leave. ``_visible`` is null if it finds none to change."""
         columns = [column for column in base.spec.columns if column != feed.key]

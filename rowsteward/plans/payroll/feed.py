@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.operators.changes import patch
 from rowsteward.operators.feeds import INSERT, merge, rejected_statements
+from rowsteward.operators.history import version_history
 from rowsteward.operators.ordering import first_per_key
 from rowsteward.operators.views import WritableView
 from rowsteward.plans.staffing.tables import EMPLOYEE_CHANGES, EMPLOYEE_FEED, EMPLOYEES
@@ -13,6 +14,7 @@ from rowsteward.sources.scratch import materialize
 from rowsteward.sources.tables import Version
 
 PAY_COLUMNS = ["emp_id", "first_name", "last_name", "dept_id", "salary"]
+VERSIONED_COLUMNS = ["dept_id", "manager_id", "salary", "status"]
 SALARY_VIEW = WritableView("employee_salaries", PAY_COLUMNS)
 IT_VIEW = WritableView("it_employees", PAY_COLUMNS, where="dept_id = 101", check_option=True)
 
@@ -105,3 +107,64 @@ def it_view_check_option(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether the IT department's view would let each insert and update of the feed through."""
     tables = Version.newest(spark, input_dir)
     return IT_VIEW.judge(tables.table(EMPLOYEES), tables.read(EMPLOYEE_CHANGES), EMPLOYEE_FEED)
+
+
+def it_view_apply_writes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the feed's inserts and updates, in order, through the view ``it_employees``.
+
+    Only the view's columns are written, and only if the row is in the view before and after.
+    Returns the table beneath the view, with the number of writes that each employee received.
+    The other statements go to ``refused_it_writes`` with their ``reason``.
+    """
+    database = Database(spark, input_dir, output_dir)
+    stored = database.apply("write through IT view", _write_through_it_view)
+    employees = stored.read(EMPLOYEES)
+    IT_VIEW.publish(employees)
+    return (
+        employees.join(stored.read("applied_it_writes"), "emp_id", "left")
+        .select(*PAY_COLUMNS, "status", "hire_date", "writes_applied")
+        .fillna({"writes_applied": 0})
+    )
+
+
+def _write_through_it_view(draft: Draft) -> None:
+    changes, is_accepted = draft.read(EMPLOYEE_CHANGES), F.col("verdict") == "accepted"
+    employees, verdicts = IT_VIEW.run(draft.table(EMPLOYEES), changes, EMPLOYEE_FEED)
+    applied = verdicts.where(is_accepted).groupBy("emp_id")
+    reasons = verdicts.where(~is_accepted).select("change_no", F.col("verdict").alias("reason"))
+    draft.write(
+        employees,
+        applied_it_writes=applied.agg(F.count("*").alias("writes_applied")),
+        refused_it_writes=changes.dropDuplicates(["change_no"]).join(reasons, "change_no"),
+    )
+
+
+def employee_version_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every version of each employee's department, manager, salary and status, with its validity.
+
+    A stored row is the first version and has no start, and a current one has no end. An update
+    that changes none of the four values starts no version. The table is ``employee_versions``.
+    """
+    database = Database(spark, input_dir, output_dir)
+    return database.apply("record employee versions", _record_versions).read("employee_versions")
+
+
+def _record_versions(draft: Draft) -> None:
+    employees, changes = draft.table(EMPLOYEES), draft.read(EMPLOYEE_CHANGES)
+    versions = version_history(employees, changes, EMPLOYEE_FEED, VERSIONED_COLUMNS, ["changed_at"])
+    draft.write(
+        employee_versions=versions.selectExpr(
+            "emp_id",
+            "version_no",
+            *VERSIONED_COLUMNS,
+            "began.change_no AS from_change_no",
+            "began.changed_at AS valid_from",
+            "ended.change_no AS to_change_no",
+            "ended.changed_at AS valid_to",
+            "ended.op AS ended_by",
+        )
+    )

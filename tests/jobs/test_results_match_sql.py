@@ -75,5 +75,6 @@ def test_the_jobs_without_sql_are_those_with_tests_of_their_own():
         "approx_salary_bands",
         "campus_database_upgrade",
         "customer_insert_replay",
+        "employee_rule_adoption",
         "missing_salary_estimates",
     }

@@ -6,10 +6,20 @@ Usage: python -m tests.jobs.hot_key_run INPUT_DIR WORK_DIR
 import sys
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+from rowsteward.operators.admission import rejected_in_turn
+from rowsteward.operators.closure import reachable
 from rowsteward.plans.catalog import JOBS
+from rowsteward.plans.staffing import stream_employee_upserts
+from rowsteward.plans.staffing.tables import EMPLOYEE_CHANGES, EMPLOYEES
+from rowsteward.schema import Unique
 from rowsteward.session import build_session
+from tests.support import read_records, statement, write_parquet
 
 JOB_PROPERTY = "rowsteward.job"
+SMALL_BATCHES = 21
+BATCH_ROWS = 100
 
 # Nothing is small enough to broadcast, and a partition of a few kilobytes counts as oversized.
 SCALED_DOWN = {
@@ -25,6 +35,31 @@ SCALED_DOWN = {
 }
 
 
+def role_that_is_hot_on_both_sides(spark: SparkSession) -> DataFrame:
+    others = spark.range(1, 401)
+    edges = others.selectExpr("id AS a", "0L AS b").union(others.selectExpr("0L", "-id"))
+    return reachable(edges, "a", "b")
+
+
+def many_chains_of_inserts(spark: SparkSession) -> DataFrame:
+    """Within each run of eight, a row shares one key with the row before and one with the next."""
+    rows = spark.range(8000).selectExpr("id", "id div 2 AS a", "(id + 1) div 2 + id div 8 AS b")
+    return rejected_in_turn(rows, [Unique(name, [name]) for name in "ab"], "id", block_rows=10_000)
+
+
+def deliver_small_batches(spark: SparkSession, input_dir: str, folder: Path) -> None:
+    """Each delivery has new statements, and one late copy of the very first."""
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    spark.conf.set("parquet.page.row.count.limit", BATCH_ROWS)
+    write_parquet(folder / "in/employees.parquet", EMPLOYEES, read_records(input_dir, "employees"))
+    for batch in range(SMALL_BATCHES):
+        numbers = [0, *range(batch * BATCH_ROWS, (batch + 1) * BATCH_ROWS)]
+        feed = [statement(number, "update", number, status="Moved") for number in numbers]
+        write_parquet(folder / f"in/employee_changes.parquet/{batch}.parquet", EMPLOYEE_CHANGES, feed)
+        spark.sparkContext.setLocalProperty(JOB_PROPERTY, f"delivery {batch}")
+        stream_employee_upserts(spark, folder / "in", folder / "out")
+
+
 def main(input_dir: str, work_dir: str) -> None:
     events = Path(work_dir, "events")
     events.mkdir()
@@ -42,6 +77,10 @@ def main(input_dir: str, work_dir: str) -> None:
     for name, job in JOBS.items():
         spark.sparkContext.setLocalProperty(JOB_PROPERTY, name)
         job(spark, input_dir).write.format("noop").mode("append").save()
+    for case in (role_that_is_hot_on_both_sides, many_chains_of_inserts):
+        spark.sparkContext.setLocalProperty(JOB_PROPERTY, case.__name__)
+        case(spark).write.format("noop").mode("append").save()
+    deliver_small_batches(spark, input_dir, Path(work_dir, "stream"))
     spark.stop()
 
 

@@ -12,7 +12,7 @@ import pytest
 
 from rowsteward.plans import staffing
 from rowsteward.plans.catalog import JOBS
-from tests.jobs.hot_key_run import JOB_PROPERTY
+from tests.jobs.hot_key_run import BATCH_ROWS, JOB_PROPERTY, SMALL_BATCHES
 from tests.support import INPUT_TABLES, read_records, write_parquet
 
 FILES_PER_TABLE = 24
@@ -38,10 +38,12 @@ MAX_TASK_SHARE = 0.25
 
 @dataclass
 class Execution:
-    """The physical plans of one job, and for each stage the shuffled rows that each task read."""
+    """The physical plans of one job, and by stage the rows that each task got and passed on."""
 
     plans: list[str] = field(default_factory=list)
     stages: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
+    written: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
+    scanned_rows: int = 0
 
 
 def read_event_log(path: Path) -> dict[str, Execution]:
@@ -53,8 +55,14 @@ def read_event_log(path: Path) -> dict[str, Execution]:
                 job_of_stage[event["Stage Info"]["Stage ID"]] = job
                 job_of_query[event["Properties"].get("spark.sql.execution.id")] = job
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-                rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                executions[job_of_stage[event["Stage ID"]]].stages[event["Stage ID"]].append(rows)
+                stage, metrics = event["Stage ID"], event["Task Metrics"]
+                execution = executions[job_of_stage[stage]]
+                execution.stages[stage].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+                execution.written[stage].append(
+                    metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                    + metrics["Output Metrics"]["Records Written"]
+                )
+                execution.scanned_rows += metrics["Input Metrics"]["Records Read"]
             elif "physicalPlanDescription" in event:
                 plans[str(event["executionId"])] = event["physicalPlanDescription"]
     for query in plans.keys() & job_of_query.keys():
@@ -81,7 +89,7 @@ def executions(spark, sample_dir, tmp_path_factory, pytestconfig):
     return read_event_log(log)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [*JOBS, "many_chains_of_inserts"])
 def test_no_task_is_left_with_the_hot_key(executions, name):
     assert executions[name].stages
     for rows_per_task in executions[name].stages.values():
@@ -89,6 +97,16 @@ def test_no_task_is_left_with_the_hot_key(executions, name):
         assert total < MIN_STAGE_ROWS or max(rows_per_task) <= MAX_TASK_SHARE * total
 
 
+def test_no_task_writes_all_the_pairs_of_a_role(executions):
+    largest = max(executions["role_that_is_hot_on_both_sides"].written.values(), key=max)
+    assert max(largest) <= MAX_TASK_SHARE * 400**2
+
+
+def test_a_late_batch_reads_about_as_much_as_it_holds(executions):
+    early, late = (executions[f"delivery {batch}"].scanned_rows for batch in (2, SMALL_BATCHES - 1))
+    assert 0 < late <= early + BATCH_ROWS < SMALL_BATCHES * BATCH_ROWS / 2
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_plan_needs_a_broadcast_a_product_or_a_row_function(executions, name):
     assert executions[name].plans

@@ -7,11 +7,7 @@ import pytest
 
 from rowsteward.plans import access, shop, staffing
 from rowsteward.plans.access.tables import PRIVILEGES
-from tests.support import bag, mapping, values, write_inputs
-
-
-def records(columns, *rows):
-    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+from tests.support import bag, mapping, records, values, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -147,3 +143,69 @@ def test_privileges_through_a_ladder_of_roles(spark, tmp_path):
     assert held_by("user3") == bag((2, privilege, "inherited") for privilege in PRIVILEGES)
     assert held_by("admins") == bag((n, p, "superuser") for n in (1, 2) for p in PRIVILEGES)
     assert access.access_wildcard_gaps(spark, folder).collect() == [("readers", 2, "SELECT", 2)]
+
+
+def test_true_totals_count_every_row_once(spark, company):
+    assert sorted(staffing.department_true_totals(spark, company).collect()) == [
+        (101, 3, 160000, 2, 250000, Decimal("300.1"), Decimal("300.1"), Decimal("83333.33")),
+        (102, 1, 60000, 1, 75000, 0, 0, 75000),
+        (103, 0, 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_leaders_contributors_and_missing_parents(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        departments=records("dept_id head_emp_id", (1, 1), (2, 3), (3, 9), (4, None)),
+        employees=records("emp_id dept_id manager_id", (1, 1, None), (2, 7, 1), (3, 7, 2), (4, 1, 2)),
+    )
+    roles = mapping(staffing.leadership_roles(spark, folder), "emp_id", "role")
+    assert roles == {1: "head_and_manager", 2: "manager_only", 3: "head_only", 9: "head_only"}
+    assert values(staffing.individual_contributors(spark, folder), "emp_id") == [3, 4]
+    orphans = sorted(staffing.orphan_references(spark, folder).collect())
+    assert orphans == [("departments.head_emp_id", 9, 1), ("employees.dept_id", 7, 2)]
+
+
+def test_order_totals_and_statuses(spark, tmp_path):
+    six = Decimal(6)
+    folder = write_inputs(
+        tmp_path,
+        shop_orders=records(
+            "row_no order_id total_amount status",
+            (1, 1, six, "pending"),
+            (2, 2, six, "pending"),
+            (3, 3, None, "shipped"),
+            (4, 4, six, "lost"),
+        ),
+        order_details=records(
+            "row_no order_detail_id order_id quantity unit_price",
+            *((row_no, 1, 1, 1, six) for row_no in (1, 2)),
+            *((n + 1, n, n, 2, six) for n in (2, 3, 5)),
+        ),
+    )
+    assert sorted(shop.order_total_reconciliation(spark, folder).collect()) == [
+        (2, "mismatch", 6, 12, 1),
+        (3, "no_total", None, 12, 1),
+        (4, "no_lines", 6, 0, 0),
+        (5, "no_order", None, 12, 1),
+    ]
+    summary = mapping(shop.order_status_summary(spark, folder), "stage", "order_rows", "total_amount")
+    assert summary == {1: (2, 12), 2: (0, 0), 3: (1, 0), 4: (0, 0), 5: (0, 0)}
+
+
+def test_the_role_directory_shows_what_is_in_force(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        db_objects=records("object_id owner_role", (1, "staff"), (2, "staff"), (3, "pg_admin")),
+        access_log=records(
+            "seq action kind grantee granted",
+            (1, "grant", "attribute", "ada", "LOGIN"),
+            (2, "grant", "attribute", "ada", "SUPERUSER"),
+            (3, "revoke", "attribute", "ada", "SUPERUSER"),
+            (4, "grant", "membership", "ada", "staff"),
+        ),
+    )
+    assert sorted(access.access_role_directory(spark, folder).collect()) == [
+        ("ada", True, False, False, False, 0, 0),
+        ("staff", False, False, False, False, 1, 2),
+    ]

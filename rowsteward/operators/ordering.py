@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowsteward.errors import RowstewardError
 from rowsteward.functions.logic import ascending
 from rowsteward.functions.numbers import or_zero
 from rowsteward.operators.joins import lookup, union_all
@@ -38,6 +39,8 @@ def number_and_continue(
     for index, first_position, size in extents:
         shifts[index] = start - first_position
         start += size
+    if start > 2**63:
+        raise RowstewardError(f"the numbers in {name} would exceed a bigint")
     shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_range]")
     return ranges.withColumn(name, F.col("_position") + shift).drop("_range", "_position"), start
 

@@ -2,6 +2,8 @@
 
 import pytest
 
+from rowsteward.errors import RowstewardError
+from rowsteward.plans.campus import campus_quarantine_replay
 from rowsteward.plans.catalog import JOBS, equivalent_sql
 from tests.awkward_tables import awkward_tables, crowded_tables
 from tests.support import assert_matches_sql, session_settings, write_inputs
@@ -42,12 +44,27 @@ def test_on_sample_tables(spark, sample_dir, job):
     assert_matches_sql(job, result, sample_dir)
 
 
-@each_job
+@pytest.mark.parametrize(
+    "job",
+    [job for job in WITH_SQL if job is not campus_quarantine_replay],
+    ids=lambda job: job.__name__,
+)
 def test_on_awkward_tables(spark, awkward_dir, job):
     with session_settings(spark, UNFRIENDLY_SESSION):
         assert_matches_sql(job, job(spark, awkward_dir), awkward_dir)
 
 
+def test_the_awkward_dump_is_replayed_only_without_its_largest_key(spark, awkward_dir, tmp_path):
+    with pytest.raises(RowstewardError, match="exceed a bigint"):
+        campus_quarantine_replay(spark, awkward_dir)
+    dump = awkward_tables(seed=1)["campus_dump"]
+    with_room = [row for row in dump if not (row["line"] or "").startswith(str(2**63 - 1))]
+    folder = write_inputs(tmp_path, campus_dump=with_room)
+    with session_settings(spark, UNFRIENDLY_SESSION):
+        replayed = campus_quarantine_replay(spark, folder)
+        assert_matches_sql(campus_quarantine_replay, replayed, folder)
+
+
 @each_job
 def test_on_empty_tables(spark, empty_dir, job):
     assert_matches_sql(job, job(spark, empty_dir), empty_dir)

@@ -38,7 +38,7 @@ class Ngrams:
     """The distinct n-grams of a stream, shortest first, and then by history and last token.
 
     ``key`` identifies an n-gram in the whole corpus, and is odd just for single tokens. ``suffix``
-    is the state without its oldest token, and ``count`` how often the stream's training part has it.
+    is the state without its oldest token, and ``count`` covers the stream's training texts.
     """
 
     history: np.ndarray
@@ -49,7 +49,9 @@ class Ngrams:
     count: np.ndarray
 
 
-def find_ngrams(stream: np.ndarray, vocabulary: np.ndarray, trains: np.ndarray, order: int) -> Ngrams:
+def find_ngrams(
+    stream: np.ndarray, vocabulary: np.ndarray, trains: np.ndarray, order: int
+) -> Ngrams:
     """The n-grams within the texts of a stream that starts with an end token."""
     n_tokens = len(vocabulary)
     roots, keys = np.full(n_tokens, ROOT), vocabulary | 1

@@ -104,8 +104,12 @@ MAX_REPEATED_PERCENT = 50
 
 RULES = (
     Rule("too_short", N_WORDS, lambda n, text: n < MIN_WORDS),
-    Rule("repetitive", N_REPEAT_WORDS, lambda n, text: 100 * n > MAX_REPEATED_PERCENT * text.n_words),
-    Rule("word_length", WORD_CHARS, lambda n, text: ~n.between(2 * text.n_words, 15 * text.n_words)),
+    Rule(
+        "repetitive", N_REPEAT_WORDS, lambda n, text: 100 * n > MAX_REPEATED_PERCENT * text.n_words
+    ),
+    Rule(
+        "word_length", WORD_CHARS, lambda n, text: ~n.between(2 * text.n_words, 15 * text.n_words)
+    ),
     Rule("symbols", N_SYMBOLS, lambda n, text: 10 * n > text.n_words),
     Rule("duplicate_lines", N_DUP_LINES, lambda n, text: (n > 2) & (n > 0.4 * F.size(text.lines))),
     Rule("shouting", N_CAPITALS, lambda n, text: n > 2 * text.n_words),

@@ -77,7 +77,9 @@ class ToxicityModel:
         return pa.array(scores)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
+) -> ToxicityModel:
     """Train on the texts of a bounded sample of ``labels`` (``doc_id``, and ``toxic`` as 0 or 1).
 
     Null labels and texts without words teach nothing. Unless there are both toxic and clean
@@ -125,7 +127,8 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: Settings = Settings()) -
         sizes = settings.texts_per_pass - n_toxic, n_toxic
         drawn = np.concatenate([random.choice(texts, n) for texts, n in zip(classes, sizes)])
         windows = _windows(tokens, np.unique(drawn), settings)
-        logits = _window_logits(weights, _embed(weights, inputs, len(tokens.hashes)), tokens, windows)
+        vectors = _embed(weights, inputs, len(tokens.hashes))
+        logits = _window_logits(weights, vectors, tokens, windows)
         ranked = np.lexsort((-logits, windows.text))
         worst = ranked[np.searchsorted(windows.text[ranked], drawn)]
         pace = min(1, 2 * (1 - done / settings.passes))
@@ -168,7 +171,9 @@ def _window_logits(
 
 def _embed(weights: Weights, inputs: dict[str, Inputs], n_words: int) -> np.ndarray:
     """The vector of each distinct word."""
-    sums = [_sum_rows(weights[name][own.places], own.words, n_words) for name, own in inputs.items()]
+    sums = [
+        _sum_rows(weights[name][own.places], own.words, n_words) for name, own in inputs.items()
+    ]
     return np.tanh(np.hstack(sums))
 
 
@@ -206,4 +211,5 @@ def _gradients(
 
 
 def _sum_rows(rows: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.stack([np.bincount(groups, column, n_groups) for column in rows.T], 1, dtype=rows.dtype)
+    sums = [np.bincount(groups, column, n_groups) for column in rows.T]
+    return np.stack(sums, axis=1, dtype=rows.dtype)

@@ -107,8 +107,8 @@ def propagate(
     while not received[-1].where(F.col("mass") > tolerance).isEmpty():
         moved = lookup(arcs, received[-1], sender, "inner")
         share = damping * F.col("mass") / F.col("count")
-        arrived = moved.groupBy("verdict", F.col("to").alias("host")).agg(F.sum(share).alias("mass"))
-        received.append(materialize(arrived))
+        arrivals = moved.groupBy("verdict", F.col("to").alias("host"))
+        received.append(materialize(arrivals.agg(F.sum(share).alias("mass"))))
     totals = (
         F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0)).alias(name)
         for name, verdict in (("trust", ALLOW), ("distrust", BLOCK))

@@ -28,7 +28,8 @@ def shingles_of(text: str | None) -> set[tuple[str, ...]]:
 def duplicate_groups(texts: Mapping[int, str | None], threshold: str) -> dict[int, tuple[int, int]]:
     """Each document's number of shingles, and the smallest id that it reaches."""
     sets = {doc_id: shingles_of(text) for doc_id, text in texts.items()}
-    holders, group, least = defaultdict(list), {doc_id: {doc_id} for doc_id in sets}, Fraction(threshold)
+    holders, least = defaultdict(list), Fraction(threshold)
+    group = {doc_id: {doc_id} for doc_id in sets}
     for doc_id, own in sets.items():
         for other, common in Counter(o for shingle in own for o in holders[shingle]).items():
             union = len(own) + len(sets[other]) - common
@@ -44,7 +45,9 @@ def repeated_words(text: str | None) -> int:
     words = words_of(text)
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    return len({at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(3)})
+    return len(
+        {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
+    )
 
 
 class NgramModel:
@@ -53,7 +56,10 @@ class NgramModel:
     def __init__(self, texts: Iterable[str | None], smoothing: Smoothing):
         self.smoothing = smoothing
         self.counts = Counter(
-            ngram[skip:] for text in texts for ngram in self.ngrams(text) for skip in range(len(ngram))
+            ngram[skip:]
+            for text in texts
+            for ngram in self.ngrams(text)
+            for skip in range(len(ngram))
         )
         singles = [count for ngram, count in self.counts.items() if len(ngram) == 1]
         self.total, self.distinct = sum(singles), len(singles)
@@ -66,7 +72,8 @@ class NgramModel:
     def chance(self, ngram: tuple) -> float:
         if len(ngram) == 1:
             return (self.counts[ngram] + 0.5) / (self.total + 0.5 * (self.distinct + 1))
-        shorter, prior, backoff = self.chance(ngram[1:]), self.smoothing.prior, self.smoothing.backoff
+        shorter = self.chance(ngram[1:])
+        prior, backoff = self.smoothing.prior, self.smoothing.backoff
         own = (self.counts[ngram] + prior * shorter) / (self.counts[ngram[:-1]] + prior)
         return (1 - backoff) * own + backoff * shorter
 

@@ -31,7 +31,9 @@ ODD_TEXTS = [
 
 def prose(seed: int, words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     random = Random(seed)
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words)
+    )
 
 
 def with_words(text: str, replacements: dict[int, str]) -> str:

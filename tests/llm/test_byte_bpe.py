@@ -5,7 +5,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowsteward.errors import RowstewardError
-from rowsteward.llm.byte_bpe import PRE_TOKEN, decode, encode, read_ranks, round_trip, serialise_model
+from rowsteward.llm.byte_bpe import (
+    PRE_TOKEN,
+    decode,
+    encode,
+    read_ranks,
+    round_trip,
+    serialise_model,
+)
 from rowsteward.llm.tables import tokenizer_file
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import bag, frame, mapping

@@ -27,10 +27,14 @@ def test_folding_equals_a_replay_whatever_the_order_of_delivery(spark):
     for seq in range(600):
         key = random.choice([1, 2, None]), random.randrange(20), random.choice("ab")
         kind = random.choice(["message", "edit", "regenerate", "delete", "typing", *["delta"] * 5])
-        role, text = random.choice(["user", "assistant", None]), random.choice(["x", f"{seq} ", None])
+        role, text = random.choice(
+            ["user", "assistant", None]
+        ), random.choice(["x", f"{seq} ", None])
         log.append((*key, seq, kind, role, text))
         if kind != "typing":
-            message = messages.setdefault(key, {"opened": seq, "role": "", "text": "", "gone": False})
+            message = messages.setdefault(
+                key, {"opened": seq, "role": "", "text": "", "gone": False}
+            )
             message["role"] = message["role"] or role or ""
             if kind != "delta":
                 message |= {"text": "", "gone": kind == "delete"}
@@ -54,7 +58,9 @@ def test_a_regenerated_answer_is_rendered_with_its_loss_span(spark):
         (1, 1, "a", 5, "delta", None, "Ol"),
     ]
     (row,) = format_chats(frame(spark, EVENTS, log)).collect()
-    assert row.formatted == r"<|turn|>user<|text|>Héllo <\/s><|end|><|turn|>assistant<|text|>Olé!<|end|>"
+    assert row.formatted == (
+        r"<|turn|>user<|text|>Héllo <\/s><|end|><|turn|>assistant<|text|>Olé!<|end|>"
+    )
     assert row.loss_spans == [(63, 4, 64, 5)]
 
 

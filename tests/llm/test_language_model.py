@@ -33,7 +33,8 @@ def test_the_formula_is_a_distribution(history):
 def test_familiar_word_order_scores_higher(spark):
     docs = documents(spark, ["a b c d", "d b a c", "a b c d", "a b c d"])
     scores = mapping(score_documents(docs, F.col("doc_id") > 1), "doc_id", "score", "base_score")
-    assert scores[0][0] > scores[0][1] == pytest.approx(scores[1][1]) and scores[1][1] > scores[1][0]
+    assert scores[0][0] > scores[0][1] == pytest.approx(scores[1][1])
+    assert scores[1][1] > scores[1][0]
 
 
 def test_without_training_rows_every_row_still_returns(spark):

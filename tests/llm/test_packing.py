@@ -19,6 +19,8 @@ from rowsteward.llm.word_tokens import encodes_word_by_word, text_encoder
 from tests.llm.samples import ODD_TEXTS, keyed_documents, prose, with_clashes
 from tests.support import bag, frame
 
+TRICKY_CHARACTERS = st.sampled_from("aAsStéÉß'<.1 \n\u0301\u0338\u00a0")
+
 
 def library_encoder(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
@@ -49,7 +51,7 @@ def word_encoders():
 
 
 @settings(max_examples=500)
-@given(st.lists(st.text(st.sampled_from("aAsStéÉß'<.1 \n\u0301\u0338\u00a0") | st.characters(codec="utf-8"))))
+@given(st.lists(st.text(TRICKY_CHARACTERS | st.characters(codec="utf-8"))))
 def test_encoding_word_by_word_equals_the_library(word_encoders, texts):
     ours, theirs = word_encoders
     assert ours(pa.array(texts, pa.string())).to_pylist() == [as_bytes(theirs(t)) for t in texts]

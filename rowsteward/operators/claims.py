@@ -74,11 +74,14 @@ def _decide(events: DataFrame) -> DataFrame:
     time, granted, backwards = F.col("sequence"), F.col("granted"), [F.desc("sequence")]
     later = {"next": time, "next_granted": F.when(granted, time)}
     bounded = materialize(with_each_preceding(events, ["owner"], backwards, later, F.min))
-    bounded = materialize(with_preceding(bounded, ["owner", "value"], backwards, time, F.min, "renewal"))
+    bounded = materialize(
+        with_preceding(bounded, ["owner", "value"], backwards, time, F.min, "renewal")
+    )
     ends = {
         "surely_held": F.when(granted, F.least("next", F.lit(_NEVER))),
         "maybe_held": F.least("next_granted", "renewal", F.lit(_NEVER)),
     }
-    verdict = F.when(F.col("surely_held") > time, False).when(~holds(F.col("maybe_held") > time), True)
+    is_taken, is_free = F.col("surely_held") > time, ~holds(F.col("maybe_held") > time)
+    verdict = F.when(is_taken, False).when(is_free, True)
     judged = with_each_preceding(bounded, ["value"], ["sequence"], ends, F.max)
     return judged.withColumn("granted", F.coalesce(granted, verdict)).select(events.columns)

@@ -36,7 +36,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    upper = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
+    upper = F.coalesce(F.nullif("component", "lowest"), "node")
     tied = lookup(links, _lowest(links), "node")
     return tied.select(upper.alias("node"), F.col("lowest").alias("component")).distinct()
 
@@ -44,5 +44,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour at all."""
     ends = links.select(F.posexplode(F.array("component", "node")).alias("is_upper", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_upper").alias("upper"))
-    return degrees.where("upper = 1 AND degree > 1").isEmpty()
+    is_inner = (F.max("is_upper") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()

@@ -174,7 +174,9 @@ def rejections(
 
     Only key columns and the outcomes of checks go through the joins.
     """
-    checks = {f"_check_{n}": _breaks(rule) for n, rule in enumerate(rules) if isinstance(rule, Check)}
+    checks = {
+        f"_check_{n}": _breaks(rule) for n, rule in enumerate(rules) if isinstance(rule, Check)
+    }
     columns = (column for rule in rules if not isinstance(rule, Check) for column in rule.columns)
     keys = [rule for rule in rules if isinstance(rule, Unique)]
     judged = rows.withColumns(checks).select(*dict.fromkeys([sequence, *columns]), *checks)
@@ -203,7 +205,8 @@ def rejections(
 
 
 def _reject(judged: DataFrame, broken: Column, verdict: str) -> DataFrame:
-    return judged.withColumn("verdict", F.coalesce("verdict", F.when(broken, verdict))).drop("_found")
+    first_failure = F.coalesce("verdict", F.when(broken, verdict))
+    return judged.withColumn("verdict", first_failure).drop("_found")
 
 
 def _reject_stored_keys(judged: DataFrame, keys: Sequence[Unique], stored: DataFrame) -> DataFrame:

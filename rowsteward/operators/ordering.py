@@ -136,8 +136,8 @@ def top_per_group(
 def _leaders_by_ranges(
     rows: DataFrame, by: Sequence[str], order: Order, count: int, name: str
 ) -> DataFrame:
-    leaders = with_preceding(rows, by, order, F.expr("1L"), F.sum, name).where(or_zero(name) < count)
-    return leaders.withColumn(name, (or_zero(name) + 1).cast("int"))
+    counted = with_preceding(rows, by, order, F.expr("1L"), F.sum, name)
+    return counted.where(or_zero(name) < count).withColumn(name, (or_zero(name) + 1).cast("int"))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:

@@ -107,7 +107,9 @@ class WritableView:
             (updates, first_label(unseen | escapes, "accepted")),
         ]
         verdicts = materialize(
-            union_all(rows.select(sequence, key, label.alias("verdict")) for rows, label in outcomes)
+            union_all(
+                rows.select(sequence, key, label.alias("verdict")) for rows, label in outcomes
+            )
         )
         accepted = verdicts.where(F.col("verdict") == "accepted")
         applied = writes.where(feed.is_a(UPDATE)).join(accepted, feed.sequence, "left_semi")

@@ -63,7 +63,7 @@ def _load(draft: Draft, spec: TableSpec, as_of: date) -> None:
 def _split(
     draft: Draft, staged: Table, as_of: date, stored: DataFrame | None = None
 ) -> tuple[Table, DataFrame]:
-    """The rows that keep the table's rules, under those rules, and the others with their verdict."""
+    """The good rows, as a table whose rules are enforced, and the others with their verdict."""
     spec, rows = replace(staged.spec, enforced=True), staged.rows
     verdicts = rejections(rows, spec.rules, "row_no", draft.parents(spec), stored)
     # Staged rows cannot omit a column, so there a null asks for the default.
@@ -96,7 +96,8 @@ def shop_incremental_load(
         stored = database.apply(step, _load_dated_batch, batch_no, second_from, as_of)
     checks = {r.name for spec in SHOP_TABLES for r in spec.rules if isinstance(r, Check)}
     wording = {"duplicate_key_stored": "key_stored", "duplicate_email_stored": "email_stored"}
-    return stored.read(LOAD_LOG).replace(wording | dict.fromkeys(checks, "invalid"), subset="verdict")
+    wording |= dict.fromkeys(checks, "invalid")
+    return stored.read(LOAD_LOG).replace(wording, subset="verdict")
 
 
 def load_batch(draft: Draft, batch: Mapping[str, DataFrame], batch_no: int, as_of: date) -> None:

@@ -48,8 +48,8 @@ _DIGEST = {"statements": "sum(statements)"} | {
     name: f"max({name})" for name in ("last_delete", *map(last_set, PAY_AND_PLACEMENT))
 }
 _FINAL_VALUES = (
-    f"IF({last_set(name)}.sequence > birth.sequence, {last_set(name)}.value, birth.{name}) AS {name}"
-    for name in PAY_AND_PLACEMENT
+    f"IF({update}.sequence > birth.sequence, {update}.value, birth.{name}) AS {name}"
+    for name, update in zip(PAY_AND_PLACEMENT, map(last_set, PAY_AND_PLACEMENT))
 )
 # An employee is their first birth after their last delete, under all later updates. A birth is the
 # starting row or an insert; all are kept, since a late delete can make any of them the one that

@@ -115,7 +115,9 @@ def retry_lines(lines: DataFrame, layout: TableSpec, table: Table) -> tuple[Tabl
     (``recovered``, ``bad_value`` or ``duplicate_key``), ``bad_column`` and ``record_key``.
     """
     spec, key = table.spec, table.spec.serial
-    fields = [spec[name] if name in spec.columns else Field(name, "string") for name in layout.columns]
+    fields = [
+        spec[name] if name in spec.columns else Field(name, "string") for name in layout.columns
+    ]
     parsed = materialize(
         parse_lines(lines, replace(layout, fields=fields), key_may_be_omitted=True).withColumn(
             "record_key", F.when(F.isnull("verdict"), F.col("row")[key])

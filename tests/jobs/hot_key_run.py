@@ -55,7 +55,9 @@ def deliver_small_batches(spark: SparkSession, input_dir: str, folder: Path) ->
     for batch in range(SMALL_BATCHES):
         numbers = [0, *range(batch * BATCH_ROWS, (batch + 1) * BATCH_ROWS)]
         feed = [statement(number, "update", number, status="Moved") for number in numbers]
-        write_parquet(folder / f"in/employee_changes.parquet/{batch}.parquet", EMPLOYEE_CHANGES, feed)
+        write_parquet(
+            folder / f"in/employee_changes.parquet/{batch}.parquet", EMPLOYEE_CHANGES, feed
+        )
         spark.sparkContext.setLocalProperty(JOB_PROPERTY, f"delivery {batch}")
         stream_employee_upserts(spark, folder / "in", folder / "out")
 

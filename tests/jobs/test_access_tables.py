@@ -29,4 +29,4 @@ def test_retired_roles_lose_everything_and_the_others_nothing(spark, sample_dir,
 
     again = tmp_path / "again"
     assert access.access_retire_dormant_roles(spark, after, again, custodian="keeper").isEmpty()
-    assert read_table(spark, again, ACCESS_LOG).count() == read_table(spark, after, ACCESS_LOG).count()
+    assert bag(read_table(spark, again, ACCESS_LOG)) == bag(read_table(spark, after, ACCESS_LOG))

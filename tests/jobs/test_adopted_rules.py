@@ -44,7 +44,9 @@ def run_singly(folder):
         if change["op"] == "update" and change["emp_id"] not in kept:
             outcomes.append(("employee_changes", number, "no_target", None))
         elif change["op"] == "update" or (change["op"], change["emp_id"]) == ("insert", None):
-            rule = try_to_store(kept.get(change["emp_id"], NEW_ROW | {"emp_id": last_id + 1}) | given)
+            rule = try_to_store(
+                kept.get(change["emp_id"], NEW_ROW | {"emp_id": last_id + 1}) | given
+            )
             last_id += last_id + 1 in kept
             outcomes.append(("employee_changes", number, "refused" if rule else "applied", rule))
     return outcomes, [row.values() for row in kept.values()]

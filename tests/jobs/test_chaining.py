@@ -26,7 +26,11 @@ def test_a_feed_that_grows_in_place_adds_just_its_new_hires(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "removal",
-    [payroll.archive_inactive_employees, payroll.purge_employee_records, payroll.employee_changes_merge],
+    [
+        payroll.archive_inactive_employees,
+        payroll.purge_employee_records,
+        payroll.employee_changes_merge,
+    ],
 )
 def test_the_id_of_a_removed_employee_never_returns(spark, tmp_path, removal):
     folder = write_inputs(
@@ -37,7 +41,8 @@ def test_the_id_of_a_removed_employee_never_returns(spark, tmp_path, removal):
     removal(spark, folder, tmp_path / "out")
     assert 2 not in values(read_table(spark, tmp_path / "out", EMPLOYEES), "emp_id")
     later_feed = write_inputs(tmp_path / "feed", employee_changes=[statement(2)])
-    assert values(payroll.hire_intake(spark, tmp_path / "out", feed_dir=later_feed), "emp_id") == [3]
+    hires = payroll.hire_intake(spark, tmp_path / "out", feed_dir=later_feed)
+    assert values(hires, "emp_id") == [3]
 
 
 def test_resuming_with_other_options_is_refused(spark, tmp_path):
@@ -103,7 +108,9 @@ def test_recovered_lines_get_the_new_defaults_and_are_recovered_once(spark, tmp_
 
     # Made-up lines: stored, too long until the migration (twice), without a key, and beyond repair.
     lines = [student("5"), *[student("7", "1" * 16)] * 2, student("\\D"), student("\\N")]
-    dump = records("line_no table_name line", *((n, "students", line) for n, line in enumerate(lines)))
+    dump = records(
+        "line_no table_name line", *((n, "students", line) for n, line in enumerate(lines))
+    )
     first, second = tmp_path / "first", tmp_path / "second"
     campus.campus_quarantine_replay(spark, write_inputs(tmp_path / "in", campus_dump=dump), first)
     students = read_table(spark, first, STUDENTS)

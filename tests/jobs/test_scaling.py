@@ -57,7 +57,9 @@ def read_event_log(path: Path) -> dict[str, Execution]:
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
                 stage, metrics = event["Stage ID"], event["Task Metrics"]
                 execution = executions[job_of_stage[stage]]
-                execution.stages[stage].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+                execution.stages[stage].append(
+                    metrics["Shuffle Read Metrics"]["Total Records Read"]
+                )
                 execution.written[stage].append(
                     metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                     + metrics["Output Metrics"]["Records Written"]

@@ -157,7 +157,9 @@ def test_leaders_contributors_and_missing_parents(spark, tmp_path):
     folder = write_inputs(
         tmp_path,
         departments=records("dept_id head_emp_id", (1, 1), (2, 3), (3, 9), (4, None)),
-        employees=records("emp_id dept_id manager_id", (1, 1, None), (2, 7, 1), (3, 7, 2), (4, 1, 2)),
+        employees=records(
+            "emp_id dept_id manager_id", (1, 1, None), (2, 7, 1), (3, 7, 2), (4, 1, 2)
+        ),
     )
     roles = mapping(staffing.leadership_roles(spark, folder), "emp_id", "role")
     assert roles == {1: "head_and_manager", 2: "manager_only", 3: "head_only", 9: "head_only"}
@@ -189,7 +191,9 @@ def test_order_totals_and_statuses(spark, tmp_path):
         (4, "no_lines", 6, 0, 0),
         (5, "no_order", None, 12, 1),
     ]
-    summary = mapping(shop.order_status_summary(spark, folder), "stage", "order_rows", "total_amount")
+    summary = mapping(
+        shop.order_status_summary(spark, folder), "stage", "order_rows", "total_amount"
+    )
     assert summary == {1: (2, 12), 2: (0, 0), 3: (1, 0), 4: (0, 0), 5: (0, 0)}
 
 

@@ -6,7 +6,14 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from rowsteward.llm.fingerprints import IDF_BAND, MIN_TERMS, TERM, build_lexicon, fingerprint, likeness
+from rowsteward.llm.fingerprints import (
+    IDF_BAND,
+    MIN_TERMS,
+    TERM,
+    build_lexicon,
+    fingerprint,
+    likeness,
+)
 from tests.llm.samples import ODD_TEXTS, documents, keyed_documents, prose, with_clashes
 from tests.support import bag, frame, mapping
 
@@ -35,7 +42,8 @@ def prints(spark, lexicon):
 def test_fingerprints_are_equal_just_when_the_lexicon_terms_are(lexicon, prints):
     terms = [set(regex.findall(TERM, (text or "").lower())) for text in TEXTS]
     frequencies, (low, high) = Counter(term for own in terms for term in own), IDF_BAND
-    band = {t for t, count in frequencies.items() if count > 1 and low <= log(len(TEXTS) / count) <= high}
+    idf = {term: log(len(TEXTS) / count) for term, count in frequencies.items() if count > 1}
+    band = {term for term in idf if low <= idf[term] <= high}
     assert lexicon.count() == len(band)
     keys = [own & band if len(own & band) >= MIN_TERMS else t or "" for own, t in zip(terms, TEXTS)]
     for one, other in combinations(range(len(TEXTS)), 2):

@@ -25,7 +25,9 @@ def examples(seeds, words):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [*examples(range(30), 40), ("unlabelled", None), (None, "fi"), ("123", "et")]
-    return fit_language_identifier(frame(spark, LABELLED, [(n, *row) for n, row in enumerate(rows)]))
+    return fit_language_identifier(
+        frame(spark, LABELLED, [(n, *row) for n, row in enumerate(rows)])
+    )
 
 
 def test_families_come_first_and_relatives_meet_in_pairs(model):
@@ -60,5 +62,7 @@ def test_without_examples_everything_is_undetermined(spark):
 
 def test_accuracy_on_the_held_out_sample_documents(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_records(sample_dir, "documents")}
-    predicted = mapping(language_predictions(spark, sample_dir).where("held_out"), "doc_id", "lang_pred")
+    predicted = mapping(
+        language_predictions(spark, sample_dir).where("held_out"), "doc_id", "lang_pred"
+    )
     assert sum(truth[doc_id] == lang for doc_id, lang in predicted.items()) >= 0.98 * len(predicted)

@@ -36,7 +36,9 @@ def corpus() -> list[str | None]:
 def test_groups_equal_those_of_comparing_all_pairs(spark, settings):
     texts = corpus()
     docs = with_clashes(documents(spark, texts), "kept", "member", "version")
-    groups = mapping(near_duplicate_groups(docs, settings), "doc_id", "n_shingles", "component_id", "kept")
+    groups = mapping(
+        near_duplicate_groups(docs, settings), "doc_id", "n_shingles", "component_id", "kept"
+    )
     expected = duplicate_groups(dict(enumerate(texts)), str(settings.threshold))
     assert groups == {n: (size, first, first == n) for n, (size, first) in expected.items()}
 

@@ -59,7 +59,9 @@ def test_encoding_word_by_word_equals_the_library(word_encoders, texts):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_are_the_ids_cut_at_the_capacity(spark, name):
-    rows = [*enumerate([*ODD_TEXTS, prose(0, 20_000), "a" + " a" * 62]), (3, "word"), (None, "a " * 64)]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(0, 20_000), "a" + " a" * 62]), (3, "word"), (None, "a " * 64)
+    ]
     docs, encode = with_clashes(keyed_documents(spark, rows), "ids", "piece"), library_encoder(name)
     expected = Counter()
     for doc_id, text in rows:
@@ -84,7 +86,9 @@ def test_merging_residues_makes_up_for_small_groups(spark):
     random = Random(0)
     lengths = [random.randint(1, 40) for _ in range(300)]
     pieces = frame(spark, "length int", [(length,) for length in lengths]).coalesce(1)
-    packed = pack(with_clashes(pieces, "item", "bin", "row", "offset"), 512, group_items=30).collect()
+    packed = pack(
+        with_clashes(pieces, "item", "bin", "row", "offset"), 512, group_items=30
+    ).collect()
     assert sorted(row.length for row in packed) == sorted(lengths)
     assert {(row.item, row.bin, row.row) for row in packed} == {("extra",) * 3}
     assert len(sequences_of(packed, 512)) <= ceil(sum(lengths) / 512) + 1

@@ -17,7 +17,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     texts, labels = zip(*labelled_texts(200))
     junk = {200: None, 201: "", 202: "again " * 100}
     copies = {203: texts[1], 204: f"{texts[2]} more"}
-    folder = write_corpus(tmp_path, [*texts, *junk.values(), *copies.values(), prose(999, 20_000)], labels)
+    folder = write_corpus(
+        tmp_path, [*texts, *junk.values(), *copies.values(), prose(999, 20_000)], labels
+    )
     docs = with_clashes(read_documents(spark, folder), "score", "kept", "length")
     docs = docs.union(docs.where("doc_id = 3")).coalesce(2)
 

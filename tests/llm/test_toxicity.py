@@ -23,11 +23,15 @@ def model(spark):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(1)
-    weights = {name: random.normal(size=w.shape) for name, w in initial_weights(random, 3, 2).items()}
+    weights = {
+        name: random.normal(size=w.shape) for name, w in initial_weights(random, 3, 2).items()
+    }
     inputs, present = random.normal(size=(5, 3, 3)), np.arange(5)[:, None] < [5, 1, 3]
     pull = random.normal(size=3)
     gradients, d_inputs = ForwardPass(weights, inputs, present, keep_steps=True).gradients(pull)
-    for array, gradient in [*((weights[name], gradients[name]) for name in weights), (inputs, d_inputs)]:
+    for array, gradient in [
+        *((weights[name], gradients[name]) for name in weights), (inputs, d_inputs)
+    ]:
         for index in np.ndindex(array.shape):
             losses = []
             for nudge in (1e-6, -2e-6, 1e-6):

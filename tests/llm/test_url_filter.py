@@ -16,7 +16,9 @@ PAGES = "page_id bigint, url string, html string"
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "https://A.Example.COM/en/X?q=/#": ("a.example.com", "/en/X", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://m.www.example.com/en/": (
+            "m.www.example.com", "/en/", "www.example.com/en/", "allow"
+        ),
         "http://badexample.com/en/a": ("badexample.com", "/en/a", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?x=/en/": ("example.com", "", None, "allow"),
@@ -51,14 +53,20 @@ def test_distrust_flows_against_links_unless_trust_outweighs_it(spark):
 def test_scores_solve_the_pagerank_equations(spark):
     random, damping, hosts = Random(0), 0.2, 12
     links = {(random.randrange(hosts), random.randrange(hosts)) for _ in range(30)}
-    masses = frame(spark, "verdict string, host int, mass double", [("allow", 0, 1), ("block", 5, 1)])
-    scores = propagate(frame(spark, "source int, target int", links), masses, damping, tolerance=1e-3)
+    masses = frame(
+        spark, "verdict string, host int, mass double", [("allow", 0, 1), ("block", 5, 1)]
+    )
+    scores = propagate(
+        frame(spark, "source int, target int", links), masses, damping, tolerance=1e-3
+    )
     found = mapping(scores, "host", "trust", "distrust")
     forward = np.array([[(a, b) in links for a in range(hosts)] for b in range(hosts)], float)
     for column, (arcs, seed) in enumerate([(forward, 0), (forward.T, 5)]):
         moves = arcs / np.maximum(arcs.sum(axis=0), 1)
         exact = np.linalg.solve(np.eye(hosts) - damping * moves, np.eye(hosts)[seed])
-        assert [found.get(n, (0, 0))[column] for n in range(hosts)] == pytest.approx(exact, abs=1e-3)
+        assert [
+            found.get(n, (0, 0))[column] for n in range(hosts)
+        ] == pytest.approx(exact, abs=1e-3)
 
 
 def test_no_pages_give_no_verdicts(spark):

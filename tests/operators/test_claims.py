@@ -13,7 +13,11 @@ def test_refusals_equal_those_of_a_serial_run(spark, max_replayed):
     random = Random(0)
     holders = [(owner, owner if owner % 3 else None) for owner in range(60)]
     claims = [
-        (random.choice([*range(60), 7, 7, 7, None]), random.choice([*range(60), *[1] * 20, None]), n)
+        (
+            random.choice([*range(60), 7, 7, 7, None]),
+            random.choice([*range(60), *[1] * 20, None]),
+            n,
+        )
         for n in range(200)
     ]
     held, refused = dict(holders), []

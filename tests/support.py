@@ -56,7 +56,9 @@ def records(columns: str, *rows: Sequence[Any]) -> list[Record]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
-def statement(change_no: int, op: str = "insert", emp_id: int | None = None, **given: Any) -> Record:
+def statement(
+    change_no: int, op: str = "insert", emp_id: int | None = None, **given: Any
+) -> Record:
     """A row of the employee feed that lists just the given columns."""
     control = {"change_no": change_no, "changed_at": datetime(2026, 1, 1), "op": op}
     return control | {"emp_id": emp_id, "set_columns": list(given)} | given

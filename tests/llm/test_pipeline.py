@@ -1,3 +1,6 @@
+import re
+from importlib.resources import files
+
 import corpus_pipeline
 from rowsteward.llm.tables import DOCUMENTS, LABELS, read_documents
 from rowsteward.sources.scratch import materialize
@@ -34,3 +37,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
+
+
+def test_the_readme_example_runs(spark, small_dir, tmp_path):
+    readme = (files("rowsteward.llm") / "README.md").read_text()
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    exec(example.replace("/data/corpus", small_dir).replace("/data/runs", str(tmp_path)), {})
+    assert not spark.read.parquet(str(tmp_path / "sequences")).isEmpty()

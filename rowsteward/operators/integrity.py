@@ -195,10 +195,10 @@ def rejections(
                 judged, is_joined = _reject_stored_keys(judged, keys, stored), True
             # A unique rule reads the rows twice, which must not repeat the joins of earlier rules.
             judged = materialize(judged) if is_joined else judged
-            first = F.min(sequence).alias("_found")
-            firsts = repeated_keys(judged.where(F.isnull("verdict")), rule.columns, first)
-            judged = lookup(judged, firsts.drop("row_count"), rule.columns)
-            is_repeat = F.col(sequence) > F.col("_found")
+            holders = judged.where(keyed & F.isnull("verdict")).groupBy(*rule.columns)
+            firsts = holders.agg(F.min(sequence).alias("_first"))
+            judged = with_parent_flag(judged, firsts, {sequence: "_first"}, "_found")
+            is_repeat = keyed & ~F.col("_found")
             broken = (is_repeat | ~keyed) if isinstance(rule, PrimaryKey) else is_repeat
         judged, is_joined = _reject(judged, broken, rule.name), True
     return materialize(judged.select(sequence, "verdict").where(F.isnotnull("verdict")))

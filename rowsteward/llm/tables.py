@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rowsteward.errors import RowstewardError
 from rowsteward.schema import Field, TableSpec
-from rowsteward.sources.tables import read_table
+from rowsteward.sources import files
+from rowsteward.sources.tables import Version
 
 DOCUMENTS = TableSpec(
     "documents",
@@ -35,13 +36,16 @@ CONVERSATIONS = TableSpec(
     ],
 )
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents. A single file, which may be one row group, is dealt out to all cores."""
-    docs = read_table(spark, folder, DOCUMENTS)
-    if len(docs.inputFiles()) > 1:
-        return docs
-    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    """The documents. One small file, which one task would read alone, is dealt out to all cores."""
+    corpus = Version.newest(spark, folder)
+    docs, path = corpus.read(DOCUMENTS), corpus.locate(DOCUMENTS).folders[0]
+    if files.is_file(spark, path) and files.state(spark, path)[0] <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
 
 
 def in_fold(fold: int, folds: int) -> Column:

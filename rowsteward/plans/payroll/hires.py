@@ -96,7 +96,7 @@ def employee_insert_validation(
 
 def _validate_and_insert(draft: Draft) -> None:
     employees, changes = draft.table(EMPLOYEES), draft.read(EMPLOYEE_CHANGES)
-    batch = materialize(new_employees(changes, employees.spec))
+    batch = materialize(without_stored_hires(draft, new_employees(changes, employees.spec)))
     on_stored_id = lookup(batch, employees.rows.select("emp_id"), "emp_id", "left_semi")
     findings = [
         violations(batch, BATCH_RULES, {"departments": draft.read(DEPARTMENTS)}),
@@ -110,4 +110,4 @@ def _validate_and_insert(draft: Draft) -> None:
     has_id = F.col("emp_id").isNotNull()
     draft.append(insert(employees, batch.where(has_id)).delta)
     unnumbered = batch.where(~has_id).drop("emp_id")
-    draft.append(insert(employees, unnumbered, ["change_no"], reserved=changes).delta)
+    store_hires(draft, insert(employees, unnumbered, ["change_no"], reserved=changes))

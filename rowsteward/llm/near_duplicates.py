@@ -27,7 +27,13 @@ from rowsteward.errors import RowstewardError
 from rowsteward.llm.batches import map_texts
 from rowsteward.llm.shingles import CirculantMinHash, list_array, shingle_sets, similar_groups
 from rowsteward.operators.components import connected_components
-from rowsteward.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, lookup, union_all
+from rowsteward.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_few,
+    forget_partitioning,
+    lookup,
+    union_all,
+)
 from rowsteward.sources.scratch import materialize
 
 MAX_MISS = 1e-6
@@ -136,7 +142,7 @@ def _links(docs: DataFrame, sketches: DataFrame, settings: Settings) -> DataFram
     links = _compare(blocks, sets, settings.ratio)
     if not (crowded := pivots.where("blocks > 1")).isEmpty():
         links = materialize(links)
-        hopeful = _hopeful(lookup(members, crowded, "pivot", "left_semi"), sets, settings.ratio)
+        hopeful = _hopeful(members, crowded, sets, settings.ratio)
         reached = links.where("reaches_pivot").select("pivot", "member", "reaches_pivot").distinct()
         tiles = _tiles(materialize(hopeful.join(reached, ["pivot", "member"], "left")))
         links = links.union(_compare(tiles, sets, settings.ratio))
@@ -203,17 +209,19 @@ def _compare(cells: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
-def _hopeful(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The members that share enough with the rest of their neighbourhood to have a link in it.
+def _hopeful(members: DataFrame, pivots: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The members of these pivots that share enough with their neighbours to have a link there.
 
     Sets of sizes a and b are linked if they share t / (1 + t) * (a + b) shingles, for threshold t.
     Here b is at least t * a, and at least the size of the smallest member that is still in play.
     """
     pivot_sets = sets.select(F.col("member").alias("pivot"), F.col("shingles").alias("central"))
+    members = forget_partitioning(lookup(members, pivots, "pivot", "left_semi"))
     with_sets = lookup(members, sets.select("member", "shingles"), "member", "inner")
-    with_sets = lookup(with_sets, pivot_sets.join(members, "pivot", "left_semi"), "pivot", "inner")
+    with_sets = lookup(with_sets, pivot_sets.join(pivots, "pivot", "left_semi"), "pivot", "inner")
     unshared = (
-        with_sets.select("pivot", "member", F.explode(F.array_except("shingles", "central")))
+        forget_partitioning(with_sets)
+        .select("pivot", "member", F.explode(F.array_except("shingles", "central")))
         .groupBy("pivot", "col")
         .agg(F.min("member").alias("member"), F.count("*").alias("holders"))
         .where("holders = 1")
@@ -227,7 +235,8 @@ def _hopeful(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     )
     smallest = in_play.groupBy("pivot").agg(F.min(size).alias("smallest"))
     can_link = (above + below) * sharable >= above * (size + F.col("smallest"))
-    return lookup(in_play, smallest, "pivot").where(can_link).select("pivot", "member", "load")
+    hopeful = forget_partitioning(lookup(in_play, smallest, "pivot")).where(can_link)
+    return hopeful.select("pivot", "member", "load")
 
 
 def _tiles(members: DataFrame) -> DataFrame:

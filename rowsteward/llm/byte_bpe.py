@@ -110,13 +110,14 @@ class _Encoder:
         self.processor = SentencePieceProcessor(model_proto=model)
         self.whole = {piece: [rank] for rank, piece in enumerate(_pieces(self.processor))}
         self.split = regex.compile(PRE_TOKEN).findall
-        self.memo = ChunkMemo(self._encode_chunks)
+        self.memo = ChunkMemo()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = unpack(texts)
         # A space that has a visible character on either side always begins a pre-token.
         visible = np.append((data > 0x20) & (data < 0x7F), False)
-        return self.memo.encode(data, bounds, (data[1:] == 0x20) & (visible[:-2] | visible[2:]))
+        may_cut = (data[1:] == 0x20) & (visible[:-2] | visible[2:])
+        return self.memo.encode(data, bounds, may_cut, self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         encoded = []

@@ -14,31 +14,34 @@ ID_BYTES = ID_TYPE.itemsize
 MAX_REMEMBERED = 500_000
 MAX_REMEMBERED_BYTES = 32 << 20
 
+ChunkEncoder = Callable[[list[str]], Iterable[bytes]]
+
 
 class ChunkMemo:
     """Remembers the ids of chunks of text that no token crosses. It starts afresh when full."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]):
-        self.encode_chunks = encode_chunks
+    def __init__(self) -> None:
         self.known: dict[bytes, bytes] = {}
         self.known_bytes = 0
 
-    def encode(self, data: np.ndarray, bounds: np.ndarray, may_cut: np.ndarray) -> pa.Array:
+    def encode(
+        self, data: np.ndarray, bounds: np.ndarray, may_cut: np.ndarray, encode_new: ChunkEncoder
+    ) -> pa.Array:
         """The ids of each text. ``may_cut[i]`` allows a cut between bytes ``i`` and ``i + 1``."""
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1], is_cut[bounds] = may_cut, True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()
-        ids = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist(), encode_new)
         return concatenate_runs(ids.take(chunks.indices), np.searchsorted(cuts, bounds))
 
-    def _ids_of(self, chunks: list[bytes]) -> pa.Array:
+    def _ids_of(self, chunks: list[bytes], encode_new: ChunkEncoder) -> pa.Array:
         known = self.known
         if len(known) > MAX_REMEMBERED or self.known_bytes > MAX_REMEMBERED_BYTES:
             known.clear()
             self.known_bytes = 0
         if new := [chunk for chunk in chunks if chunk not in known]:
             texts = [chunk.decode(errors="replace") for chunk in new]
-            known.update(zip(new, self.encode_chunks(texts), strict=True))
+            known.update(zip(new, encode_new(texts), strict=True))
             self.known_bytes += sum(map(len, new))
         return pa.array(list(map(known.get, chunks)), pa.large_binary())

@@ -71,14 +71,15 @@ class _WordEncoder:
         vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[list(vocabulary.values())] = [token.endswith(suffix) for token in vocabulary]
-        self.memo = ChunkMemo(self._encode_chunks)
+        self.memo = ChunkMemo()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = unpack(texts)
         data = np.frombuffer(data.tobytes().translate(_FOLD), np.uint8)
         is_letter = (data >= ord("a")) & (data <= ord("z"))
         letters_end = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-        return self.memo.encode(data, bounds, letters_end | (data[1:] == ord(" ")))
+        may_cut = letters_end | (data[1:] == ord(" "))
+        return self.memo.encode(data, bounds, may_cut, self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         is_plain = [bool(_PLAIN_WORD.fullmatch(chunk)) for chunk in chunks]

@@ -14,17 +14,21 @@ from rowsteward.errors import IntegrityError
 from rowsteward.functions.logic import all_present, each_label
 from rowsteward.functions.numbers import or_zero
 from rowsteward.operators.joins import (
+    forget_partitioning,
     lookup,
     union_all,
     where_not_exists,
     with_exists,
     with_parent_flag,
 )
+from rowsteward.operators.ordering import first_per_key
 from rowsteward.schema import Check, ForeignKey, PrimaryKey, Rule, Table, Unique
 from rowsteward.sources.scratch import materialize
 
 Parents = Mapping[str, DataFrame]
 
+CONTESTED = "contested"
+
 _SKETCH_LOG2_ENTRIES = 14
 _SKETCH_MERGERS = 1000
 
@@ -143,32 +147,22 @@ def _tally(rows: DataFrame, weight: Column, broken: Mapping[str, Column]) -> Dat
 
 
 def screen(
-    rows: DataFrame,
-    rules: Sequence[Rule],
-    sequence: str,
-    parents: Parents | None = None,
-    stored: DataFrame | None = None,
+    rows: DataFrame, rules: Sequence[Rule], sequence: str, parents: Parents | None = None
 ) -> DataFrame:
     """Add ``verdict``: the name of the first rule that the row breaks, or null if it is good.
 
     Each rule sees only the rows that passed the rules before it. Among those that share a key,
-    the one with the lowest ``sequence``, a unique number, passes. If the table already holds the
-    rows ``stored``, its keys are tested before any of the batch's own, and give the verdict
-    ``<rule>_stored``. The good rows therefore keep every rule.
+    the one with the lowest ``sequence``, a unique number, passes. So the good rows keep every rule.
     """
     if all(isinstance(rule, Check) for rule in rules):
         failures = (F.when(_breaks(rule), rule.name) for rule in rules)
         return rows.withColumn("verdict", F.coalesce(*failures, F.lit(None).cast("string")))
-    verdicts = rejections(rows, rules, sequence, parents, stored)
+    verdicts = rejections(rows, rules, sequence, parents)
     return rows.join(verdicts, sequence, "left").select(*rows.columns, "verdict")
 
 
 def rejections(
-    rows: DataFrame,
-    rules: Sequence[Rule],
-    sequence: str,
-    parents: Parents | None = None,
-    stored: DataFrame | None = None,
+    rows: DataFrame, rules: Sequence[Rule], sequence: str, parents: Parents | None = None
 ) -> DataFrame:
     """The ``sequence`` and ``verdict`` of just the rows that :func:`screen` rejects.
 
@@ -178,7 +172,6 @@ def rejections(
         f"_check_{n}": _breaks(rule) for n, rule in enumerate(rules) if isinstance(rule, Check)
     }
     columns = (column for rule in rules if not isinstance(rule, Check) for column in rule.columns)
-    keys = [rule for rule in rules if isinstance(rule, Unique)]
     judged = rows.withColumns(checks).select(*dict.fromkeys([sequence, *columns]), *checks)
     judged = judged.withColumn("verdict", F.lit(None).cast("string"))
     is_joined = False
@@ -191,8 +184,6 @@ def rejections(
             judged = with_exists(judged, parents[rule.parent], rule.on, "_found")
             broken = keyed & ~F.col("_found")
         else:
-            if stored is not None and rule is keys[0]:
-                judged, is_joined = _reject_stored_keys(judged, keys, stored), True
             # A unique rule reads the rows twice, which must not repeat the joins of earlier rules.
             judged = materialize(judged) if is_joined else judged
             holders = judged.where(keyed & F.isnull("verdict")).groupBy(*rule.columns)
@@ -204,18 +195,54 @@ def rejections(
     return materialize(judged.select(sequence, "verdict").where(F.isnotnull("verdict")))
 
 
+def sift(
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    parents: Parents | None = None,
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """The part of :func:`screen` that one pass can decide, for a load whose keys are tested last.
+
+    A key that the table's ``stored`` rows already hold gives the verdict ``<rule>_stored``. A row
+    that breaks nothing else but shares a key within the batch is ``CONTESTED``, and left to
+    :func:`settle`. Parents and stored rows must keep their own keys.
+    """
+    judged = rows.withColumn("verdict", F.lit(None).cast("string"))
+    keys = [rule for rule in rules if isinstance(rule, Unique)]
+    for rule in rules:
+        if isinstance(rule, Check):
+            judged = _reject(judged, _breaks(rule), rule.name)
+        elif isinstance(rule, ForeignKey):
+            marked = with_parent_flag(judged, parents[rule.parent], rule.on, "_found")
+            judged = _reject(marked, all_present(rule.columns) & ~F.col("_found"), rule.name)
+        elif isinstance(rule, PrimaryKey):
+            judged = _reject(judged, ~all_present(rule.columns), rule.name)
+    taken = [(key, stored, f"{key.name}_stored") for key in keys if stored is not None]
+    taken += [(key, repeated_keys(rows, key.columns), CONTESTED) for key in keys]
+    for key, holders, verdict in taken:
+        marked = with_parent_flag(forget_partitioning(judged), holders, key.columns, "_found")
+        judged = _reject(marked, F.col("_found"), verdict)
+    return judged
+
+
+def settle(held: DataFrame, rules: Sequence[Rule], sequence: str) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows to which :func:`sift` gave a verdict into the good and the rejected."""
+    is_contested = F.col("verdict") == CONTESTED
+    good, rejected = held.where(is_contested).drop("verdict"), [held.where(~is_contested)]
+    for key in (rule for rule in rules if isinstance(rule, Unique)):
+        rivals = good.withColumn("_exempt", F.when(~all_present(key.columns), F.col(sequence)))
+        winners = first_per_key(rivals, [*key.columns, "_exempt"], sequence).drop("_exempt")
+        losers = good.join(winners, sequence, "left_anti")
+        rejected.append(losers.withColumn("verdict", F.lit(key.name)))
+        good = winners
+    return good, union_all(rejected)
+
+
 def _reject(judged: DataFrame, broken: Column, verdict: str) -> DataFrame:
     first_failure = F.coalesce("verdict", F.when(broken, verdict))
     return judged.withColumn("verdict", first_failure).drop("_found")
 
 
-def _reject_stored_keys(judged: DataFrame, keys: Sequence[Unique], stored: DataFrame) -> DataFrame:
-    for key in keys:
-        marked = with_parent_flag(judged, stored, key.columns, "_found")
-        judged = _reject(marked, F.col("_found"), f"{key.name}_stored")
-    return judged
-
-
 def _broken_checks(rules: Sequence[Rule]) -> dict[str, Column]:
     """Where each row check fails, by name. Checks that share a name count as one."""
     broken: dict[str, Column] = {}

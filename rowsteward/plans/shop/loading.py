@@ -4,23 +4,30 @@ from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import holds
 from rowsteward.operators.admission import rejected_in_turn
-from rowsteward.operators.integrity import rejections, screen
+from rowsteward.operators.integrity import screen, settle, sift
 from rowsteward.operators.joins import union_all, with_exists
 from rowsteward.plans import DEFAULT_AS_OF
 from rowsteward.plans.shop.tables import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, SHOP_TABLES
 from rowsteward.schema import Check, Field, Table, TableSpec, Unique
-from rowsteward.session import map_concurrently
 from rowsteward.sources.database import Database, Draft
 from rowsteward.sources.scratch import materialize
 from rowsteward.sources.tables import read_table
 
 PARENTS_FIRST = [[CUSTOMERS, PRODUCTS], [ORDERS], [ORDER_DETAILS]]
+BATCH_VERDICTS = {
+    "not_null": "invalid",
+    "too_long": "invalid",
+    "check": "invalid",
+    "duplicate_key_stored": "key_stored",
+    "duplicate_email_stored": "email_stored",
+}
 LOAD_LOG = TableSpec(
     "shop_load_log",
     [
@@ -55,25 +62,32 @@ def shop_constrained_load(
 
 
 def _load(draft: Draft, spec: TableSpec, as_of: date) -> None:
-    good, rejected = _split(draft, draft.table(spec), as_of)
-    draft.write(good, Table.of(_quarantine(spec), rejected))
-    draft.vouch_for(spec.name)
+    rejected = _admit(draft, draft.table(spec), as_of)
+    draft.write(Table.of(_quarantine(spec), rejected))
+
 
+def _admit(draft: Draft, staged: Table, as_of: date, stored: DataFrame | None = None) -> DataFrame:
+    """Store the good rows, after any ``stored`` ones, and return the others with their verdict.
 
-def _split(
-    draft: Draft, staged: Table, as_of: date, stored: DataFrame | None = None
-) -> tuple[Table, DataFrame]:
-    """The good rows, as a table whose rules are enforced, and the others with their verdict."""
-    spec, rows = replace(staged.spec, enforced=True), staged.rows
-    verdicts = rejections(rows, spec.rules, "row_no", draft.parents(spec), stored)
+    The table's rules are enforced from then on.
+    """
+    spec = replace(staged.spec, enforced=True)
+    if stored is None:
+        draft.drop(spec)
+    elif not draft.folders(spec.name):
+        draft.write(Table(spec, stored))
     # Staged rows cannot omit a column, so there a null asks for the default.
     defaults = {
-        field.name: F.coalesce(field.name, field.default_value(as_of))
+        field.name: F.coalesce(field.name, F.when(F.isnull("verdict"), field.default_value(as_of)))
         for field in spec.fields
         if field.default
     }
-    good = rows.join(verdicts, "row_no", "left_anti").withColumns(defaults)
-    return Table(spec, good), rows.join(verdicts, "row_no")
+    sifted = sift(staged.rows, spec.rules, draft.parents(spec), stored)
+    held = draft.append_unless(Table(spec, sifted.withColumns(defaults)), "verdict")
+    good, rejected = settle(held, spec.rules, "row_no")
+    draft.append(Table(spec, good.withColumn("verdict", F.lit(None)).withColumns(defaults)))
+    draft.vouch_for(spec.name)
+    return rejected
 
 
 def shop_incremental_load(
@@ -94,10 +108,7 @@ def shop_incremental_load(
     for batch_no in (1, 2):
         step = f"load shop batch {batch_no}"
         stored = database.apply(step, _load_dated_batch, batch_no, second_from, as_of)
-    checks = {r.name for spec in SHOP_TABLES for r in spec.rules if isinstance(r, Check)}
-    wording = {"duplicate_key_stored": "key_stored", "duplicate_email_stored": "email_stored"}
-    wording |= dict.fromkeys(checks, "invalid")
-    return stored.read(LOAD_LOG).replace(wording, subset="verdict")
+    return stored.read(LOAD_LOG)
 
 
 def load_batch(draft: Draft, batch: Mapping[str, DataFrame], batch_no: int, as_of: date) -> None:
@@ -107,25 +118,19 @@ def load_batch(draft: Draft, batch: Mapping[str, DataFrame], batch_no: int, as_o
     rewritten. The rejected ones go to ``<table>_batch_quarantine``, and every row's verdict to
     ``shop_load_log``. The first batch takes the place of tables that were never loaded.
     """
-
-    def load_table(spec: TableSpec) -> list[Table]:
-        current = draft.locate(spec).spec
-        stored = draft.read(spec) if current.enforced else None
-        good, rejected = _split(draft, Table(current, batch[spec.name]), as_of, stored)
-        numbered = rejected.withColumn("batch_no", F.lit(batch_no))
-        return [good, Table.of(f"{spec.name}_batch_quarantine", numbered)]
-
     log = []
-    for level in PARENTS_FIRST:
-        goods, quarantines = zip(*map_concurrently(draft.spark, load_table, level))
-        draft.drop(*(spec for spec in level if not draft.locate(spec).spec.enforced))
-        draft.append(*goods, *quarantines)
-        for good, rejected in zip(goods, quarantines):
-            source = {"table_name": F.lit(good.spec.name), "batch_no": F.lit(batch_no)}
-            for rows in (good.rows.withColumn("verdict", F.lit("loaded")), rejected.rows):
-                log.append(rows.withColumns(source).select(LOAD_LOG.columns))
-    draft.append(Table(LOAD_LOG, union_all(log)))
-    draft.vouch_for(*(spec.name for spec in SHOP_TABLES))
+    for declared in chain.from_iterable(PARENTS_FIRST):
+        name, spec = declared.name, draft.locate(declared).spec
+        stored = draft.read(spec) if spec.enforced else None
+        rejected = _admit(draft, Table(spec, batch[name]), as_of, stored)
+        rejected = rejected.replace(BATCH_VERDICTS, subset="verdict")
+        quarantine = f"{name}_batch_quarantine"
+        draft.append(Table.of(quarantine, rejected.withColumn("batch_no", F.lit(batch_no))))
+        verdicts = draft.read(quarantine).where(F.col("batch_no") == batch_no)
+        judged = batch[name].join(verdicts.select("row_no", "verdict"), "row_no", "left")
+        log.append(judged.select(F.lit(name).alias("table_name"), "row_no", "verdict"))
+    entries = union_all(log).withColumn("batch_no", F.lit(batch_no)).fillna({"verdict": "loaded"})
+    draft.append(Table(LOAD_LOG, entries))
 
 
 def _load_dated_batch(draft: Draft, batch_no: int, second_from: date, as_of: date) -> None:

@@ -18,6 +18,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowsteward.errors import ConflictError
 from rowsteward.operators.integrity import enforce
@@ -29,6 +30,8 @@ from rowsteward.sources.tables import Version
 
 logger = logging.getLogger(__name__)
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Draft(Version):
     """The version that a step is building. It reads its own writes; nobody else sees them yet."""
@@ -68,6 +71,22 @@ class Draft(Version):
                 self.locate(spec).spec.require_layout(table.rows.select(spec.columns))
             self._record(spec, [*earlier, folder])
 
+    def append_unless(self, table: Table, label: str) -> DataFrame:
+        """Add the rows whose text column ``label`` is null to a table, and return the others.
+
+        The rows are computed once for both. A table that is not stored here yet starts afresh.
+        """
+        spec, folder = table.spec, f"{table.spec.name}/{uuid4().hex}"
+        rows, path = table.rows.select(*spec.columns, label), f"{self.root}/{folder}"
+        spec.require_layout(rows.drop(label))
+        rows.write.parquet(path, partitionBy=label)
+        unlabelled = f"{folder}/{label}={_NULL_PARTITION}"
+        if files.exists(self.spark, f"{self.root}/{unlabelled}"):
+            self._record(spec, [*self.folders(spec.name), unlabelled])
+        else:
+            self.replace_newest(Table.empty(self.spark, spec), folders=0)
+        return self.spark.read.schema(rows.schema).parquet(path).where(F.isnotnull(label))
+
     def replace_newest(self, table: Table, folders: int) -> None:
         """Store rows in place of so many of the folders that were last added to a table here."""
         earlier = self.folders(table.spec.name)

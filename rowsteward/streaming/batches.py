@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from math import ceil
-from posixpath import basename, dirname
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 
@@ -39,9 +39,14 @@ def stream_table(database: Database, spec: TableSpec, batches: int = BATCHES) ->
     file_count = files.listing(spark, folders).count()
     per_batch = min(max(ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(source.spec.ddl).option("maxFilesPerTrigger", per_batch)
-    # A stream takes one path, and the folders of a table are siblings.
-    siblings = f"{dirname(folders[0])}/{{{','.join(map(basename, folders))}}}"
-    return reader.parquet(siblings if len(folders) > 1 else folders[0])
+    return reader.parquet(_as_one_pattern(folders))
+
+
+def _as_one_pattern(folders: list[str]) -> str:
+    """A stream takes only one path."""
+    shared = commonprefix(folders)
+    choices = ",".join(folder.removeprefix(shared) for folder in folders)
+    return f"{shared}{{{choices}}}" if choices else shared
 
 
 def _follow(database: Database, spec: TableSpec, parts: dict[str, list[int]]) -> None:

@@ -8,9 +8,12 @@ import pytest
 
 from rowsteward.errors import ConflictError, SchemaMismatchError
 from rowsteward.operators import materialized
-from rowsteward.plans import campus, payroll, shop, staffing
+from rowsteward.plans import DEFAULT_AS_OF, campus, payroll, shop, staffing
 from rowsteward.plans.campus.tables import STUDENTS
+from rowsteward.plans.shop.loading import load_batch
+from rowsteward.plans.shop.tables import SHOP_TABLES
 from rowsteward.plans.staffing.tables import EMPLOYEES
+from rowsteward.sources.database import Database
 from rowsteward.sources.tables import Version, read_table
 from tests.support import bag, mapping, records, statement, values, write_inputs
 
@@ -122,3 +125,19 @@ def test_recovered_lines_get_the_new_defaults_and_are_recovered_once(spark, tmp_
     assert values(campus.campus_quarantine_replay(spark, first, second), "verdict") == ["bad_value"]
     assert bag(read_table(spark, second, STUDENTS)) == bag(students)
     assert Version.newest(spark, second).locate(STUDENTS).spec.last_id == 8
+
+
+def test_a_further_shop_batch_is_judged_against_the_loaded_tables(spark, tmp_path):
+    columns = "row_no customer_id name email"
+    first = write_inputs(tmp_path / "first", shop_customers=records(columns, (1, 1, "A", "a")))
+    arriving = records(columns, (2, 1, "B", "b"), (3, 3, "C", "a"), (4, 4, "D", "d"))
+    second = write_inputs(tmp_path / "second", shop_customers=arriving)
+    shop.shop_constrained_load(spark, first, tmp_path / "loaded")
+
+    batch = {spec.name: read_table(spark, second, spec) for spec in SHOP_TABLES}
+    database, today = Database(spark, tmp_path / "loaded"), date(2026, 3, 1)
+    stored = database.apply("load March", load_batch, batch, 2, today)
+    verdicts = mapping(stored.read("shop_customers_batch_quarantine"), "row_no", "verdict")
+    assert verdicts == {2: "key_stored", 3: "email_stored"}
+    customers = mapping(stored.read("shop_customers"), "name", "registration_date")
+    assert customers == {"A": DEFAULT_AS_OF, "D": today}

@@ -17,7 +17,9 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
-def map_texts(prepare: Callable[[], ArrayFunction], column: str, result_type: str) -> Column:
+def map_texts(
+    prepare: Callable[[], ArrayFunction], column: Column | str, result_type: str
+) -> Column:
     """Apply a function to a string or binary column, a slice of bounded size at a time.
 
     ``prepare`` returns that function, and is called once in each task that has rows.

@@ -77,7 +77,8 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text`` as little-endian unsigned 32-bit integers.
 
     A null or empty text has no ids, and the strings of special tokens are ordinary text. Each row
-    is encoded on its own, repeated or not. A column that is already named ``ids`` is replaced.
+    is encoded on its own, repeated or not. Bytes that are not UTF-8 become U+FFFD. A column that
+    is already named ``ids`` is replaced.
     """
     return docs.withColumn("ids", map_texts(lambda: _Encoder(model), "text", "binary"))
 

@@ -122,7 +122,8 @@ def identify_language(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     no examples. Tied votes go to the language whose closest duel went best, then to the first by
     name. Each row is judged on its own. Columns with the two names are replaced.
     """
-    prediction = map_texts(lambda: model.predict, "text", "lang_pred string, score double")
+    text = F.make_valid_utf8("text")
+    prediction = map_texts(lambda: model.predict, text, "lang_pred string, score double")
     return with_fields(docs, prediction)
 
 

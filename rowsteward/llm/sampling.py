@@ -30,7 +30,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         docs.select("doc_id", "text")
         .dropna()
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("text", "label")
+        .groupBy(F.make_valid_utf8("text").alias("text"), "label")
         .agg(F.min("place").alias("place"))
         .withColumns({"key": F.xxhash64("text", "label"), "size": F.octet_length("text")})
     )

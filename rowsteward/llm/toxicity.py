@@ -145,7 +145,7 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: Settings = Settings()) -
 
 
 def _score(model: ToxicityModel) -> Column:
-    return map_texts(lambda: model.score, "text", "double")
+    return map_texts(lambda: model.score, F.make_valid_utf8("text"), "double")
 
 
 def _windows(tokens: Tokens, texts: np.ndarray, settings: Settings) -> Windows:

@@ -50,6 +50,11 @@ def keyed_documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, "doc_id bigint, text string", rows).coalesce(2)
 
 
+def with_broken_ending(docs: DataFrame) -> DataFrame:
+    """Corrupt every text on purpose, with a last byte that is not UTF-8."""
+    return docs.withColumn("text", F.concat("text", F.lit(b"\xff").cast("string")))
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns that an operator might mistake for its own."""
     return rows.withColumns(dict.fromkeys([*names, "odd.name"], F.lit("extra")))

@@ -2,7 +2,7 @@ import pytest
 
 from rowsteward.llm.language_id import fit_language_identifier, identify_language
 from rowsteward.llm.queries import language_predictions
-from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.samples import ODD_TEXTS, documents, prose, with_broken_ending, with_clashes
 from tests.support import frame, mapping, read_records
 
 # Made-up stand-ins for languages. Relatives share most of their syllables; "xx" has no family.
@@ -54,6 +54,11 @@ def test_just_the_texts_without_letters_are_undetermined(spark, model):
             assert (language, score) == ("und", 0)
 
 
+def test_bytes_that_are_not_utf8_are_no_letters(spark, model):
+    docs = with_broken_ending(documents(spark, ["", prose(0, 20, SYLLABLES["es"])]))
+    assert mapping(identify_language(docs, model), "doc_id", "lang_pred") == {0: "und", 1: "es"}
+
+
 def test_without_examples_everything_is_undetermined(spark):
     model = fit_language_identifier(frame(spark, LABELLED, []))
     assert identify_language(documents(spark, ["word"]), model).collect() == [(0, "word", "und", 0)]

@@ -5,7 +5,15 @@ import pytest
 from rowsteward.llm.gru import ForwardPass, initial_weights
 from rowsteward.llm.sampling import labelled_sample
 from rowsteward.llm.toxicity import Settings, drop_toxic, fit_toxicity, score_toxicity, train
-from tests.llm.samples import ODD_TEXTS, documents, labelled_texts, prose, with_clashes, with_words
+from tests.llm.samples import (
+    ODD_TEXTS,
+    documents,
+    labelled_texts,
+    prose,
+    with_broken_ending,
+    with_clashes,
+    with_words,
+)
 from tests.support import frame, mapping, values
 
 EXAMPLES = labelled_texts(300)
@@ -67,6 +75,11 @@ def test_dropping_keeps_odd_rows_repeats_and_columns(spark, model):
     assert values(kept, "doc_id") == [0, 0, 1, 1, 3, 3]
 
 
+def test_bytes_that_are_not_utf8_hide_nothing(spark, model):
+    docs = with_broken_ending(documents(spark, [text for text, _ in EXAMPLES[:2]]))
+    assert values(drop_toxic(docs, model), "doc_id") == [1]
+
+
 def test_without_both_classes_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     untrained = fit_toxicity(nothing, frame(spark, "doc_id bigint, toxic int", []))

@@ -27,6 +27,8 @@ SETTINGS = {
     # Loops and streams repeat their plans. Keep the compiled code, and share it among sessions.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -4,6 +4,7 @@ Usage: python -m tests.jobs.hot_key_run INPUT_DIR WORK_DIR
 """
 
 import sys
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from rowsteward.plans.catalog import JOBS
 from rowsteward.plans.staffing import stream_employee_upserts
 from rowsteward.plans.staffing.tables import EMPLOYEE_CHANGES, EMPLOYEES
 from rowsteward.schema import Unique
-from rowsteward.session import build_session
+from rowsteward.session import build_session, map_concurrently
 from tests.support import read_records, statement, write_parquet
 
 JOB_PROPERTY = "rowsteward.job"
@@ -71,17 +72,21 @@ def main(input_dir: str, work_dir: str) -> None:
         "spark.eventLog.dir": str(events),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
+        "spark.scheduler.listenerbus.eventqueue.capacity": "1000000",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
     spark = build_session("local[*]", SCALED_DOWN | logging)
     spark.sparkContext.setLogLevel("ERROR")
-    for name, job in JOBS.items():
-        spark.sparkContext.setLocalProperty(JOB_PROPERTY, name)
-        job(spark, input_dir).write.format("noop").mode("append").save()
+    runs = {name: partial(job, spark, input_dir) for name, job in JOBS.items()}
     for case in (role_that_is_hot_on_both_sides, many_chains_of_inserts):
-        spark.sparkContext.setLocalProperty(JOB_PROPERTY, case.__name__)
-        case(spark).write.format("noop").mode("append").save()
+        runs[case.__name__] = partial(case, spark)
+
+    def run(name: str) -> None:
+        spark.sparkContext.setLocalProperty(JOB_PROPERTY, name)
+        runs[name]().write.format("noop").mode("append").save()
+
+    map_concurrently(spark, run, runs)
     deliver_small_batches(spark, input_dir, Path(work_dir, "stream"))
     spark.stop()
 

@@ -66,7 +66,7 @@ def merge(table: Table, changes: DataFrame, feed: Feed) -> Table:
     """
     changes = changes.where(feed.is_keyed_statement())
     digests, inserts = digest(changes, table.spec, feed), changes.where(feed.is_a(INSERT))
-    return after_removal(table, _resolve(table, digests, inserts, feed))
+    return after_removal(table, resolve(table, digests, inserts, feed).rows)
 
 
 def apply_updates(table: Table, updates: DataFrame, feed: Feed) -> Table:
@@ -83,10 +83,12 @@ def apply_updates(table: Table, updates: DataFrame, feed: Feed) -> Table:
     return table.with_rows(complete(rows.select(table.spec.columns), table.spec))
 
 
-def digest(changes: DataFrame, spec: TableSpec, feed: Feed) -> DataFrame:
+def digest(
+    changes: DataFrame, spec: TableSpec, feed: Feed, earlier: DataFrame | None = None
+) -> DataFrame:
     """One row per key: its number of statements, its last delete and each column's last update.
 
-    The digests of different statements combine by adding the numbers and taking the other maxima.
+    ``earlier`` is the digest of other statements, which may come before or after these in order.
     """
     sequence = F.col(feed.sequence)
     latest = {"last_delete": F.when(feed.is_a(DELETE), sequence)}
@@ -96,13 +98,15 @@ def digest(changes: DataFrame, spec: TableSpec, feed: Feed) -> DataFrame:
     parts = changes.select(
         feed.key, F.lit(1).alias("statements"), *(value.alias(n) for n, value in latest.items())
     )
+    if earlier is not None:
+        parts = parts.union(earlier.select(parts.columns))
     return parts.groupBy(feed.key).agg(
         F.sum("statements").alias("statements"), *(F.max(name).alias(name) for name in latest)
     )
 
 
-def _resolve(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) -> DataFrame:
-    """The rows after the statements that ``digests`` sums up; ``inserts`` are those among them."""
+def resolve(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) -> Table:
+    """The table after the statements that ``digests`` sums up; ``inserts`` are those among them."""
     spec = table.spec
     # A stored row has no sequence number, and is older than every statement.
     born = F.col(feed.sequence)
@@ -118,7 +122,7 @@ def _resolve(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) -
         .where(born.isNotNull() | F.isnull("last_delete"))
         .withColumns({column: final(column) for column in _value_columns(spec, feed)})
     )
-    return complete(rows.select(spec.columns), spec)
+    return table.with_rows(complete(rows.select(spec.columns), spec))
 
 
 def _lasting_inserts(table: Table, digests: DataFrame, inserts: DataFrame, feed: Feed) -> DataFrame:

@@ -20,7 +20,9 @@ def equivalent_sql(job: Job) -> str | None:
 
     Estimates, and jobs whose result SQL cannot state, have none.
     """
-    folder = files(job.__module__.rpartition(".")[0]) / "sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    folder = files(package) / "sql"
     return _script(folder, job.__name__) if (folder / f"{job.__name__}.sql").is_file() else None
 
 

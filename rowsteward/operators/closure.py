@@ -7,6 +7,9 @@ from rowsteward.operators.joins import lookup, union_all
 from rowsteward.operators.pairs import pair_within
 from rowsteward.sources.scratch import materialize
 
+# Adaptive execution splits a node that is hot on one side. One that is hot on both needs tiles.
+MAX_UNTILED_FAN_OUT = 32
+
 
 def reachable(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Every pair of different nodes that a path connects, with the ``depth`` of the shortest.
@@ -18,17 +21,27 @@ def reachable(edges: DataFrame, source: str, target: str) -> DataFrame:
     direct = edges.select(source, target).where(distinct_ends).distinct()
     known = newest = materialize(direct.withColumn("depth", F.lit(1)))
     reach = 1
-    while not (longest := newest.where(F.col("depth") == reach)).isEmpty():
-        extended = pair_within(
-            longest.select(source, F.col(target).alias("_via")),
-            known.withColumnRenamed(source, "_via"),
-            ["_via"],
-        )
-        shortest = extended.where(distinct_ends).groupBy(source, target)
-        shortest = shortest.agg((F.min("depth") + reach).alias("depth"))
+    while True:
+        arriving = newest.where(F.col("depth") == reach).select(source, F.col(target).alias("_via"))
+        leaving = known.withColumnRenamed(source, "_via")
+        fan_out = _widest_fan_out(arriving, leaving)
+        if not fan_out:
+            return known
+        if fan_out > MAX_UNTILED_FAN_OUT:
+            extended = pair_within(arriving, leaving, ["_via"])
+        else:
+            extended = arriving.join(leaving, "_via")
+        depth = (F.min("depth") + reach).alias("depth")
+        shortest = extended.where(distinct_ends).groupBy(source, target).agg(depth)
         newest = materialize(shortest.join(known, [source, target], "left_anti"))
         known, reach = known.union(newest), reach * 2
-    return known
+
+
+def _widest_fan_out(arriving: DataFrame, leaving: DataFrame) -> int | None:
+    """The most paths that any node has on its smaller side. If 0, no path can be extended."""
+    sides = union_all([arriving.withColumn("_arrives", F.lit(True)), leaving])
+    smaller = F.least(F.count("_arrives"), F.count_if(F.isnull("_arrives"))).alias("smaller")
+    return sides.groupBy("_via").agg(smaller).agg(F.max("smaller")).first()[0]
 
 
 def reached_from(starts: DataFrame, edges: DataFrame, source: str, target: str) -> DataFrame:

@@ -5,6 +5,10 @@ is the hash of its sorted distinct lexicon terms, so it ignores word order, case
 words and typos (Chowdhury et al., 2002). One changed lexicon term changes it, so there is a further
 signature for each of several random subsets of the lexicon (Kolcz et al., 2004). The sparser the
 subset, the larger the edit that its signature survives.
+
+A few dense subsets, drawn independently, catch small edits. Besides, the lexicon is dealt at random
+into graded subsets of geometrically falling size. Whatever a text's length, some of these hold only
+one or two of its terms, so a long text stays recognisable after a large edit, as a short one does.
 """
 
 from collections.abc import Sequence
@@ -20,11 +24,13 @@ from rowsteward.sources.scratch import materialize
 TERM = r"[\p{L}\p{M}\p{N}]+"
 # Natural logarithms: terms that between one in 5,000 documents and one in five contain.
 IDF_BAND = (1.6, 8.5)
-# Each subset holds one in so many terms of the lexicon.
-SUBSETS = (2, 2, 4, 4, 8, 16, 32, 32, 64, 64, 128)
+# Each dense subset holds one in so many terms of the lexicon.
+SUBSETS = (2, 2, 4, 4)
+# Over so many graded subsets, their size falls by a factor of e.
+GRADES_PER_E_FOLD = 16
 MIN_TERMS = 5
 
-_SEPARATOR = ":"
+_SEPARATOR, _EQUALS = ":", "="
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
@@ -47,9 +53,9 @@ def fingerprint(
     subsets: Sequence[int] = SUBSETS,
     max_broadcast_terms: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Replace the whole ``text`` by its ``fingerprint``: hex signatures, separated by colons.
+    """Replace the whole ``text`` by its ``fingerprint``: ``subset=signature``, joined by colons.
 
-    The first signature is for the full lexicon. That of a subset is empty if the text has none of
+    The first signature is for the full lexicon. A subset is left out if the text has none of
     its terms. A text with fewer than ``MIN_TERMS`` lexicon terms, such as a null or empty one, is
     hashed as it stands and so matches only its exact copies.
 
@@ -79,16 +85,10 @@ def fingerprint(
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of equal signatures, among those that either fingerprint has; from 0 to 1."""
-    agreement = F.zip_with(
-        F.split(one, _SEPARATOR),
-        F.split(other, _SEPARATOR),
-        lambda a, b: F.when((a != "") | (b != ""), a == b),
-    )
-    return let(
-        F.array_compact(agreement),
-        lambda compared: F.size(F.array_remove(compared, False)) / F.size(compared),
-    )
+    """The share of equal signatures, among the subsets that either text touches; from 0 to 1."""
+    own, others = F.split(one, _SEPARATOR), F.split(other, _SEPARATOR)
+    touched = F.transform(F.concat(own, others), lambda entry: F.substring_index(entry, _EQUALS, 1))
+    return F.size(F.array_intersect(own, others)) / F.size(F.array_distinct(touched))
 
 
 def _terms() -> Column:
@@ -96,13 +96,41 @@ def _terms() -> Column:
 
 
 def _signatures(terms: Column, exact: Column, subsets: Sequence[int]) -> Column:
-    def signature(members: Column) -> Column:
-        return F.when(F.size(members) > 0, F.hex(F.xxhash64(members))).otherwise("")
+    def of_subset(seed: int, one_in: int) -> Column:
+        return let(
+            F.filter(terms, lambda term: F.hash(term.bitwiseXOR(seed)) % one_in == 0),
+            lambda own: F.when(F.size(own) > 0, _entry(F.lit(f"s{seed}"), F.xxhash64(own))),
+        )
+
+    entries = [
+        _entry(F.lit("all"), F.xxhash64(terms)),
+        *(of_subset(seed, one_in) for seed, one_in in enumerate(subsets)),
+        let(F.transform(terms, _grade), lambda grades: _graded_entries(terms, grades)),
+    ]
+    verbatim = _entry(F.lit("text"), exact)
+    return F.when(F.size(terms) < MIN_TERMS, verbatim).otherwise(F.concat_ws(_SEPARATOR, *entries))
+
+
+def _grade(term: Column) -> Column:
+    """The graded subset of a term's hash. It never rises with the hash."""
+    uniform = (F.shiftright(term, 32) + 2**31 + 1) / 2**32
+    return F.floor(-GRADES_PER_E_FOLD * F.log(uniform))
+
+
+def _graded_entries(terms: Column, grades: Column) -> Column:
+    """The terms are sorted, so each graded subset is a run of them and one pass finds them all."""
+
+    def of_runs(ends: Column) -> Column:
+        def of_run(end: Column, number: Column) -> Column:
+            start = F.coalesce(F.get(ends, number - 1), F.lit(0))
+            digest = F.xxhash64(F.slice(terms, start + 1, end - start))
+            return _entry(grades[start], F.shiftrightunsigned(digest, 32))
+
+        return F.transform(ends, of_run)
+
+    places = F.sequence(F.lit(1), F.size(terms))
+    return let(F.filter(places, lambda at: ~grades[at - 1].eqNullSafe(F.get(grades, at))), of_runs)
 
-    def subset(seed: int, one_in: int) -> Column:
-        return F.filter(terms, lambda term: F.hash(term.bitwiseXOR(seed)) % one_in == 0)
 
-    randomised = (let(subset(seed, one_in), signature) for seed, one_in in enumerate(subsets))
-    return F.when(
-        F.size(terms) >= MIN_TERMS, F.concat_ws(_SEPARATOR, signature(terms), *randomised)
-    ).otherwise(F.concat(F.hex(exact), F.lit(_SEPARATOR * len(subsets))))
+def _entry(subset: Column, signature: Column) -> Column:
+    return F.concat(subset.cast("string"), F.lit(_EQUALS), F.hex(signature))

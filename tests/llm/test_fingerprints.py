@@ -1,12 +1,13 @@
 from collections import Counter
 from itertools import combinations
-from math import log
+from math import floor, log
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from rowsteward.llm.fingerprints import (
+    GRADES_PER_E_FOLD,
     IDF_BAND,
     MIN_TERMS,
     TERM,
@@ -60,6 +61,35 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, prints):
     assert reordered == both_empty == 1 > extended > unrelated == both_short == 0
 
 
+def test_a_graded_signature_stands_for_just_the_terms_of_its_subset(spark):
+    words = sorted(set(prose(0, 500).split()))
+    hashed = documents(spark, words).withColumn("term", F.xxhash64("text"))
+    grades = {
+        word: floor(-GRADES_PER_E_FOLD * log(((term >> 32) + 2**31 + 1) / 2**32))
+        for word, term in mapping(hashed, "text", "term").items()
+    }
+    texts = [" ".join(word for word in words if word != gone) for gone in [None, *words]]
+    printed = fingerprint(documents(spark, texts), hashed.select("term")).orderBy("doc_id")
+    whole, *shortened = (
+        dict(entry.split("=") for entry in row.fingerprint.split(":") if entry[0].isdigit())
+        for row in printed.collect()
+    )
+    assert set(map(int, whole)) == set(grades.values())
+    for gone, own in zip(words, shortened, strict=True):
+        assert [int(grade) for grade in whole if own.get(grade) != whole[grade]] == [grades[gone]]
+
+
+@pytest.mark.parametrize("length", [40, 400, 20_000])
+def test_a_half_replaced_text_is_recognised_whatever_its_length(spark, length):
+    starts = [0, length // 2, length]
+    docs = documents(spark, (" ".join(f"w{n}" for n in range(at, at + length)) for at in starts))
+    every_term = spark.range(2 * length).select(F.expr("xxhash64('w' || id)").alias("term"))
+    printed = mapping(fingerprint(docs, every_term), "doc_id", "fingerprint")
+    pairs = (likeness(F.lit(printed[0]), F.lit(printed[other])) for other in (1, 2))
+    half_replaced, unrelated = spark.range(1).select(*pairs).first()
+    assert half_replaced > unrelated == 0
+
+
 def test_a_shuffled_lexicon_and_odd_rows_change_nothing(spark, lexicon, prints):
     rows = [(0, FIRST), (0, FIRST), (0, SECOND), (None, SECOND)]
     docs = with_clashes(keyed_documents(spark, rows), "fingerprint", "term", "_row", "_exact")

@@ -94,7 +94,8 @@ def propagate(
 
     ``masses`` has a ``mass`` for each ``verdict`` and ``host``. In each pass, a host keeps what it
     has just received and hands on ``damping`` times as much, in equal shares. That sums the power
-    series of personalised PageRank, until no host receives more than ``tolerance``.
+    series of personalised PageRank, until what is still on its way is at most ``tolerance``, in all
+    or as a share of each seed. Small shares are never dropped, since they may meet again in a hub.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise RowstewardError("damping must be from 0 to below 1, and the tolerance positive")
@@ -104,7 +105,7 @@ def propagate(
     sender = ["verdict", "host"]
     arcs = materialize(lookup(arcs, arcs.groupBy(*sender).count(), sender))
     received = [materialize(masses)]
-    while not received[-1].where(F.col("mass") > tolerance).isEmpty():
+    while damping ** (len(received) - 1) > tolerance and _total_mass(received[-1]) > tolerance:
         moved = lookup(arcs, received[-1], sender, "inner")
         share = damping * F.col("mass") / F.col("count")
         arrivals = moved.groupBy("verdict", F.col("to").alias("host"))
@@ -116,6 +117,10 @@ def propagate(
     return union_all(received).groupBy("host").agg(*totals)
 
 
+def _total_mass(masses: DataFrame) -> float:
+    return masses.agg(F.sum("mass")).first()[0] or 0.0
+
+
 def _lower(host: Column) -> Column:
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 

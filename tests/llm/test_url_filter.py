@@ -64,9 +64,16 @@ def test_scores_solve_the_pagerank_equations(spark):
     for column, (arcs, seed) in enumerate([(forward, 0), (forward.T, 5)]):
         moves = arcs / np.maximum(arcs.sum(axis=0), 1)
         exact = np.linalg.solve(np.eye(hosts) - damping * moves, np.eye(hosts)[seed])
-        assert [
-            found.get(n, (0, 0))[column] for n in range(hosts)
-        ] == pytest.approx(exact, abs=1e-3)
+        summed = [found.get(n, (0, 0))[column] for n in range(hosts)]
+        assert summed == pytest.approx(exact, abs=1e-3)
+
+
+def test_mass_that_is_spread_thin_still_reaches_the_host_where_it_meets_again(spark):
+    farm = range(2, 2002)
+    links = [*((0, host) for host in farm), *((host, 1) for host in farm)]
+    masses = frame(spark, "verdict string, host int, mass double", [("block", 1, 1)])
+    scores = propagate(frame(spark, "source int, target int", links), masses, damping=0.8)
+    assert mapping(scores, "host", "distrust")[0] == pytest.approx(0.8**2)
 
 
 def test_no_pages_give_no_verdicts(spark):

@@ -63,7 +63,8 @@ def fingerprint(
     carried along, but for an earlier ``fingerprint``. If the rows are already partitioned by some
     of the keys and the lexicon is small enough to broadcast, nothing is shuffled.
     """
-    carried = F.struct(*map(quoted, docs.drop("text", "fingerprint").columns))
+    names = docs.drop("text", "fingerprint").columns
+    carried = F.struct(*map(quoted, names))
     occurrences = docs.select(
         *keys, F.xxhash64(or_empty("text")).alias("_exact"), carried.alias("_row"), "text"
     ).select("*", F.posexplode_outer(_terms()).alias("_place", "_term"))
@@ -81,7 +82,9 @@ def fingerprint(
         )
     )
     signatures = let(F.col("_terms"), lambda terms: _signatures(terms, F.col("_exact"), subsets))
-    return gathered.select("_row.*", signatures.alias("fingerprint"))
+    # Spark remembers the partitioning only if the keys come from the grouping itself.
+    columns = (quoted(name) if name in keys else F.col("_row")[name].alias(name) for name in names)
+    return gathered.select(*columns, signatures.alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -1,4 +1,6 @@
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import combinations
 from math import floor, log
 
@@ -98,6 +100,14 @@ def test_a_shuffled_lexicon_and_odd_rows_change_nothing(spark, lexicon, prints):
     assert bag(printed.select("doc_id", "fingerprint", "_row")) == bag(expected)
 
 
+def test_a_partitioning_by_the_keys_is_kept(spark, lexicon):
+    printed = fingerprint(documents(spark, TEXTS[:4]).repartition("doc_id"), lexicon)
+    regrouped = printed.groupBy("doc_id").agg(F.max("fingerprint"))
+    with redirect_stdout(StringIO()) as plan:
+        regrouped.explain()
+    assert plan.getvalue().count("Exchange hashpartitioning") == 1
+
+
 def test_no_documents_give_no_fingerprints(spark):
     nothing = documents(spark, [])
     assert fingerprint(nothing, build_lexicon(nothing)).collect() == []

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -20,14 +20,15 @@ _HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Run one of ``jobs``, each a function of a session, an input folder and optional settings."""
+    parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
     name, master, save, rows = (options.pop(key) for key in ("job", "master", "save", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rowsteward").setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(master), **options)
+        result = jobs[name](build_session(master), options.pop("input_dir"), **options)
         if save:
             result.write.parquet(save)
         else:
@@ -36,10 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{name}: {refusal}\n")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowsteward", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from rowsteward.llm import (
     byte_bpe,
+    chat,
+    fingerprints,
     language_id,
     language_model,
     near_duplicates,
@@ -14,7 +16,15 @@ from rowsteward.llm import (
     url_filter,
 )
 from rowsteward.llm.chunk_memo import ID_BYTES
-from rowsteward.llm.tables import DOCUMENTS, LABELS, PAGES, in_fold, read_documents, tokenizer_file
+from rowsteward.llm.tables import (
+    CONVERSATIONS,
+    DOCUMENTS,
+    LABELS,
+    PAGES,
+    in_fold,
+    read_documents,
+    tokenizer_file,
+)
 from rowsteward.sources.tables import read_table
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -56,12 +66,23 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     return packing_plan(read_documents(spark, sf_dir), tokenizer_dir)
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's I-Match fingerprint, under the lexicon of all the documents."""
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
+    return fingerprints.fingerprint(docs, fingerprints.build_lexicon(docs))
+
+
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of four fifths of the documents."""
     scored = language_model.score_documents(read_documents(spark, sf_dir), ~in_fold(1, 5))
     return scored.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
 
 
+def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The conversations as training texts, with the spans on which the loss is taken."""
+    return chat.format_chats(chat.events_of_turns(read_table(spark, sf_dir, CONVERSATIONS)))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is short or repetitive, and whether it is kept."""
     judged = quality.judge_quality(read_documents(spark, sf_dir), report=quality.BASE_MEASURES)

@@ -37,13 +37,17 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
     """The hash of each ``term`` whose inverse document frequency, over all rows, is in the band.
 
     A term that only one row contains is never included, since it could match nothing.
+
+    A large group of copies lifts all the terms of its text above the band. So a term above the
+    band is left out only if it is also that common in the rows that have mostly other terms.
     """
     total = docs.count()
     most, fewest = (total / exp(idf) for idf in idf_band)
     terms = docs.select(F.explode(F.array_distinct(_terms())).alias("term"))
     frequencies = terms.groupBy(F.xxhash64("term").alias("term")).count()
-    in_band = F.col("count").between(max(fewest, 2), most)
-    return materialize(frequencies.where(in_band).select("term"))
+    shared = materialize(frequencies.where(F.col("count") >= max(fewest, 2)))
+    stop_words = _stop_words(docs, shared.where(F.col("count") > most), idf_band[0])
+    return materialize(shared.join(broadcast_if_few(stop_words), "term", "anti").select("term"))
 
 
 def fingerprint(
@@ -56,7 +60,8 @@ def fingerprint(
     """Replace the whole ``text`` by its ``fingerprint``: ``subset=signature``, joined by colons.
 
     The first signature is for the full lexicon. A subset is left out if the text has none of
-    its terms. A text with fewer than ``MIN_TERMS`` lexicon terms, such as a null or empty one, is
+    its terms. A text with fewer than ``MIN_TERMS`` lexicon terms is signed from all its distinct
+    terms, through the same subsets. If even those are fewer, as in a null or empty text, it is
     hashed as it stands and so matches only its exact copies.
 
     Rows that are equal in ``keys`` and text give one row; null keys are equal. Other columns are
@@ -69,19 +74,21 @@ def fingerprint(
         *keys, F.xxhash64(or_empty("text")).alias("_exact"), carried.alias("_row"), "text"
     ).select("*", F.posexplode_outer(_terms()).alias("_place", "_term"))
     known = broadcast_if_few(lexicon, max_broadcast_terms).withColumn("_known", F.col("term"))
-    # The first occurrence stays in any case, and alone carries the document's other columns.
+    # The first occurrence alone carries the document's other columns.
     is_first = F.zeroifnull("_place") == 0
     gathered = (
         lookup(occurrences.withColumn("_term", F.xxhash64("_term")), known, {"_term": "term"})
-        .where(F.col("_known").isNotNull() | is_first)
         .withColumn("_row", F.when(is_first, F.col("_row")))
         .groupBy("_exact", *keys)
         .agg(
             F.first("_row", ignorenulls=True).alias("_row"),
-            F.sort_array(F.collect_set("_known")).alias("_terms"),
+            F.collect_set("_known").alias("_terms"),
+            F.collect_set(F.when(F.isnull("_known"), F.col("_term"))).alias("_others"),
         )
     )
-    signatures = let(F.col("_terms"), lambda terms: _signatures(terms, F.col("_exact"), subsets))
+    has_enough = F.size("_terms") >= MIN_TERMS
+    own = F.when(has_enough, F.col("_terms")).otherwise(F.concat("_terms", "_others"))
+    signatures = let(F.sort_array(own), lambda terms: _signatures(terms, F.col("_exact"), subsets))
     # Spark remembers the partitioning only if the keys come from the grouping itself.
     columns = (quoted(name) if name in keys else F.col("_row")[name].alias(name) for name in names)
     return gathered.select(*columns, signatures.alias("fingerprint"))
@@ -95,7 +102,30 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def _terms() -> Column:
-    return F.regexp_extract_all(F.lower(or_empty("text")), F.lit(TERM), 0)
+    return F.array_distinct(F.regexp_extract_all(F.lower(or_empty("text")), F.lit(TERM), 0))
+
+
+def _stop_words(docs: DataFrame, common: DataFrame, min_idf: float) -> DataFrame:
+    """The ``common`` terms that stay common without the rows that consist mostly of them.
+
+    There are at most ``exp(min_idf)`` times as many common terms as an average row has terms,
+    however many rows there are, so they fit in one array.
+    """
+
+    def counted(own: Column) -> Column:
+        # A null stands for the row itself, so that one pass counts both rows and terms.
+        return F.when(2 * F.size(own) <= F.size("terms"), F.array_append(own, F.lit(None)))
+
+    hashes = F.transform(_terms(), lambda term: F.xxhash64(term))
+    frequencies = materialize(
+        docs.select(F.explode(F.array(hashes)).alias("terms"))
+        .withColumn("own", F.array_intersect("terms", common.agg(F.collect_list("term")).scalar()))
+        .select(F.explode(counted(F.col("own"))).alias("term"))
+        .groupBy("term")
+        .count()
+    )
+    total = frequencies.where(F.isnull("term")).agg(F.sum("count")).first()[0] or 0
+    return frequencies.where(F.col("count") > total / exp(min_idf)).select("term").dropna()
 
 
 def _signatures(terms: Column, exact: Column, subsets: Sequence[int]) -> Column:

@@ -3,6 +3,7 @@ from contextlib import redirect_stdout
 from io import StringIO
 from itertools import combinations
 from math import floor, log
+from random import Random
 
 import pytest
 import regex
@@ -92,6 +93,33 @@ def test_a_half_replaced_text_is_recognised_whatever_its_length(spark, length):
     assert half_replaced > unrelated == 0
 
 
+@pytest.mark.parametrize("edited_words", [1, 20])
+def test_near_copies_that_make_up_a_third_of_the_rows_are_recognised(spark, edited_words):
+    # The texts and their edits are made up for the test.
+    random, vocabulary = Random(0), [f"w{n}" for n in range(5000)]
+    original, *others = (random.sample(vocabulary, 200) for _ in range(101))
+    copies = [other[:edited_words] + original[edited_words:] for other in others[:50]]
+    half_replaced = original[:100] + others[-1][:100]
+    texts = [original, half_replaced, *copies, *others]
+    docs = documents(spark, [*(" ".join(["the", *words]) for words in texts), " ".join(original)])
+    printed = fingerprint(docs, build_lexicon(docs))
+    own = mapping(printed, "doc_id", "fingerprint")
+    compared = printed.withColumn("near", likeness(F.col("fingerprint"), F.lit(own[0])))
+    near = mapping(compared, "doc_id", "near")
+    assert min(near[n] for n in range(2, 52)) > near[1] > max(near[n] for n in range(52, 152))
+    assert own[len(texts)] == own[0]
+
+
+def test_a_text_without_lexicon_terms_is_signed_from_all_its_terms(spark, lexicon):
+    # The texts and their edits are made up for the test.
+    text, unrelated = (" ".join(f"{stem}{n}" for n in range(100)) for stem in ("rare", "other"))
+    docs = documents(spark, [text, text.upper(), text.replace("rare50", "edit"), unrelated])
+    printed = mapping(fingerprint(docs, lexicon), "doc_id", "fingerprint")
+    pairs = (likeness(F.lit(printed[0]), F.lit(printed[other])) for other in (1, 2, 3))
+    recased, edited, different = spark.range(1).select(*pairs).first()
+    assert recased == 1 > edited > 0.8 > different == 0
+
+
 def test_a_shuffled_lexicon_and_odd_rows_change_nothing(spark, lexicon, prints):
     rows = [(0, FIRST), (0, FIRST), (0, SECOND), (None, SECOND)]
     docs = with_clashes(keyed_documents(spark, rows), "fingerprint", "term", "_row", "_exact")

@@ -11,22 +11,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsteward.errors import RowstewardError
 from rowsteward.llm.automaton import END, Automaton, Ngrams, Smoothing, find_ngrams
 from rowsteward.llm.batches import bounded_slices, offsets_of, split_words
-from rowsteward.llm.count_exchange import (
-    MAX_FAN,
-    Tally,
-    exchange_counts,
-    read_answers,
-    squeeze,
-    squeeze_sorted,
-    unsqueeze,
-    unsqueeze_sorted,
-)
 from rowsteward.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
@@ -35,6 +25,7 @@ _BLOCK = (
     "doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, n_trained bigint,"
     " vocabulary binary, stream binary"
 )
+_COUNTS = "block bigint, ngram bigint, count bigint"
 _SCORES = (
     "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
     " base_score double, score double"
@@ -46,7 +37,6 @@ def score_documents(
     learn_from: Column,
     model: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
-    max_fan: int = MAX_FAN,
 ) -> DataFrame:
     """Learn from the rows for which ``learn_from`` is true, and score every whole ``text``.
 
@@ -67,24 +57,45 @@ def score_documents(
             for rows in bounded_slices(batch["text"], block_bytes):
                 yield _block(batch[rows])
 
-    def tally(block: dict) -> Tally:
-        _, ngrams = _open(block, model.order)
-        by_key = np.argsort(ngrams.key)
-        return ngrams.key[by_key], ngrams.count[by_key]
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score(block.to_pylist()[0], answers, n_trained, model)
+    def score(block: pa.Table, shared: pa.Table) -> pa.Table:
+        return _score(block.to_pylist()[0], shared, n_trained, n_distinct, model)
 
     rows = docs.select(
         F.col("doc_id").cast("bigint"), "text", learn_from.eqNullSafe(True).alias("trains")
     )
-    # Questions and answers are matched by position, so both must see the very same blocks.
+    # Counting and scoring must see the very same blocks under the same numbers.
     blocks = materialize(
         rows.mapInArrow(split, _BLOCK).withColumn("block", F.monotonically_increasing_id())
     )
     n_trained = blocks.agg(F.sum("n_trained")).first()[0] or 0
-    answers = exchange_counts(blocks, tally, max_fan)
-    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(score, _SCORES)
+    n_distinct = _count_ngrams(blocks, 1).where("count > 0").select("ngram").distinct().count()
+    shared = _shared_totals(_count_ngrams(blocks, model.order))
+    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, _SCORES)
+
+
+def _count_ngrams(blocks: DataFrame, order: int) -> DataFrame:
+    """A row for each distinct ``ngram`` of each ``block``, with its training ``count`` there."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                (block,) = batch.slice(row, 1).to_pylist()
+                _, ngrams = _open(block, order)
+                keys = ngrams.key.view(np.int64)
+                numbers = np.full(len(keys), block["block"], np.int64)
+                yield pa.record_batch({"block": numbers, "ngram": keys, "count": ngrams.count})
+
+    return blocks.mapInArrow(count, _COUNTS)
+
+
+def _shared_totals(counts: DataFrame) -> DataFrame:
+    """The corpus-wide ``total`` of a block's n-grams, wherever other blocks add to its own count.
+
+    An n-gram has one row a block however frequent it is, so a window can total it. That takes one
+    shuffle of the counts, where a grouping and a join back would take two.
+    """
+    totals = counts.withColumn("total", F.sum("count").over(Window.partitionBy("ngram")))
+    return totals.where(F.col("total") > F.col("count")).drop("count")
 
 
 def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -97,22 +108,26 @@ def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
             "trains": [trains],
             "lengths": [lengths],
             "n_trained": [lengths[trains].sum()],
-            "vocabulary": [squeeze_sorted(vocabulary)],
-            "stream": [squeeze(stream)],
+            "vocabulary": [vocabulary.astype("<u8").tobytes()],
+            "stream": [stream.astype("<u4").tobytes()],
         }
     )
 
 
 def _open(block: dict, order: int) -> tuple[np.ndarray, Ngrams]:
-    stream = unsqueeze(block["stream"]).astype(np.int64)
+    stream = np.frombuffer(block["stream"], "<u4").astype(np.int64)
     trains = np.append(False, np.repeat(block["trains"], block["lengths"]))
-    return stream, find_ngrams(stream, unsqueeze_sorted(block["vocabulary"]), trains, order)
+    return stream, find_ngrams(stream, np.frombuffer(block["vocabulary"], "<u8"), trains, order)
 
 
-def _score(block: dict, answers: pa.Table, n_trained: int, model: Smoothing) -> pa.Table:
+def _score(
+    block: dict, shared: pa.Table, n_trained: int, n_distinct: int, model: Smoothing
+) -> pa.Table:
     stream, ngrams = _open(block, model.order)
-    totals = np.empty(len(ngrams.key), np.int64)
-    totals[np.argsort(ngrams.key)], n_distinct = read_answers(answers)
+    keys, totals = ngrams.key.view(np.int64), ngrams.count.copy()
+    by_key, shared = np.argsort(keys), shared.sort_by("ngram")
+    found = by_key[np.searchsorted(keys[by_key], shared["ngram"].to_numpy())]
+    totals[found] = shared["total"].to_numpy()
     automaton = Automaton(ngrams, totals, n_trained, n_distinct, model)
     starts = offsets_of(block["lengths"])[:-1] + 1
     return pa.table(

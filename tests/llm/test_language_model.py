@@ -1,3 +1,6 @@
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ FIGURES = "n_tokens", "n_known", "train_tokens", "base_score", "score"
 
 @pytest.mark.parametrize(
     ("order", "layout"),
-    [(1, {}), (2, {"block_bytes": 500}), (3, {"block_bytes": 3000, "max_fan": 2}), (4, {})],
+    [(1, {}), (2, {"block_bytes": 500}), (3, {"block_bytes": 3000}), (4, {})],
 )
 def test_scores_equal_the_formula_however_the_corpus_is_cut(spark, order, layout):
     docs, smoothing = with_clashes(documents(spark, TEXTS), "score", "trains"), Smoothing(order)
@@ -23,6 +26,14 @@ def test_scores_equal_the_formula_however_the_corpus_is_cut(spark, order, layout
     assert mapping(scored, "doc_id", *FIGURES) == expected
 
 
+def test_spark_totals_the_counts_by_ngram(spark):
+    scored = score_documents(documents(spark, TEXTS[:10]), F.lit(True), block_bytes=100)
+    with redirect_stdout(StringIO()) as plan:
+        scored.explain()
+    assert "Exchange hashpartitioning(ngram" in plan.getvalue()
+    assert "sum(count" in plan.getvalue()
+
+
 @pytest.mark.parametrize("history", [(), (None,), ("aa",), (None, "word"), ("a", "a"), ("new",)])
 def test_the_formula_is_a_distribution(history):
     model = NgramModel(TEXTS, Smoothing(order=3))

@@ -84,13 +84,12 @@ class Draft(Version):
         if files.exists(self.spark, f"{self.root}/{unlabelled}"):
             self._record(spec, [*self.folders(spec.name), unlabelled])
         else:
-            self.replace_newest(Table.empty(self.spark, spec), folders=0)
+            self.add_folder(Table.empty(self.spark, spec))
         return self.spark.read.schema(rows.schema).parquet(path).where(F.isnotnull(label))
 
-    def replace_newest(self, table: Table, folders: int) -> None:
-        """Store rows in place of so many of the folders that were last added to a table here."""
-        earlier = self.folders(table.spec.name)
-        self._record(table.spec, [*earlier[: len(earlier) - folders], self._store(table)])
+    def add_folder(self, table: Table) -> None:
+        """Add rows to a table as a new folder. One that is not stored here yet starts afresh."""
+        self._record(table.spec, [*self.folders(table.spec.name), self._store(table)])
 
     def declare(self, spec: TableSpec) -> None:
         """Give a table that is stored in this database other rules or defaults."""

@@ -1,4 +1,4 @@
-"""Tables that take a micro-batch at the cost of the batch, not of the table."""
+"""Tables that take each micro-batch as a plain Parquet append, and are merged when read."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -17,9 +17,9 @@ class DeltaTable:
     their own results. That rule, or else the query ``shown`` over the stored ``{rows}``, is kept
     with the table, so every reader gets current rows.
 
-    Whenever ``fan_in`` folders of the same age have gathered, they are rewritten as one, ordered
-    by ``sorted_by``. The number of folders, and of times that a row is rewritten, thus grows with
-    the logarithm of the number of batches.
+    Whenever ``fan_in`` folders have joined the first, one Spark job groups the whole table and
+    rewrites it as one folder, ordered by ``sorted_by``. Readers thus never open more than
+    ``fan_in`` folders; a larger value makes the rewrites rarer.
     """
 
     name: str
@@ -39,21 +39,11 @@ class DeltaTable:
         """Append rows, and return them as they were stored."""
         spec = replace(Table.of(self.name, rows).spec, read_as=self.shown or self.merge_query)
         rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
-        draft.replace_newest(Table(spec, rows), folders=0)
-        added = self._newest(draft, folders=1)
-
-        note = f"batches in {self.name}"
-        draft.set_note(note, batches := draft.manifest.notes.get(note, 0) + 1)
-        due = 1
-        while batches % self.fan_in == 0:
-            batches, due = batches // self.fan_in, due + self.fan_in - 1
-        if due > 1:
-            draft.replace_newest(Table(spec, self._compacted(self._newest(draft, due))), due)
-        return added
-
-    def _newest(self, draft: Draft, folders: int) -> DataFrame:
-        stored = draft.locate(self.name)
-        return draft.spark.read.schema(stored.spec.ddl).parquet(*stored.folders[-folders:])
+        draft.add_folder(Table(spec, rows))
+        folders, reader = draft.locate(self.name).folders, draft.spark.read.schema(spec.ddl)
+        if len(folders) > self.fan_in:
+            draft.write(Table(spec, self._compacted(reader.parquet(*folders))))
+        return reader.parquet(folders[-1])
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
         rows = rows.sparkSession.sql(self.merge_query, rows=rows) if self.key else rows

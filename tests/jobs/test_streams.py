@@ -127,4 +127,18 @@ def test_every_reader_gets_current_rows_across_compactions(spark, tmp_path):
             delivered[key].append((seq, value))
         expected = {key: (*max(history), len(history)) for key, history in delivered.items()}
         assert mapping(read_table(spark, tmp_path / "out", "state"), "k", *merged) == expected
-        assert len(database.locate("state").folders) == (batch + 1).bit_count()
+        assert len(database.locate("state").folders) == batch % 2 + 1
+
+
+def test_a_journal_stays_within_its_folders_without_notes_in_the_manifest(spark, tmp_path):
+    journal = DeltaTable("journal", sorted_by="seq", fan_in=2)
+
+    def take(draft, rows):
+        assert bag(journal.add(draft, rows)) == bag(rows)
+
+    for batch in range(7):
+        database = Database(spark, tmp_path / "in", tmp_path / "out")
+        database.apply("take", take, frame(spark, "seq int", [(batch,), (batch,)]), batch=batch)
+        assert len(database.locate("journal").folders) <= journal.fan_in
+    assert bag(database.read("journal")) == {(batch,): 2 for batch in range(7)}
+    assert database.manifest.notes == {}

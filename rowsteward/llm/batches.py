@@ -6,9 +6,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 20
 SLICE_BYTES = 4 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -17,6 +19,17 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about ``BATCH_BYTES`` at a time, unless the session names a size.
+
+    Spark's own bound is 64 MB. Each task holds several copies of its batch outside the heap, beside
+    working arrays of some twenty times a slice, and neither the JVM nor a reused worker gives that
+    memory back. The setting stays in the session, since it is read only when a result is computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(
     prepare: Callable[[], ArrayFunction], column: Column | str, result_type: str
 ) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.errors import RowstewardError
-from rowsteward.llm.batches import map_texts
+from rowsteward.llm.batches import limit_batches, map_texts
 from rowsteward.llm.shingles import CirculantMinHash, list_array, shingle_sets, similar_groups
 from rowsteward.operators.components import connected_components
 from rowsteward.operators.joins import (
@@ -75,6 +75,7 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
     """
     if not 0 < settings.threshold <= 1:
         raise RowstewardError("the threshold must be above 0, and at most 1")
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
     shape = settings.shingle_size, settings.bands, settings.band_rows
     sketch = map_texts(

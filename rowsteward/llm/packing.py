@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.errors import RowstewardError
-from rowsteward.llm.batches import binary_array, bounded_slices, enumerate_runs, offsets_of, unpack
+from rowsteward.llm.batches import (
+    binary_array,
+    bounded_slices,
+    enumerate_runs,
+    limit_batches,
+    offsets_of,
+    unpack,
+)
 from rowsteward.llm.chunk_memo import ID_BYTES, ID_TYPE
 from rowsteward.llm.word_tokens import encodes_word_by_word, text_encoder
 from rowsteward.sources.scratch import materialize
@@ -51,6 +58,7 @@ def cut_pieces(
             for rows in bounded_slices(batch["text"]):
                 yield _pieces(batch["doc_id"][rows], encode(batch["text"][rows]), capacity, end_id)
 
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     )

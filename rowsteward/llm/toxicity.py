@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsteward.errors import RowstewardError
-from rowsteward.llm.batches import enumerate_runs, map_texts
+from rowsteward.llm.batches import enumerate_runs, limit_batches, map_texts
 from rowsteward.llm.gru import Adam, ForwardPass, Weights, initial_weights, sigmoid
 from rowsteward.llm.sampling import labelled_sample
 from rowsteward.llm.word_inputs import Inputs, Tokens, Vocabularies, choose_vocabularies, tokenize
@@ -97,11 +97,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null text or one without words scores 0. Each row is scored on its own, repeated or not.
     """
+    limit_batches(docs.sparkSession)
     return docs.withColumn("score", _score(model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, with their columns unchanged."""
+    limit_batches(docs.sparkSession)
     return docs.where(_score(model) < threshold)
 
 

@@ -11,6 +11,7 @@ the next one starts. State ``i + 1`` is the history that n-gram ``i`` spells.
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from rowsteward.llm.batches import mix
 
@@ -50,9 +51,17 @@ class Ngrams:
 
 
 def find_ngrams(
-    stream: np.ndarray, vocabulary: np.ndarray, trains: np.ndarray, order: int
+    stream: np.ndarray,
+    vocabulary: np.ndarray,
+    trains: np.ndarray,
+    order: int,
+    may_end: np.ndarray | None = None,
 ) -> Ngrams:
-    """The n-grams within the texts of a stream that starts with an end token."""
+    """The n-grams within the texts of a stream that starts with an end token.
+
+    ``may_end`` is a mask over the vocabulary. It spares the search for those of the longest n-grams
+    that end in another token.
+    """
     n_tokens = len(vocabulary)
     roots, keys = np.full(n_tokens, ROOT), vocabulary | 1
     counts = np.bincount(stream[trains], minlength=n_tokens)
@@ -61,6 +70,8 @@ def find_ngrams(
     states = stream + 1
     for size in range(2, order + 1):
         extends = (states[:-1] != ROOT) & ((stream[:-1] != END) | (size == 2))
+        if size == order and may_end is not None:
+            extends &= may_end[stream[1:]]
         ends = np.flatnonzero(extends) + 1
         labels, found = np.unique(states[ends - 1] * n_tokens + stream[ends], return_inverse=True)
         history, token = np.divmod(labels, n_tokens)
@@ -92,7 +103,7 @@ class Automaton:
             chance[own] = per_count[history] * totals[own] + backoff[history] * shorter
 
         arcs = np.flatnonzero((totals > 0) | (ngrams.size == 1))
-        self.labels = ngrams.history[arcs] * self.n_tokens + ngrams.token[arcs]
+        self.labels = pd.Index(ngrams.history[arcs] * self.n_tokens + ngrams.token[arcs])
         self.weights = np.log10(chance[arcs])
         self.targets = np.where(ngrams.size[arcs] < model.order, arcs + 1, ngrams.suffix[arcs])
         self.targets[ngrams.token[arcs] == END] = START if model.order > 1 else ROOT
@@ -122,9 +133,8 @@ class Automaton:
         weights = np.zeros(len(states))
         lanes = np.arange(len(states))
         while len(lanes):
-            wanted = states[lanes] * self.n_tokens + tokens[lanes]
-            arcs = np.searchsorted(self.labels, wanted, side="right") - 1
-            found = self.labels[arcs] == wanted
+            arcs = self.labels.get_indexer(states[lanes] * self.n_tokens + tokens[lanes])
+            found = arcs >= 0
             moved, arcs, lanes = lanes[found], arcs[found], lanes[~found]
             weights[moved] += self.weights[arcs]
             states[moved] = self.targets[arcs]

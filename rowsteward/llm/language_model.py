@@ -4,26 +4,38 @@ The model keeps every n-gram, so it grows with the corpus and fits on no single
 are therefore stored in blocks of a few megabytes. Each block learns the corpus-wide counts of just
 its own n-grams, builds the part of the automaton that its texts can reach, and walks through it
 once. Nothing is pruned, collected or broadcast. N-grams are told apart by 63-bit hashes.
+
+The counts outweigh the texts several times. So a large corpus is totalled one share of the n-grams
+at a time, and scored one share of the blocks at a time. Each pass stores its result as Parquet and
+frees its shuffle files.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsteward.errors import RowstewardError
-from rowsteward.llm.automaton import END, Automaton, Ngrams, Smoothing, find_ngrams
-from rowsteward.llm.batches import bounded_slices, offsets_of, split_words
+from rowsteward.llm.automaton import END, Automaton, Smoothing, find_ngrams
+from rowsteward.llm.batches import BATCH_SETTING, bounded_slices, offsets_of, split_words
+from rowsteward.operators.joins import union_all
 from rowsteward.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
+PASS_TOKENS = 8_000_000
+# Every pass reads all blocks, so the number of passes must not grow with the corpus.
+MAX_PASSES = 3
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCK = (
     "doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, n_trained bigint,"
-    " vocabulary binary, stream binary"
+    " n_tokens bigint, vocabulary binary, stream binary"
 )
 _COUNTS = "block bigint, ngram bigint, count bigint"
 _SCORES = (
@@ -37,6 +49,7 @@ def score_documents(
     learn_from: Column,
     model: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
+    pass_tokens: int = PASS_TOKENS,
 ) -> DataFrame:
     """Learn from the rows for which ``learn_from`` is true, and score every whole ``text``.
 
@@ -48,6 +61,8 @@ def score_documents(
     - ``n_tokens``, and ``n_known`` for those that training saw;
     - ``train_tokens``, the size of the training corpus;
     - ``score``, the log10 probability of the text, and ``base_score``, the same without histories.
+
+    There is one pass for every ``pass_tokens`` tokens; beyond ``MAX_PASSES`` the passes get larger.
     """
     if model.order < 1 or model.prior <= 0 or not 0 <= model.backoff <= 1:
         raise RowstewardError("order and prior must be positive, and backoff from 0 to 1")
@@ -63,27 +78,69 @@ def score_documents(
     rows = docs.select(
         F.col("doc_id").cast("bigint"), "text", learn_from.eqNullSafe(True).alias("trains")
     )
-    # Counting and scoring must see the very same blocks under the same numbers.
-    blocks = materialize(
-        rows.mapInArrow(split, _BLOCK).withColumn("block", F.monotonically_increasing_id())
-    )
-    n_trained = blocks.agg(F.sum("n_trained")).first()[0] or 0
-    n_distinct = _count_ngrams(blocks, 1).where("count > 0").select("ngram").distinct().count()
-    shared = _shared_totals(_count_ngrams(blocks, model.order))
-    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, _SCORES)
-
-
-def _count_ngrams(blocks: DataFrame, order: int) -> DataFrame:
-    """A row for each distinct ``ngram`` of each ``block``, with its training ``count`` there."""
+    # A block ends where its batch does, and smaller blocks would repeat more n-grams.
+    with _settings(docs.sparkSession, {BATCH_SETTING: str(block_bytes)}):
+        # Counting and scoring must see the very same blocks under the same numbers.
+        blocks = materialize(
+            rows.mapInArrow(split, _BLOCK).withColumn("block", F.monotonically_increasing_id())
+        )
+    with _settings(docs.sparkSession, {BATCH_SETTING: str(BLOCK_BYTES), _FREE_SHUFFLES: "true"}):
+        sums = (F.zeroifnull(F.sum(name)) for name in ("n_tokens", "n_trained"))
+        n_tokens, n_trained = blocks.agg(*sums).first()
+        n_distinct = _count_ngrams(blocks, 1).where("count > 0").select("ngram").distinct().count()
+        passes = min(max(1, ceil(n_tokens / pass_tokens)), MAX_PASSES)
+        shared = _in_passes(
+            passes, lambda share: _shared_totals(_count_ngrams(blocks, model.order, share, passes))
+        )
+
+        def scores(share: int) -> DataFrame:
+            is_due = F.pmod(F.xxhash64("block"), F.lit(passes)) == share
+            own, totals = (side.where(is_due).groupBy("block") for side in (blocks, shared))
+            return own.cogroup(totals).applyInArrow(score, _SCORES)
+
+        return _in_passes(passes, scores)
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for what is computed inside the ``with`` statement."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _in_passes(passes: int, rows_of: Callable[[int], DataFrame]) -> DataFrame:
+    """The rows of all shares. If there are several, each is stored before the next one starts."""
+    if passes == 1:
+        return rows_of(0)
+    return union_all(materialize(rows_of(share)) for share in range(passes))
+
+
+def _count_ngrams(blocks: DataFrame, order: int, share: int = 0, shares: int = 1) -> DataFrame:
+    """A row for each distinct ``ngram`` of each ``block``, with its training ``count`` there.
+
+    An n-gram's last token puts it in one ``share`` of ``shares``, the same in all blocks.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 (block,) = batch.slice(row, 1).to_pylist()
-                _, ngrams = _open(block, order)
-                keys = ngrams.key.view(np.int64)
+                stream, vocabulary, trains = _open(block)
+                is_due = (vocabulary >> 1) % shares == share
+                ngrams = find_ngrams(stream, vocabulary, trains, order, is_due)
+                own = is_due[ngrams.token]
+                keys, counts = ngrams.key[own].view(np.int64), ngrams.count[own]
                 numbers = np.full(len(keys), block["block"], np.int64)
-                yield pa.record_batch({"block": numbers, "ngram": keys, "count": ngrams.count})
+                yield pa.record_batch({"block": numbers, "ngram": keys, "count": counts})
 
     return blocks.mapInArrow(count, _COUNTS)
 
@@ -100,7 +157,7 @@ def _shared_totals(counts: DataFrame) -> DataFrame:
 
 def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(pc.ascii_lower(docs["text"]))
-    vocabulary, stream = np.unique(np.insert(words.hashes, words.offsets, END), return_inverse=True)
+    stream, vocabulary = pd.factorize(np.insert(words.hashes, words.offsets, END), sort=True)
     lengths, trains = np.diff(words.offsets) + 1, docs["trains"].to_numpy(zero_copy_only=False)
     return pa.record_batch(
         {
@@ -108,25 +165,36 @@ def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
             "trains": [trains],
             "lengths": [lengths],
             "n_trained": [lengths[trains].sum()],
+            "n_tokens": [lengths.sum()],
             "vocabulary": [vocabulary.astype("<u8").tobytes()],
             "stream": [stream.astype("<u4").tobytes()],
         }
     )
 
 
-def _open(block: dict, order: int) -> tuple[np.ndarray, Ngrams]:
+def _open(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's stream of tokens, its vocabulary, and which tokens are for training."""
     stream = np.frombuffer(block["stream"], "<u4").astype(np.int64)
     trains = np.append(False, np.repeat(block["trains"], block["lengths"]))
-    return stream, find_ngrams(stream, np.frombuffer(block["vocabulary"], "<u8"), trains, order)
+    return stream, np.frombuffer(block["vocabulary"], "<u8"), trains
+
+
+def _places(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each wanted key first stands among the keys, which repeat only if hashes collide."""
+    index = pd.Index(keys)
+    if index.is_unique:
+        return index.get_indexer(wanted)
+    distinct, firsts = np.unique(keys, return_index=True)
+    return firsts[np.searchsorted(distinct, wanted)]
 
 
 def _score(
     block: dict, shared: pa.Table, n_trained: int, n_distinct: int, model: Smoothing
 ) -> pa.Table:
-    stream, ngrams = _open(block, model.order)
-    keys, totals = ngrams.key.view(np.int64), ngrams.count.copy()
-    by_key, shared = np.argsort(keys), shared.sort_by("ngram")
-    found = by_key[np.searchsorted(keys[by_key], shared["ngram"].to_numpy())]
+    stream, vocabulary, trains = _open(block)
+    ngrams = find_ngrams(stream, vocabulary, trains, model.order)
+    totals = ngrams.count.copy()
+    found = _places(shared["ngram"].to_numpy(), ngrams.key.view(np.int64))
     totals[found] = shared["total"].to_numpy()
     automaton = Automaton(ngrams, totals, n_trained, n_distinct, model)
     starts = offsets_of(block["lengths"])[:-1] + 1

@@ -1,11 +1,15 @@
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
+from time import sleep
 
 import pytest
 from pyspark.sql import functions as F
 
+from rowsteward.llm import language_model
 from rowsteward.llm.automaton import Smoothing
 from rowsteward.llm.language_model import score_documents
+from rowsteward.sources.scratch import materialize
 from tests.llm.brute_force import NgramModel
 from tests.llm.samples import ODD_TEXTS, documents, keyed_documents, prose, with_clashes
 from tests.support import bag, mapping
@@ -26,6 +30,42 @@ def test_scores_equal_the_formula_however_the_corpus_is_cut(spark, order, layout
     assert mapping(scored, "doc_id", *FIGURES) == expected
 
 
+@pytest.mark.parametrize(("order", "pass_tokens"), [(2, 100), (3, 15_000)])
+def test_scores_equal_the_formula_in_several_passes(spark, order, pass_tokens):
+    docs, smoothing = documents(spark, TEXTS), Smoothing(order)
+    scored = score_documents(docs, F.col("doc_id") % 4 > 0, smoothing, 500, pass_tokens)
+    model = NgramModel((text for n, text in enumerate(TEXTS) if n % 4), smoothing)
+    expected = {n: pytest.approx(model.scores(text), rel=1e-9) for n, text in enumerate(TEXTS)}
+    assert mapping(scored, "doc_id", *FIGURES) == expected
+    assert scored.count() == len(TEXTS)
+
+
+def shuffle_files(spark) -> set[Path]:
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {file for top in disks.localDirsString() for file in Path(top).glob("*/shuffle_*.data")}
+
+
+def test_a_pass_takes_only_its_share_and_frees_its_shuffle_files(spark, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(language_model, "materialize", store)
+    docs = documents(spark, [prose(n, 200) for n in range(40)])
+    files, settings = shuffle_files(spark), spark.conf.getAll
+    scored = score_documents(docs, F.lit(True), block_bytes=3000, pass_tokens=100)
+    assert len(scored.collect()) == 40
+    for _ in range(50):
+        if not (left := shuffle_files(spark) - files):
+            break
+        sleep(0.1)
+    assert not left and spark.conf.getAll == settings
+    sizes = [rows.count() for rows in stored if "ngram" in rows.columns]
+    assert len(sizes) == 3 and max(sizes) < 0.4 * sum(sizes)
+
+
 def test_spark_totals_the_counts_by_ngram(spark):
     scored = score_documents(documents(spark, TEXTS[:10]), F.lit(True), block_bytes=100)
     with redirect_stdout(StringIO()) as plan:

op3_fingerprints: gather only the terms outside the lexicon

Symptom: Fingerprinting 0.51 GB of documents spilled 1,531 MB to disk, about 3,000 MB per input GB.
Evidence: All of it came from the stage that regroups terms by text. collect_set falls back to sorting one row per term there, and tasks reached 454 MB of execution memory.
Fix: A text's first row carries its term hashes, and the other rows of lexicon terms are filtered out before the grouping. The lexicon terms are the text's terms less the gathered rest, so fingerprints are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1120 -> 1041 s, shuffle 0.78 -> 0.78 GB, spill 2.75 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 62 -> 50 s, peak JVM execution memory of a task 178 -> 178 MB; at 6 GB of input CPU 7614 -> 6425 s, shuffle 7.47 -> 7.47 GB, spill 22.17 -> 0.00 GB, read 18.12 -> 18.12 GB, longest task 52 -> 44 s, peak JVM execution memory of a task 178 -> 178 MB; with hot keys, at 0.6 GB of input CPU 692 -> 597 s, shuffle 0.24 -> 0.24 GB, spill 1.17 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 74 -> 74 MB.

@@ -70,24 +70,37 @@ def fingerprint(
     """
     names = docs.drop("text", "fingerprint").columns
     carried = F.struct(*map(quoted, names))
-    occurrences = docs.select(
-        *keys, F.xxhash64(or_empty("text")).alias("_exact"), carried.alias("_row"), "text"
-    ).select("*", F.posexplode_outer(_terms()).alias("_place", "_term"))
-    known = broadcast_if_few(lexicon, max_broadcast_terms).withColumn("_known", F.col("term"))
-    # The first occurrence alone carries the document's other columns.
+    hashed = docs.select(
+        *keys,
+        F.xxhash64(or_empty("text")).alias("_exact"),
+        carried.alias("_row"),
+        _term_hashes().alias("_terms"),
+    )
+    # The first occurrence alone carries the document's terms and its other columns.
     is_first = F.zeroifnull("_place") == 0
+    occurrences = hashed.select(
+        "*", F.posexplode_outer("_terms").alias("_place", "_term")
+    ).withColumns({name: F.when(is_first, F.col(name)) for name in ("_row", "_terms")})
+    known = broadcast_if_few(lexicon, max_broadcast_terms).withColumn("_known", F.col("term"))
+    is_other = F.isnull("_known")
+    # Spark sorts all the rows that go into collect_set. Most terms of a text are in the lexicon,
+    # so only the others are gathered, and then taken away from the text's terms.
     gathered = (
-        lookup(occurrences.withColumn("_term", F.xxhash64("_term")), known, {"_term": "term"})
-        .withColumn("_row", F.when(is_first, F.col("_row")))
+        lookup(occurrences, known, {"_term": "term"})
+        .where(is_first | is_other)
         .groupBy("_exact", *keys)
         .agg(
             F.first("_row", ignorenulls=True).alias("_row"),
-            F.collect_set("_known").alias("_terms"),
-            F.collect_set(F.when(F.isnull("_known"), F.col("_term"))).alias("_others"),
+            # F.first would copy the whole array again for every row of the text.
+            F.flatten(F.collect_set("_terms")).alias("_terms"),
+            F.collect_set(F.when(is_other, F.col("_term"))).alias("_others"),
         )
     )
-    has_enough = F.size("_terms") >= MIN_TERMS
-    own = F.when(has_enough, F.col("_terms")).otherwise(F.concat("_terms", "_others"))
+    every_term = F.array_distinct("_terms")
+    own = let(
+        F.array_except("_terms", "_others"),
+        lambda found: F.when(F.size(found) >= MIN_TERMS, found).otherwise(every_term),
+    )
     signatures = let(F.sort_array(own), lambda terms: _signatures(terms, F.col("_exact"), subsets))
     # Spark remembers the partitioning only if the keys come from the grouping itself.
     columns = (quoted(name) if name in keys else F.col("_row")[name].alias(name) for name in names)
@@ -105,6 +118,10 @@ def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(or_empty("text")), F.lit(TERM), 0))
 
 
+def _term_hashes() -> Column:
+    return F.transform(_terms(), lambda term: F.xxhash64(term))
+
+
 def _stop_words(docs: DataFrame, common: DataFrame, min_idf: float) -> DataFrame:
     """The ``common`` terms that stay common without the rows that consist mostly of them.
 
@@ -116,9 +133,8 @@ def _stop_words(docs: DataFrame, common: DataFrame, min_idf: float) -> DataFrame
         # A null stands for the row itself, so that one pass counts both rows and terms.
         return F.when(2 * F.size(own) <= F.size("terms"), F.array_append(own, F.lit(None)))
 
-    hashes = F.transform(_terms(), lambda term: F.xxhash64(term))
     frequencies = materialize(
-        docs.select(F.explode(F.array(hashes)).alias("terms"))
+        docs.select(F.explode(F.array(_term_hashes())).alias("terms"))
         .withColumn("own", F.array_intersect("terms", common.agg(F.collect_list("term")).scalar()))
         .select(F.explode(counted(F.col("own"))).alias("term"))
         .groupBy("term")

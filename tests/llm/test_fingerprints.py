@@ -19,7 +19,7 @@ from rowsteward.llm.fingerprints import (
     likeness,
 )
 from tests.llm.samples import ODD_TEXTS, documents, keyed_documents, prose, with_clashes
-from tests.support import bag, frame, mapping
+from tests.support import bag, executed_steps, frame, mapping
 
 FIRST, SECOND = (f"the {prose(seed, 300)}" for seed in (0, 1))
 TEXTS = [
@@ -128,6 +128,52 @@ def test_a_shuffled_lexicon_and_odd_rows_change_nothing(spark, lexicon, prints):
     assert bag(printed.select("doc_id", "fingerprint", "_row")) == bag(expected)
 
 
+def numbered_lexicon(spark, size):
+    return spark.range(size).select(F.expr("xxhash64('w' || id)").alias("term"))
+
+
+def test_lexicon_terms_are_not_gathered_row_by_row(spark):
+    text = " ".join([*(f"w{n}" for n in range(500)), "rare", "rarer"])
+    steps = executed_steps(fingerprint(documents(spark, [text] * 10), numbered_lexicon(spark, 500)))
+    gathering = max(at for at, (name, _) in enumerate(steps) if name == "ObjectHashAggregate")
+    gathered = next(own for _, own in steps[gathering + 1 :] if "numOutputRows" in own)
+    assert gathered["numOutputRows"] == 10 * 3
+
+
+def test_the_terms_of_a_text_are_not_copied_for_each_of_its_rows(spark):
+    with redirect_stdout(StringIO()) as plan:
+        fingerprint(documents(spark, [FIRST]), numbered_lexicon(spark, 10)).explain()
+    assert "first(_terms" not in plan.getvalue()
+
+
+@pytest.mark.parametrize("max_broadcast_terms", [0, 100])
+def test_just_the_right_terms_are_signed_in_odd_and_repeated_rows(spark, max_broadcast_terms):
+    five = "w0 w1 w2 w3 w4"
+    signed_from = {
+        five: five,
+        f"rare {five}": five,
+        f"{five} rare W0 rare": five,
+        "w0 w1 w2 w3 rare": "w0 w1 w2 w3 rare",
+        "a b c d e a": "a b c d e",
+        **dict.fromkeys(["w0 w1 w2 w3", "w0", "rare", "?!", ""]),
+    }
+
+    def first_entry(text, terms):
+        if terms is None:
+            return F.concat(F.lit("text="), F.hex(F.xxhash64(F.lit(text or ""))))
+        hashes = F.array(*(F.xxhash64(F.lit(term)) for term in terms.split()))
+        return F.concat(F.lit("all="), F.hex(F.xxhash64(F.sort_array(hashes))))
+
+    entries = spark.range(1).select(*(first_entry(*case) for case in signed_from.items())).first()
+    # A null text counts as an empty one, so the two give one row.
+    texts = [None, *signed_from]
+    docs = keyed_documents(spark, [(key, text) for key in (1, 1, None) for text in texts])
+    lexicon = numbered_lexicon(spark, 10)
+    printed = fingerprint(docs, lexicon, max_broadcast_terms=max_broadcast_terms)
+    found = printed.select("doc_id", F.substring_index("fingerprint", ":", 1))
+    assert bag(found) == bag((key, entry) for key in (1, None) for entry in entries)
+
+
 def test_a_partitioning_by_the_keys_is_kept(spark, lexicon):
     printed = fingerprint(documents(spark, TEXTS[:4]).repartition("doc_id"), lexicon)
     regrouped = printed.groupBy("doc_id").agg(F.max("fingerprint"))

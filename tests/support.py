@@ -121,3 +121,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def executed_steps(rows: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Run the rows' plan, and list the name and counters of each step, before those feeding it."""
+
+    def each(items: Any) -> Iterator[Any]:
+        remaining = items.iterator()
+        while remaining.hasNext():
+            yield remaining.next()
+
+    def walk(step: Any) -> Iterator[tuple[str, dict[str, int]]]:
+        yield step.nodeName(), {pair._1(): pair._2().value() for pair in each(step.metrics())}
+        for child in each(step.children()):
+            yield from walk(child)
+
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = rows.select("*")
+        planned.collect()
+        return list(walk(planned._jdf.queryExecution().executedPlan()))

salary_rank_with_hours: rank small departments in one shuffle

Symptom: The query wrote 78 MB and read 87 MB of shuffle for 0.05 GB of input.
Evidence: rank_within counted, range-sorted and joined back every department and salary pair, which was 27 MB of the writes. In small departments nearly each row is its own pair: 358,102 pairs for 500,000 employees.
Fix: Rows are first counted in ten hash buckets per shuffle partition. Only groups in crowded buckets keep the skew-safe ranges and join, and the rest use a plain window. Ranks are unchanged and no broadcast is forced.
Effect: at 1 GB of input CPU 388 -> 392 s, shuffle 0.80 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.30 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1162 -> 985 s, shuffle 4.77 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.82 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 434 -> 320 s, shuffle 0.79 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,4 +1,4 @@
-"""Numbering, ranking and picking rows in order, without giving one task a whole group.
+"""Numbering, ranking and picking rows in order, without giving one task a large group.
 
 A Spark window sends each group, or the whole table, to one task. The operators here sort into
 ranges instead, work inside each range, and carry one small summary from range to range.
@@ -19,6 +19,9 @@ Order = Sequence[Column | str]
 
 MAX_ROWS_IN_ONE_TASK = 100_000
 
+# With ten, a group that is ranked by a window holds at most a fifth of an average task's rows.
+_BUCKETS_PER_PARTITION = 10
+
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Sort the rows and number them from ``start`` without gaps, in a bigint column ``name``.
@@ -104,10 +107,34 @@ def rank_within(
     name: str,
     direction: Callable[[str], Column] = ascending,
 ) -> DataFrame:
-    """Add each row's rank in its group. Ties share a rank and leave a gap; nulls tie."""
-    ties = rows.groupBy(*by, column).agg(F.count("*").alias(name))
+    """Add each row's rank in its group. Ties share a rank and leave a gap; nulls tie.
+
+    Small groups are ranked by a window, which takes one shuffle. A large group would overload its
+    task, so its distinct values are ranked in ranges and joined back.
+    """
+    is_large = _may_be_large(rows, by)
+    small, large = rows.where(~is_large), rows.where(is_large)
+    rank = F.rank().over(Window.partitionBy(*by).orderBy(direction(column))).cast("bigint")
+    ties = large.groupBy(*by, column).agg(F.count("*").alias(name))
     ahead = with_preceding(ties, by, [direction(column)], F.col(name), F.sum, name)
-    return lookup(rows, ahead.withColumn(name, or_zero(name) + 1), [*by, column], nulls_match=True)
+    ranks = ahead.withColumn(name, or_zero(name) + 1)
+    return union_all(
+        [small.withColumn(name, rank), lookup(large, ranks, [*by, column], nulls_match=True)]
+    )
+
+
+def _may_be_large(rows: DataFrame, by: Sequence[str]) -> Column:
+    """Whether a row's group falls into a hash bucket that has over twice its share of the rows.
+
+    That holds for every large group, and for the few small ones that share a bucket with one.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _BUCKETS_PER_PARTITION * partitions
+    bucket = F.pmod(F.xxhash64(F.struct(*by)), buckets)
+    # One row for each bucket, however many groups there are.
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = 2 * sum(sizes.values()) / buckets
+    return bucket.isin([number for number, size in sizes.items() if size > most])
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:

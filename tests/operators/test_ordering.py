@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowsteward.functions.logic import ascending, descending
 from rowsteward.operators import ordering
-from tests.support import bag, frame, session_settings
+from tests.support import bag, executed_steps, frame, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -53,6 +53,37 @@ def test_rank_equals_a_window(rows, direction):
     assert bag(found) == bag(rows.withColumn("rank", rank))
 
 
+@pytest.mark.parametrize(
+    ("hot", "by", "direction"),
+    [
+        ("hot", ["grp"], descending),
+        (None, ["grp"], ascending),
+        ("", ["grp", "site"], descending),
+        ("hot", [], descending),
+    ],
+)
+def test_small_and_large_groups_rank_nulls_ties_and_copies_alike(spark, hot, by, direction):
+    groups, scores = [*map(str, range(100)), "", None, *[hot] * 50], [None, None, 1, 2, 2, 3]
+    listed = [(n % 7, group, n % 2, score) for n, group in enumerate(groups) for score in scores]
+    rows = frame(spark, "id int, grp string, site int, score int", listed)
+    rank = F.rank().over(Window.partitionBy(*by).orderBy(direction("score")))
+    found = ordering.rank_within(rows, by, "score", "rank", direction)
+    assert found.dtypes == [*rows.dtypes, ("rank", "bigint")]
+    assert bag(found) == bag(rows.withColumn("rank", rank))
+
+
+def test_small_groups_are_shuffled_once_and_a_large_one_stays_spread(spark):
+    rows = spark.range(3000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, -1, id div 8) AS grp", "id % 10 AS score"
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ranked = ordering.rank_within(rows, ["grp"], "score", "rank")
+        shuffled = sum(own.get("shuffleRecordsWritten", 0) for _, own in executed_steps(ranked))
+        placed = ranked.withColumn("task", F.spark_partition_id()).collect()
+    assert 3000 <= shuffled < 3300
+    assert len({row.task for row in placed if row.grp == -1}) > 1
+
+
 def test_no_rows_in_no_rows_out(rows):
     nothing = rows.where("id < 0")
     assert ordering.number_rows(nothing, ["id"], "n").collect() == []
